@@ -29,7 +29,8 @@ def scoped_lines(t: Tables, p: ReportParams, windows: Iterable[Window], *,
     side is a small dimension that the planner broadcasts when its measured
     size allows (and sort-merge joins otherwise).
     """
-    cond = in_any(F.col("payment_date"), windows)
+    windows = list(windows)
+    cond = in_any(F.col("payment_date"), windows) if windows else F.lit(True)
     if sales_only:
         cond = cond & is_sale()
     if extra is not None:

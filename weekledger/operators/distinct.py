@@ -49,6 +49,7 @@ def cell_measures(lines: DataFrame, cells: list[str], *,
                   sums: dict[str, Column] | None = None,
                   invoice_counts: dict[str, Column] | None = None,
                   guest_counts: dict[str, Column] | None = None,
+                  other_counts: dict[str, dict[str, Column]] | None = None,
                   invoice_key: str = "invoice_no", guest_key: str = "guest_code") -> DataFrame:
     """Per cell: conditional sums plus exact conditional distinct counts of
     invoices and of guests, from one pass over ``lines``.
@@ -57,22 +58,28 @@ def cell_measures(lines: DataFrame, cells: list[str], *,
     be de-duplicated when sums are asked for (``dedupe_lines`` also leaves
     them partitioned by invoice, which that grain reuses). Guests get their
     own (cell, guest) grain. The two roll-ups are stacked and merged by cell,
-    which keeps NULL cell values as ordinary groups. Missing sums and counts
-    come out as 0.
+    which keeps NULL cell values as ordinary groups. ``other_counts`` maps a
+    further key column to its conditional distinct counts (e.g. centers).
+    Missing sums and counts come out as 0.
     """
     sums, invoice_counts, guest_counts = sums or {}, invoice_counts or {}, guest_counts or {}
     parts = [roll_up_grain(key_grain(lines, cells, invoice_key, invoice_counts, sums),
                            cells, list(invoice_counts), list(sums))]
-    if guest_counts:
-        parts.append(roll_up_grain(key_grain(lines, cells, guest_key, guest_counts),
-                                   cells, list(guest_counts)))
-    names = [*sums, *invoice_counts, *guest_counts]
+    keyed = {guest_key: guest_counts, **(other_counts or {})}
+    count_names = list(invoice_counts)
+    for key, conds in keyed.items():
+        if conds:
+            parts.append(roll_up_grain(key_grain(lines, cells, key, conds), cells, list(conds)))
+            count_names += list(conds)
+    names = [*sums, *count_names]
     if len(parts) == 1:
         merged = parts[0]
     else:
-        stacked = parts[0].unionByName(parts[1], allowMissingColumns=True)
+        stacked = parts[0]
+        for part in parts[1:]:
+            stacked = stacked.unionByName(part, allowMissingColumns=True)
         merged = (stacked.groupBy(*cells).agg(*[F.max(n).alias(n) for n in names]) if cells
                   else stacked.agg(*[F.max(n).alias(n) for n in names]))
     zero_sums = [F.coalesce(F.col(n), F.lit(0)).cast("decimal(38,4)").alias(n) for n in sums]
-    zero_counts = [F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in [*invoice_counts, *guest_counts]]
+    zero_counts = [F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in count_names]
     return merged.select(*cells, *zero_sums, *zero_counts)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from weekledger.functions.filters import center_scope, in_window
 from weekledger.functions.measures import growth_pct, round_units, sum_if
-from weekledger.operators.dedupe import dedupe_lines
 from weekledger.operators.reshape import labelled_rows
 from weekledger.params import REGIONS, ReportParams, Window
 from weekledger.plans.scope import (
@@ -38,7 +37,7 @@ def actual_budget_last_year(t: Tables, p: ReportParams, windows: dict[str, Windo
     this_year, last_year = widest, widest.shifted(-1)
     lines = scoped_lines(t, p, [this_year, last_year], line_cols=["invoice_no", "line_no", "revenue"],
                          center_cols=cells, **scope)
-    lines = dedupe_lines(lines)
+    lines = t.dedupe(lines)
     d = F.col("payment_date")
     is_cy = in_window(d, this_year)
     fact = lines.select(
@@ -153,7 +152,7 @@ def region_audit(spark: SparkSession, source: str | Tables,
         if any(r is None for r in regions):
             cond = cond | F.col("region").isNull()
         lines = lines.filter(cond)
-    lines = dedupe_lines(lines)
+    lines = t.dedupe(lines)
     # Per-invoice partials first (no shuffle: lines are partitioned by invoice),
     # then per region; an invoice at two regions counts in both.
     per_invoice = lines.groupBy("region", "invoice_no").agg(

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from weekledger.functions.calendar import shift_years_col
 from weekledger.functions.filters import center_scope, in_window
 from weekledger.functions.measures import ratio_or_zero, sum_if
-from weekledger.operators.dedupe import dedupe_lines
 from weekledger.operators.reshape import labelled_rows
 from weekledger.params import ReportParams, Window
 from weekledger.plans.scope import (
@@ -36,7 +35,7 @@ def date_spine(spark: SparkSession, window: Window) -> DataFrame:
 def daily_figures(spark: SparkSession, t: Tables, p: ReportParams) -> DataFrame:
     """Per spine date: sales this year, last year and budget (decimals)."""
     w = p.week
-    lines = dedupe_lines(scoped_lines(t, p, [w, w.shifted(-1)],
+    lines = t.dedupe(scoped_lines(t, p, [w, w.shifted(-1)],
                                       line_cols=["invoice_no", "line_no", "revenue"], **SCOPE))
     d = F.col("payment_date")
     is_cy = in_window(d, w)

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from weekledger.functions.filters import in_half_open, in_window, is_sale
 from weekledger.functions.measures import growth, index_pct, is_true, ratio, round_units
-from weekledger.operators.dedupe import dedupe_lines
 from weekledger.operators.distinct import cell_measures
 from weekledger.operators.reshape import explode_groups
 from weekledger.params import ReportParams
@@ -40,7 +39,7 @@ def with_tiers(t: Tables, lines: DataFrame) -> DataFrame:
 def _weekly_by_tier(t: Tables, p: ReportParams, sales_only: bool) -> DataFrame:
     cols = ["invoice_no", "line_no", "guest_code", "tier_id", "revenue", "discount", "is_service",
             "is_retail", "is_loyalty_payment", "is_birthday_discount"]
-    lines = dedupe_lines(scoped_lines(t, p, [p.week, p.week.shifted(-1)], line_cols=cols,
+    lines = t.dedupe(scoped_lines(t, p, [p.week, p.week.shifted(-1)], line_cols=cols,
                                       sales_only=sales_only))
     lines = with_tiers(t, lines).withColumn(
         "period", F.when(in_window(F.col("payment_date"), p.week), "CURRENT").otherwise("PREVIOUS"))
@@ -115,7 +114,7 @@ def loyalty_contribution(spark: SparkSession, source: str | Tables,
     sales, transactions and unique guests; 'Total' is 100."""
     t, p = setup(spark, source, params)
     cols = ["invoice_no", "line_no", "guest_code", "tier_id", "revenue"]
-    lines = dedupe_lines(scoped_lines(t, p, [p.week], line_cols=cols))
+    lines = t.dedupe(scoped_lines(t, p, [p.week], line_cols=cols))
     grouped = explode_groups(with_tiers(t, lines), "tier_name", tier_groups(p))
     every = F.lit(True)
     m = cell_measures(grouped, ["tier_name"], sums={"sales": F.col("revenue")},

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from weekledger.functions.filters import center_scope, in_half_open, in_window
 from weekledger.functions.measures import growth, is_true, ratio
-from weekledger.operators.dedupe import dedupe_lines
 from weekledger.operators.distinct import cell_measures
 from weekledger.operators.reshape import with_total_rows
 from weekledger.params import ReportParams
@@ -38,7 +37,7 @@ def ops_measures(t: Tables, p: ReportParams, group: str) -> DataFrame:
     group = _check(group)
     cols = ["invoice_no", "line_no", "guest_code", "revenue", "quantity", "is_service", "is_retail",
             "is_first_visit"]
-    lines = dedupe_lines(scoped_lines(t, p, [p.week, p.week.shifted(-1)], line_cols=cols,
+    lines = t.dedupe(scoped_lines(t, p, [p.week, p.week.shifted(-1)], line_cols=cols,
                                       center_cols=[group, "reporting_center_name"], **SCOPE))
     lines = (lines.withColumn("period", F.when(in_window(F.col("payment_date"), p.week), "CURRENT")
                               .otherwise("PREVIOUS"))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from weekledger.functions.filters import in_half_open, in_window
 from weekledger.functions.measures import growth, is_false, is_true, ratio
-from weekledger.operators.dedupe import dedupe_lines
 from weekledger.operators.distinct import cell_measures
 from weekledger.operators.reshape import top_n
 from weekledger.params import ReportParams
@@ -32,7 +31,7 @@ def valid_card(card: Column) -> Column:
 
 def _partner_by_period(t: Tables, p: ReportParams) -> DataFrame:
     cols = ["invoice_no", "line_no", "guest_code", "revenue", "is_partner_loyalty", "is_first_visit"]
-    lines = dedupe_lines(scoped_lines(t, p, [p.week, p.week.shifted(-1)], line_cols=cols, **SCOPE))
+    lines = t.dedupe(scoped_lines(t, p, [p.week, p.week.shifted(-1)], line_cols=cols, **SCOPE))
     lines = lines.withColumn(
         "period", F.when(in_window(F.col("payment_date"), p.week), "CURRENT").otherwise("PREVIOUS"))
     partner, non = is_true(F.col("is_partner_loyalty")), is_false(F.col("is_partner_loyalty"))
@@ -146,7 +145,7 @@ def partner_loyalty_growth(spark: SparkSession, source: str | Tables,
 
 def partner_by_center(t: Tables, p: ReportParams) -> DataFrame:
     cols = ["invoice_no", "line_no", "guest_code", "revenue", "is_partner_loyalty"]
-    lines = dedupe_lines(scoped_lines(t, p, [p.week], line_cols=cols,
+    lines = t.dedupe(scoped_lines(t, p, [p.week], line_cols=cols,
                                       center_cols=["reporting_center_name"], **SCOPE))
     lines = lines.withColumnRenamed("reporting_center_name", "center")
     partner, every = is_true(F.col("is_partner_loyalty")), F.lit(True)

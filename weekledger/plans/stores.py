@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from weekledger.functions.filters import center_scope, in_window
 from weekledger.functions.measures import index_pct, is_true, sum_if
-from weekledger.operators.dedupe import dedupe_lines
 from weekledger.operators.reshape import top_n
 from weekledger.params import ReportParams
 from weekledger.plans.scope import SQL_LINES, SQL_SCOPE, SQL_WEEK, SQL_WEEK_LY, scoped_lines, setup
@@ -37,7 +36,7 @@ def week_budget_by_name(t: Tables, p: ReportParams) -> DataFrame:
 
 def store_base_by_id(t: Tables, p: ReportParams, **scope) -> DataFrame:
     """``store_base`` keyed by center_id (kept for joins and tie-breaks)."""
-    lines = dedupe_lines(scoped_lines(
+    lines = t.dedupe(scoped_lines(
         t, p, [p.week, p.week.shifted(-1)],
         line_cols=["invoice_no", "line_no", "revenue", "is_service", "is_retail"], **scope))
     cy = in_window(F.col("payment_date"), p.week)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from weekledger.functions.filters import in_window
 from weekledger.functions.measures import growth_pct, is_true, ratio, round_units
-from weekledger.operators.dedupe import dedupe_lines
 from weekledger.operators.distinct import key_grain, roll_up_grain
 from weekledger.operators.reshape import labelled_rows
 from weekledger.params import REGIONS, ReportParams, Window
@@ -47,7 +46,7 @@ def invoice_measures(t: Tables, p: ReportParams, windows: dict[str, Window], cel
     lines = scoped_lines(t, p, [widest, widest.shifted(-1)], line_cols=line_cols,
                          center_cols=cells, **scope)
     if with_sales:
-        lines = dedupe_lines(lines)
+        lines = t.dedupe(lines)
     d = F.col("payment_date")
     conds, sums = {}, {}
     for variant, flag_col in VARIANTS.items():

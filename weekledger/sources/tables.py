@@ -13,6 +13,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from weekledger.operators.dedupe import dedupe_lines
+
 REVENUE_LINES = T.StructType([
     T.StructField("invoice_no", T.LongType()),
     T.StructField("line_no", T.IntegerType()),
@@ -118,13 +120,26 @@ def read_table(spark: SparkSession, folder: str, name: str, verify: bool = False
 
 @dataclass
 class Tables:
-    """The six warehouse tables of one data set, read lazily."""
+    """The six warehouse tables of one data set, read lazily.
+
+    ``clean`` says the fact already holds one row per (invoice_no, line_no),
+    e.g. the output of the fact-load job; reports then skip the de-duplication
+    shuffle. ``lines_path`` points the fact at such a cleaned table.
+    """
 
     spark: SparkSession
     folder: str
+    clean: bool = False
+    lines_path: str | None = None
+
+    def dedupe(self, lines: DataFrame) -> DataFrame:
+        """Collapse double-loaded lines unless the fact is known to be clean."""
+        return lines if self.clean else dedupe_lines(lines)
 
     @cached_property
     def lines(self) -> DataFrame:
+        if self.lines_path:
+            return self.spark.read.schema(REVENUE_LINES).parquet(self.lines_path)
         return read_table(self.spark, self.folder, "revenue_lines")
 
     @cached_property

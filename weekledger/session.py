@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC dates, adaptive execution (runtime
@@ -45,12 +48,21 @@ def build_session(master: str | None = None, app_name: str = "weekledger",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 
-    Read from ``spark.checkpoint.dir``; jobs that must survive executor loss
-    write their intermediate tables there, never to a machine-local folder.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder);
+    jobs that must survive executor loss write their intermediate tables
+    there. Only a local-mode session without the setting gets a private
+    temporary folder, since there the machine is the whole cluster.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
+        path = tempfile.mkdtemp(prefix="weekledger-")
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir() or path
     return path.rstrip("/")
+
+
+def job_dir(spark: SparkSession, job: str) -> str:
+    """A fresh output folder for one run of ``job`` under the shared folder."""
+    return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"

@@ -69,3 +69,10 @@ def fact_load(spark: SparkSession, source: str) -> DataFrame:
     out = job_dir(spark, "fact_load")
     load_fact(spark, source, f"{out}/fact", f"{out}/quarantine")
     return read_fact(spark, f"{out}/fact")
+
+
+# ---- Reference SQL ---------------------------------------------------------
+# The clean fact: one row per distinct line of a known center.
+FACT_LOAD_SQL = """
+SELECT DISTINCT * FROM revenue_lines WHERE center_id IN (SELECT center_id FROM centers)
+"""

@@ -141,3 +141,11 @@ def late_line_merge(spark: SparkSession, source: str) -> DataFrame:
     lines = read_table(spark, source, "revenue_lines")
     target = merge_in_batches(spark, lines, job_dir(spark, "late_line_merge"))
     return target.read()
+
+
+# ---- Reference SQL ---------------------------------------------------------
+# Final target after every batch: per key, the row with the greatest loaded_at.
+LATE_LINE_MERGE_SQL = """
+SELECT * FROM (SELECT DISTINCT * FROM revenue_lines)
+QUALIFY row_number() OVER (PARTITION BY invoice_no, line_no ORDER BY loaded_at DESC) = 1
+"""

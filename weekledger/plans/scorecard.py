@@ -6,14 +6,17 @@ DataFrame; all are turned into the same long shape
 
     section, section_order, row_order, row_label, column, data_type, unit, value
 
-and unioned into one plan, so Spark runs them as one job and reuses the
-shuffles that identical sub-plans share. The table is written partitioned by
-section (overwritten on rerun).
+and each is written as its own partition of the table (``section_order=n``)
+by a separate Spark job. The jobs are submitted from a small thread pool so
+the cluster runs sections side by side instead of one after another: each
+section is latency-bound (a few small stages), not throughput-bound. A rerun
+overwrites every section.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -89,26 +92,35 @@ def to_long(section: str, order: int, df: DataFrame, sort_cols: list[str]) -> Da
                     display_unit(section, F.col("c.column"), F.col("row_label")).alias("unit"), "c.value"))
 
 
-def scorecard_long(spark: SparkSession, source: str | Tables, params: ReportParams) -> DataFrame:
-    """All sections in the long shape, as one lazy plan."""
+def section_frame(spark: SparkSession, t: Tables, params: ReportParams, n: int) -> DataFrame:
+    """Section ``n`` (1-based) of the scorecard in the long shape."""
+    title, build, sort_cols = SECTIONS[n - 1]
+    return to_long(title, n, build(spark, t, params), sort_cols)
+
+
+def write_scorecard(spark: SparkSession, source: str | Tables, params: ReportParams, out_path: str,
+                    parallel: int = 8) -> None:
+    """Build and write each section to ``<out_path>/section_order=<n>``,
+    several at a time (plan building on the driver overlaps execution)."""
     t = load_tables(spark, source)
-    parts = [to_long(title, i + 1, build(spark, t, params), sort_cols)
-             for i, (title, build, sort_cols) in enumerate(SECTIONS)]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+
+    def write(n: int) -> None:
+        frame = section_frame(spark, t, params, n)
+        frame.drop("section_order").write.mode("overwrite").parquet(f"{out_path}/section_order={n}")
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(write, range(1, len(SECTIONS) + 1)))
 
 
-def write_scorecard(long: DataFrame, out_path: str) -> None:
-    long.write.mode("overwrite").partitionBy("section").parquet(out_path)
+def read_scorecard(spark: SparkSession, out_path: str) -> DataFrame:
+    return spark.read.parquet(out_path).select("section", "section_order", "row_order", "row_label", "column",
+                                               "data_type", "unit", "value")
 
 
 def run_weekly_scorecard(spark: SparkSession, source: str | Tables, out_path: str,
-                         run_date: date | None = None) -> ReportParams:
+                         run_date: date | None = None, parallel: int = 8) -> ReportParams:
     """Compute the report dates from ``run_date`` and write the scorecard."""
     p = ReportParams.for_run_date(run_date) if run_date else ReportParams.for_run_date()
-    write_scorecard(scorecard_long(spark, source, p), out_path)
+    write_scorecard(spark, source, p, out_path, parallel)
     return p
 
 
@@ -117,16 +129,18 @@ def weekly_scorecard(spark: SparkSession, source: str | Tables, run_date: date |
     return the long table."""
     out = job_dir(spark, "weekly_scorecard")
     run_weekly_scorecard(spark, source, out, run_date)
-    return spark.read.parquet(out).select("section", "section_order", "row_order", "row_label", "column",
-                                          "data_type", "unit", "value")
+    return read_scorecard(spark, out)
 
 
 def report_catalog(spark: SparkSession, source: str | Tables, params: ReportParams | None = None) -> DataFrame:
     """Catalogue of the scorecard: one row per (section, column) with its
     type, display unit ('by row' where rows differ, e.g. an amount row and a
-    growth row share a column), how many rows carry it, and the value range."""
+    growth row share a column), how many rows carry it, and the value range.
+    The scorecard is built (into the shared folder) and catalogued from it."""
     p = params or ReportParams.for_run_date()
-    long = scorecard_long(spark, source, p)
+    out = job_dir(spark, "report_catalog")
+    write_scorecard(spark, source, p, out)
+    long = read_scorecard(spark, out)
     return (long.groupBy("section", "section_order", "column", "data_type")
             .agg(F.when(F.count_distinct("unit") == 1, F.first("unit")).otherwise(F.lit("by row")).alias("unit"),
                  F.count(F.lit(1)).alias("rows"),

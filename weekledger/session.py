@@ -9,7 +9,9 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC dates, adaptive execution (runtime
 # partition coalescing, skew-join splitting, broadcast conversion from
-# measured sizes) and no web UI.
+# measured sizes) and no web UI. Python call-site capture for error messages
+# is off: it costs several JVM round trips per Column function when building
+# plans on the driver.
 BASE_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -19,6 +21,7 @@ BASE_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -50,6 +50,7 @@ def cell_measures(lines: DataFrame, cells: list[str], *,
                   invoice_counts: dict[str, Column] | None = None,
                   guest_counts: dict[str, Column] | None = None,
                   other_counts: dict[str, dict[str, Column]] | None = None,
+                  distinct_source: DataFrame | None = None,
                   invoice_key: str = "invoice_no", guest_key: str = "guest_code") -> DataFrame:
     """Per cell: conditional sums plus exact conditional distinct counts of
     invoices and of guests, from one pass over ``lines``.
@@ -61,15 +62,21 @@ def cell_measures(lines: DataFrame, cells: list[str], *,
     which keeps NULL cell values as ordinary groups. ``other_counts`` maps a
     further key column to its conditional distinct counts (e.g. centers).
     Missing sums and counts come out as 0.
+
+    ``distinct_source`` is the same rows before de-duplication: exact copies
+    cannot change a distinct count, so the guest and other grains read it
+    and shuffle only their map-side partial aggregates, instead of
+    re-shuffling the de-duplicated lines.
     """
     sums, invoice_counts, guest_counts = sums or {}, invoice_counts or {}, guest_counts or {}
     parts = [roll_up_grain(key_grain(lines, cells, invoice_key, invoice_counts, sums),
                            cells, list(invoice_counts), list(sums))]
     keyed = {guest_key: guest_counts, **(other_counts or {})}
     count_names = list(invoice_counts)
+    source = lines if distinct_source is None else distinct_source
     for key, conds in keyed.items():
         if conds:
-            parts.append(roll_up_grain(key_grain(lines, cells, key, conds), cells, list(conds)))
+            parts.append(roll_up_grain(key_grain(source, cells, key, conds), cells, list(conds)))
             count_names += list(conds)
     names = [*sums, *count_names]
     if len(parts) == 1:

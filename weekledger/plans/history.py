@@ -35,13 +35,17 @@ def weekly_center_history(spark: SparkSession, source: str | Tables,
     filtered, unknown ones included."""
     t, _ = setup(spark, source, params)
     cols = ["invoice_no", "line_no", "center_id", "guest_code", "revenue", "is_service", "is_retail"]
-    lines = (t.dedupe(t.lines.filter(is_sale()).select("payment_date", *cols))
-             .withColumn("week_start", week_start_col(F.col("payment_date"))))
+    raw = t.lines.filter(is_sale()).select("payment_date", *cols)
+
+    def prepare(df: DataFrame) -> DataFrame:
+        return df.withColumn("week_start", week_start_col(F.col("payment_date")))
+    lines = prepare(t.dedupe(raw))
     rev, every = F.col("revenue"), F.lit(True)
     m = cell_measures(lines, ["week_start", "center_id"],
                       sums={"revenue": rev, "service_revenue": F.when(is_true(F.col("is_service")), rev),
                             "retail_revenue": F.when(is_true(F.col("is_retail")), rev)},
-                      invoice_counts={"transactions": every}, guest_counts={"unique_guests": every})
+                      invoice_counts={"transactions": every}, guest_counts={"unique_guests": every},
+                      distinct_source=prepare(raw))
     return m.select("week_start", "center_id", "revenue", "transactions", "unique_guests",
                     "service_revenue", "retail_revenue")
 

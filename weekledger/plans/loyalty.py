@@ -39,11 +39,13 @@ def with_tiers(t: Tables, lines: DataFrame) -> DataFrame:
 def _weekly_by_tier(t: Tables, p: ReportParams, sales_only: bool) -> DataFrame:
     cols = ["invoice_no", "line_no", "guest_code", "tier_id", "revenue", "discount", "is_service",
             "is_retail", "is_loyalty_payment", "is_birthday_discount"]
-    lines = t.dedupe(scoped_lines(t, p, [p.week, p.week.shifted(-1)], line_cols=cols,
-                                      sales_only=sales_only))
-    lines = with_tiers(t, lines).withColumn(
-        "period", F.when(in_window(F.col("payment_date"), p.week), "CURRENT").otherwise("PREVIOUS"))
-    grouped = explode_groups(lines, "tier_name", tier_groups(p))
+    lines = scoped_lines(t, p, [p.week, p.week.shifted(-1)], line_cols=cols, sales_only=sales_only)
+
+    def prepare(df: DataFrame) -> DataFrame:
+        df = with_tiers(t, df).withColumn(
+            "period", F.when(in_window(F.col("payment_date"), p.week), "CURRENT").otherwise("PREVIOUS"))
+        return explode_groups(df, "tier_name", tier_groups(p))
+    grouped = prepare(t.dedupe(lines))
     sale = is_sale()
     svc, rtl = is_true(F.col("is_service")), is_true(F.col("is_retail"))
     rev = F.col("revenue")
@@ -56,7 +58,7 @@ def _weekly_by_tier(t: Tables, p: ReportParams, sales_only: bool) -> DataFrame:
               "retail_sales": F.when(sale & rtl, rev)},
         invoice_counts={"transactions": sale, "service_transactions": sale & svc,
                         "retail_transactions": sale & rtl},
-        guest_counts={"unique_guests": sale})
+        guest_counts={"unique_guests": sale}, distinct_source=prepare(lines))
 
 
 def loyalty_kpi_by_tier(spark: SparkSession, source: str | Tables,
@@ -114,11 +116,14 @@ def loyalty_contribution(spark: SparkSession, source: str | Tables,
     sales, transactions and unique guests; 'Total' is 100."""
     t, p = setup(spark, source, params)
     cols = ["invoice_no", "line_no", "guest_code", "tier_id", "revenue"]
-    lines = t.dedupe(scoped_lines(t, p, [p.week], line_cols=cols))
-    grouped = explode_groups(with_tiers(t, lines), "tier_name", tier_groups(p))
+    lines = scoped_lines(t, p, [p.week], line_cols=cols)
+
+    def prepare(df: DataFrame) -> DataFrame:
+        return explode_groups(with_tiers(t, df), "tier_name", tier_groups(p))
     every = F.lit(True)
-    m = cell_measures(grouped, ["tier_name"], sums={"sales": F.col("revenue")},
-                      invoice_counts={"transactions": every}, guest_counts={"guests": every})
+    m = cell_measures(prepare(t.dedupe(lines)), ["tier_name"], sums={"sales": F.col("revenue")},
+                      invoice_counts={"transactions": every}, guest_counts={"guests": every},
+                      distinct_source=prepare(lines))
     return _contributions(m, {"sales": "sales_contribution", "transactions": "transactions_contribution",
                               "guests": "guests_contribution"})
 

@@ -37,12 +37,15 @@ def ops_measures(t: Tables, p: ReportParams, group: str) -> DataFrame:
     group = _check(group)
     cols = ["invoice_no", "line_no", "guest_code", "revenue", "quantity", "is_service", "is_retail",
             "is_first_visit"]
-    lines = t.dedupe(scoped_lines(t, p, [p.week, p.week.shifted(-1)], line_cols=cols,
-                                      center_cols=[group, "reporting_center_name"], **SCOPE))
-    lines = (lines.withColumn("period", F.when(in_window(F.col("payment_date"), p.week), "CURRENT")
-                              .otherwise("PREVIOUS"))
-             .withColumnRenamed(group, "group_value"))
-    rows = with_total_rows(lines, "group_value")
+    raw = scoped_lines(t, p, [p.week, p.week.shifted(-1)], line_cols=cols,
+                       center_cols=[group, "reporting_center_name"], **SCOPE)
+
+    def prepare(df: DataFrame) -> DataFrame:
+        df = (df.withColumn("period", F.when(in_window(F.col("payment_date"), p.week), "CURRENT")
+                            .otherwise("PREVIOUS"))
+              .withColumnRenamed(group, "group_value"))
+        return with_total_rows(df, "group_value")
+    rows = prepare(t.dedupe(raw))
     svc, rtl = is_true(F.col("is_service")), is_true(F.col("is_retail"))
     rev, qty, every = F.col("revenue"), F.col("quantity"), F.lit(True)
     m = cell_measures(
@@ -51,7 +54,7 @@ def ops_measures(t: Tables, p: ReportParams, group: str) -> DataFrame:
               "units_sold": qty, "service_units_sold": F.when(svc, qty), "retail_units_sold": F.when(rtl, qty)},
         invoice_counts={"transactions": every, "service_transactions": svc, "retail_transactions": rtl},
         guest_counts={"unique_guests": every, "new_guests": is_true(F.col("is_first_visit"))},
-        other_counts={"reporting_center_name": {"store_count": every}})
+        other_counts={"reporting_center_name": {"store_count": every}}, distinct_source=prepare(raw))
     units = [F.col(c).cast("decimal(38,2)").alias(c) for c in ("units_sold", "service_units_sold", "retail_units_sold")]
     return m.select("period", "group_value", "is_total", "store_count", "revenue", "service_revenue",
                     "retail_revenue", *units, "transactions", "service_transactions", "retail_transactions",

@@ -31,9 +31,12 @@ def valid_card(card: Column) -> Column:
 
 def _partner_by_period(t: Tables, p: ReportParams) -> DataFrame:
     cols = ["invoice_no", "line_no", "guest_code", "revenue", "is_partner_loyalty", "is_first_visit"]
-    lines = t.dedupe(scoped_lines(t, p, [p.week, p.week.shifted(-1)], line_cols=cols, **SCOPE))
-    lines = lines.withColumn(
-        "period", F.when(in_window(F.col("payment_date"), p.week), "CURRENT").otherwise("PREVIOUS"))
+    raw = scoped_lines(t, p, [p.week, p.week.shifted(-1)], line_cols=cols, **SCOPE)
+
+    def prepare(df: DataFrame) -> DataFrame:
+        return df.withColumn(
+            "period", F.when(in_window(F.col("payment_date"), p.week), "CURRENT").otherwise("PREVIOUS"))
+    lines = prepare(t.dedupe(raw))
     partner, non = is_true(F.col("is_partner_loyalty")), is_false(F.col("is_partner_loyalty"))
     first = is_true(F.col("is_first_visit"))
     rev, every = F.col("revenue"), F.lit(True)
@@ -42,7 +45,8 @@ def _partner_by_period(t: Tables, p: ReportParams) -> DataFrame:
         sums={"sales": rev, "partner_sales": F.when(partner, rev), "non_partner_sales": F.when(non, rev)},
         invoice_counts={"transactions": every, "partner_transactions": partner,
                         "non_partner_transactions": non},
-        guest_counts={"unique_guests": every, "new_guests": first, "partner_new_guests": partner & first})
+        guest_counts={"unique_guests": every, "new_guests": first, "partner_new_guests": partner & first},
+        distinct_source=prepare(raw))
 
 
 def partner_loyalty_measures(spark: SparkSession, source: str | Tables,
@@ -145,14 +149,14 @@ def partner_loyalty_growth(spark: SparkSession, source: str | Tables,
 
 def partner_by_center(t: Tables, p: ReportParams) -> DataFrame:
     cols = ["invoice_no", "line_no", "guest_code", "revenue", "is_partner_loyalty"]
-    lines = t.dedupe(scoped_lines(t, p, [p.week], line_cols=cols,
-                                      center_cols=["reporting_center_name"], **SCOPE))
-    lines = lines.withColumnRenamed("reporting_center_name", "center")
+    raw = scoped_lines(t, p, [p.week], line_cols=cols, center_cols=["reporting_center_name"], **SCOPE)
+    lines = t.dedupe(raw).withColumnRenamed("reporting_center_name", "center")
     partner, every = is_true(F.col("is_partner_loyalty")), F.lit(True)
     m = cell_measures(lines, ["center"],
                       sums={"sales": F.col("revenue"), "partner_sales": F.when(partner, F.col("revenue"))},
                       invoice_counts={"transactions": every, "partner_transactions": partner},
-                      guest_counts={"unique_guests": every, "partner_guests": partner})
+                      guest_counts={"unique_guests": every, "partner_guests": partner},
+                      distinct_source=raw.withColumnRenamed("reporting_center_name", "center"))
     return m.select("center", "sales", "partner_sales", "transactions", "partner_transactions",
                     "unique_guests", "partner_guests",
                     ratio(F.col("partner_sales"), F.col("sales")).alias("partner_sales_share"))

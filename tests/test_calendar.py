@@ -74,3 +74,22 @@ def test_spark_calendar_matches_python(spark):
         assert r.ps == cal.period_start(r.d), r
         assert r.ws == cal.monday_on_or_before(r.d), r
         assert r.ly == cal.shift_years(r.d, -1), r
+
+
+def test_fiscal_calendar_rows(spark, data_root):
+    import os
+    from weekledger.plans.fiscal import fiscal_calendar
+    from weekledger.sources.tables import read_table
+    folder = os.path.join(data_root, "sf0.001")
+    rows = {r.date: r for r in fiscal_calendar(spark, folder).collect()}
+    bounds = read_table(spark, folder, "revenue_lines").agg(F.min("payment_date"), F.max("payment_date")).first()
+    assert (min(rows), max(rows)) == (bounds[0], bounds[1])
+    assert len(rows) == (max(rows) - min(rows)).days + 1
+    r = rows[date(2024, 10, 20)]
+    assert (r.week_start, r.week_end, r.period_start, r.fiscal_year_start) == (
+        date(2024, 10, 14), date(2024, 10, 20), date(2024, 9, 23), date(2024, 8, 26))
+    assert (r.fiscal_year, r.fiscal_week, r.fiscal_period) == (2025, 8, 2)
+    for d, row in rows.items():
+        assert row.same_date_last_year == cal.shift_years(d, -1)
+        assert row.fiscal_period == cal.fiscal_period_number(d)
+        assert row.fiscal_week == cal.fiscal_week(d)

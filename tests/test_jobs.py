@@ -22,7 +22,7 @@ D = Decimal
 def test_fact_load_law_and_rerun(spark, data_root, tmp_path):
     folder = os.path.join(data_root, "odd")
     fact, quarantine = str(tmp_path / "fact"), str(tmp_path / "quarantine")
-    fact_load.load_fact(spark, folder, fact, quarantine, files_per_month=2)
+    fact_load.load_fact(spark, folder, fact, quarantine, partitions=4)
     raw = read_table(spark, folder, "revenue_lines")
     keys = raw.select("invoice_no", "line_no").distinct().count()
     clean = fact_load.read_fact(spark, fact)
@@ -32,7 +32,7 @@ def test_fact_load_law_and_rerun(spark, data_root, tmp_path):
     assert clean.columns == fact_load.FACT_COLUMNS
     assert set(r.reason for r in q.select("reason").distinct().collect()) <= {fact_load.UNKNOWN_CENTER}
     first = clean.collect()
-    fact_load.load_fact(spark, folder, fact, quarantine, files_per_month=2)
+    fact_load.load_fact(spark, folder, fact, quarantine, partitions=4)
     again = fact_load.read_fact(spark, fact)
     assert again.count() == len(first) and again.exceptAll(spark.createDataFrame(first, again.schema)).count() == 0
     months = {p for p in os.listdir(fact) if p.startswith("payment_month=")}
@@ -157,3 +157,17 @@ def test_week_to_date_stream_equals_batch(spark, data_root, tmp_path):
     assert got == expected and got
     assert round(sum(v[0] for v in got.values())) == business.total_business(spark, folder).filter(
         "act_bud = 'Actual'").first().wtd
+
+
+def test_daily_sales_stream_counts_files_arriving_out_of_order(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "sf0.001")
+    lines = read_table(spark, folder, "revenue_lines").filter(F.col("loaded_at") < F.lit("2022-03-01"))
+    months = [r.m for r in lines.select(F.date_format("loaded_at", "yyyy-MM").alias("m")).distinct().orderBy("m").collect()]
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    _land(spark, lines, landing, months[2:])
+    run_daily_sales_stream(spark, landing, work)
+    _land(spark, lines, landing, months[:2])   # an old load delivered after newer ones
+    result = read_daily_sales(spark, run_daily_sales_stream(spark, landing, work))
+    expected = daily_center_sales(lines.dropDuplicates(["invoice_no", "line_no"]))
+    assert result.exceptAll(expected.select(*result.columns)).count() == 0
+    assert expected.exceptAll(result.select(*expected.columns)).count() == 0

@@ -6,12 +6,14 @@ unknown centers to a quarantine table with a reason; write the clean fact
 partitioned by payment month. Both outputs are overwritten, so a rerun on the
 same input gives the same tables.
 
-Layout for scale: lines are hash-partitioned on (payment_month, a bucket of
-invoice_no) once; that single exchange serves the de-duplication (its keys
-include both partition columns) and the partitioned write, which then emits
-``files_per_month`` files per month instead of one file per task and month.
-The quarantine path filters first (anti-join on the small center keys), so
-only unknown-center lines reach its shuffle.
+Layout for scale: lines are range-partitioned on (payment_month, invoice_no)
+into about as many partitions as the input has splits. That one exchange
+serves the de-duplication (its keys include both partitioning columns, so no
+further shuffle) and the partitioned write: each task holds a contiguous key
+range, i.e. mostly a single month, so the write emits roughly one file per
+input split instead of one per task and month, and a large month is spread
+over many tasks. The quarantine path filters first (anti-join on the small
+center keys), so only unknown-center lines reach its shuffle.
 """
 
 from __future__ import annotations
@@ -30,13 +32,11 @@ def payment_month(d) -> F.Column:
     return F.date_format(d, "yyyy-MM")
 
 
-def clean_lines(raw: DataFrame, center_ids: DataFrame, files_per_month: int) -> DataFrame:
-    bucket = F.pmod(F.xxhash64("invoice_no"), F.lit(files_per_month))
+def clean_lines(raw: DataFrame, center_ids: DataFrame, partitions: int) -> DataFrame:
     return (raw.join(center_ids, "center_id", "left_semi")
             .withColumn("payment_month", payment_month(F.col("payment_date")))
-            .withColumn("_bucket", bucket)
-            .repartition("payment_month", "_bucket")
-            .dropDuplicates(["payment_month", "_bucket", "invoice_no", "line_no"])
+            .repartitionByRange(partitions, "payment_month", "invoice_no")
+            .dropDuplicates(["payment_month", "invoice_no", "line_no"])
             .select(*FACT_COLUMNS, "payment_month"))
 
 
@@ -47,12 +47,16 @@ def quarantined_lines(raw: DataFrame, center_ids: DataFrame) -> DataFrame:
 
 
 def load_fact(spark: SparkSession, source_folder: str, fact_path: str, quarantine_path: str,
-              files_per_month: int = 8) -> None:
+              partitions: int | None = None) -> None:
     """Build the clean fact at ``fact_path`` and the quarantine at
-    ``quarantine_path`` from ``<source_folder>/revenue_lines.parquet``."""
+    ``quarantine_path`` from ``<source_folder>/revenue_lines.parquet``.
+
+    ``partitions`` (output tasks, about the number of files) defaults to the
+    number of input splits."""
     raw = read_table(spark, source_folder, "revenue_lines", verify=True)
     center_ids = read_table(spark, source_folder, "centers").select("center_id").distinct()
-    (clean_lines(raw, center_ids, files_per_month)
+    n = partitions or max(1, raw.rdd.getNumPartitions())
+    (clean_lines(raw, center_ids, n)
      .write.mode("overwrite").partitionBy("payment_month").parquet(fact_path))
     quarantined_lines(raw, center_ids).write.mode("overwrite").parquet(quarantine_path)
 

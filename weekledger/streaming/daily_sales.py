@@ -1,6 +1,6 @@
 """Daily sales per center, kept up to date as invoice lines arrive.
 
-Result table (partitioned by payment month): one row per (payment_date,
+Result table (partitioned by payment week): one row per (payment_date,
 center_id) with sales revenue (loyalty-point payments excluded), distinct
 transactions and distinct lines, however late a line arrives.
 """
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekledger.functions.filters import is_sale
-from weekledger.streaming.lines import line_stream, run_to_end, upsert_by_month
+from weekledger.streaming.lines import line_stream, run_to_end, upsert_by_week
 
 COLUMNS = ["payment_date", "center_id", "invoice_no", "line_no", "revenue", "is_loyalty_payment"]
 
@@ -32,7 +32,7 @@ def run_daily_sales_stream(spark: SparkSession, landing_dir: str, work_dir: str,
     """Consume all landed files into ``<work_dir>/daily_sales``; rerunning with
     the same ``work_dir`` resumes from its checkpoint. Returns the result path."""
     result = f"{work_dir}/daily_sales"
-    handler = upsert_by_month(f"{work_dir}/lines", result, COLUMNS, daily_center_sales)
+    handler = upsert_by_week(f"{work_dir}/lines", result, COLUMNS, daily_center_sales)
     run_to_end(line_stream(spark, landing_dir, files_per_trigger), handler, f"{work_dir}/checkpoint")
     return result
 

@@ -1,17 +1,21 @@
 """Invoice lines as a stream, and the upsert pattern the streaming jobs share.
 
 Lines land as Parquet files in a landing folder in load order. The stream
-reads them under the declared schema and drops double loads with a watermark
-on ``loaded_at`` (copies are loaded together, so they meet inside the
-watermark and the dedup state stays bounded).
+reads them under the declared schema and keeps no state of its own: double
+loads are dropped where results are recomputed (below), so a file that
+arrives late or out of order is never discarded as "late data", and nothing
+grows with the number of lines seen.
 
 Each micro-batch is handled in ``foreachBatch``: its lines are appended to a
-lines table (partitioned by payment month), and the result rows of the
-affected months are recomputed from that table and replace those partitions
-of the result table. The stream's checkpoint guarantees every batch is
-handled at least once; because results are recomputed from the lines table,
-with (invoice_no, line_no) de-duplicated again there, a replayed batch
-changes nothing. Late lines simply reopen their month.
+lines table partitioned by payment week, and the result rows of the weeks
+the batch touched are recomputed from that table (partition pruning reads
+only those weeks) and replace those partitions of the result table. Late
+lines reach back up to ~13 weeks, so a batch rereads about that much, and
+week folders keep the partition count low. The stream's checkpoint
+guarantees every batch is handled at least once; because results are
+recomputed from the lines table, with (invoice_no, line_no) de-duplicated
+again there, a replayed batch changes nothing. A late line simply reopens
+its week.
 """
 
 from __future__ import annotations
@@ -22,37 +26,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weekledger.sources.fact_load import payment_month
+from weekledger.functions.calendar import week_start_col
 from weekledger.sources.tables import REVENUE_LINES
 
-DEDUP_DELAY = "1 day"
-
 
 def line_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Streaming lines from ``landing_dir`` with double loads dropped."""
+    """Streaming lines from ``landing_dir`` (oldest files first)."""
     return (spark.readStream.schema(REVENUE_LINES).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(landing_dir)
-            .withWatermark("loaded_at", DEDUP_DELAY)
-            .dropDuplicatesWithinWatermark(["invoice_no", "line_no"]))
+            .parquet(landing_dir))
+
+
+def payment_week(d) -> F.Column:
+    return week_start_col(d).cast("string")
 
 
-def upsert_by_month(lines_table: str, result_table: str, columns: list[str],
-                    compute: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+def upsert_by_week(lines_table: str, result_table: str, columns: list[str],
+                   compute: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` handler: append the batch's ``columns`` to the lines
-    table and rewrite the result partitions of the months it touched with
-    ``compute(lines of those months)``."""
+    table and rewrite the result partitions of the payment weeks it touched
+    with ``compute(lines of those weeks)`` (which must keep payment_date)."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(*columns).withColumn("payment_month", payment_month(F.col("payment_date")))
-        months = [r["payment_month"] for r in rows.select("payment_month").distinct().collect()]
-        if not months:
+        rows = batch.select(*columns).withColumn("week", payment_week(F.col("payment_date")))
+        weeks = [r["week"] for r in rows.select("week").distinct().collect()]
+        if not weeks:
             return
-        rows.write.mode("append").partitionBy("payment_month").parquet(lines_table)
-        affected = spark.read.parquet(lines_table).filter(F.col("payment_month").isin(months))
+        rows.write.mode("append").partitionBy("week").parquet(lines_table)
+        affected = spark.read.parquet(lines_table).filter(F.col("week").isin(weeks))
         (compute(affected.dropDuplicates(["invoice_no", "line_no"]))
-         .withColumn("payment_month", payment_month(F.col("payment_date")))
+         .withColumn("week", payment_week(F.col("payment_date")))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("payment_month").parquet(result_table))
+         .partitionBy("week").parquet(result_table))
     return handle
 
 

@@ -122,6 +122,10 @@ def test_backfill_equals_weekly_report_and_resumes(spark, data_root, tmp_path):
             assert got[(we, label)] == (int(r.wtd), int(r.mtd), int(r.ytd)), (we, label)
 
 
+def _rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
 def _land(spark, lines, landing, months):
     for m in months:
         lines.filter(F.date_format("loaded_at", "yyyy-MM") == m).coalesce(1).write.mode("append").parquet(landing)
@@ -137,8 +141,7 @@ def test_daily_sales_stream_restart_equals_batch(spark, data_root, tmp_path):
     _land(spark, lines, landing, months[3:])
     result = read_daily_sales(spark, run_daily_sales_stream(spark, landing, work))  # resumes from checkpoint
     expected = daily_center_sales(lines.dropDuplicates(["invoice_no", "line_no"]))
-    assert result.count() == expected.count()
-    assert result.exceptAll(expected.select(*result.columns)).count() == 0
+    assert _rows(result) == _rows(expected.select(*result.columns))
 
 
 def test_week_to_date_stream_equals_batch(spark, data_root, tmp_path):
@@ -169,5 +172,4 @@ def test_daily_sales_stream_counts_files_arriving_out_of_order(spark, data_root,
     _land(spark, lines, landing, months[:2])   # an old load delivered after newer ones
     result = read_daily_sales(spark, run_daily_sales_stream(spark, landing, work))
     expected = daily_center_sales(lines.dropDuplicates(["invoice_no", "line_no"]))
-    assert result.exceptAll(expected.select(*result.columns)).count() == 0
-    assert expected.exceptAll(result.select(*expected.columns)).count() == 0
+    assert _rows(result) == _rows(expected.select(*result.columns))

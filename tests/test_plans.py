@@ -40,24 +40,21 @@ def test_date_filter_and_columns_reach_the_scan(spark, folder):
     assert "guest_code" not in read_schema and "partner_card" not in read_schema
 
 
-def test_dedupe_and_invoice_grain_share_one_shuffle(spark, folder):
-    text = plan_text(transactions.basket_size(spark, folder))
-    exchanges = [line.strip() for line in text.splitlines() if "Exchange" in line and "Broadcast" not in line]
-    hashed = [e for e in exchanges if "hashpartitioning" in e]
-    assert len(hashed) == 1 and "invoice_no" in hashed[0], exchanges
-
-
 def final_plan(df) -> str:
     df.collect()
     text = plan_text(df)
     return text.split("== Final Plan ==")[1].split("== Initial Plan ==")[0]
 
 
-def test_line_rows_shuffle_once(spark, folder):
-    """Only the de-duplication moves line rows (hash on invoice_no); distinct
-    guests read the lines again and shuffle map-side partial aggregates."""
+def test_every_shuffle_is_pre_aggregated(spark, folder):
+    """No raw line rows cross a shuffle: each hash exchange is fed by a
+    map-side partial aggregate (de-duplication, per-invoice and per-guest
+    grains, cell sums), so hot keys and bursts of copies shrink inside each
+    task first."""
     for report in (transactions.basket_size, loyalty.loyalty_kpi_by_tier, partner.partner_loyalty_measures,
-                   ops.ops_kpi_measures):
-        text = final_plan(report(spark, folder))
-        line_shuffles = [line for line in text.splitlines() if "REPARTITION_BY_COL" in line]
-        assert len(line_shuffles) == 1, (report.__name__, line_shuffles)
+                   ops.ops_kpi_measures, business.total_business, stores.store_base):
+        lines = final_plan(report(spark, folder)).splitlines()
+        shuffles = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+        assert shuffles, report.__name__
+        for i in shuffles:
+            assert "HashAggregate" in lines[i + 1], (report.__name__, lines[i:i + 2])

@@ -1,11 +1,17 @@
 """Collapse invoice lines that were loaded twice.
 
-Repeated (invoice_no, line_no) rows are exact copies, so keeping any one is
-correct. The lines are hash-partitioned on ``invoice_no`` first: that single
-exchange satisfies both the de-duplication on (invoice_no, line_no) and any
-later aggregation whose keys include ``invoice_no`` (per-invoice pre-
-aggregation for exact distinct counts), so those run without another shuffle.
-An invoice has at most a few dozen lines, so the key cannot be skewed.
+Repeated (invoice_no, line_no) rows are exact copies (equal in every
+column), so ``distinct()`` over the projected columns keeps exactly one row
+per line. It runs as a hash aggregation with all columns as keys: each task
+first drops the copies it holds (map-side partial aggregation), then the
+survivors are shuffled. A burst of copies of one line is reduced inside each
+task, and the lines of one huge invoice spread over many partitions. (Keeping
+the key only, ``dropDuplicates`` would carry the other columns through
+``first()``, which for strings falls back to a sort-based aggregation.)
+
+Sums come from de-duplicated lines; distinct counts do not need them at all
+(copies cannot change a distinct count) and read the raw lines through the
+two-level grains in ``operators.distinct``.
 """
 
 from __future__ import annotations
@@ -16,9 +22,13 @@ LINE_KEY = ["invoice_no", "line_no"]
 
 
 def dedupe_lines(lines: DataFrame) -> DataFrame:
-    """One row per (invoice_no, line_no), partitioned by ``invoice_no``.
+    """One row per (invoice_no, line_no) of ``lines``, which must include both
+    key columns.
 
     Apply after the window filter and column projection so only the needed
     rows and columns cross the shuffle.
     """
-    return lines.repartition("invoice_no").dropDuplicates(LINE_KEY)
+    missing = [c for c in LINE_KEY if c not in lines.columns]
+    if missing:
+        raise ValueError(f"de-duplication needs the line key; missing {missing}")
+    return lines.distinct()

@@ -53,40 +53,35 @@ def cell_measures(lines: DataFrame, cells: list[str], *,
                   distinct_source: DataFrame | None = None,
                   invoice_key: str = "invoice_no", guest_key: str = "guest_code") -> DataFrame:
     """Per cell: conditional sums plus exact conditional distinct counts of
-    invoices and of guests, from one pass over ``lines``.
+    invoices, guests and any ``other_counts`` keys (key column -> counts).
 
-    Sums ride along the per-(cell, invoice) grain, so ``lines`` must already
-    be de-duplicated when sums are asked for (``dedupe_lines`` also leaves
-    them partitioned by invoice, which that grain reuses). Guests get their
-    own (cell, guest) grain. The two roll-ups are stacked and merged by cell,
-    which keeps NULL cell values as ordinary groups. ``other_counts`` maps a
-    further key column to its conditional distinct counts (e.g. centers).
-    Missing sums and counts come out as 0.
-
-    ``distinct_source`` is the same rows before de-duplication: exact copies
-    cannot change a distinct count, so the guest and other grains read it
-    and shuffle only their map-side partial aggregates, instead of
-    re-shuffling the de-duplicated lines.
+    ``lines`` must be de-duplicated when sums are asked for; sums aggregate
+    them straight to the cells. Distinct counts read ``distinct_source`` (the
+    same rows before de-duplication, when given): exact copies cannot change
+    a distinct count, so no de-duplication is needed there, and every grain
+    shuffles only map-side partial aggregates. The roll-ups are stacked and
+    merged by cell, which keeps NULL cell values as ordinary groups. Missing
+    sums and counts come out as 0.
     """
-    sums, invoice_counts, guest_counts = sums or {}, invoice_counts or {}, guest_counts or {}
-    parts = [roll_up_grain(key_grain(lines, cells, invoice_key, invoice_counts, sums),
-                           cells, list(invoice_counts), list(sums))]
-    keyed = {guest_key: guest_counts, **(other_counts or {})}
-    count_names = list(invoice_counts)
+    sums = sums or {}
     source = lines if distinct_source is None else distinct_source
+    parts = []
+    if sums:
+        aggs = [F.sum(x).alias(n) for n, x in sums.items()]
+        parts.append(lines.groupBy(*cells).agg(*aggs) if cells else lines.agg(*aggs))
+    keyed = {invoice_key: invoice_counts or {}, guest_key: guest_counts or {}, **(other_counts or {})}
+    count_names: list[str] = []
     for key, conds in keyed.items():
         if conds:
             parts.append(roll_up_grain(key_grain(source, cells, key, conds), cells, list(conds)))
             count_names += list(conds)
     names = [*sums, *count_names]
-    if len(parts) == 1:
-        merged = parts[0]
-    else:
-        stacked = parts[0]
+    merged = parts[0]
+    if len(parts) > 1:
         for part in parts[1:]:
-            stacked = stacked.unionByName(part, allowMissingColumns=True)
-        merged = (stacked.groupBy(*cells).agg(*[F.max(n).alias(n) for n in names]) if cells
-                  else stacked.agg(*[F.max(n).alias(n) for n in names]))
+            merged = merged.unionByName(part, allowMissingColumns=True)
+        merged = (merged.groupBy(*cells).agg(*[F.max(n).alias(n) for n in names]) if cells
+                  else merged.agg(*[F.max(n).alias(n) for n in names]))
     zero_sums = [F.coalesce(F.col(n), F.lit(0)).cast("decimal(38,4)").alias(n) for n in sums]
     zero_counts = [F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in count_names]
     return merged.select(*cells, *zero_sums, *zero_counts)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from weekledger.functions.filters import center_scope, in_window
 from weekledger.functions.measures import growth_pct, round_units, sum_if
+from weekledger.operators.distinct import cell_measures
 from weekledger.operators.reshape import labelled_rows
 from weekledger.params import REGIONS, ReportParams, Window
 from weekledger.plans.scope import (
@@ -152,15 +153,11 @@ def region_audit(spark: SparkSession, source: str | Tables,
         if any(r is None for r in regions):
             cond = cond | F.col("region").isNull()
         lines = lines.filter(cond)
-    lines = t.dedupe(lines)
-    # Per-invoice partials first (no shuffle: lines are partitioned by invoice),
-    # then per region; an invoice at two regions counts in both.
-    per_invoice = lines.groupBy("region", "invoice_no").agg(
-        F.count(F.lit(1)).alias("line_count"), F.sum("revenue").alias("revenue"))
-    return (per_invoice.groupBy("region")
-            .agg(F.sum("line_count").cast("long").alias("line_count"),
-                 F.sum("revenue").cast("decimal(38,4)").alias("revenue"),
-                 F.count(F.lit(1)).cast("long").alias("transactions")))
+    # An invoice at two regions counts in both.
+    m = cell_measures(t.dedupe(lines), ["region"],
+                      sums={"line_count": F.lit(1), "revenue": F.col("revenue")},
+                      invoice_counts={"transactions": F.lit(True)}, distinct_source=lines)
+    return m.select("region", F.col("line_count").cast("long"), "revenue", "transactions")
 
 
 def reporting_regions(spark: SparkSession, source: str | Tables,

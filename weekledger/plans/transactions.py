@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from weekledger.functions.filters import in_window
 from weekledger.functions.measures import growth_pct, is_true, ratio, round_units
-from weekledger.operators.distinct import key_grain, roll_up_grain
+from weekledger.operators.distinct import cell_measures
 from weekledger.operators.reshape import labelled_rows
 from weekledger.params import REGIONS, ReportParams, Window
 from weekledger.plans.scope import (
@@ -40,13 +40,11 @@ def _name(kind: str, variant: str, year: str, window: str) -> str:
 def invoice_measures(t: Tables, p: ReportParams, windows: dict[str, Window], cells: list[str],
                      with_sales: bool, **scope) -> DataFrame:
     """Per cell: ``tx_<variant>_<year>_<window>`` distinct invoices and, with
-    ``with_sales``, ``sales_...`` revenue sums (lines de-duplicated)."""
+    ``with_sales``, ``sales_...`` revenue sums of de-duplicated lines."""
     widest = min(windows.values(), key=lambda w: w.start)
     line_cols = ["invoice_no", "line_no", "revenue", "is_service", "is_retail"]
     lines = scoped_lines(t, p, [widest, widest.shifted(-1)], line_cols=line_cols,
                          center_cols=cells, **scope)
-    if with_sales:
-        lines = t.dedupe(lines)
     d = F.col("payment_date")
     conds, sums = {}, {}
     for variant, flag_col in VARIANTS.items():
@@ -57,9 +55,8 @@ def invoice_measures(t: Tables, p: ReportParams, windows: dict[str, Window], cel
                 conds[_name("tx", variant, year, wname)] = cond
                 if with_sales:
                     sums[_name("sales", variant, year, wname)] = F.when(cond, F.col("revenue"))
-    grain = key_grain(lines, cells, "invoice_no", conds, sums)
-    out = roll_up_grain(grain, cells, list(conds), list(sums))
-    return out.select(*cells, *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in [*conds, *sums]])
+    return cell_measures(t.dedupe(lines) if with_sales else lines, cells, sums=sums,
+                         invoice_counts=conds, distinct_source=lines)
 
 
 def _count_rows(window: str, scale: int = 2) -> list[tuple[str, int, Column]]:

@@ -4,9 +4,9 @@ whole business.
 The groups overlap ('Total Loyalty' is four tiers, 'Total' is every line,
 unknown tiers included), so each line is exploded into all of its groups
 before aggregating; distinct invoices and guests are then exact per group and
-never summed from the tiers. The explode happens after de-duplication, on
-lines already partitioned by invoice, so the per-invoice grain needs no
-further shuffle.
+never summed from the tiers. Rows multiply by at most three, inside the map
+tasks, and are pre-aggregated per (group, period, invoice or guest) before
+any shuffle.
 """
 
 from __future__ import annotations

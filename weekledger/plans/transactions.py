@@ -2,10 +2,11 @@
 
 A transaction is an invoice. Counts are exact distinct invoices per reported
 cell (an invoice paid on two dates counts once per window; an invoice at
-centers of two regions counts in both regions). Each line is reduced to one
-row per (cell, invoice) carrying a 0/1 flag and a revenue sum per
-(variant, year, window) combination; summing those gives every count and
-sales figure of the report from one scan, with no Expand and no self-joins.
+centers of two regions counts in both regions). Lines are reduced to one row
+per (cell, invoice) carrying a 0/1 flag per (variant, year, window)
+combination, and summing the flags gives every count; sales are conditional
+sums of de-duplicated lines. No Expand, no self-joins, and every shuffle is
+fed by a map-side partial aggregate.
 """
 
 from __future__ import annotations

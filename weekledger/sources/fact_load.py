@@ -6,14 +6,16 @@ unknown centers to a quarantine table with a reason; write the clean fact
 partitioned by payment month. Both outputs are overwritten, so a rerun on the
 same input gives the same tables.
 
-Layout for scale: lines are range-partitioned on (payment_month, invoice_no)
-into about as many partitions as the input has splits. That one exchange
-serves the de-duplication (its keys include both partitioning columns, so no
-further shuffle) and the partitioned write: each task holds a contiguous key
-range, i.e. mostly a single month, so the write emits roughly one file per
-input split instead of one per task and month, and a large month is spread
-over many tasks. The quarantine path filters first (anti-join on the small
-center keys), so only unknown-center lines reach its shuffle.
+Layout for scale: double loads are removed first by a hash aggregation over
+all columns (copies are equal in every column), which drops copies inside
+each task before shuffling, so even a burst of copies of one line cannot
+overload a task. The unique lines are then range-partitioned on
+(payment_month, invoice_no) into about as many partitions as the input has
+splits: each task holds a contiguous key range, i.e. mostly a single month,
+so the write emits roughly one file per input split instead of one per task
+and month, and a large month is spread over many tasks. The quarantine path
+filters first (anti-join on the small center keys), so only unknown-center
+lines reach its shuffle.
 """
 
 from __future__ import annotations
@@ -34,15 +36,14 @@ def payment_month(d) -> F.Column:
 
 def clean_lines(raw: DataFrame, center_ids: DataFrame, partitions: int) -> DataFrame:
     return (raw.join(center_ids, "center_id", "left_semi")
+            .select(*FACT_COLUMNS).distinct()
             .withColumn("payment_month", payment_month(F.col("payment_date")))
-            .repartitionByRange(partitions, "payment_month", "invoice_no")
-            .dropDuplicates(["payment_month", "invoice_no", "line_no"])
-            .select(*FACT_COLUMNS, "payment_month"))
+            .repartitionByRange(partitions, "payment_month", "invoice_no"))
 
 
 def quarantined_lines(raw: DataFrame, center_ids: DataFrame) -> DataFrame:
     return (raw.join(center_ids, "center_id", "left_anti")
-            .dropDuplicates(["invoice_no", "line_no"])
+            .select(*FACT_COLUMNS).distinct()
             .withColumn("reason", F.lit(UNKNOWN_CENTER)))
 
 

@@ -92,7 +92,9 @@ class MergeTarget:
                    else self.spark.createDataFrame([], REVENUE_LINES))
         current = current.withColumn("payment_month", payment_month(F.col("payment_date")))
         newest = Window.partitionBy(*KEY).orderBy(F.col("loaded_at").desc(), *[F.col(c) for c in FACT_COLUMNS])
-        merged = (current.unionByName(batch)
+        # Exact copies go first, in a hash aggregation that drops them inside
+        # each task; the per-key ranking then sees only distinct versions.
+        merged = (current.unionByName(batch).distinct()
                   .withColumn("_rn", F.row_number().over(newest))
                   .filter("_rn = 1").drop("_rn"))
         folder = f"{self.root}/data/batch={batch_id}/attempt={uuid.uuid4().hex}"

@@ -13,7 +13,7 @@ only those weeks) and replace those partitions of the result table. Late
 lines reach back up to ~13 weeks, so a batch rereads about that much, and
 week folders keep the partition count low. The stream's checkpoint
 guarantees every batch is handled at least once; because results are
-recomputed from the lines table, with (invoice_no, line_no) de-duplicated
+recomputed from the lines table, with double loads (equal rows) dropped
 again there, a replayed batch changes nothing. A late line simply reopens
 its week.
 """
@@ -53,7 +53,7 @@ def upsert_by_week(lines_table: str, result_table: str, columns: list[str],
             return
         rows.write.mode("append").partitionBy("week").parquet(lines_table)
         affected = spark.read.parquet(lines_table).filter(F.col("week").isin(weeks))
-        (compute(affected.dropDuplicates(["invoice_no", "line_no"]))
+        (compute(affected.distinct())
          .withColumn("week", payment_week(F.col("payment_date")))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("week").parquet(result_table))

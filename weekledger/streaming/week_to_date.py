@@ -44,7 +44,7 @@ def run_week_to_date_stream(spark: SparkSession, landing_dir: str, source: str |
         # The week's lines are bounded by one week of sales: recompute the
         # whole (region-sized) result from them each batch.
         batch.select(*COLUMNS).write.mode("append").parquet(lines_table)
-        week = batch.sparkSession.read.parquet(lines_table).dropDuplicates(["invoice_no", "line_no"])
+        week = batch.sparkSession.read.parquet(lines_table).distinct()
         region_week_figures(week, centers).write.mode("overwrite").parquet(result)
     run_to_end(stream, handle, f"{work_dir}/checkpoint")
     return result

@@ -165,3 +165,13 @@ def test_regions_outside_the_list_are_left_out_but_audited(spark, tmp_path):
     assert sum(r.revenue for r in audit.values()) == D("30")
     only_null = business.region_audit(spark, folder, P, regions=[None]).collect()
     assert [r.region for r in only_null] == [None]
+
+
+def test_scorecard_status_against_thresholds(spark):
+    from pyspark.sql import functions as F
+    from weekledger.plans.scorecard import value_status
+    df = spark.createDataFrame([("index_ly", "", 99.0), ("index_ly", "", 100.0), ("wtd", "Last Year %", -0.1),
+                                ("wtd", "Budget Variance", 5.0), ("wtd", "Actual", -5.0), ("growth", "", None)],
+                               "c string, l string, v double")
+    got = [r.s for r in df.select(value_status(F.col("c"), F.col("l"), F.col("v")).alias("s")).collect()]
+    assert got == ["bad", "good", "bad", "good", None, None]

@@ -4,7 +4,7 @@ Report dates come from the run date (the previous full Monday-Sunday week,
 its 4-5-4 period and fiscal year). Each section is an ordinary report
 DataFrame; all are turned into the same long shape
 
-    section, section_order, row_order, row_label, column, data_type, unit, value
+    section, section_order, row_order, row_label, column, data_type, unit, value, status
 
 and each is written as its own partition of the table (``section_order=n``)
 by a separate Spark job. The jobs are submitted from a small thread pool so
@@ -74,6 +74,18 @@ def display_unit(section: str, column: Column, row_label: Column) -> Column:
             .otherwise("currency"))
 
 
+def value_status(column: Column, row_label: Column, value: Column) -> Column:
+    """'good' / 'bad' for performance figures, NULL for plain amounts: an
+    index (100 = on last year or budget) is good from 100, a growth or
+    variance from 0."""
+    text = F.lower(F.concat_ws(" ", column, F.coalesce(row_label, F.lit(""))))
+    index = text.rlike("index")
+    change = text.rlike("growth|variance|%")
+    threshold = F.when(index, F.lit(100.0)).otherwise(F.lit(0.0))
+    return (F.when(value.isNull() | ~(index | change), F.lit(None).cast("string"))
+            .when(value >= threshold, "good").otherwise("bad"))
+
+
 def to_long(section: str, order: int, df: DataFrame, sort_cols: list[str]) -> DataFrame:
     """One row per (report row, numeric column) of a section."""
     fields = df.schema.fields
@@ -89,7 +101,8 @@ def to_long(section: str, order: int, df: DataFrame, sort_cols: list[str]) -> Da
     return (df.select(row_order.alias("row_order"), label.alias("row_label"), F.explode(pairs).alias("c"))
             .select(F.lit(section).alias("section"), F.lit(order).alias("section_order"), "row_order",
                     "row_label", "c.column", "c.data_type",
-                    display_unit(section, F.col("c.column"), F.col("row_label")).alias("unit"), "c.value"))
+                    display_unit(section, F.col("c.column"), F.col("row_label")).alias("unit"), "c.value",
+                    value_status(F.col("c.column"), F.col("row_label"), F.col("c.value")).alias("status")))
 
 
 def section_frame(spark: SparkSession, t: Tables, params: ReportParams, n: int) -> DataFrame:
@@ -113,7 +126,7 @@ def write_scorecard(spark: SparkSession, source: str | Tables, params: ReportPar
 
 def read_scorecard(spark: SparkSession, out_path: str) -> DataFrame:
     return spark.read.parquet(out_path).select("section", "section_order", "row_order", "row_label", "column",
-                                               "data_type", "unit", "value")
+                                               "data_type", "unit", "value", "status")
 
 
 def run_weekly_scorecard(spark: SparkSession, source: str | Tables, out_path: str,

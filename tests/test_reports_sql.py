@@ -25,6 +25,7 @@ REPORTS = [
     (stores.store_pivot_brand, stores.STORE_PIVOT_BRAND_SQL, ["group_value"]),
     (stores.store_pivot_region, stores.STORE_PIVOT_REGION_SQL, ["group_value"]),
     (stores.store_pivot_category, stores.STORE_PIVOT_CATEGORY_SQL, ["group_value"]),
+    (stores.store_pivot_sub_region, stores.STORE_PIVOT_SUB_REGION_SQL, ["group_value"]),
     (stores.store_table_total, stores.STORE_TABLE_TOTAL_SQL, ["label"]),
     (stores.top_stores, stores.TOP_STORES_SQL, ["center"]),
     (stores.icu_stores, stores.ICU_STORES_SQL, ["center"]),
@@ -55,6 +56,7 @@ REPORTS = [
     (audits.center_quality_audit, audits.CENTER_QUALITY_AUDIT_SQL, ["center_id", "issue"]),
     (audits.budget_coverage_audit, audits.BUDGET_COVERAGE_AUDIT_SQL, ["center_id"]),
     (audits.load_quality_audit, audits.LOAD_QUALITY_AUDIT_SQL, ["load_date"]),
+    (audits.budget_revision_audit, audits.BUDGET_REVISION_AUDIT_SQL, ["center_name", "budget_date"]),
     (history.weekly_center_history, history.WEEKLY_CENTER_HISTORY_SQL, ["week_start", "center_id"]),
     (history.weekly_restatement, history.WEEKLY_RESTATEMENT_SQL, ["week_end"]),
     (fact_load.fact_load, fact_load.FACT_LOAD_SQL, ["invoice_no", "line_no"]),

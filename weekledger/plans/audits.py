@@ -109,6 +109,23 @@ def budget_coverage_audit(spark: SparkSession, source: str | Tables,
     return out.filter((F.col("budget_rows") == 0) | (F.col("total_budget") == 0))
 
 
+def budget_revision_audit(spark: SparkSession, source: str | Tables,
+                          params: ReportParams | None = None) -> DataFrame:
+    """Budget days revised in place: per (center_name, budget_date) with more
+    than one distinct set of amounts, the versions found and the spread of
+    their daily totals. The reports add every version up (identical copies
+    count once), so each row here is budget counted more than once."""
+    t, _ = setup(spark, source, params)
+    total = F.coalesce(F.col("daily_service_budget"), F.lit(0)) + F.coalesce(F.col("daily_retail_budget"), F.lit(0))
+    versions = t.budgets.distinct().withColumn("total", total)
+    return (versions.groupBy("center_name", "budget_date")
+            .agg(F.count(F.lit(1)).alias("versions"),
+                 F.min("total").cast("decimal(38,2)").alias("min_total"),
+                 F.max("total").cast("decimal(38,2)").alias("max_total"),
+                 F.sum("total").cast("decimal(38,2)").alias("counted_total"))
+            .filter(F.col("versions") > 1))
+
+
 def load_quality_audit(spark: SparkSession, source: str | Tables,
                        params: ReportParams | None = None, late_after_days: int = 3) -> DataFrame:
     """Per load date (UTC date of loaded_at): lines received, distinct lines,
@@ -165,6 +182,15 @@ o AS (SELECT c.center_id, c.reporting_center_name, s.sales, coalesce(b.budget_ro
 SELECT * FROM o WHERE budget_rows = 0 OR total_budget = 0
 """
 
+BUDGET_REVISION_AUDIT_SQL = """
+WITH v AS (SELECT DISTINCT * FROM center_budgets)
+SELECT center_name, budget_date, count(*) AS versions,
+  CAST(min(coalesce(daily_service_budget, 0) + coalesce(daily_retail_budget, 0)) AS DECIMAL(38,2)) AS min_total,
+  CAST(max(coalesce(daily_service_budget, 0) + coalesce(daily_retail_budget, 0)) AS DECIMAL(38,2)) AS max_total,
+  CAST(sum(coalesce(daily_service_budget, 0) + coalesce(daily_retail_budget, 0)) AS DECIMAL(38,2)) AS counted_total
+FROM v GROUP BY center_name, budget_date HAVING count(*) > 1
+"""
+
 LOAD_QUALITY_AUDIT_SQL = """
 WITH l AS (SELECT invoice_no, line_no, payment_date, CAST(loaded_at AS DATE) AS load_date FROM revenue_lines)
 SELECT load_date, count(*) AS lines, count(DISTINCT (invoice_no, line_no)) AS distinct_lines,

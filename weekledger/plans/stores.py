@@ -79,8 +79,8 @@ def store_base(spark: SparkSession, source: str | Tables,
 
 def store_pivot(spark: SparkSession, source: str | Tables, by: str,
                 params: ReportParams | None = None) -> DataFrame:
-    """Last week's store figures summed by ``by`` ('brand', 'region' or
-    'category'; NULL is its own group) with contribution, index on last year
+    """Last week's store figures summed by ``by`` ('brand', 'region',
+    'sub_region' or 'category'; NULL is its own group) with contribution, index on last year
     and on budget, and a 'Total' row."""
     t, p = setup(spark, source, params)
     base = store_base_by_id(t, p)
@@ -121,6 +121,12 @@ def store_pivot_category(spark: SparkSession, source: str | Tables,
     return store_pivot(spark, source, "category", params)
 
 
+def store_pivot_sub_region(spark: SparkSession, source: str | Tables,
+                           params: ReportParams | None = None) -> DataFrame:
+    """Store figures summed by sub-region, with a total row."""
+    return store_pivot(spark, source, "sub_region", params)
+
+
 def store_table_total(spark: SparkSession, source: str | Tables,
                       params: ReportParams | None = None) -> DataFrame:
     """The store table's 'Total' row: totals rebuilt from service + retail."""
@@ -257,6 +263,7 @@ FROM g"""
 STORE_PIVOT_BRAND_SQL = _pivot_sql("brand")
 STORE_PIVOT_REGION_SQL = _pivot_sql("region")
 STORE_PIVOT_CATEGORY_SQL = _pivot_sql("category")
+STORE_PIVOT_SUB_REGION_SQL = _pivot_sql("sub_region")
 TOP_STORES_SQL = _base_sql(SQL_SCOPE) + f"SELECT {_STORE_COLS} FROM base ORDER BY current_total_revenue DESC, center LIMIT 10"
 ICU_STORES_SQL = (_base_sql(SQL_SCOPE) + f"SELECT {_STORE_COLS} FROM base WHERE current_total_revenue > 0 "
                   "ORDER BY current_total_revenue ASC, center LIMIT 10")

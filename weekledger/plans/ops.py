@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from weekledger.functions.filters import center_scope, in_half_open, in_window
 from weekledger.functions.measures import growth, is_true, ratio
 from weekledger.operators.distinct import cell_measures
-from weekledger.operators.reshape import with_total_rows
 from weekledger.params import ReportParams
 from weekledger.plans.scope import SQL_BRANCH, SQL_LINES, SQL_WEEK, SQL_WEEK_LY, scoped_lines, setup
 from weekledger.sources.tables import Tables
@@ -33,34 +32,51 @@ def _check(group: str) -> str:
     return group
 
 
-def ops_measures(t: Tables, p: ReportParams, group: str) -> DataFrame:
-    group = _check(group)
+def grouping_rows(df: DataFrame, groupings: list[str]) -> DataFrame:
+    """Give each row one copy per grouping (``grouping``, ``group_value``) and
+    one total copy (``group_value`` NULL, ``is_total`` true), so every
+    grouping and the total come out of a single aggregation."""
+    copies = [F.struct(F.lit(g).alias("grouping"), F.col(g).cast("string").alias("group_value"),
+                       F.lit(False).alias("is_total")) for g in groupings]
+    copies.append(F.struct(F.lit(None).cast("string").alias("grouping"), F.lit(None).cast("string").alias("group_value"),
+                           F.lit(True).alias("is_total")))
+    return (df.withColumn("_g", F.explode(F.array(*copies)))
+              .select("*", "_g.grouping", "_g.group_value", "_g.is_total").drop("_g", *groupings))
+
+
+def ops_measures_by(t: Tables, p: ReportParams, groupings: list[str]) -> DataFrame:
+    """Base measures per (period, grouping, group value) for several groupings
+    at once, plus the total (``grouping`` NULL) per period."""
+    groupings = [_check(g) for g in groupings]
     cols = ["invoice_no", "line_no", "guest_code", "revenue", "quantity", "is_service", "is_retail",
             "is_first_visit"]
     raw = scoped_lines(t, p, [p.week, p.week.shifted(-1)], line_cols=cols,
-                       center_cols=[group, "reporting_center_name"], **SCOPE)
+                       center_cols=list(dict.fromkeys([*groupings, "reporting_center_name"])), **SCOPE)
 
     def prepare(df: DataFrame) -> DataFrame:
-        df = (df.withColumn("period", F.when(in_window(F.col("payment_date"), p.week), "CURRENT")
-                            .otherwise("PREVIOUS"))
-              .withColumnRenamed(group, "group_value"))
-        return with_total_rows(df, "group_value")
+        df = df.withColumn("period", F.when(in_window(F.col("payment_date"), p.week), "CURRENT")
+                           .otherwise("PREVIOUS"))
+        return grouping_rows(df, groupings)
     rows = prepare(t.dedupe(raw))
     svc, rtl = is_true(F.col("is_service")), is_true(F.col("is_retail"))
     rev, qty, every = F.col("revenue"), F.col("quantity"), F.lit(True)
     m = cell_measures(
-        rows, ["period", "group_value", "is_total"],
+        rows, ["period", "grouping", "group_value", "is_total"],
         sums={"revenue": rev, "service_revenue": F.when(svc, rev), "retail_revenue": F.when(rtl, rev),
               "units_sold": qty, "service_units_sold": F.when(svc, qty), "retail_units_sold": F.when(rtl, qty)},
         invoice_counts={"transactions": every, "service_transactions": svc, "retail_transactions": rtl},
         guest_counts={"unique_guests": every, "new_guests": is_true(F.col("is_first_visit"))},
         other_counts={"reporting_center_name": {"store_count": every}}, distinct_source=prepare(raw))
     units = [F.col(c).cast("decimal(38,2)").alias(c) for c in ("units_sold", "service_units_sold", "retail_units_sold")]
-    return m.select("period", "group_value", "is_total", "store_count", "revenue", "service_revenue",
+    return m.select("period", "grouping", "group_value", "is_total", "store_count", "revenue", "service_revenue",
                     "retail_revenue", *units, "transactions", "service_transactions", "retail_transactions",
                     "unique_guests", "new_guests")
 
 
+def ops_measures(t: Tables, p: ReportParams, group: str) -> DataFrame:
+    return ops_measures_by(t, p, [group]).drop("grouping")
+
+
 def ops_kpi_measures(spark: SparkSession, source: str | Tables, params: ReportParams | None = None,
                      group: str = "reporting_brand_name") -> DataFrame:
     """Base operating measures per group value and in total, for the week
@@ -69,19 +85,23 @@ def ops_kpi_measures(spark: SparkSession, source: str | Tables, params: ReportPa
     return ops_measures(t, p, group)
 
 
-def rolling_frequency_by_group(t: Tables, p: ReportParams, group: str) -> DataFrame:
-    group = _check(group)
+def rolling_frequency_by(t: Tables, p: ReportParams, groupings: list[str]) -> DataFrame:
+    groupings = [_check(g) for g in groupings]
     lo, hi = p.rolling_year(0)
-    lines = scoped_lines(t, p, [], line_cols=["invoice_no", "guest_code"], center_cols=[group],
+    lines = scoped_lines(t, p, [], line_cols=["invoice_no", "guest_code"], center_cols=groupings,
                          extra=in_half_open(F.col("payment_date"), lo, hi), **SCOPE)
-    rows = with_total_rows(lines.withColumnRenamed(group, "group_value"), "group_value")
+    rows = grouping_rows(lines, groupings)
     every = F.lit(True)
-    m = cell_measures(rows, ["group_value", "is_total"], invoice_counts={"transactions": every},
+    m = cell_measures(rows, ["grouping", "group_value", "is_total"], invoice_counts={"transactions": every},
                       guest_counts={"guests": every})
-    return m.select("group_value", "is_total", "guests", "transactions",
+    return m.select("grouping", "group_value", "is_total", "guests", "transactions",
                     F.round(ratio(F.col("transactions"), F.col("guests")), 4).alias("frequency"))
 
 
+def rolling_frequency_by_group(t: Tables, p: ReportParams, group: str) -> DataFrame:
+    return rolling_frequency_by(t, p, [group]).drop("grouping")
+
+
 def ops_rolling_frequency(spark: SparkSession, source: str | Tables, params: ReportParams | None = None,
                           group: str = "reporting_brand_name") -> DataFrame:
     """Rolling twelve-month guest visit frequency per group value and in total."""
@@ -89,15 +109,27 @@ def ops_rolling_frequency(spark: SparkSession, source: str | Tables, params: Rep
     return rolling_frequency_by_group(t, p, group)
 
 
-def store_sizes(t: Tables, p: ReportParams, group: str) -> DataFrame:
-    group = _check(group)
+def store_sizes_by(t: Tables, p: ReportParams, groupings: list[str]) -> DataFrame:
+    """Average store size per (grouping, group value) and over all centers of
+    each grouping (group value 'TOTAL')."""
     opened = F.coalesce(F.col("opening_date"), F.lit(p.store_opening_default)) <= F.lit(p.end)
-    centers = (center_scope(t.centers, p, **SCOPE).filter(opened & F.col(group).isNotNull())
-               .select(F.col(group).alias("group_value"), "center_code", "reporting_center_name", "store_size")
-               .distinct())
-    per_group = centers.groupBy("group_value").agg(F.avg("store_size").alias("avg_store_size"))
-    total = centers.agg(F.lit(TOTAL_LABEL).alias("group_value"), F.avg("store_size").alias("avg_store_size"))
-    return per_group.unionByName(total)
+    centers = center_scope(t.centers, p, **SCOPE).filter(opened)
+    parts = []
+    for g in [_check(g) for g in groupings]:
+        rows = (centers.filter(F.col(g).isNotNull())
+                .select(F.lit(g).alias("grouping"), F.col(g).cast("string").alias("group_value"), "center_code",
+                        "reporting_center_name", "store_size").distinct())
+        parts.append(rows.groupBy("grouping", "group_value").agg(F.avg("store_size").alias("avg_store_size")))
+        parts.append(rows.groupBy("grouping").agg(F.lit(TOTAL_LABEL).alias("group_value"),
+                                                  F.avg("store_size").alias("avg_store_size")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def store_sizes(t: Tables, p: ReportParams, group: str) -> DataFrame:
+    return store_sizes_by(t, p, [group]).drop("grouping")
 
 
 def avg_store_size_by_group(spark: SparkSession, source: str | Tables, params: ReportParams | None = None,
@@ -161,31 +193,41 @@ def _metrics() -> list[tuple[str, str, Column]]:
     ]
 
 
-def ops_kpi_long(t: Tables, p: ReportParams, group: str) -> DataFrame:
-    """One row per (group value or total, metric)."""
-    m = ops_measures(t, p, group)
-    keys = ["group_value", "is_total"]
+def ops_kpi_long(t: Tables, p: ReportParams, groupings: list[str]) -> DataFrame:
+    """One row per (grouping, group value or total, metric), all groupings
+    from one pass over the lines."""
+    m = ops_measures_by(t, p, groupings)
+    # The total rows are shared by every grouping: give each grouping its copy.
+    names = F.array(*[F.lit(g) for g in groupings])
+    m = m.withColumn("grouping", F.when(F.col("is_total"), names).otherwise(F.array(F.col("grouping")))) \
+         .withColumn("grouping", F.explode("grouping"))
+    keys = ["grouping", "group_value", "is_total"]
     base_cols = [c for c in m.columns if c not in ("period", *keys)]
     cur = m.filter(F.col("period") == "CURRENT").select(*keys, *[F.col(c).alias(f"c_{c}") for c in base_cols])
     prev = m.filter(F.col("period") == "PREVIOUS").select(
         *[F.col(k).alias(f"pk_{k}") for k in keys], *[F.col(c).alias(f"p_{c}") for c in base_cols])
-    roll = rolling_frequency_by_group(t, p, group).select(
-        *[F.col(k).alias(f"rk_{k}") for k in keys], F.col("guests").alias("r_guests"),
-        F.col("frequency").alias("r_frequency"))
-    sizes = store_sizes(t, p, group).select(F.col("group_value").alias("sk"), "avg_store_size")
+    roll = rolling_frequency_by(t, p, groupings)
+    roll = roll.withColumn("grouping", F.when(F.col("is_total"), names).otherwise(F.array(F.col("grouping")))) \
+               .withColumn("grouping", F.explode("grouping")) \
+               .select(*[F.col(k).alias(f"rk_{k}") for k in keys], F.col("guests").alias("r_guests"),
+                       F.col("frequency").alias("r_frequency"))
+    sizes = store_sizes_by(t, p, groupings).select(F.col("grouping").alias("sg"), F.col("group_value").alias("sk"),
+                                                   "avg_store_size")
 
     def same(k: str, other: str) -> Column:
         return F.col(k).eqNullSafe(F.col(other))
     size_key = F.when(F.col("is_total"), F.lit(TOTAL_LABEL)).otherwise(F.col("group_value"))
-    wide = (cur.join(prev, same("group_value", "pk_group_value") & same("is_total", "pk_is_total"), "left")
-            .join(roll, same("group_value", "rk_group_value") & same("is_total", "rk_is_total"), "left")
-            .join(sizes, size_key.eqNullSafe(F.col("sk")), "left"))
+    wide = (cur.join(prev, same("grouping", "pk_grouping") & same("group_value", "pk_group_value")
+                     & same("is_total", "pk_is_total"), "left")
+            .join(roll, same("grouping", "rk_grouping") & same("group_value", "rk_group_value")
+                  & same("is_total", "rk_is_total"), "left")
+            .join(sizes, same("grouping", "sg") & size_key.eqNullSafe(F.col("sk")), "left"))
     structs = [F.struct(F.lit(i + 1).alias("metric_order"), F.lit(s).alias("section"), F.lit(n).alias("metric"),
                         e.cast("double").alias("value"))
                for i, (s, n, e) in enumerate(_metrics())]
-    return (wide.select(F.when(F.col("is_total"), F.lit(TOTAL_LABEL)).otherwise(F.col("group_value")).alias("column"),
-                        "is_total", F.explode(F.array(*structs)).alias("e"))
-            .select("e.metric_order", "e.section", "e.metric", "column", "is_total", "e.value"))
+    column = F.when(F.col("is_total"), F.lit(TOTAL_LABEL)).otherwise(F.col("group_value"))
+    return (wide.select("grouping", column.alias("column"), "is_total", F.explode(F.array(*structs)).alias("e"))
+            .select("grouping", "e.metric_order", "e.section", "e.metric", "column", "is_total", "e.value"))
 
 
 def ops_kpi_report(spark: SparkSession, source: str | Tables, params: ReportParams | None = None,
@@ -193,7 +235,7 @@ def ops_kpi_report(spark: SparkSession, source: str | Tables, params: ReportPara
     """The operating KPI table: one row per metric, one column per group
     value and a 'TOTAL' column (growth figures are fractions)."""
     t, p = setup(spark, source, params)
-    long = ops_kpi_long(t, p, group)
+    long = ops_kpi_long(t, p, [_check(group)])
     return (long.groupBy("metric_order", "section", "metric").pivot("column")
             .agg(F.first("value", ignorenulls=True)).orderBy("metric_order"))
 
@@ -202,9 +244,8 @@ def ops_kpi_wide(spark: SparkSession, source: str | Tables, params: ReportParams
     """The operating KPI tables by brand, region and category side by side,
     joined on the metric; columns are named '<grouping>: <value>'."""
     t, p = setup(spark, source, params)
-    parts = [ops_kpi_long(t, p, g).withColumn("column", F.concat_ws(": ", F.lit(g), F.coalesce(F.col("column"), F.lit("null"))))
-             for g in GROUPINGS]
-    long = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    long = ops_kpi_long(t, p, list(GROUPINGS)).withColumn(
+        "column", F.concat_ws(": ", F.col("grouping"), F.coalesce(F.col("column"), F.lit("null"))))
     return (long.groupBy("metric_order", "section", "metric").pivot("column")
             .agg(F.first("value", ignorenulls=True)).orderBy("metric_order"))
 

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -106,6 +107,12 @@ class MergeTarget:
         return committed
 
 
+def _next(begin, unit: str):
+    if unit == "day":
+        return begin + timedelta(days=1)
+    return begin.replace(year=begin.year + begin.month // 12, month=begin.month % 12 + 1)
+
+
 def merge_in_batches(spark: SparkSession, lines: DataFrame, target_root: str,
                      batch_unit: str = "month", stop_after: int | None = None) -> MergeTarget:
     """Replay ``lines`` into the target in ``loaded_at`` order, one batch per
@@ -117,22 +124,26 @@ def merge_in_batches(spark: SparkSession, lines: DataFrame, target_root: str,
     many newly applied batches (to rehearse a stop and restart).
     """
     target = MergeTarget(spark, target_root)
-    fmt = {"day": "yyyy-MM-dd", "month": "yyyy-MM"}[batch_unit]
-    keyed = lines.withColumn("_batch", F.date_format("loaded_at", fmt))
-    plan: dict[str, list[str]] = {}
-    for r in (keyed.select("_batch", payment_month(F.col("payment_date")).alias("m"))
-              .distinct().orderBy("_batch", "m").collect()):
-        plan.setdefault(r["_batch"], []).append(r["m"])
+    unit = {"day": "DAY", "month": "MONTH"}[batch_unit]
+    start = F.date_trunc(unit, F.col("loaded_at"))
+    plan: dict = {}
+    for r in (lines.select(start.alias("b"), payment_month(F.col("payment_date")).alias("m"))
+              .distinct().orderBy("b", "m").collect()):
+        plan.setdefault(r["b"], []).append(r["m"])
     done = target.applied_batches()
     folders = target.month_folders()
     applied = 0
-    for seq, batch_id in enumerate(sorted(plan)):
+    for seq, begin in enumerate(sorted(plan)):
+        batch_id = begin.strftime("%Y-%m-%d" if batch_unit == "day" else "%Y-%m")
         if batch_id in done:
             continue
         if stop_after is not None and applied >= stop_after:
             break
-        batch = keyed.filter(F.col("_batch") == batch_id).drop("_batch")
-        folders.update(target.merge(batch, batch_id, seq, months=plan[batch_id], folders=folders))
+        # A plain range on loaded_at reaches the scan (row-group statistics skip
+        # other loads when files follow load order).
+        end = _next(begin, batch_unit)
+        batch = lines.filter((F.col("loaded_at") >= F.lit(begin)) & (F.col("loaded_at") < F.lit(end)))
+        folders.update(target.merge(batch, batch_id, seq, months=plan[begin], folders=folders))
         applied += 1
     return target
 

@@ -173,3 +173,22 @@ def test_daily_sales_stream_counts_files_arriving_out_of_order(spark, data_root,
     result = read_daily_sales(spark, run_daily_sales_stream(spark, landing, work))
     expected = daily_center_sales(lines.dropDuplicates(["invoice_no", "line_no"]))
     assert _rows(result) == _rows(expected.select(*result.columns))
+
+
+def test_reports_over_clean_fact_match_and_prune_months(spark, data_root, tmp_path):
+    from weekledger.plans import items, loyalty, ops, partner, stores, transactions
+    from weekledger.sources.tables import Tables
+    folder = os.path.join(data_root, "odd")
+    fact = str(tmp_path / "fact")
+    fact_load.load_fact(spark, folder, fact, str(tmp_path / "q"))
+    clean = Tables.over_clean_fact(spark, folder, fact)
+    for report in (business.total_business, transactions.basket_size, stores.store_base, items.top_service_items,
+                   loyalty.loyalty_rolling_frequency, partner.partner_loyalty_rolling_frequency,
+                   ops.ops_rolling_frequency):
+        raw_rows = sorted(map(tuple, report(spark, folder).collect()), key=str)
+        df = report(spark, clean)
+        assert sorted(map(tuple, df.collect()), key=str) == raw_rows, report.__name__
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "payment_month" in line]
+        assert scans and all("PartitionFilters: [" in s and "payment_month" in s.split("PartitionFilters: [")[1]
+                              for s in scans), report.__name__

@@ -110,3 +110,8 @@ class ReportParams:
         years earlier."""
         hi = cal.shift_years(self.week_end, -years_back)
         return cal.shift_years(hi, -1), hi
+
+    def rolling_window(self, years_back: int = 0) -> Window:
+        """The rolling twelve months as an inclusive date window."""
+        lo, hi = self.rolling_year(years_back)
+        return Window(lo + timedelta(days=1), hi)

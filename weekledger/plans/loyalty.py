@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weekledger.functions.filters import in_half_open, in_window, is_sale
+from weekledger.functions.filters import in_window, is_sale
 from weekledger.functions.measures import growth, index_pct, is_true, ratio, round_units
 from weekledger.operators.distinct import cell_measures
 from weekledger.operators.reshape import explode_groups
@@ -76,14 +76,11 @@ def loyalty_kpi_by_tier(spark: SparkSession, source: str | Tables,
 
 def rolling_frequency_by_tier(t: Tables, p: ReportParams, *, scope: dict | None = None) -> DataFrame:
     """Rolling twelve months, now ('current') and a year before ('prior')."""
-    cur_lo, cur_hi = p.rolling_year(0)
-    pri_lo, pri_hi = p.rolling_year(1)
-    d = F.col("payment_date")
-    # Both half-open windows together span (pri_lo, cur_hi]; the scan gets that range.
-    lines = scoped_lines(t, p, [], line_cols=["invoice_no", "guest_code", "tier_id", "is_service", "is_retail"],
-                         extra=in_half_open(d, pri_lo, cur_hi), **(scope or {"brand": False}))
+    current, prior = p.rolling_window(0), p.rolling_window(1)
+    lines = scoped_lines(t, p, [prior, current], line_cols=["invoice_no", "guest_code", "tier_id", "is_service", "is_retail"],
+                         **(scope or {"brand": False}))
     lines = with_tiers(t, lines).withColumn(
-        "rolling_window", F.when(in_half_open(d, cur_lo, cur_hi), "current").otherwise("prior"))
+        "rolling_window", F.when(in_window(F.col("payment_date"), current), "current").otherwise("prior"))
     grouped = explode_groups(lines, "tier_name", tier_groups(p))
     svc, rtl = is_true(F.col("is_service")), is_true(F.col("is_retail"))
     every = F.lit(True)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekledger.functions.filters import center_scope, in_half_open, in_window
+from weekledger.functions.filters import center_scope, in_window
 from weekledger.functions.measures import growth, is_true, ratio
 from weekledger.operators.distinct import cell_measures
 from weekledger.params import ReportParams
@@ -87,9 +87,8 @@ def ops_kpi_measures(spark: SparkSession, source: str | Tables, params: ReportPa
 
 def rolling_frequency_by(t: Tables, p: ReportParams, groupings: list[str]) -> DataFrame:
     groupings = [_check(g) for g in groupings]
-    lo, hi = p.rolling_year(0)
-    lines = scoped_lines(t, p, [], line_cols=["invoice_no", "guest_code"], center_cols=groupings,
-                         extra=in_half_open(F.col("payment_date"), lo, hi), **SCOPE)
+    lines = scoped_lines(t, p, [p.rolling_window(0)], line_cols=["invoice_no", "guest_code"],
+                         center_cols=groupings, **SCOPE)
     rows = grouping_rows(lines, groupings)
     every = F.lit(True)
     m = cell_measures(rows, ["grouping", "group_value", "is_total"], invoice_counts={"transactions": every},

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekledger.functions.filters import in_half_open, in_window
+from weekledger.functions.filters import in_window
 from weekledger.functions.measures import growth, is_false, is_true, ratio
 from weekledger.operators.distinct import cell_measures
 from weekledger.operators.reshape import top_n
@@ -68,12 +68,10 @@ def partner_loyalty_measures(spark: SparkSession, source: str | Tables,
 
 
 def _rolling_partner(t: Tables, p: ReportParams) -> DataFrame:
-    cur_lo, cur_hi = p.rolling_year(0)
-    pri_lo, _ = p.rolling_year(1)
-    d = F.col("payment_date")
-    lines = scoped_lines(t, p, [], line_cols=["invoice_no", "guest_code", "partner_card", "is_service", "is_retail"],
-                         extra=in_half_open(d, pri_lo, cur_hi), **SCOPE)
-    lines = lines.withColumn("period", F.when(in_half_open(d, cur_lo, cur_hi), "CURRENT").otherwise("PREVIOUS"))
+    current, prior = p.rolling_window(0), p.rolling_window(1)
+    lines = scoped_lines(t, p, [prior, current],
+                         line_cols=["invoice_no", "guest_code", "partner_card", "is_service", "is_retail"], **SCOPE)
+    lines = lines.withColumn("period", F.when(in_window(F.col("payment_date"), current), "CURRENT").otherwise("PREVIOUS"))
     card = valid_card(F.col("partner_card"))
     svc, rtl = is_true(F.col("is_service")), is_true(F.col("is_retail"))
     subsets = {"": F.lit(True), "card_": card, "service_": svc, "retail_": rtl,

@@ -31,6 +31,15 @@ def scoped_lines(t: Tables, p: ReportParams, windows: Iterable[Window], *,
     """
     windows = list(windows)
     cond = in_any(F.col("payment_date"), windows) if windows else F.lit(True)
+    if windows and t.month_partitioned:
+        # Redundant with the date bounds, but on the partition column: whole
+        # months outside the windows are pruned before any file is listed.
+        months = None
+        for w in windows:
+            m = ((F.col("payment_month") >= F.lit(w.start.strftime("%Y-%m")))
+                 & (F.col("payment_month") <= F.lit(w.end.strftime("%Y-%m"))))
+            months = m if months is None else (months | m)
+        cond = cond & months
     if sales_only:
         cond = cond & is_sale()
     if extra is not None:

@@ -124,7 +124,9 @@ class Tables:
 
     ``clean`` says the fact already holds one row per (invoice_no, line_no),
     e.g. the output of the fact-load job; reports then skip the de-duplication
-    shuffle. ``lines_path`` points the fact at such a cleaned table.
+    shuffle. ``lines_path`` points the fact at such a table partitioned by
+    ``payment_month``: reports then add month bounds to their date filters,
+    so whole months outside a window are pruned before any file is opened.
     """
 
     spark: SparkSession
@@ -136,12 +138,22 @@ class Tables:
         """Collapse double-loaded lines unless the fact is known to be clean."""
         return lines if self.clean else dedupe_lines(lines)
 
+    @property
+    def month_partitioned(self) -> bool:
+        return self.lines_path is not None
+
     @cached_property
     def lines(self) -> DataFrame:
         if self.lines_path:
-            return self.spark.read.schema(REVENUE_LINES).parquet(self.lines_path)
+            schema = T.StructType(REVENUE_LINES.fields + [T.StructField("payment_month", T.StringType())])
+            return self.spark.read.schema(schema).parquet(self.lines_path)
         return read_table(self.spark, self.folder, "revenue_lines")
 
+    @classmethod
+    def over_clean_fact(cls, spark: SparkSession, folder: str, fact_path: str) -> Tables:
+        """Dimensions from ``folder``, lines from a clean month-partitioned fact."""
+        return cls(spark, folder, clean=True, lines_path=fact_path)
+
     @cached_property
     def centers(self) -> DataFrame:
         return read_table(self.spark, self.folder, "centers")

@@ -7,7 +7,7 @@ not line up across years; this mirrors how the business compares periods.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
 from weekledger.functions import calendar as cal
@@ -57,7 +57,6 @@ class ReportParams:
     bottom_n_items: int = 10
     top_n_stores: int = 10
     top_n_partner_centers: int = 20
-    extra: dict = field(default_factory=dict, compare=False)
 
     # ---- construction ------------------------------------------------------
     @classmethod

@@ -20,9 +20,6 @@ from weekledger.params import ReportParams
 from weekledger.plans.scope import SQL_LINES, SQL_SCOPE, SQL_WEEK, SQL_WEEK_LY, scoped_lines, setup
 from weekledger.sources.tables import Tables
 
-ATTRS = ["reporting_brand_name", "region", "sub_region", "category", "is_icu"]
-
-
 def week_budget_by_name(t: Tables, p: ReportParams) -> DataFrame:
     """The week's service, retail and total budget per exact center name."""
     b = t.budgets.filter(in_window(F.col("budget_date"), p.week)).distinct()

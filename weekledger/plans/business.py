@@ -107,15 +107,24 @@ def region_sales(spark: SparkSession, source: str | Tables, window: str = "wtd",
     region list, for one window ('wtd', 'mtd' or 'ytd'); regions outside the
     list (or NULL) are left out, regions without sales show zeros."""
     t, p = setup(spark, source, params)
-    w = p.windows()[window]
+    return region_rows(region_figures(spark, t, p, {window: p.windows()[window]}), window)
+
+
+def region_figures(spark: SparkSession, t: Tables, p: ReportParams, windows: dict[str, Window]) -> DataFrame:
+    """Per region of the fixed list (zeros where nothing sold): rounded
+    Actual, Budget and Last Year for each of ``windows``, from one pass."""
     in_domain = F.col("region").isin(*p.regions)
-    per_region = actual_budget_last_year(t, p, {"value": w}, ["region"], where=in_domain)
+    per_region = actual_budget_last_year(t, p, windows, ["region"], where=in_domain)
     full = domain(spark, "region", p.regions).join(per_region, "region", "left")
-    full = full.select("region", *[F.coalesce(F.col(c), F.lit(0)).alias(c)
-                                   for c in ("a_value", "b_value", "l_value")])
+    return full.select("region", *[F.coalesce(F.col(f"{k}_{w}"), F.lit(0)).alias(f"{k}_{w}")
+                                   for w in windows for k in ("a", "b", "l")])
+
+
+def region_rows(figures: DataFrame, window: str) -> DataFrame:
+    """The region table of one window from ``region_figures``."""
     rows = [{"act_bud": F.lit(label), "value": expr.cast("double")}
-            for label, _, expr in _report_rows("value", 2)]
-    return labelled_rows(full, rows, keep=["region"]).select("act_bud", "region", "value")
+            for label, _, expr in _report_rows(window, 2)]
+    return labelled_rows(figures, rows, keep=["region"]).select("act_bud", "region", "value")
 
 
 def region_sales_week(spark: SparkSession, source: str | Tables,

@@ -68,7 +68,11 @@ def daily_sales(spark: SparkSession, source: str | Tables,
     """Each day of the report week: sales, same date last year, budget, and
     growth and budget attainment as fractions (0 when the divisor is 0)."""
     t, p = setup(spark, source, params)
-    days = daily_figures(spark, t, p)
+    return daily_rows(daily_figures(spark, t, p))
+
+
+def daily_rows(days: DataFrame) -> DataFrame:
+    """The daily table from ``daily_figures``."""
     return days.select("date", F.date_format("date", DAY_NAME).alias("label"),
                        "sales_ty", "sales_ly", "sales_budget", *_pcts(days))
 
@@ -78,8 +82,11 @@ def daily_sales_summary(spark: SparkSession, source: str | Tables,
     """Summary rows under the daily table: 'Total', 'Weekend' (Fri-Sun) and
     'AVG' (the total over the number of days, days without sales included)."""
     t, p = setup(spark, source, params)
-    days = daily_figures(spark, t, p)
-    n_days = (p.week.end - p.week.start).days + 1
+    return summary_rows(daily_figures(spark, t, p), (p.week.end - p.week.start).days + 1)
+
+
+def summary_rows(days: DataFrame, n_days: int) -> DataFrame:
+    """The summary rows from ``daily_figures`` over ``n_days`` days."""
     weekend = F.date_format("date", DAY_NAME).isin(*WEEKEND)
     money = "decimal(38,4)"
     sums = days.agg(*[F.sum(F.col(f"sales_{k}")).alias(f"t_{k}") for k in ("ty", "ly", "budget")],

@@ -28,32 +28,71 @@ from weekledger.plans import business, daily, items, loyalty, partner, stores, t
 from weekledger.session import job_dir
 from weekledger.sources.tables import Tables, load_tables
 
-Builder = Callable[[SparkSession, Tables, ReportParams], DataFrame]
+class Shared:
+    """Small intermediates that several sections read — per center, per item
+    group, per region, per day — computed once per run and cached, so the
+    fact's windows are scanned once for all of them."""
+
+    def __init__(self, spark: SparkSession, t: Tables, p: ReportParams):
+        self.frames = {
+            "stores": stores.store_base_by_id(t, p),
+            "service_pairs": items.item_pairs(t, p, "service"),
+            "retail_pairs": items.item_pairs(t, p, "retail"),
+            "regions": business.region_figures(spark, t, p, p.windows()),
+            "region_invoices": transactions.per_region(spark, t, p, with_sales=True),
+            "days": daily.daily_figures(spark, t, p),
+        }
+
+    def __getattr__(self, name: str) -> DataFrame:
+        try:
+            return self.__dict__["frames"][name]
+        except KeyError as err:
+            raise AttributeError(name) from err
+
+    def materialize(self, pool: ThreadPoolExecutor) -> None:
+        for frame in self.frames.values():
+            frame.cache()
+        list(pool.map(lambda f: f.count(), self.frames.values()))
+
+    def release(self) -> None:
+        for frame in self.frames.values():
+            frame.unpersist()
+
+
+Builder = Callable[[SparkSession, Tables, ReportParams, Shared], DataFrame]
 
 # (section title, builder, columns giving the row order)
 SECTIONS: list[tuple[str, Builder, list[str]]] = [
-    ("Total business", business.total_business, ["act_bud_order"]),
-    ("Corporate stores", business.corporate_business, ["act_bud_order"]),
-    ("Regions, week", business.region_sales_week, ["region", "act_bud"]),
-    ("Regions, period to date", business.region_sales_mtd, ["region", "act_bud"]),
-    ("Regions, year to date", business.region_sales_ytd, ["region", "act_bud"]),
-    ("Transactions", transactions.transaction_counts, ["act_bud_order"]),
-    ("Transactions by region", transactions.transaction_counts_region, ["region", "act_bud"]),
-    ("Basket size", transactions.basket_size, ["act_bud"]),
-    ("Basket size by region", transactions.basket_size_region, ["region", "act_bud"]),
-    ("Top service items", items.top_service_items, ["cat_order", "sub_cat_order"]),
-    ("Top retail items", items.top_retail_items, ["cat_order", "sub_cat_order"]),
-    ("Service items vs total", items.service_items_vs_total, ["label"]),
-    ("Retail items vs total", items.retail_items_vs_total, ["label"]),
-    ("Daily sales", daily.daily_sales, ["date"]),
-    ("Daily sales summary", daily.daily_sales_summary, ["label"]),
-    ("Loyalty KPIs", loyalty.loyalty_kpi_matrix, ["metric_order", "type_order"]),
-    ("Partner loyalty", partner.partner_loyalty_growth, ["metric_order"]),
-    ("Stores by brand", stores.store_pivot_brand, ["group_value"]),
-    ("Stores by region", stores.store_pivot_region, ["group_value"]),
-    ("Stores by category", stores.store_pivot_category, ["group_value"]),
-    ("Top stores", stores.top_stores, ["current_total_revenue"]),
-    ("Stores in intensive care", stores.icu_stores, ["current_total_revenue"]),
+    ("Total business", lambda s, t, p, sh: business.total_business(s, t, p), ["act_bud_order"]),
+    ("Corporate stores", lambda s, t, p, sh: business.corporate_business(s, t, p), ["act_bud_order"]),
+    ("Regions, week", lambda s, t, p, sh: business.region_rows(sh.regions, "wtd"), ["region", "act_bud"]),
+    ("Regions, period to date", lambda s, t, p, sh: business.region_rows(sh.regions, "mtd"), ["region", "act_bud"]),
+    ("Regions, year to date", lambda s, t, p, sh: business.region_rows(sh.regions, "ytd"), ["region", "act_bud"]),
+    ("Transactions", lambda s, t, p, sh: transactions.transaction_counts(s, t, p), ["act_bud_order"]),
+    ("Transactions by region", lambda s, t, p, sh: transactions.region_counts_from(sh.region_invoices),
+     ["region", "act_bud"]),
+    ("Basket size", lambda s, t, p, sh: transactions.basket_size(s, t, p), ["act_bud"]),
+    ("Basket size by region", lambda s, t, p, sh: transactions.region_baskets_from(sh.region_invoices),
+     ["region", "act_bud"]),
+    ("Top service items", lambda s, t, p, sh: items.top_items_from_pairs(sh.service_pairs, p.top_n_items),
+     ["cat_order", "sub_cat_order"]),
+    ("Top retail items", lambda s, t, p, sh: items.top_items_from_pairs(sh.retail_pairs, p.top_n_items),
+     ["cat_order", "sub_cat_order"]),
+    ("Service items vs total",
+     lambda s, t, p, sh: items.items_vs_total_from_pairs(sh.service_pairs, "service", p.top_n_items), ["label"]),
+    ("Retail items vs total",
+     lambda s, t, p, sh: items.items_vs_total_from_pairs(sh.retail_pairs, "retail", p.top_n_items), ["label"]),
+    ("Daily sales", lambda s, t, p, sh: daily.daily_rows(sh.days), ["date"]),
+    ("Daily sales summary", lambda s, t, p, sh: daily.summary_rows(sh.days, (p.week_end - p.week_start).days + 1),
+     ["label"]),
+    ("Loyalty KPIs", lambda s, t, p, sh: loyalty.loyalty_kpi_matrix(s, t, p), ["metric_order", "type_order"]),
+    ("Partner loyalty", lambda s, t, p, sh: partner.partner_loyalty_growth(s, t, p), ["metric_order"]),
+    ("Stores by brand", lambda s, t, p, sh: stores.pivot_from_base(sh.stores, "brand"), ["group_value"]),
+    ("Stores by region", lambda s, t, p, sh: stores.pivot_from_base(sh.stores, "region"), ["group_value"]),
+    ("Stores by category", lambda s, t, p, sh: stores.pivot_from_base(sh.stores, "category"), ["group_value"]),
+    ("Top stores", lambda s, t, p, sh: stores.top_from_base(sh.stores, p.top_n_stores), ["current_total_revenue"]),
+    ("Stores in intensive care", lambda s, t, p, sh: stores.icu_from_base(sh.stores, p.top_n_stores),
+     ["current_total_revenue"]),
 ]
 
 NUMERIC = (T.IntegerType, T.LongType, T.DoubleType, T.DecimalType, T.FloatType, T.ShortType)
@@ -105,23 +144,29 @@ def to_long(section: str, order: int, df: DataFrame, sort_cols: list[str]) -> Da
                     value_status(F.col("c.column"), F.col("row_label"), F.col("c.value")).alias("status")))
 
 
-def section_frame(spark: SparkSession, t: Tables, params: ReportParams, n: int) -> DataFrame:
+def section_frame(spark: SparkSession, t: Tables, params: ReportParams, shared: Shared, n: int) -> DataFrame:
     """Section ``n`` (1-based) of the scorecard in the long shape."""
     title, build, sort_cols = SECTIONS[n - 1]
-    return to_long(title, n, build(spark, t, params), sort_cols)
+    return to_long(title, n, build(spark, t, params, shared), sort_cols)
 
 
 def write_scorecard(spark: SparkSession, source: str | Tables, params: ReportParams, out_path: str,
                     parallel: int = 8) -> None:
     """Build and write each section to ``<out_path>/section_order=<n>``,
-    several at a time (plan building on the driver overlaps execution)."""
+    several at a time (plan building on the driver overlaps execution).
+    Shared intermediates are cached first and released at the end."""
     t = load_tables(spark, source)
+    shared = Shared(spark, t, params)
 
     def write(n: int) -> None:
-        frame = section_frame(spark, t, params, n)
+        frame = section_frame(spark, t, params, shared, n)
         frame.drop("section_order").write.mode("overwrite").parquet(f"{out_path}/section_order={n}")
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        list(pool.map(write, range(1, len(SECTIONS) + 1)))
+        shared.materialize(pool)
+        try:
+            list(pool.map(write, range(1, len(SECTIONS) + 1)))
+        finally:
+            shared.release()
 
 
 def read_scorecard(spark: SparkSession, out_path: str) -> DataFrame:

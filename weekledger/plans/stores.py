@@ -80,7 +80,11 @@ def store_pivot(spark: SparkSession, source: str | Tables, by: str,
     'sub_region' or 'category'; NULL is its own group) with contribution, index on last year
     and on budget, and a 'Total' row."""
     t, p = setup(spark, source, params)
-    base = store_base_by_id(t, p)
+    return pivot_from_base(store_base_by_id(t, p), by)
+
+
+def pivot_from_base(base: DataFrame, by: str) -> DataFrame:
+    """The pivot of ``store_pivot`` from a per-center base table."""
     pairs = F.array(F.struct(F.col(by).alias("g"), F.lit(False).alias("t")),
                     F.struct(F.lit("Total").alias("g"), F.lit(True).alias("t")))
     grouped = (base.withColumn("_gt", F.explode(pairs))
@@ -161,20 +165,25 @@ def top_stores(spark: SparkSession, source: str | Tables,
                params: ReportParams | None = None) -> DataFrame:
     """The centers with the highest sales last week (ties: name), with indices."""
     t, p = setup(spark, source, params)
-    base = store_base_by_id(t, p)
-    best = top_n(base, p.top_n_stores,
-                 [F.col("current_total_revenue").desc(), F.col("center").asc(), F.col("center_id").asc()])
+    return top_from_base(store_base_by_id(t, p), p.top_n_stores)
+
+
+def top_from_base(base: DataFrame, n: int) -> DataFrame:
+    best = top_n(base, n, [F.col("current_total_revenue").desc(), F.col("center").asc(), F.col("center_id").asc()])
     return _store_list(best)
 
 
+def icu_from_base(base: DataFrame, n: int) -> DataFrame:
+    worst = top_n(base.filter(F.col("current_total_revenue") > 0), n,
+                  [F.col("current_total_revenue").asc(), F.col("center").asc(), F.col("center_id").asc()])
+    return _store_list(worst)
+
+
 def icu_stores(spark: SparkSession, source: str | Tables,
                params: ReportParams | None = None) -> DataFrame:
     """The centers with the lowest positive sales last week, for follow-up."""
     t, p = setup(spark, source, params)
-    base = store_base_by_id(t, p).filter(F.col("current_total_revenue") > 0)
-    worst = top_n(base, p.top_n_stores,
-                  [F.col("current_total_revenue").asc(), F.col("center").asc(), F.col("center_id").asc()])
-    return _store_list(worst)
+    return icu_from_base(store_base_by_id(t, p), p.top_n_stores)
 
 
 def closed_stores(spark: SparkSession, source: str | Tables,

@@ -117,7 +117,7 @@ def basket_size(spark: SparkSession, source: str | Tables,
     return labelled_rows(one, rows)
 
 
-def _per_region(spark: SparkSession, t: Tables, p: ReportParams, with_sales: bool) -> DataFrame:
+def per_region(spark: SparkSession, t: Tables, p: ReportParams, with_sales: bool) -> DataFrame:
     measures = invoice_measures(t, p, {"week": p.week}, ["region"], with_sales,
                                 where=F.col("region").isin(*p.regions))
     full = domain(spark, "region", p.regions).join(measures, "region", "left")
@@ -130,21 +130,27 @@ def transaction_counts_region(spark: SparkSession, source: str | Tables,
     """Last week's distinct invoices per region of the fixed list against the
     same week last year."""
     t, p = setup(spark, source, params)
-    full = _per_region(spark, t, p, with_sales=False)
+    return region_counts_from(per_region(spark, t, p, with_sales=False))
+
+
+def region_counts_from(full: DataFrame) -> DataFrame:
     rows = [{"act_bud": F.lit(label), "value": expr.cast("double")}
             for label, _, expr in _count_rows("week")[:3]]
     return labelled_rows(full, rows, keep=["region"]).select("act_bud", "region", "value")
 
 
+def region_baskets_from(full: DataFrame) -> DataFrame:
+    rows = [{"act_bud": F.lit(label), "value": expr.cast("double")}
+            for label, expr in _basket_rows("week")]
+    return labelled_rows(full, rows, keep=["region"]).select("act_bud", "region", "value")
+
+
 def basket_size_region(spark: SparkSession, source: str | Tables,
                        params: ReportParams | None = None) -> DataFrame:
     """Last week's average basket per region of the fixed list, total, service
     and retail, against the same week last year."""
     t, p = setup(spark, source, params)
-    full = _per_region(spark, t, p, with_sales=True)
-    rows = [{"act_bud": F.lit(label), "value": expr.cast("double")}
-            for label, expr in _basket_rows("week")]
-    return labelled_rows(full, rows, keep=["region"]).select("act_bud", "region", "value")
+    return region_baskets_from(per_region(spark, t, p, with_sales=True))
 
 
 # ---- Reference SQL ---------------------------------------------------------

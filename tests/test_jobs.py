@@ -105,6 +105,13 @@ def test_merge_redoes_a_batch_that_stopped_before_commit(spark, tmp_path):
     assert _state(merge.merge_in_batches(spark, lines, root).read()) == EXPECTED
 
 
+def test_first_comparable_week(spark, data_root, tmp_path):
+    from weekledger.sources.tables import Tables
+    assert backfill.first_comparable_week_end(Tables(spark, os.path.join(data_root, "sf0.001"))) == date(2022, 9, 4)
+    folder = write_tables(spark, str(tmp_path), lines=[dict(payment_date=date(2021, 12, 1))])
+    assert backfill.first_comparable_week_end(Tables(spark, folder)) == date(2023, 9, 3)
+
+
 def test_backfill_equals_weekly_report_and_resumes(spark, data_root, tmp_path):
     folder = os.path.join(data_root, "sf0.001")
     p = ReportParams.for_week_ending(date(2024, 10, 20))

@@ -16,12 +16,13 @@ restarted run skips the weeks already present.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from weekledger.functions import calendar as cal
 from weekledger.functions.calendar import fiscal_year_start_col, period_start_col, shift_years_col
 from weekledger.functions.filters import center_scope
 from weekledger.params import ReportParams
@@ -29,7 +30,6 @@ from weekledger.plans.scope import scoped_lines, setup
 from weekledger.session import job_dir
 from weekledger.sources.tables import Tables
 
-FIRST_WEEK_END = date(2022, 9, 4)
 ROWS = (("Actual", "ty"), ("Budget", "budget"), ("Last Year", "ly"))
 
 
@@ -96,13 +96,27 @@ def written_weeks(spark: SparkSession, out_path: str) -> set:
         return set()
 
 
+def first_comparable_week_end(t: Tables) -> date:
+    """The first report week with last year's figures inside the data: the
+    first week of the first fiscal year that starts (within a week) twelve
+    months or more after the first payment date."""
+    first_day = t.lines.agg(F.min("payment_date")).first()[0]
+    target = cal.shift_years(first_day, 1) - timedelta(days=6)
+    start = cal.fiscal_year_start(target)
+    if start < target:
+        start = cal.fiscal_year_start(start + timedelta(days=371))
+    return start + timedelta(days=6)
+
+
 def backfill(spark: SparkSession, source: str | Tables, out_path: str, params: ReportParams | None = None,
-             first_week_end: date = FIRST_WEEK_END, weeks_per_batch: int = 13,
+             first_week_end: date | None = None, weeks_per_batch: int = 13,
              stop_after: int | None = None) -> None:
-    """Write every week from ``first_week_end`` to the report week into
-    ``out_path`` (partitioned by week_end), batch by batch; weeks already
-    written are skipped. ``stop_after`` stops after that many batches."""
+    """Write every week from ``first_week_end`` (default: the first week with
+    last-year figures in the data) to the report week into ``out_path``
+    (partitioned by week_end), batch by batch; weeks already written are
+    skipped. ``stop_after`` stops after that many batches."""
     t, p = setup(spark, source, params)
+    first_week_end = first_week_end or first_comparable_week_end(t)
     done = written_weeks(spark, out_path)
     all_weeks = [r["week_end"] for r in report_weeks(spark, first_week_end, p.end).select("week_end").collect()]
     todo = [w for w in all_weeks if w not in done]

@@ -55,7 +55,7 @@ def load_fact(spark: SparkSession, source_folder: str, fact_path: str, quarantin
     ``partitions`` (output tasks, about the number of files) defaults to the
     number of input splits."""
     raw = read_table(spark, source_folder, "revenue_lines", verify=True)
-    center_ids = read_table(spark, source_folder, "centers").select("center_id").distinct()
+    center_ids = read_table(spark, source_folder, "centers").select("center_id")
     n = partitions or max(1, raw.rdd.getNumPartitions())
     (clean_lines(raw, center_ids, n)
      .write.mode("overwrite").partitionBy("payment_month").parquet(fact_path))

@@ -175,3 +175,18 @@ def test_scorecard_status_against_thresholds(spark):
                                "c string, l string, v double")
     got = [r.s for r in df.select(value_status(F.col("c"), F.col("l"), F.col("v")).alias("s")).collect()]
     assert got == ["bad", "good", "bad", "good", None, None]
+
+
+def test_validated_budgets_quarantines_unmatched_names(spark, tmp_path):
+    folder = write_tables(spark, str(tmp_path / "in"), lines=[dict()],
+                          budgets=[dict(center_name="Alpha"), dict(center_name="Alpha "),   # trailing blank
+                                   dict(center_name="Old name", daily_service_budget=D("7"))])
+    quarantine = str(tmp_path / "quarantine")
+    good = audits.validated_budgets(spark, folder, quarantine).collect()
+    assert [r.center_name for r in good] == ["Alpha"]
+    bad = spark.read.parquet(quarantine).collect()
+    assert sorted(r.center_name for r in bad) == ["Alpha ", "Old name"]
+    assert {r.reason for r in bad} == {"no center with this exact name"}
+    # A rerun replaces the quarantine instead of adding to it.
+    audits.validated_budgets(spark, folder, quarantine)
+    assert spark.read.parquet(quarantine).count() == 2

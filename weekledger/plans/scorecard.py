@@ -40,6 +40,7 @@ class Shared:
             "retail_pairs": items.item_pairs(t, p, "retail"),
             "regions": business.region_figures(spark, t, p, p.windows()),
             "region_invoices": transactions.per_region(spark, t, p, with_sales=True),
+            "invoices": transactions.invoice_measures(t, p, p.windows(), [], with_sales=True),
             "days": daily.daily_figures(spark, t, p),
         }
 
@@ -68,10 +69,11 @@ SECTIONS: list[tuple[str, Builder, list[str]]] = [
     ("Regions, week", lambda s, t, p, sh: business.region_rows(sh.regions, "wtd"), ["region", "act_bud"]),
     ("Regions, period to date", lambda s, t, p, sh: business.region_rows(sh.regions, "mtd"), ["region", "act_bud"]),
     ("Regions, year to date", lambda s, t, p, sh: business.region_rows(sh.regions, "ytd"), ["region", "act_bud"]),
-    ("Transactions", lambda s, t, p, sh: transactions.transaction_counts(s, t, p), ["act_bud_order"]),
+    ("Transactions", lambda s, t, p, sh: transactions.counts_from(sh.invoices, list(p.windows())),
+     ["act_bud_order"]),
     ("Transactions by region", lambda s, t, p, sh: transactions.region_counts_from(sh.region_invoices),
      ["region", "act_bud"]),
-    ("Basket size", lambda s, t, p, sh: transactions.basket_size(s, t, p), ["act_bud"]),
+    ("Basket size", lambda s, t, p, sh: transactions.baskets_from(sh.invoices, list(p.windows())), ["act_bud"]),
     ("Basket size by region", lambda s, t, p, sh: transactions.region_baskets_from(sh.region_invoices),
      ["region", "act_bud"]),
     ("Top service items", lambda s, t, p, sh: items.top_items_from_pairs(sh.service_pairs, p.top_n_items),

@@ -90,8 +90,11 @@ def transaction_counts(spark: SparkSession, source: str | Tables,
     """Distinct invoices, total, service and retail, for week, period and
     year to date against last year (columns wtd, mtd, ytd)."""
     t, p = setup(spark, source, params)
-    wins = p.windows()
-    one = invoice_measures(t, p, wins, [], with_sales=False)
+    return counts_from(invoice_measures(t, p, p.windows(), [], with_sales=False), list(p.windows()))
+
+
+def counts_from(one: DataFrame, wins: list[str]) -> DataFrame:
+    """The transaction-count table from ``invoice_measures`` over ``wins``."""
     per = {w: _count_rows(w) for w in wins}
     rows = []
     for i, (label, order, _) in enumerate(per["wtd"]):
@@ -106,8 +109,11 @@ def basket_size(spark: SparkSession, source: str | Tables,
     """Average basket (sales per transaction, whole units), total, service and
     retail, for week, period and year to date against last year."""
     t, p = setup(spark, source, params)
-    wins = p.windows()
-    one = invoice_measures(t, p, wins, [], with_sales=True)
+    return baskets_from(invoice_measures(t, p, p.windows(), [], with_sales=True), list(p.windows()))
+
+
+def baskets_from(one: DataFrame, wins: list[str]) -> DataFrame:
+    """The basket table from ``invoice_measures`` (with sales) over ``wins``."""
     per = {w: _basket_rows(w) for w in wins}
     rows = []
     for i, (label, _) in enumerate(per["wtd"]):

@@ -17,6 +17,10 @@ BASE_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The size check behind every dimension join: a side is broadcast only
+    # when its estimated (or, under adaptive execution, measured) size is
+    # below this; larger sides are sort-merge joined with skew splitting.
+    "spark.sql.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

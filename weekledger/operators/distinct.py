@@ -38,13 +38,6 @@ def roll_up_grain(grain: DataFrame, cells: list[str], counts: list[str],
     return grain.agg(*aggs)
 
 
-def distinct_counts(df: DataFrame, cells: list[str], key: str,
-                    conds: dict[str, Column]) -> DataFrame:
-    """Per cell, the number of distinct non-null ``key`` values among rows
-    meeting each condition."""
-    return roll_up_grain(key_grain(df, cells, key, conds), cells, list(conds))
-
-
 def cell_measures(lines: DataFrame, cells: list[str], *,
                   sums: dict[str, Column] | None = None,
                   invoice_counts: dict[str, Column] | None = None,

@@ -34,22 +34,6 @@ def explode_groups(df: DataFrame, name: str, groups: Sequence[Column]) -> DataFr
     return df.withColumn(name, F.explode(labels))
 
 
-def with_total_rows(df: DataFrame, group_col: str, total_flag: str = "is_total") -> DataFrame:
-    """Duplicate each row into its group row and a total row.
-
-    The total copy has ``group_col`` NULL and ``total_flag`` true, so a NULL
-    group value (kept as its own group) and the total stay distinguishable.
-    """
-    pairs = F.array(
-        F.struct(F.col(group_col).alias("g"), F.lit(False).alias("t")),
-        F.struct(F.lit(None).cast(df.schema[group_col].dataType).alias("g"), F.lit(True).alias("t")),
-    )
-    return (df.withColumn("_gt", F.explode(pairs))
-              .withColumn(group_col, F.col("_gt.g"))
-              .withColumn(total_flag, F.col("_gt.t"))
-              .drop("_gt"))
-
-
 def top_n(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
     """The first ``n`` rows by ``order`` (include tie-breaks for a stable set).
 

@@ -9,7 +9,7 @@ ambiguous budgets to the reports at all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekledger.functions.filters import center_scope, in_window
@@ -73,18 +73,21 @@ def center_quality_audit(spark: SparkSession, source: str | Tables,
     or double their figures: shared_name, no_code, region_outside_domain,
     no_brand, no_opening_date, not_reporting."""
     t, p = setup(spark, source, params)
-    # The centers dimension is small; counting names over a window is cheap.
-    shared = F.count(F.lit(1)).over(Window.partitionBy("reporting_center_name")) > 1
+    # Names used more than once, counted with a (map-side combined) aggregation
+    # and joined back, so a very common name never lands in one task.
+    shared_names = (t.centers.groupBy("reporting_center_name").count().filter(F.col("count") > 1)
+                    .select("reporting_center_name", F.lit(True).alias("shared")))
+    centers = t.centers.join(shared_names, "reporting_center_name", "left")
     issues = F.array(
-        F.when(shared, F.lit("shared_name")),
+        F.when(F.coalesce(F.col("shared"), F.lit(False)), F.lit("shared_name")),
         F.when(F.col("center_code").isNull(), F.lit("no_code")),
         F.when(~F.coalesce(F.col("region").isin(*p.regions), F.lit(False)), F.lit("region_outside_domain")),
         F.when(F.col("reporting_brand_name").isNull() | (F.col("reporting_brand_name") == p.holding_brand),
                F.lit("no_brand")),
         F.when(F.col("opening_date").isNull(), F.lit("no_opening_date")),
         F.when(~is_true(F.col("is_reporting_branch")), F.lit("not_reporting")))
-    return (t.centers.select("center_id", "reporting_center_name",
-                             F.filter(issues, lambda x: x.isNotNull()).alias("issues"))
+    return (centers.select("center_id", "reporting_center_name",
+                           F.filter(issues, lambda x: x.isNotNull()).alias("issues"))
             .select("center_id", F.explode("issues").alias("issue"), "reporting_center_name"))
 
 

@@ -6,7 +6,8 @@ different sets, every set is indexed by a prefix of its shingles in one global
 order, rare shingles first. A shingle that many documents hold is a poor key:
 such shingles are split into classes, the prefix is extended, and combinations
 of two shingles of one class become keys instead. Sets that share too few
-shingles for a link may still share a key, so every candidate is verified.
+shingles for a link may still share a key, so every candidate is verified:
+first by bitmaps, whose difference never exceeds that of the sets, then exactly.
 
 Candidates of a key are not compared pair by pair. Each set is first compared
 with two pivots of the key; only sets that this leaves in different components
@@ -44,13 +45,28 @@ def _sets(texts: list[bytes]) -> Iterator[np.ndarray]:
             yield own[np.concatenate([[True], own[1:] != own[:-1]])] if len(own) else own
 
 
-def frequent_slots(docs: DataFrame) -> np.ndarray:
-    """Which hash slots hold shingles of many documents.
+class Frequencies:
+    """Approximate document frequencies of shingles, by hash slot.
 
-    All shingles of all documents are counted in ``2 ** COUNTER_BITS`` slots;
-    a slot is frequent when it stands out from the typical slot by more than
-    chance. The counters have the same size for any number of documents.
+    They define the global order, so that shared shingles come late in a
+    prefix. A shingle is frequent when its slot stands out from the typical
+    one by more than chance.
     """
+
+    def __init__(self, counts: np.ndarray):
+        typical = np.median(counts)
+        self.counts = counts.astype(np.uint32)
+        self.limit = typical + 6 * np.sqrt(typical) + 8
+
+    def __call__(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Global order of ``shingles``, and which of them are frequent."""
+        counts = self.counts[(shingles >> _U(64 - COUNTER_BITS)).astype(np.int64)]
+        return (counts.astype(_U) << _U(32)) | (mix(shingles) >> _U(32)), counts > self.limit
+
+
+def shingle_frequencies(docs: DataFrame) -> Frequencies:
+    """Count all shingles of all documents in ``2 ** COUNTER_BITS`` slots, the
+    same number for any number of documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNTER_BITS, np.float32)
         for batch in batches:
@@ -60,9 +76,7 @@ def frequent_slots(docs: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_pydict({"counts": pa.array([total.tobytes()], pa.binary())})
 
     parts = docs.select("text").mapInArrow(count, "counts binary").rdd.map(lambda r: np.frombuffer(r[0], np.float32))
-    total = parts.treeReduce(np.add) if parts.getNumPartitions() else np.zeros(1 << COUNTER_BITS)
-    typical = np.median(total)
-    return total > typical + 6 * np.sqrt(typical) + 8
+    return Frequencies(parts.treeReduce(np.add) if parts.getNumPartitions() else np.zeros(1 << COUNTER_BITS))
 
 
 def _levels(size: int) -> set[int]:
@@ -71,7 +85,7 @@ def _levels(size: int) -> set[int]:
     return {int(np.log2(n / SMALL_SET)) if n >= SMALL_SET else -1 for n in (-(-PERCENT * size // 100), size)}
 
 
-def index_keys(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+def index_keys(shingles: np.ndarray, frequencies: Frequencies) -> np.ndarray:
     """The keys under which a set is indexed; linked sets share at least one.
 
     A linked set misses fewer than ``need`` of the shingles. Rare shingles
@@ -82,13 +96,12 @@ def index_keys(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     """
     size = len(shingles)
     need = size - -(-PERCENT * size // 100) + 1
-    common = frequent[(shingles >> _U(64 - COUNTER_BITS)).astype(np.int64)]
-    order = mix(shingles)
+    order, common = frequencies(shingles)
     rare = shingles[~common]
     if len(rare) >= need:
         return rare[np.argpartition(order[~common], need - 1)[:need]] if len(rare) > need else rare
     keys = [rare]
-    ordered = np.sort(order[common])
+    ordered = mix(shingles[common][np.argsort(order[common])])
     for level in _levels(size):
         if level < 0:
             keys.append(ordered[:need - len(rare)] ^ _U(0x5555555555555555))
@@ -106,27 +119,42 @@ def index_keys(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def signatures(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """(doc_id, n_shingles, node, keys) of every document: node identifies its
-    set; keys are packed, and null where the same task has given them for an
-    equal set before."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+def bitmap(shingles: np.ndarray) -> bytes:
+    """For each slot the parity of the number of shingles in it; about as many
+    slots as shingles, a power of two."""
+    bits = max(6, int(np.ceil(np.log2(len(shingles) + 1))))
+    counts = np.bincount((shingles >> _U(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return np.packbits(counts & 1).tobytes()
+
+
+def least_difference(left: bytes, right: bytes) -> int:
+    """A lower bound of the number of shingles in one set only."""
+    a, b = sorted((np.unpackbits(np.frombuffer(x, np.uint8)) for x in (left, right)), key=len)
+    return int(np.count_nonzero(a ^ np.bitwise_xor.reduce(b.reshape(len(a), -1), axis=1)))
+
+
+def signatures(docs: DataFrame, frequencies: Frequencies) -> DataFrame:
+    """(doc_id, n_shingles, node, bitmap, keys) of every document: node
+    identifies its set; bitmap and packed keys are null where the same task
+    has given them for an equal set before."""
+    shared = docs.sparkSession.sparkContext.broadcast(frequencies)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch in batches:
-            sizes, nodes, keys = [], [], []
+            sizes, nodes, maps, keys = [], [], [], []
             for own in _sets(encoded(batch.column(1))):
                 node = int(mix(own ^ _U(0x3C6EF372FE94F82B)).sum(dtype=_U).view(np.int64)) if len(own) else None
                 new = node is not None and node not in seen
                 seen.add(node)
                 sizes.append(len(own))
                 nodes.append(node)
+                maps.append(bitmap(own) if new else None)
                 keys.append(index_keys(own, shared.value).tobytes() if new else None)
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0), "n_shingles": pa.array(sizes, pa.int64()),
-                                              "node": pa.array(nodes, pa.int64()), "keys": pa.array(keys, pa.binary())})
+                                              "node": pa.array(nodes, pa.int64()), "bitmap": pa.array(maps, pa.binary()), "keys": pa.array(keys, pa.binary())})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "doc_id long, n_shingles long, node long, keys binary")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "doc_id long, n_shingles long, node long, bitmap binary, keys binary")
 
 
 def _unpacked(signed: DataFrame, wanted: Broadcast | None = None) -> DataFrame:
@@ -162,8 +190,16 @@ def _shingle_sets(docs: DataFrame, signed: DataFrame, nodes: DataFrame) -> DataF
     return stored(packed.join(sources, "doc_id").select("node", "shingles").dropDuplicates(["node"]), "jaccard_sets")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) whose sets reach the similarity."""
+def _linked(docs: DataFrame, signed: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) of nodes whose sets reach the similarity."""
+    def far(left: bytes, right: bytes, sizes: int) -> bool:
+        return (100 + PERCENT) * least_difference(left, right) > 2 * (100 - PERCENT) * sizes
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = [not far(*row) for row in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4)), strict=True)]
+            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -174,9 +210,13 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 keep.append(100 * shared >= PERCENT * (total - shared))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    return (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb")), "b")
-            .select("a", "b", "sa", "sb").mapInArrow(compare, "a long, b long"))
+    maps = signed.filter("bitmap is not null").select("node", "n_shingles", "bitmap").dropDuplicates(["node"])
+    likely = stored(pairs.join(maps.toDF("a", "na", "ma"), "a").join(maps.toDF("b", "nb", "mb"), "b")
+                    .select("a", "b", "ma", "mb", (F.col("na") + F.col("nb")).alias("sizes")).mapInArrow(screen, "a long, b long"), "jaccard_likely")
+    nodes = likely.select(F.col("a").alias("node")).unionByName(likely.select(F.col("b").alias("node"))).distinct()
+    sets = _shingle_sets(docs, signed, nodes)
+    return stored(likely.join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b")
+                  .select("a", "b", "sa", "sb").mapInArrow(compare, "a long, b long"), "jaccard_links")
 
 
 def _pair(left: str, right: str) -> list:
@@ -191,7 +231,7 @@ def link_components(docs: DataFrame) -> DataFrame:
     repeated rows are returned each. Only doc_id and text of ``docs`` are used.
     """
     spark = docs.sparkSession
-    signed = stored(signatures(docs, frequent_slots(docs)), "jaccard_signatures")
+    signed = stored(signatures(docs, shingle_frequencies(docs)), "jaccard_signatures")
     close = F.least("size", "other") * 100 >= F.greatest("size", "other") * PERCENT
     pivots = stored(_unpacked(signed).groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
                     .filter("low != high"), "jaccard_pivots")
@@ -199,9 +239,7 @@ def link_components(docs: DataFrame) -> DataFrame:
     keys = stored(_unpacked(signed, wanted).join(pivots, "key"), "jaccard_keys")
     starred = stored(keys.select("node", F.explode(F.array("low", "high")).alias("pivot")).filter("node != pivot")
                      .select(*_pair("node", "pivot")).distinct(), "jaccard_pairs")
-    nodes = keys.select("node").distinct()
-    sets = _shingle_sets(docs, signed, nodes)
-    links = stored(_verified(starred, sets), "jaccard_links")
+    links = _linked(docs, signed, starred)
     labels = connected_components(links)
 
     # Sets that share a key but ended up apart: compare them all.
@@ -212,7 +250,7 @@ def link_components(docs: DataFrame) -> DataFrame:
     other = open_keys.select("key", F.col("node").alias("partner"), F.col("size").alias("other"), F.col("component").alias("theirs"))
     rest = (open_keys.join(other, "key").filter((F.col("component") < F.col("theirs")) & close)
             .select(*_pair("node", "partner")).distinct().join(starred, ["a", "b"], "left_anti"))
-    more = stored(_verified(rest, sets), "jaccard_links")
+    more = _linked(docs, signed, rest)
     if more.limit(1).count():
         labels = connected_components(links.unionByName(more))
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekledger.llm.components import connected_components
-from weekledger.llm.spans import Words, blocks, encoded, mix
+from weekledger.llm.spans import Words, blocks, mix, sliced
 from weekledger.llm.storage import IdFilter, stored
 
 SHINGLE_WORDS = 5
@@ -69,10 +69,9 @@ def shingle_frequencies(docs: DataFrame) -> Frequencies:
     same number for any number of documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNTER_BITS, np.float32)
-        for batch in batches:
-            slots = [s >> _U(64 - COUNTER_BITS) for s in _sets(encoded(batch.column(0)))]
-            if slots:
-                total += np.bincount(np.concatenate(slots).astype(np.int64), minlength=1 << COUNTER_BITS)
+        for _, texts in sliced(batches, 0):
+            slots = np.concatenate(list(_sets(texts))) >> _U(64 - COUNTER_BITS)
+            total += np.bincount(slots.astype(np.int64), minlength=1 << COUNTER_BITS)
         yield pa.RecordBatch.from_pydict({"counts": pa.array([total.tobytes()], pa.binary())})
 
     parts = docs.select("text").mapInArrow(count, "counts binary").rdd.map(lambda r: np.frombuffer(r[0], np.float32))
@@ -141,9 +140,9 @@ def signatures(docs: DataFrame, frequencies: Frequencies) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
-        for batch in batches:
+        for batch, texts in sliced(batches, 1):
             sizes, nodes, maps, keys = [], [], [], []
-            for own in _sets(encoded(batch.column(1))):
+            for own in _sets(texts):
                 node = int(mix(own ^ _U(0x3C6EF372FE94F82B)).sum(dtype=_U).view(np.int64)) if len(own) else None
                 new = node is not None and node not in seen
                 seen.add(node)
@@ -180,11 +179,9 @@ def _shingle_sets(docs: DataFrame, signed: DataFrame, nodes: DataFrame) -> DataF
     wanted = spark.sparkContext.broadcast(IdFilter(sources, "doc_id"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            use = np.flatnonzero(wanted.value.keep(batch.column(0).to_numpy()))
-            part = batch.take(pa.array(use))
-            sets = [s.tobytes() for s in _sets(encoded(part.column(1)))]
-            yield pa.RecordBatch.from_pydict({"doc_id": part.column(0), "shingles": pa.array(sets, pa.binary())})
+        chosen = (batch.filter(pa.array(wanted.value.keep(batch.column(0).to_numpy()))) for batch in batches)
+        for part, texts in sliced(chosen, 1):
+            yield pa.RecordBatch.from_pydict({"doc_id": part.column(0), "shingles": pa.array([s.tobytes() for s in _sets(texts)], pa.binary())})
 
     packed = docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id is not null").mapInArrow(pack, "doc_id long, shingles binary")
     return stored(packed.join(sources, "doc_id").select("node", "shingles").dropDuplicates(["node"]), "jaccard_sets")

@@ -11,6 +11,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
@@ -109,3 +111,17 @@ class Words:
 def encoded(column) -> list[bytes]:
     """An Arrow string or binary column as byte strings; null gives b""."""
     return [v.encode("utf-8", "surrogatepass") if isinstance(v, str) else v or b"" for v in column.to_pylist()]
+
+
+def sliced(batches: Iterator[pa.RecordBatch], column: int, limit: int = 4 * BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Arrow batches in slices of about ``limit`` text bytes, each with its
+    texts, so that memory doesn't grow with the rows of a batch."""
+    for batch in batches:
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy())
+        low = 0
+        while low < batch.num_rows:
+            before = sizes[low - 1] if low else 0
+            high = max(low + 1, int(np.searchsorted(sizes, before + limit, "right")))
+            part = batch.slice(low, high - low)
+            yield part, encoded(part.column(column))
+            low = high

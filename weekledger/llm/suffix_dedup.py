@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekledger.llm.spans import SpanHash, blocks, encoded
+from weekledger.llm.spans import SpanHash, blocks, sliced
 from weekledger.llm.storage import IdFilter, stored
 
 WIDTH = 200
@@ -155,8 +155,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     texts = docs.select(_text_key().alias("text_key"), "text").filter(F.octet_length("text") >= WIDTH)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, part in _pieces(encoded(batch.column(0))):
+        for _, block in sliced(batches, 0):
+            for _, _, part in _pieces(block):
                 found = Stretches(part)
                 yield pa.RecordBatch.from_pydict({"anchor": pa.array(found.anchor), "content": pa.array(found.content)})
 
@@ -168,9 +168,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     varied = spark.sparkContext.broadcast(IdFilter(shared.filter("varied"), "anchor"))
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch, block in sliced(batches, 1):
             keys = batch.column(0).to_numpy()
-            for low, offset, part in _pieces(encoded(batch.column(1))):
+            for low, offset, part in _pieces(block):
                 found = Stretches(part)
                 use = np.flatnonzero(wanted.value.keep(found.anchor))
                 raw, shift = found.data.tobytes(), offset - found.begin[found.text[use]]
@@ -284,9 +284,9 @@ def removal_report(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_bytes, n_removed, n_spans and the
     SHA-256 of the bytes that stay. A null text counts as empty."""
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch, block in sliced(batches, 1):
             rows = []
-            for text, repeats in zip(encoded(batch.column(1)), batch.column(2).to_pylist(), strict=True):
+            for text, repeats in zip(block, batch.column(2).to_pylist(), strict=True):
                 kept, runs = _cut(text, repeats)
                 rows.append((len(text), len(text) - len(kept), runs, hashlib.sha256(kept).hexdigest()))
             sizes, removed, runs, sums = zip(*rows, strict=True) if rows else [[]] * 4

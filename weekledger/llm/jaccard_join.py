@@ -119,9 +119,9 @@ def index_keys(shingles: np.ndarray, frequencies: Frequencies) -> np.ndarray:
 
 
 def bitmap(shingles: np.ndarray) -> bytes:
-    """For each slot the parity of the number of shingles in it; about as many
-    slots as shingles, a power of two."""
-    bits = max(6, int(np.ceil(np.log2(len(shingles) + 1))))
+    """For each slot the parity of the number of shingles in it. With eight to
+    sixteen slots a shingle, differences show up nearly in full."""
+    bits = max(6, int(np.ceil(np.log2(len(shingles) + 1))) + 3)
     counts = np.bincount((shingles >> _U(64 - bits)).astype(np.int64), minlength=1 << bits)
     return np.packbits(counts & 1).tobytes()
 
@@ -190,7 +190,7 @@ def _shingle_sets(docs: DataFrame, signed: DataFrame, nodes: DataFrame) -> DataF
 def _linked(docs: DataFrame, signed: DataFrame, pairs: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) of nodes whose sets reach the similarity."""
     def far(left: bytes, right: bytes, sizes: int) -> bool:
-        return (100 + PERCENT) * least_difference(left, right) > 2 * (100 - PERCENT) * sizes
+        return (100 + PERCENT) * least_difference(left, right) > (100 - PERCENT) * sizes
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -29,7 +29,7 @@ from weekledger.llm.spans import SpanHash, blocks, sliced
 from weekledger.llm.storage import IdFilter, stored
 
 WIDTH = 200
-ANCHOR = 100
+ANCHOR = 128
 COLLECTION = 2_048  # stretches ordered together; larger groups are split
 _PIECE = 4 << 20
 _PLACE = np.uint64((1 << 24) - 1)
@@ -88,7 +88,8 @@ def _pieces(texts: list[bytes]) -> Iterator[tuple[int, int, list[bytes]]]:
 
 def column_order(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """All suffixes of ``parts`` in sorted order, as offsets into their
-    concatenation, and the common prefix of each with the one before.
+    concatenation with one separator each, and the common prefix of each with
+    the one before.
 
     Round by round every part gains the symbol before its current suffix. The
     sorted suffixes of the next round are the present ones, distributed by
@@ -96,34 +97,32 @@ def column_order(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     two others need a new common prefix, one longer than the least between
     their sources. A part's end sorts before every symbol.
     """
-    data = np.frombuffer(b"".join(parts), np.uint8)
+    # The symbol before each offset; 0 before a part's first. UTF-8 has no
+    # byte 0xFF, so one can be added to every byte.
+    before = np.concatenate([[0], np.frombuffer(b"\xff".join(parts) + b"\xff", np.uint8) + np.uint8(1)]).astype(np.uint8)
     sizes = np.array([len(p) for p in parts], np.int32)
-    ends = np.cumsum(sizes, dtype=np.int32)
+    ends = np.cumsum(sizes + 1, dtype=np.int32) - 1
     count = len(parts)
-    start, room = ends.copy(), sizes.copy()
-    newest, common = np.ones(count, bool), np.zeros(count + 1, np.uint16)
+    start, newest, common = ends.copy(), np.ones(count, bool), np.zeros(count + 1, np.uint16)
     for _ in range(int(sizes.max(initial=0))):
-        source = np.flatnonzero(room > 0)
-        symbol = data[start[source] - 1]
-        order = np.argsort(symbol, kind="stable")
-        source, symbol = source[order], symbol[order]
+        symbol = before[start]
+        source = np.argsort(symbol, kind="stable")[np.count_nonzero(symbol == 0):]
         new = newest[source]
         after = np.zeros(len(source) + 1, np.uint16)
         after[:-1][~new] = common[count:-1]
-        changed = np.flatnonzero(new | np.concatenate([[False], new[:-1]]))
-        changed = changed[changed > 0]
-        same = symbol[changed] == symbol[changed - 1]
+        changed = np.flatnonzero(new)
+        changed = np.union1d(changed, changed + 1)
+        changed = changed[(changed > 0) & (changed < len(source))]
+        same = symbol[source[changed]] == symbol[source[changed - 1]]
         after[changed[~same]] = 0
         changed = changed[same]
         changed = changed[np.argsort(source[changed - 1])]
         if len(changed):
             ranges = np.stack([source[changed - 1] + 1, source[changed] + 1], axis=1).ravel()
             after[changed] = np.minimum.reduceat(common, ranges)[::2] + 1
-        start = np.concatenate([ends, start[source] - 1])
-        room = np.concatenate([sizes, room[source] - 1])
+        start = np.concatenate([ends, start[source] - np.int32(1)])
         newest = np.concatenate([np.zeros(count, bool), new])
         common = np.concatenate([np.zeros(count, np.uint16), after])
-        room[:count] = np.where(sizes > 0, sizes, 0)
     return start, common[:-1]
 
 
@@ -132,9 +131,9 @@ def repeated_starts(parts: list[bytes], width: int = WIDTH) -> list[np.ndarray]:
     else in ``parts`` too."""
     start, common = column_order(parts)
     long = common >= width
-    found = np.zeros(sum(map(len, parts)) + 1, bool)
+    found = np.zeros(sum(map(len, parts)) + len(parts), bool)
     found[start[long | np.append(long[1:], False)]] = True
-    ends = np.cumsum([len(p) for p in parts])
+    ends = np.cumsum([len(p) + 1 for p in parts]) - 1
     return [found[e - len(p):max(e - len(p), e - width + 1)] for p, e in zip(parts, ends, strict=True)]
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekledger.llm.spans import Words, blocks, encoded
+from weekledger.llm.storage import stored, without_ids
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -191,6 +192,11 @@ def _scan(docs: DataFrame, index: ItemIndex) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, _SCHEMA)
 
 
+def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark item."""
+    return without_ids(docs, stored(benchmark_matches(docs, items), "leaks"))
+
+
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """All leaks of ``benchmark`` items into ``documents``."""
     return benchmark_matches(spark.read.parquet(f"{tables}/documents.parquet"), spark.read.parquet(f"{tables}/benchmark.parquet"))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from weekledger.llm.components import connected_components
 from weekledger.llm.spans import Words, blocks, mix, sliced
-from weekledger.llm.storage import IdFilter, stored
+from weekledger.llm.storage import IdFilter, stored, without_ids
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -258,6 +258,11 @@ def link_components(docs: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document, the smallest doc_id, of each component."""
+    return without_ids(docs, stored(link_components(docs).filter("doc_id != component_id"), "jaccard_rejected"))
+
+
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicate components of all ``documents``."""
     return link_components(spark.read.parquet(f"{tables}/documents.parquet"))

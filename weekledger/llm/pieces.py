@@ -144,16 +144,17 @@ def best_segmentations(words: Vocabulary, spans: SpanHash, data: np.ndarray, sta
             step = so_far[:, None] + np.where(piece >= 0, words.scores[piece], -np.inf)
             reach = np.where(piece >= 0, step + best[source], -np.inf)
             keep = np.empty((len(grow), min(n, reach.shape[1])), np.int64)
-            open_ = reach.copy()
-            for column in keep.T:
-                column[:] = open_.argmax(axis=1)
-                np.put_along_axis(open_, column[:, None], -np.inf, 1)
+            reached = np.empty(keep.shape)
+            for column, value in zip(keep.T, reached.T, strict=True):
+                column[:] = reach.argmax(axis=1)
+                value[:] = np.take_along_axis(reach, column[:, None], 1)[:, 0]
+                np.put_along_axis(reach, column[:, None], -np.inf, 1)
             parents.append(np.repeat(past, keep.shape[1]))
             chosen.append(np.take_along_axis(piece, keep, 1).ravel())
             number = made + np.arange(keep.size).reshape(keep.shape)
             made += keep.size
             merged = [np.concatenate([old[grow], new], axis=1) for old, new in
-                      ((total, np.take_along_axis(reach, keep, 1)), (behind, np.take_along_axis(step, keep, 1)),
+                      ((total, reached), (behind, np.take_along_axis(step, keep, 1)),
                        (place, np.take_along_axis(source, keep, 1)), (history, number))]
             order = np.argsort(-merged[0], axis=1, kind="stable")[:, :n]
             for queue, values in zip((total, behind, place, history), merged, strict=True):

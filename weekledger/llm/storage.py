@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekledger.session import job_dir
@@ -49,6 +50,25 @@ class IdFilter:
     def slot(self, ids: np.ndarray) -> np.ndarray:
         return ((ids.astype(np.int64).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).astype(np.int64)
 
+    def holds(self, column: str) -> Column:
+        """The filter as a condition on a long column of any DataFrame."""
+        shared = self
+
+        @F.pandas_udf("boolean")
+        def held(ids: pd.Series) -> pd.Series:
+            return pd.Series(shared.keep(ids.fillna(0).to_numpy(np.int64)))
+
+        return held(F.col(column).cast("long"))
+
     def keep(self, ids: np.ndarray) -> np.ndarray:
         slot = self.slot(ids)
         return (self.packed[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 == 1
+
+
+def without_ids(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose doc_id is in ``rejected``; rows without
+    a doc_id stay. Only rows that the id filter holds back are shuffled."""
+    wanted = IdFilter(rejected, "doc_id")
+    marked = docs.withColumn("_held", F.coalesce(wanted.holds("doc_id"), F.lit(False)))
+    checked = marked.filter("_held").join(rejected.select("doc_id").distinct(), "doc_id", "left_anti")
+    return marked.filter("not _held").unionByName(checked).select(*docs.columns)

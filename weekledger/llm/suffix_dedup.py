@@ -21,6 +21,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -241,14 +242,7 @@ def with_spans(docs: DataFrame) -> DataFrame:
     remove (null for none). Texts without repeats are not shuffled."""
     spans = stored(repeated_spans(docs).groupBy("text_key", "start").agg(F.max("stop").alias("stop"))
                    .groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("repeats")), "repeat_spans")
-    wanted = docs.sparkSession.sparkContext.broadcast(IdFilter(spans, "text_key"))
-
-    @F.pandas_udf("boolean")
-    def touched(keys):
-        import pandas as pd
-        return pd.Series(wanted.value.keep(keys.to_numpy()))
-
-    keyed = docs.withColumn("text_key", _text_key()).withColumn("touched", touched("text_key"))
+    keyed = docs.withColumn("text_key", _text_key()).withColumn("touched", IdFilter(spans, "text_key").holds("text_key"))
     changed = keyed.filter("touched").join(spans, "text_key", "left")
     return (keyed.filter("not touched").withColumn("repeats", F.lit(None).cast(spans.schema["repeats"].dataType))
             .unionByName(changed).drop("text_key", "touched"))
@@ -270,9 +264,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     text. A character cut in two at the edge of a repeat is dropped; a null
     text stays null, and repeated rows lose their common text."""
     @F.pandas_udf("string")
-    def shortened(texts, repeats):
-        import pandas as pd
-        return pd.Series([t if r is None else _cut(t.encode(), r)[0].decode("utf-8", "ignore")
+    def shortened(texts: pd.Series, repeats: pd.Series) -> pd.Series:
+        return pd.Series([t if r is None or t is None else _cut(t.encode(), r)[0].decode("utf-8", "ignore")
                           for t, r in zip(texts, repeats, strict=True)], dtype=object)
 
     marked = with_spans(docs)

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -282,6 +283,17 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scored, "doc_id long, score double, hits long")
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """``docs`` without the documents that score ``threshold`` or more."""
+    shared = docs.sparkSession.sparkContext.broadcast(fit(docs, labels))
+
+    @F.pandas_udf("double")
+    def toxicity(texts: pd.Series) -> pd.Series:
+        return pd.Series(shared.value.score(shared.value.evidence([t.encode() if t else b"" for t in texts])))
+
+    return docs.filter(toxicity("text") < threshold)
+
+
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """Toxicity of every document, learned from ``labels.toxic`` outside the
     held-out fold: doc_id, held_out, score, predicted (score >= 0.5), hits."""

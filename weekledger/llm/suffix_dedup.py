@@ -251,7 +251,7 @@ def with_spans(docs: DataFrame) -> DataFrame:
 def _cut(text: bytes, repeats: list[dict] | None) -> tuple[bytes, int]:
     """The text without its repeats, and the number of removed runs."""
     kept, at, runs = [], 0, 0
-    for span in repeats or ():
+    for span in () if repeats is None else repeats:
         if span["start"] > at or runs == 0:
             kept.append(text[at:span["start"]])
             runs += 1

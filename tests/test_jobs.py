@@ -105,6 +105,27 @@ def test_merge_redoes_a_batch_that_stopped_before_commit(spark, tmp_path):
     assert _state(merge.merge_in_batches(spark, lines, root).read()) == EXPECTED
 
 
+def test_merge_takes_later_deliveries_of_a_load_month(spark, tmp_path):
+    t0 = datetime(2024, 10, 2, 3)
+    row = dict(line_no=1, payment_date=date(2024, 10, 1), revenue=D("10"))
+    first = [dict(row, invoice_no=1, loaded_at=t0)]
+    later = [*first, dict(row, invoice_no=2, loaded_at=t0), dict(row, invoice_no=3, loaded_at=t0 + timedelta(days=19))]
+    root = str(tmp_path / "target")
+    for name, lines in (("a", first), ("b", later)):
+        folder = write_tables(spark, str(tmp_path / name), lines=lines)
+        target = merge.merge_in_batches(spark, read_table(spark, folder, "revenue_lines"), root)
+    assert [k[0] for k in _state(target.read())] == [1, 2, 3]
+
+
+def test_merge_moves_a_line_to_its_corrected_month(spark, tmp_path):
+    t0 = datetime(2024, 3, 2, 3)
+    lines = [dict(invoice_no=1, line_no=1, payment_date=date(2024, 1, 5), revenue=D("10"), loaded_at=t0),
+             dict(invoice_no=1, line_no=1, payment_date=date(2024, 2, 5), revenue=D("12"), loaded_at=t0 + timedelta(days=40))]
+    folder = write_tables(spark, str(tmp_path / "in"), lines=lines)
+    target = merge.merge_in_batches(spark, read_table(spark, folder, "revenue_lines"), str(tmp_path / "out"))
+    assert _state(target.read()) == [(1, 1, "12.0000")]
+
+
 def test_first_comparable_week(spark, data_root, tmp_path):
     from weekledger.sources.tables import Tables
     assert backfill.first_comparable_week_end(Tables(spark, os.path.join(data_root, "sf0.001"))) == date(2022, 9, 4)
@@ -121,7 +142,7 @@ def test_backfill_equals_weekly_report_and_resumes(spark, data_root, tmp_path):
     backfill.backfill(spark, folder, out, p, first_week_end=date(2023, 7, 2), weeks_per_batch=5)
     got = {(r.week_end, r.act_bud): (r.wtd, r.mtd, r.ytd) for r in spark.read.parquet(out).collect()}
     assert len(got) == 3 * 69
-    # Week-end samples around the 53-week year end (2024-08-25) and a new year (2024-09-01).
+    # Week-end samples around a year end (2024-08-25) and a new year (2024-09-01).
     for we in [date(2023, 7, 2), date(2024, 8, 25), date(2024, 9, 1), date(2024, 10, 20)]:
         weekly = {r.act_bud: r for r in business.total_business(spark, folder, ReportParams.for_week_ending(we)).collect()}
         for label in ("Actual", "Budget", "Last Year"):

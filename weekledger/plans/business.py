@@ -40,24 +40,25 @@ def actual_budget_last_year(t: Tables, p: ReportParams, windows: dict[str, Windo
                          center_cols=cells, **scope)
     lines = t.dedupe(lines)
     d = F.col("payment_date")
-    is_cy = in_window(d, this_year)
+    # In a 53-week year the two years' windows overlap, so a line is tested
+    # against each of them.
+    never = F.lit(False)
     fact = lines.select(
         *cells,
-        F.when(is_cy, "Actual").otherwise("Last Year").alias("kind"),
-        *[F.when(is_cy, in_window(d, w)).otherwise(in_window(d, w.shifted(-1))).alias(name)
-          for name, w in windows.items()],
+        *[F.coalesce(test, never).alias(f"in_{k}_{name}") for name, w in windows.items()
+          for k, test in (("a", in_window(d, w)), ("b", never), ("l", in_window(d, w.shifted(-1))))],
         F.col("revenue").cast(MONEY).alias("amount"),
     )
     names = report_budget_names(t, p, extra_cols=cells, **scope)
     budget = budget_lines(t, p, this_year, names).select(
         *cells,
-        F.lit("Budget").alias("kind"),
-        *[in_window(F.col("budget_date"), w).alias(name) for name, w in windows.items()],
+        *[F.coalesce(test, never).alias(f"in_{k}_{name}") for name, w in windows.items()
+          for k, test in (("a", never), ("b", in_window(F.col("budget_date"), w)), ("l", never))],
         F.col("budget").cast(MONEY).alias("amount"),
     )
     both = fact.unionByName(budget)
-    aggs = [round_units(sum_if(F.col("amount"), (F.col("kind") == kind) & F.col(name))).alias(f"{k}_{name}")
-            for kind, k in KINDS.items() for name in windows]
+    aggs = [round_units(sum_if(F.col("amount"), F.col(f"in_{k}_{name}"))).alias(f"{k}_{name}")
+            for k in KINDS.values() for name in windows]
     return both.groupBy(*cells).agg(*aggs) if cells else both.agg(*aggs)
 
 

@@ -39,7 +39,9 @@ def daily_figures(spark: SparkSession, t: Tables, p: ReportParams) -> DataFrame:
                                       line_cols=["invoice_no", "line_no", "revenue"], **SCOPE))
     d = F.col("payment_date")
     is_cy = in_window(d, w)
-    fact = lines.select(
+    # 29 February has no counterpart this year; shifting would add it to the 28th.
+    leap_day = (F.month(d) == 2) & (F.dayofmonth(d) == 29)
+    fact = lines.filter(is_cy | ~leap_day).select(
         F.when(is_cy, d).otherwise(shift_years_col(d, 1)).alias("date"),
         F.when(is_cy, "ty").otherwise("ly").alias("kind"),
         F.col("revenue").cast(MONEY).alias("amount"))

@@ -92,7 +92,7 @@ SECTIONS: list[tuple[str, Builder, list[str]]] = [
     ("Stores by brand", lambda s, t, p, sh: stores.pivot_from_base(sh.stores, "brand"), ["group_value"]),
     ("Stores by region", lambda s, t, p, sh: stores.pivot_from_base(sh.stores, "region"), ["group_value"]),
     ("Stores by category", lambda s, t, p, sh: stores.pivot_from_base(sh.stores, "category"), ["group_value"]),
-    ("Top stores", lambda s, t, p, sh: stores.top_from_base(sh.stores, p.top_n_stores), ["current_total_revenue"]),
+    ("Top stores", lambda s, t, p, sh: stores.top_from_base(sh.stores, p.top_n_stores), ["-current_total_revenue"]),
     ("Stores in intensive care", lambda s, t, p, sh: stores.icu_from_base(sh.stores, p.top_n_stores),
      ["current_total_revenue"]),
 ]
@@ -101,14 +101,32 @@ NUMERIC = (T.IntegerType, T.LongType, T.DoubleType, T.DecimalType, T.FloatType,
 ORDER_COLUMNS = {"act_bud_order", "metric_order", "type_order", "cat_order", "sub_cat_order"}
 
 
+# Rows with these labels keep this order; a total closes its table.
+FIXED_ORDER = ["Actual", "Budget", "Last Year", "Last Year %", "Budget Variance", "Budget Variance %",
+               "A +", "A", "B", "C"]
+# Columns that name a group, not a measure: their values say nothing of units.
+GROUP_COLUMNS = {"region", "group_value", "reporting_center_name", "center", "center_name", "brand", "category",
+                 "sub_category", "date", "day_name"}
+
+
+def row_sort(name: str) -> list[Column]:
+    """Sort keys for one order column; a leading minus sorts the largest first."""
+    if name.startswith("-"):
+        return [F.col(name[1:]).desc_nulls_last()]
+    value = F.col(name).cast("string")
+    place = F.array_position(F.array(*map(F.lit, FIXED_ORDER)), value)
+    return [F.coalesce(value == "Total", F.lit(False)), F.when(place > 0, place).otherwise(len(FIXED_ORDER) + 1),
+            F.col(name).asc_nulls_last()]
+
+
 def display_unit(section: str, column: Column, row_label: Column) -> Column:
-    """Display unit from the section, column name and row label: percent,
+    """Display unit from the section, column name and measure label: percent,
     count, ratio or currency."""
     name = F.lower(column)
     label = F.lower(F.coalesce(row_label, F.lit("")))
     counted = "transaction" in section.lower()
     return (F.when(label.contains("%") | name.rlike("growth|share|contribution|pct|index|%"), "percent")
-            .when(label.rlike("growth|share|contribution|% of|over"), "percent")
+            .when(label.rlike("growth|share|contribution|% of"), "percent")
             .when(name.rlike("frequency") | label.rlike("frequency"), "ratio")
             .when(F.lit(counted) | name.rlike("transactions|guests|store_count|lines")
                   | label.rlike("transactions|guest count|guests"), "count")
@@ -121,7 +139,7 @@ def value_status(column: Column, row_label: Column, value: Column) -> Column:
     variance from 0."""
     text = F.lower(F.concat_ws(" ", column, F.coalesce(row_label, F.lit(""))))
     index = text.rlike("index")
-    change = text.rlike("growth|variance|%")
+    change = text.rlike("growth|variance|%") & ~text.rlike("% of|cost")
     threshold = F.when(index, F.lit(100.0)).otherwise(F.lit(0.0))
     return (F.when(value.isNull() | ~(index | change), F.lit(None).cast("string"))
             .when(value >= threshold, "good").otherwise("bad"))
@@ -134,16 +152,19 @@ def to_long(section: str, order: int, df: DataFrame, sort_cols: list[str]) -> Da
     labels = [f.name for f in fields if not isinstance(f.dataType, NUMERIC)]
     types = {f.name: f.dataType.simpleString() for f in fields}
     # Sections have at most a few hundred rows: a single-partition window is fine.
-    row_order = F.row_number().over(Window.orderBy(*[F.col(c).asc_nulls_first() for c in sort_cols]))
+    # Numbered in a step of its own: beside the explode it would count cells.
+    df = df.withColumn("_row", F.row_number().over(Window.orderBy(*[key for c in sort_cols for key in row_sort(c)])))
+    measures = [c for c in labels if c not in GROUP_COLUMNS]
+    measure = F.concat_ws(" | ", *[F.col(c).cast("string") for c in measures]) if measures else F.lit("")
     label = (F.concat_ws(" | ", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in labels])
              if labels else F.lit(""))
     pairs = F.array(*[F.struct(F.lit(v).alias("column"), F.lit(types[v]).alias("data_type"),
                                F.col(v).cast("double").alias("value")) for v in values])
-    return (df.select(row_order.alias("row_order"), label.alias("row_label"), F.explode(pairs).alias("c"))
+    return (df.select(F.col("_row").alias("row_order"), label.alias("row_label"), measure.alias("measure"), F.explode(pairs).alias("c"))
             .select(F.lit(section).alias("section"), F.lit(order).alias("section_order"), "row_order",
                     "row_label", "c.column", "c.data_type",
-                    display_unit(section, F.col("c.column"), F.col("row_label")).alias("unit"), "c.value",
-                    value_status(F.col("c.column"), F.col("row_label"), F.col("c.value")).alias("status")))
+                    display_unit(section, F.col("c.column"), F.col("measure")).alias("unit"), "c.value",
+                    value_status(F.col("c.column"), F.col("measure"), F.col("c.value")).alias("status")))
 
 
 def section_frame(spark: SparkSession, t: Tables, params: ReportParams, shared: Shared, n: int) -> DataFrame:

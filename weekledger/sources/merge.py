@@ -8,21 +8,23 @@ plus a commit log:
   back at most a few months), into a new folder named for the batch and
   attempt, never over live files;
 * it then appends one commit row per rewritten month (batch id, month,
-  folder). A month's current data is the folder of its latest commit.
-
-A batch is applied exactly once: a restarted job skips batches already in
-the log, and a batch that stopped before its commit left only an orphan
-folder that nothing reads, so it is simply redone. Keeping the greatest
-``loaded_at`` is idempotent as well, so even a replayed batch cannot double
-rows. Only the commit log (one row per month and batch) and the list of a
-batch's months are ever collected to the driver.
+  folder, highest ``loaded_at`` merged so far). A month's current data is the
+  folder of its latest commit.
+
+A restarted or repeated job reads on from the highest merged ``loaded_at``,
+that moment included, so later deliveries of a load day or month are merged
+too. A batch that stopped before its commit left only an orphan folder that
+nothing reads, and is redone. Keeping the greatest ``loaded_at`` is idempotent,
+so a line that is read again cannot double. A correction that moves a line to
+another payment month also rewrites the month it leaves. Only the commit log
+(one row per month and batch) and the list of a batch's months are ever
+collected to the driver.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -55,6 +57,15 @@ class MergeTarget:
             return set()
         return {r["batch_id"] for r in log.select("batch_id").distinct().collect()}
 
+    def merged_to(self) -> tuple[int | None, int]:
+        """The highest merged ``loaded_at`` (microseconds since 1970), null
+        before the first commit, and the next sequence number."""
+        log = self.commits()
+        if log is None:
+            return None, 0
+        top = log.agg(F.max("merged_to"), F.max("seq")).first()
+        return top[0], top[1] + 1
+
     def month_folders(self, months: Iterable[str] | None = None) -> dict[str, str]:
         """Current folder per payment month (latest commit wins)."""
         log = self.commits()
@@ -88,6 +99,7 @@ class MergeTarget:
             return {}
         if folders is None:
             folders = self.month_folders(months)
+        months = sorted({*months, *self._former_months(batch, {m: f for m, f in folders.items() if m not in months})})
         live = [folders[m] for m in months if m in folders]
         current = (self.spark.read.schema(REVENUE_LINES).parquet(*live).select(*FACT_COLUMNS) if live
                    else self.spark.createDataFrame([], REVENUE_LINES))
@@ -99,18 +111,28 @@ class MergeTarget:
                   .withColumn("_rn", F.row_number().over(newest))
                   .filter("_rn = 1").drop("_rn"))
         folder = f"{self.root}/data/batch={batch_id}/attempt={uuid.uuid4().hex}"
-        merged.write.mode("overwrite").partitionBy("payment_month").parquet(folder)
+        # Ranges of month and invoice: a few files a month, none of them huge.
+        (merged.repartitionByRange("payment_month", "invoice_no").write.mode("overwrite")
+         .partitionBy("payment_month").parquet(folder))
+        written = {r["payment_month"] for r in self.spark.read.parquet(folder).select("payment_month").distinct().collect()}
+        if emptied := [m for m in months if m not in written]:
+            # A month whose only lines moved away keeps an empty folder.
+            for m in emptied:
+                merged.drop("payment_month").limit(0).write.parquet(f"{folder}/payment_month={m}")
+        merged_to = batch.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
         committed = {m: f"{folder}/payment_month={m}" for m in months}
-        log_rows = [(batch_id, seq, m, path) for m, path in committed.items()]
-        (self.spark.createDataFrame(log_rows, "batch_id string, seq long, month string, path string")
+        log_rows = [(batch_id, seq, m, path, merged_to) for m, path in committed.items()]
+        (self.spark.createDataFrame(log_rows, "batch_id string, seq long, month string, path string, merged_to long")
          .coalesce(1).write.mode("append").parquet(self.log_path))
         return committed
 
-
-def _next(begin, unit: str):
-    if unit == "day":
-        return begin + timedelta(days=1)
-    return begin.replace(year=begin.year + begin.month // 12, month=begin.month % 12 + 1)
+    def _former_months(self, batch: DataFrame, others: dict[str, str]) -> list[str]:
+        """Other months that hold lines of ``batch``; reads only their keys."""
+        if not others:
+            return []
+        held = self.spark.read.schema(REVENUE_LINES).parquet(*others.values()).select(*KEY, "payment_date")
+        return [r[0] for r in held.join(batch.select(*KEY).distinct(), KEY, "left_semi")
+                .select(payment_month(F.col("payment_date"))).distinct().collect()]
 
 
 def merge_in_batches(spark: SparkSession, lines: DataFrame, target_root: str,
@@ -125,26 +147,26 @@ def merge_in_batches(spark: SparkSession, lines: DataFrame, target_root: str,
     """
     target = MergeTarget(spark, target_root)
     unit = {"day": "DAY", "month": "MONTH"}[batch_unit]
+    merged_to, next_seq = target.merged_to()
+    if merged_to is not None:
+        lines = lines.filter(F.col("loaded_at") >= F.timestamp_micros(F.lit(merged_to)))
+    # Batch limits stay numbers on the driver, whatever its time zone.
     start = F.date_trunc(unit, F.col("loaded_at"))
+    end = start + F.expr(f"INTERVAL 1 {unit}")
+    name = F.date_format(start, "yyyy-MM-dd" if batch_unit == "day" else "yyyy-MM")
     plan: dict = {}
-    for r in (lines.select(start.alias("b"), payment_month(F.col("payment_date")).alias("m"))
-              .distinct().orderBy("b", "m").collect()):
-        plan.setdefault(r["b"], []).append(r["m"])
-    done = target.applied_batches()
+    for r in (lines.select(F.unix_micros(start).alias("b"), F.unix_micros(end).alias("e"), name.alias("id"),
+                           payment_month(F.col("payment_date")).alias("m")).distinct().orderBy("b", "m").collect()):
+        plan.setdefault((r["b"], r["e"], r["id"]), []).append(r["m"])
     folders = target.month_folders()
-    applied = 0
-    for seq, begin in enumerate(sorted(plan)):
-        batch_id = begin.strftime("%Y-%m-%d" if batch_unit == "day" else "%Y-%m")
-        if batch_id in done:
-            continue
+    for applied, (begin, stop, batch_id) in enumerate(sorted(plan)):
         if stop_after is not None and applied >= stop_after:
             break
         # A plain range on loaded_at reaches the scan (row-group statistics skip
         # other loads when files follow load order).
-        end = _next(begin, batch_unit)
-        batch = lines.filter((F.col("loaded_at") >= F.lit(begin)) & (F.col("loaded_at") < F.lit(end)))
-        folders.update(target.merge(batch, batch_id, seq, months=plan[begin], folders=folders))
-        applied += 1
+        batch = lines.filter((F.col("loaded_at") >= F.timestamp_micros(F.lit(begin)))
+                             & (F.col("loaded_at") < F.timestamp_micros(F.lit(stop))))
+        folders.update(target.merge(batch, batch_id, next_seq + applied, months=plan[begin, stop, batch_id], folders=folders))
     return target
 
 

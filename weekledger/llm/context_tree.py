@@ -28,7 +28,7 @@ from weekledger.llm.spans import Words, blocks, sliced
 from weekledger.llm.storage import stored
 
 DEPTH = 5
-BROADCAST_KEYS = 1_000_000
+BROADCAST_KEYS = 400_000
 _U = np.uint64
 
 
@@ -169,7 +169,7 @@ def text_scores(docs: DataFrame) -> DataFrame:
     runs = counts.filter("key % 2 = 0").coalesce(1).mapInArrow(weigh, "key long, n long, value double")
     known = counts.filter("key % 2 != 0").withColumn("value", F.log10(F.col("n") + 0.5) - F.lit(float(floor)))
     values = stored(runs.unionByName(known), "key_values")
-    top = values.orderBy(F.desc("n"), "key").limit(BROADCAST_KEYS).toPandas().sort_values("key")
+    top = values.orderBy(F.desc("n"), "key").limit(BROADCAST_KEYS).toArrow().sort_by("key")
     shared = spark.sparkContext.broadcast((top["key"].to_numpy(), top["value"].to_numpy(), top["n"].to_numpy() > 0))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -238,14 +238,14 @@ def _partial_repeats(parts: DataFrame) -> DataFrame:
 
 
 def with_spans(docs: DataFrame) -> DataFrame:
-    """``docs`` with a column ``repeats``: its sorted, disjoint byte ranges to
+    """``docs`` with a column ``_repeats``: its sorted, disjoint byte ranges to
     remove (null for none). Texts without repeats are not shuffled."""
     spans = stored(repeated_spans(docs).groupBy("text_key", "start").agg(F.max("stop").alias("stop"))
                    .groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("repeats")), "repeat_spans")
-    keyed = docs.withColumn("text_key", _text_key()).withColumn("touched", IdFilter(spans, "text_key").holds("text_key"))
-    changed = keyed.filter("touched").join(spans, "text_key", "left")
-    return (keyed.filter("not touched").withColumn("repeats", F.lit(None).cast(spans.schema["repeats"].dataType))
-            .unionByName(changed).drop("text_key", "touched"))
+    keyed = docs.withColumn("_text_key", _text_key()).withColumn("_touched", IdFilter(spans, "text_key").holds("_text_key"))
+    changed = keyed.filter("_touched").join(spans.toDF("_text_key", "_repeats"), "_text_key", "left")
+    return (keyed.filter("not _touched").withColumn("_repeats", F.lit(None).cast(spans.schema["repeats"].dataType))
+            .unionByName(changed).drop("_text_key", "_touched"))
 
 
 def _cut(text: bytes, repeats: list[dict] | None) -> tuple[bytes, int]:
@@ -269,7 +269,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                           for t, r in zip(texts, repeats, strict=True)], dtype=object)
 
     marked = with_spans(docs)
-    return marked.withColumn("text", F.when(F.col("repeats").isNull(), F.col("text")).otherwise(shortened("text", "repeats"))).drop("repeats")
+    return marked.withColumn("text", F.when(F.col("_repeats").isNull(), F.col("text")).otherwise(shortened("text", "_repeats"))).drop("_repeats")
 
 
 def removal_report(docs: DataFrame) -> DataFrame:
@@ -286,7 +286,7 @@ def removal_report(docs: DataFrame) -> DataFrame:
                 "doc_id": batch.column(0), "n_bytes": pa.array(sizes, pa.int64()), "n_removed": pa.array(removed, pa.int64()),
                 "n_spans": pa.array(runs, pa.int64()), "kept_sha256": pa.array(sums, pa.string())})
 
-    return with_spans(docs).select(F.col("doc_id").cast("long"), "text", "repeats").mapInArrow(
+    return with_spans(docs).select(F.col("doc_id").cast("long"), "text", "_repeats").mapInArrow(
         report, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 

@@ -237,8 +237,8 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = shared.value
-        for batch, texts in sliced(batches, 1):
-            for low, high in blocks(texts, 4 << 20):
+        for batch, texts in sliced(batches, 1, 12 << 20):
+            for low, high in blocks(texts, 12 << 20):
                 ids, counts, scores = encode_texts(words, texts[low:high], 2)
                 exact = [a == b for a, b in zip(decode_pieces(words, ids, counts), texts[low:high], strict=True)]
                 offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)

@@ -89,7 +89,7 @@ def test_index_keys_meet_for_linked_sets():
             a = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
             b = np.unique(np.concatenate([a[rng.permutation(size)[:size - size // 10]], rng.integers(0, 1 << 63, size // 12, dtype=np.uint64)]))
             if 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b)):
-                assert set(jaccard_join.index_keys(a, frequencies).tolist()) & set(jaccard_join.index_keys(b, frequencies).tolist())
+                assert set(jaccard_join.index_keys(a, frequencies)[0].tolist()) & set(jaccard_join.index_keys(b, frequencies)[0].tolist())
 
 
 def test_repeated_substrings_equal_brute_force(docs):

@@ -10,9 +10,12 @@ shingles for a link may still share a key, so every candidate is verified:
 first by bitmaps, whose difference never exceeds that of the sets, then exactly.
 
 Candidates of a key are not compared pair by pair. Each set is first compared
-with two pivots of the key; only sets that this leaves in different components
-are compared with each other. Components come out complete while a group of
-copies costs comparisons in proportion to its size.
+with two pivots of the key. One is the set with the fewest rare shingles: among
+edited copies of a text it is the one closest to the original, and most others
+link with it. Only sets that this leaves in different components are compared
+with each other, and only where their shingles beside the rare ones, which they
+don't share, could still suffice for a link. Components come out complete while
+a group of copies costs comparisons in proportion to its size.
 """
 
 from __future__ import annotations
@@ -84,21 +87,23 @@ def _levels(size: int) -> set[int]:
     return {int(np.log2(n / SMALL_SET)) if n >= SMALL_SET else -1 for n in (-(-PERCENT * size // 100), size)}
 
 
-def index_keys(shingles: np.ndarray, frequencies: Frequencies) -> np.ndarray:
-    """The keys under which a set is indexed; linked sets share at least one.
+def index_keys(shingles: np.ndarray, frequencies: Frequencies) -> tuple[np.ndarray, int]:
+    """The keys under which a set is indexed, those of rare shingles first, and
+    how many these are; linked sets share at least one key.
 
     A linked set misses fewer than ``need`` of the shingles. Rare shingles
     are keys by themselves, so ``need`` of them suffice. A class of frequent
     ones yields a key only for two shared shingles; its first member in the
     prefix therefore doesn't count towards ``need`` and the prefix grows by
-    one for each class.
+    one for each class. Linked sets that share no key of a rare shingle share
+    no rare shingle at all.
     """
     size = len(shingles)
     need = size - -(-PERCENT * size // 100) + 1
     order, common = frequencies(shingles)
     rare = shingles[~common]
     if len(rare) >= need:
-        return rare[np.argpartition(order[~common], need - 1)[:need]] if len(rare) > need else rare
+        return (rare[np.argpartition(order[~common], need - 1)[:need]] if len(rare) > need else rare), need
     keys = [rare]
     ordered = mix(shingles[common][np.argsort(order[common])])
     for level in _levels(size):
@@ -115,7 +120,7 @@ def index_keys(shingles: np.ndarray, frequencies: Frequencies) -> np.ndarray:
         while (same := group[step:] == group[:-step]).any():
             keys.append(mix(member[:-step][same] * _U(3) + member[step:][same] + _U(level)))
             step += 1
-    return np.concatenate(keys)
+    return np.concatenate(keys), len(rare)
 
 
 def bitmap(shingles: np.ndarray) -> bytes:
@@ -133,15 +138,15 @@ def least_difference(left: bytes, right: bytes) -> int:
 
 
 def signatures(docs: DataFrame, frequencies: Frequencies) -> DataFrame:
-    """(doc_id, n_shingles, node, bitmap, keys) of every document: node
-    identifies its set; bitmap and packed keys are null where the same task
-    has given them for an equal set before."""
+    """(doc_id, n_shingles, node, bitmap, keys, rare) of every document: node
+    identifies its set; bitmap, packed keys and the number of rare ones are
+    null where the same task has given them for an equal set before."""
     shared = docs.sparkSession.sparkContext.broadcast(frequencies)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch, texts in sliced(batches, 1):
-            sizes, nodes, maps, keys = [], [], [], []
+            sizes, nodes, maps, keys, rare = [], [], [], [], []
             for own in _sets(texts):
                 node = int(mix(own ^ _U(0x3C6EF372FE94F82B)).sum(dtype=_U).view(np.int64)) if len(own) else None
                 new = node is not None and node not in seen
@@ -149,27 +154,34 @@ def signatures(docs: DataFrame, frequencies: Frequencies) -> DataFrame:
                 sizes.append(len(own))
                 nodes.append(node)
                 maps.append(bitmap(own) if new else None)
-                keys.append(index_keys(own, shared.value).tobytes() if new else None)
+                found, n_rare = index_keys(own, shared.value) if new else (None, None)
+                keys.append(found.tobytes() if new else None)
+                rare.append(n_rare)
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0), "n_shingles": pa.array(sizes, pa.int64()),
-                                              "node": pa.array(nodes, pa.int64()), "bitmap": pa.array(maps, pa.binary()), "keys": pa.array(keys, pa.binary())})
+                                              "node": pa.array(nodes, pa.int64()), "bitmap": pa.array(maps, pa.binary()), "keys": pa.array(keys, pa.binary()),
+                                              "rare": pa.array(rare, pa.int64())})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "doc_id long, n_shingles long, node long, bitmap binary, keys binary")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "doc_id long, n_shingles long, node long, bitmap binary, keys binary, rare long")
 
 
 def _unpacked(signed: DataFrame, wanted: Broadcast | None = None) -> DataFrame:
-    """One row (key, node, size) for each key of each set."""
+    """One row (key, node, size, rest) for each key of each set: rest is how
+    many shingles the set can share with one it has no earlier kind of key in
+    common with."""
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = [np.frombuffer(k, np.int64) for k in batch.column(2).to_pylist()]
             if lists:
                 counts = [len(k) for k in lists]
                 key = np.concatenate(lists)
-                node, size = (np.repeat(batch.column(i).to_numpy(), counts) for i in (0, 1))
+                node, size, rare = (np.repeat(batch.column(i).to_numpy(), counts) for i in (0, 1, 3))
+                place = np.arange(len(key)) - np.repeat(np.cumsum(counts) - counts, counts)
+                rest = np.where(place < rare, size, size - rare)
                 use = wanted.value.keep(key) if wanted else slice(None)
-                yield pa.RecordBatch.from_pydict({"key": pa.array(key[use]), "node": pa.array(node[use]), "size": pa.array(size[use])})
+                yield pa.RecordBatch.from_pydict({"key": pa.array(key[use]), "node": pa.array(node[use]), "size": pa.array(size[use]), "rest": pa.array(rest[use])})
 
-    return (signed.filter("keys is not null").select("node", "n_shingles", "keys")
-            .mapInArrow(unpack, "key long, node long, size long"))
+    return (signed.filter("keys is not null").select("node", "n_shingles", "keys", "rare")
+            .mapInArrow(unpack, "key long, node long, size long, rest long"))
 
 
 def _shingle_sets(docs: DataFrame, signed: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -229,22 +241,25 @@ def link_components(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     signed = stored(signatures(docs, shingle_frequencies(docs)), "jaccard_signatures")
-    close = F.least("size", "other") * 100 >= F.greatest("size", "other") * PERCENT
-    pivots = stored(_unpacked(signed).groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-                    .filter("low != high"), "jaccard_pivots")
+    close = ((F.least("size", "other") * 100 >= F.greatest("size", "other") * PERCENT)
+             & (F.least("rest", "their_rest") * (100 + PERCENT) >= (F.col("size") + F.col("other")) * PERCENT))
+    pivots = stored(_unpacked(signed).groupBy("key").agg(F.min_by("node", F.col("size") - F.col("rest")).alias("center"),
+                                                         F.min("node").alias("low"), F.max("node").alias("high"))
+                    .filter("low != high").drop("low"), "jaccard_pivots")
     wanted = spark.sparkContext.broadcast(IdFilter(pivots, "key"))
     keys = stored(_unpacked(signed, wanted).join(pivots, "key"), "jaccard_keys")
-    starred = stored(keys.select("node", F.explode(F.array("low", "high")).alias("pivot")).filter("node != pivot")
+    starred = stored(keys.select("node", F.explode(F.array("center", "high")).alias("pivot")).filter("node != pivot")
                      .select(*_pair("node", "pivot")).distinct(), "jaccard_pairs")
     links = _linked(docs, signed, starred)
     labels = connected_components(links)
 
     # Sets that share a key but ended up apart: compare them all.
-    placed = (keys.select("key", "node", "size").join(labels, "node", "left")
-              .select("key", "node", "size", F.coalesce("component", "node").alias("component")))
+    placed = (keys.select("key", "node", "size", "rest").join(labels, "node", "left")
+              .select("key", "node", "size", "rest", F.coalesce("component", "node").alias("component")))
     apart = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y").select("key")
     open_keys = stored(placed.join(apart, "key", "left_semi"), "jaccard_open")
-    other = open_keys.select("key", F.col("node").alias("partner"), F.col("size").alias("other"), F.col("component").alias("theirs"))
+    other = open_keys.select("key", F.col("node").alias("partner"), F.col("size").alias("other"), F.col("rest").alias("their_rest"),
+                             F.col("component").alias("theirs"))
     rest = (open_keys.join(other, "key").filter((F.col("component") < F.col("theirs")) & close)
             .select(*_pair("node", "partner")).distinct().join(starred, ["a", "b"], "left_anti"))
     more = _linked(docs, signed, rest)

@@ -186,7 +186,8 @@ def test_context_tree_predicts_a_distribution():
     runs = sum(whole[:, i].astype(np.uint64) << np.uint64(8 * (context_tree.DEPTH - i)) for i in range(context_tree.DEPTH + 1))
     counts = np.array([5.0 * any((row == s).all() for s in seen) for row in whole])
     own = (whole[:, :-1] == context).all(axis=1)
-    assert np.isclose((10 ** context_tree.run_scores(runs, counts)[own]).sum(), 1)
+    upper = context_tree.upper_levels(*context_tree.top_nodes(runs, counts))
+    assert np.isclose((10 ** context_tree.run_scores(runs, counts, upper)[own]).sum(), 1)
 
 
 def test_nearest_neighbours_recall(spark):

@@ -28,6 +28,7 @@ from weekledger.llm.spans import Words, blocks, sliced
 from weekledger.llm.storage import stored
 
 DEPTH = 5
+SPLIT = 2  # runs that share this many bytes before the last are weighed together
 BROADCAST_KEYS = 400_000
 _U = np.uint64
 
@@ -107,42 +108,102 @@ def _log_gamma_half(n: np.ndarray) -> np.ndarray:
     return _log_factorial(2 * n) - _log_factorial(n) - 2 * n * np.log(2)
 
 
-def run_scores(runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """log10 probability of the last byte of each run (sorted numbers) after
-    the bytes before it, given how often each run occurred in training."""
-    result = np.zeros(len(runs))
+def _weighted(zeros: np.ndarray, ones: np.ndarray, longer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probability that nodes give to what they have seen, half by their own
+    estimate and half by their longer contexts, and the share of the former."""
+    own = _log_estimate(zeros, ones)
+    total = np.logaddexp(own, longer) - np.log(2)
+    return total, np.exp(own - np.log(2) - total)
+
+
+def _lower_levels(runs: np.ndarray, counts: np.ndarray, bit: int) -> tuple[np.ndarray, list, tuple]:
+    """One binary decision of every run's last byte, from the longest contexts
+    up to those of ``SPLIT`` bytes: the bit taken, for each level every run's
+    node with the nodes' figures, and the top nodes (code, zeros, ones, total)."""
     symbol = runs & _U(255)
+    taken = (symbol >> _U(7 - bit)) & _U(1)
+    # A node is named by its context and the bits of the byte known so far.
+    known = (symbol >> _U(8 - bit)) | (_U(1) << _U(bit))
+    code, node = np.unique((runs & ~_U(255)) | known, return_inverse=True)
+    ones = np.bincount(node, counts * taken, len(code))
+    zeros = np.bincount(node, counts, len(code)) - ones
+    total = _log_estimate(zeros, ones)
+    levels = [(node, zeros, ones, np.ones(len(code)))]
+    for depth in range(DEPTH - 1, SPLIT - 1, -1):
+        code, parent = np.unique(code & _U((256 << 8 * depth) - 1), return_inverse=True)
+        zeros, ones, longer = (np.bincount(parent, x, len(code)) for x in (zeros, ones, total))
+        total, leaf = _weighted(zeros, ones, longer)
+        node = parent[node]
+        levels.append((node, zeros, ones, leaf))
+    return taken, levels, (code, zeros, ones, total)
+
+
+def top_nodes(runs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(code, zeros, ones, total) of all contexts of ``SPLIT`` bytes."""
+    code, *figures = (np.concatenate(c) for c in zip(*(_lower_levels(runs, counts, bit)[2] for bit in range(8)), strict=True))
+    return code.astype(np.int64), *figures
+
+
+def upper_levels(code: np.ndarray, zeros: np.ndarray, ones: np.ndarray, total: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+    """(zeros, ones, leaf) by code for the contexts of fewer than ``SPLIT``
+    bytes, the longest first, from the nodes below them."""
+    levels = []
+    for depth in range(SPLIT - 1, -1, -1):
+        size = 256 << 8 * depth
+        code = code & (size - 1)
+        zeros, ones, longer = (np.bincount(code, x, size) for x in (zeros, ones, total))
+        total, leaf = _weighted(zeros, ones, longer)
+        levels.append((zeros, ones, leaf))
+        code = np.arange(size)
+    return levels
+
+
+def run_scores(runs: np.ndarray, counts: np.ndarray, upper: list[tuple[np.ndarray, ...]]) -> np.ndarray:
+    """log10 probability of the last byte of each run after the bytes before
+    it, given how often each run occurred in training. ``runs`` hold all runs
+    for each of their contexts of ``SPLIT`` bytes."""
+    result = np.zeros(len(runs))
     for bit in range(8):
-        taken = (symbol >> _U(7 - bit)) & _U(1)
-        # The decision: which bits of the byte are known so far.
-        known = (symbol >> _U(8 - bit)) | (_U(1) << _U(bit))
-        levels, child = [], None
-        for depth in range(DEPTH, -1, -1):
-            context = (runs >> _U(8)) & _U((1 << 8 * depth) - 1)
-            code = (context << _U(8)) | known
-            names, node = np.unique(code, return_inverse=True)
-            ones = np.bincount(node, counts * taken, len(names))
-            zeros = np.bincount(node, counts, len(names)) - ones
-            own = _log_estimate(zeros, ones)
-            if child is None:
-                total, leaf = own, np.ones(len(names))
-            else:
-                # Sum the weighted log-probabilities of the longer contexts.
-                first = np.zeros(len(child[1]), np.int64)
-                first[child[0]] = node
-                longer = np.bincount(first, child[1], len(names))
-                total = np.logaddexp(own, longer) - np.log(2)
-                leaf = np.exp(own - np.log(2) - total)
-            levels.append((node, zeros, ones, leaf))
-            child = (node, total)
-        chance = None
+        taken, levels, (code, *_) = _lower_levels(runs, counts, bit)
+        top = code[levels[-1][0]].astype(np.int64)
+        levels += [(top & (len(level[0]) - 1), *level) for level in upper]
+        chance = 0.0
         for node, zeros, ones, leaf in levels:
             own = (np.where(taken == 1, ones[node], zeros[node]) + 0.5) / (zeros[node] + ones[node] + 1)
-            chance = own if chance is None else leaf[node] * own + (1 - leaf[node]) * chance
+            chance = leaf[node] * own + (1 - leaf[node]) * chance
         result += np.log10(chance)
     return result
 
 
+def weigh_runs(runs: DataFrame) -> DataFrame:
+    """(key, n, value) for the byte runs (key, n): value is the tree's log10
+    probability. Runs are dealt out by the ``SPLIT`` bytes before the last;
+    only the sums for shorter contexts, at most 65,536, meet in one place."""
+    def gathered(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray] | None:
+        parts = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches]
+        return tuple(np.concatenate(c) for c in zip(*parts, strict=True)) if parts else None
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if found := gathered(batches):
+            code, zeros, ones, total = top_nodes(found[0].view(_U) >> _U(1), found[1].astype(float))
+            yield pa.RecordBatch.from_pydict({"code": pa.array(code), "zeros": pa.array(zeros),
+                                              "ones": pa.array(ones), "total": pa.array(total)})
+
+    dealt = runs.select("key", "n").repartition(F.shiftright("key", 9).bitwiseAND((1 << 8 * SPLIT) - 1))
+    nodes = (dealt.mapInArrow(describe, "code long, zeros double, ones double, total double")
+             .groupBy(F.col("code").bitwiseAND((256 << 8 * (SPLIT - 1)) - 1).alias("code"))
+             .agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "total"))).toArrow())
+    shared = runs.sparkSession.sparkContext.broadcast(upper_levels(*(nodes[c].to_numpy() for c in ("code", "zeros", "ones", "total"))))
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if found := gathered(batches):
+            keys, n = found
+            score = run_scores(keys.view(_U) >> _U(1), n.astype(float), shared.value)
+            yield pa.RecordBatch.from_pydict({"key": pa.array(keys), "n": pa.array(n), "value": pa.array(score)})
+
+    return dealt.mapInArrow(weigh, "key long, n long, value double")
+
+
 def text_scores(docs: DataFrame) -> DataFrame:
     """Score every row of ``docs`` (doc_id, text, held); rows with held = true
     are scored but not learned from. Null texts count as empty.
@@ -157,16 +218,7 @@ def text_scores(docs: DataFrame) -> DataFrame:
     tokens, distinct = words[0] or 0, words[1]
     floor = np.log10(tokens + 0.5 * (distinct + 1))
 
-    # The tree's upper levels need all runs together; their number is bounded
-    # by the language's byte patterns, not by the size of the corpus.
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches]
-        if parts:
-            keys, n = (np.concatenate(c) for c in zip(*parts, strict=True))
-            score = run_scores(keys.view(_U) >> _U(1), n.astype(float))
-            yield pa.RecordBatch.from_pydict({"key": pa.array(keys), "n": pa.array(n), "value": pa.array(score)})
-
-    runs = counts.filter("key % 2 = 0").coalesce(1).mapInArrow(weigh, "key long, n long, value double")
+    runs = weigh_runs(counts.filter("key % 2 = 0"))
     known = counts.filter("key % 2 != 0").withColumn("value", F.log10(F.col("n") + 0.5) - F.lit(float(floor)))
     values = stored(runs.unionByName(known), "key_values")
     top = values.orderBy(F.desc("n"), "key").limit(BROADCAST_KEYS).toArrow().sort_by("key")

@@ -20,7 +20,7 @@ COLUMNS = {"Green": "green", "Blue": "blue", "Silver": "silver", "Gold": "gold",
 
 
 def test_loyalty_matrix_against_tier_figures(spark, folder):
-    matrix = {(r.metric, r.type): r.asDict() for r in loyalty.loyalty_kpi_matrix(spark, folder).collect()}
+    matrix = {(r.metric, r.figure): r.asDict() for r in loyalty.loyalty_kpi_matrix(spark, folder).collect()}
     tiers = {(r.tier_name, r.period): r for r in loyalty.loyalty_kpi_by_tier(spark, folder).collect()}
     rolling = {r.tier_name: r for r in loyalty.loyalty_rolling_frequency(spark, folder).collect()
                if r.rolling_window == "current"}
@@ -29,36 +29,36 @@ def test_loyalty_matrix_against_tier_figures(spark, folder):
         cur, prev = tiers.get((tier, "CURRENT")), tiers.get((tier, "PREVIOUS"))
         if cur is None:
             continue
-        assert matrix[("Sales", "Current")][col] == pytest.approx(float(cur.sales))
-        assert matrix[("Sales", "Contribution to total")][col] == pytest.approx(float(cur.sales) / total_sales)
+        assert matrix[("sales", "value")][col] == pytest.approx(float(cur.sales))
+        assert matrix[("sales", "contribution")][col] == pytest.approx(float(cur.sales) / total_sales)
         if prev is not None and prev.transactions:
-            assert matrix[("Transactions", "Growth period on period")][col] == pytest.approx(
+            assert matrix[("transactions", "growth")][col] == pytest.approx(
                 cur.transactions / prev.transactions - 1)
-        assert matrix[("Service Freq. of Spend (Roll 12 months)", "Current")][col] == pytest.approx(
+        assert matrix[("service_frequency", "value")][col] == pytest.approx(
             rolling[tier].service_frequency)
         if tier not in ("Non-loyalty", "Total"):
-            assert matrix[("Redemption Value", "Current")][col] == pytest.approx(float(cur.redemption_value))
-    for metric in loyalty.LOYALTY_ONLY_METRICS:
-        for (m, typ), row in matrix.items():
-            if m == metric:
-                assert row["non_loyalty"] is None
-                assert row["total"] == row["total_loyalty"]
+            assert matrix[("redemption_value", "value")][col] == pytest.approx(float(cur.redemption_value))
+            assert matrix[("birthday_discount_cost", "value")][col] == pytest.approx(float(cur.birthday_discount) / float(cur.sales))
+    benefits = [row for (metric, _), row in matrix.items() if metric.startswith(loyalty.MEMBER_BENEFITS)]
+    assert len(benefits) == 14
+    for row in benefits:
+        assert row["non_loyalty"] is None
+        assert row["total"] == row["total_loyalty"]
 
 
 def test_partner_growth_table_against_measures(spark, folder):
-    rows = {r.metric: r for r in partner.partner_loyalty_growth(spark, folder).collect()}
+    rows = {(r.metric, r.figure): r for r in partner.partner_loyalty_growth(spark, folder).collect()}
     m = {r.period: r for r in partner.partner_loyalty_measures(spark, folder).collect()}
     f = {r.period: r for r in partner.partner_loyalty_rolling_frequency(spark, folder).collect()}
-    assert len(rows) == len(partner.PARTNER_METRICS)
-    for _, metric, column in partner.PARTNER_METRICS:
-        source = f if column.endswith("frequency") else m
-        if column not in source["CURRENT"].asDict():
-            continue
-        cur, prev = source["CURRENT"][column], source["PREVIOUS"][column]
-        assert rows[metric].current == pytest.approx(float(cur))
-        assert rows[metric].previous == pytest.approx(float(prev))
-        expected = float(cur) / float(prev) - 1 if prev else 0.0
-        assert rows[metric].growth == pytest.approx(expected)
+    values = {metric: r for (metric, figure), r in rows.items() if figure == "value"}
+    assert len(values) == 18
+    for metric, row in values.items():
+        source = f if metric.endswith("frequency") else m
+        cur, prev = source["CURRENT"][metric], source["PREVIOUS"][metric]
+        assert row.current == pytest.approx(float(cur))
+        assert row.previous == pytest.approx(float(prev))
+        assert row.growth == pytest.approx(float(cur) / float(prev) - 1 if prev else 0.0)
+    assert rows[("partner_sales", "share")].current == pytest.approx(m["CURRENT"].partner_sales_share)
 
 
 def test_item_total_lines_brute_force(spark, folder):

@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from weekledger.functions.figures import Measure, figure_rows, prefixed
 from weekledger.functions.filters import in_window, is_sale
-from weekledger.functions.measures import growth, index_pct, is_true, ratio, round_units
+from weekledger.functions.measures import index_pct, is_true, ratio, round_units
 from weekledger.operators.distinct import cell_measures
 from weekledger.operators.reshape import explode_groups
 from weekledger.params import ReportParams
@@ -135,89 +136,49 @@ def _contributions(m: DataFrame, names: dict[str, str]) -> DataFrame:
 
 # ---- KPI matrix: metrics as rows, tiers as columns -------------------------
 MATRIX_TIERS = ("Green", "Blue", "Silver", "Gold", TOTAL_LOYALTY, "Non-loyalty", TOTAL)
-# Metrics where non-loyalty guests have no value and the business total is the
-# loyalty total (points and birthday discounts exist only inside the scheme).
-LOYALTY_ONLY_METRICS = ("Redemption Value", "Loyalty Cost % of Sales", "Birthday discount amount",
-                        "Birthday discount cost % of sales")
+# Paid only to members: other guests have no value, and the total is theirs.
+MEMBER_BENEFITS = ("redemption_value", "birthday_discount")
+
+
+def _matrix_measures() -> list[Measure]:
+    """Business measures, the benefits with their cost per unit of sales, and
+    the rolling visit frequencies."""
+    found = [Measure("sales", "currency"), Measure("transactions", "count"), Measure("unique_guests", "count"),
+             Measure("basket_size", "currency", over=("sales", "transactions"))]
+    for benefit in MEMBER_BENEFITS:
+        found += [Measure(benefit, "currency"), Measure(f"{benefit}_cost", "fraction", over=(benefit, "sales"))]
+    return found + [Measure(f"{kind}frequency", "ratio", yearly=False) for kind in ("", "service_", "retail_")]
 
 
 def loyalty_kpi_matrix(spark: SparkSession, source: str | Tables,
                        params: ReportParams | None = None) -> DataFrame:
-    """The loyalty KPI table: one row per (metric, type) with a column per
-    tier group; types are 'Current', 'Previous', 'Growth period on period'
-    and 'Contribution to total'. Growth is current/previous - 1 (NULL when
-    previous is 0); cost ratios are fractions of sales."""
+    """The loyalty KPI table: one row per metric and figure with a column per
+    tier group; figures are the value, last year's, growth (current/previous -
+    1, NULL when previous is 0) and the contribution to the total. Costs are
+    fractions of sales."""
     t, p = setup(spark, source, params)
-    weekly = _weekly_by_tier(t, p, sales_only=False).withColumn(
-        "basket_size", round_units(ratio(F.col("sales"), F.col("transactions"))))
-    measures = ["sales", "transactions", "unique_guests", "basket_size", "redemption_value", "birthday_discount"]
+    weekly = _weekly_by_tier(t, p, sales_only=False)
+    measures = _matrix_measures()
+    sums = [m.name for m in measures if m.additive]
     per_tier = weekly.groupBy("tier_name").agg(
-        *[F.max(F.when(F.col("period") == "CURRENT", F.col(c))).alias(f"cur_{c}") for c in measures],
-        *[F.max(F.when(F.col("period") == "PREVIOUS", F.col(c))).alias(f"prev_{c}") for c in measures])
-    rolling = (rolling_frequency_by_tier(t, p).filter(F.col("rolling_window") == "current")
-               .select("tier_name", "frequency", "service_frequency", "retail_frequency"))
+        *[F.max(F.when(F.col("period") == period, F.col(c))).alias(f"{side}{c}")
+          for side, period in (("cur_", "CURRENT"), ("prev_", "PREVIOUS")) for c in sums])
+    rolling = rolling_frequency_by_tier(t, p).filter(F.col("rolling_window") == "current").select(
+        "tier_name", *[F.col(m.name).alias(f"cur_{m.name}") for m in measures if not m.yearly])
     # One row per tier group (a handful): unpartitioned windows are cheap.
     every = Window.partitionBy()
-    share_of = ["cur_sales", "cur_transactions", "cur_unique_guests", "cur_redemption_value",
-                "cur_birthday_discount"]
     wide = per_tier.join(rolling, "tier_name", "left").select(
-        "*", *[F.max(F.when(F.col("tier_name") == TOTAL, F.col(c))).over(every).alias(f"total_{c}")
-               for c in share_of])
-
-    def total_of(c: str) -> Column:
-        return F.col(f"total_{c}")
-
-    cost = ratio(F.col("cur_redemption_value"), F.col("cur_sales"))
-    cost_prev = ratio(F.col("prev_redemption_value"), F.col("prev_sales"))
-    bday = ratio(F.col("cur_birthday_discount"), F.col("cur_sales"))
-    bday_prev = ratio(F.col("prev_birthday_discount"), F.col("prev_sales"))
-    entries = [
-        ("Sales", 1, "Current", 1, F.col("cur_sales")),
-        ("Sales", 1, "Growth period on period", 3, growth(F.col("cur_sales"), F.col("prev_sales"))),
-        ("Sales", 1, "Contribution to total", 4, ratio(F.col("cur_sales"), total_of("cur_sales"))),
-        ("Transactions", 2, "Current", 1, F.col("cur_transactions")),
-        ("Transactions", 2, "Growth period on period", 3, growth(F.col("cur_transactions"), F.col("prev_transactions"))),
-        ("Transactions", 2, "Contribution to total", 4, ratio(F.col("cur_transactions"), total_of("cur_transactions"))),
-        ("Guest Count", 3, "Current", 1, F.col("cur_unique_guests")),
-        ("Guest Count", 3, "Growth period on period", 3, growth(F.col("cur_unique_guests"), F.col("prev_unique_guests"))),
-        ("Guest Count", 3, "Contribution to total", 4, ratio(F.col("cur_unique_guests"), total_of("cur_unique_guests"))),
-        ("Basket Size", 4, "Current", 1, F.col("cur_basket_size")),
-        ("Basket Size", 4, "Growth period on period", 3, growth(F.col("cur_basket_size"), F.col("prev_basket_size"))),
-        ("Frequency Spend (Rolling 12 months)", 5, "Current", 1, F.col("frequency")),
-        ("Retail Freq. of Spend (Roll 12 months)", 6, "Current", 1, F.col("retail_frequency")),
-        ("Service Freq. of Spend (Roll 12 months)", 7, "Current", 1, F.col("service_frequency")),
-        ("Redemption Value", 8, "Current", 1, F.col("cur_redemption_value")),
-        ("Redemption Value", 8, "Growth period on period", 3,
-         growth(F.col("cur_redemption_value"), F.col("prev_redemption_value"))),
-        ("Redemption Value", 8, "Contribution to total", 4,
-         ratio(F.col("cur_redemption_value"), total_of("cur_redemption_value"))),
-        ("Loyalty Cost % of Sales", 9, "Current", 1, F.coalesce(cost, F.lit(0.0))),
-        ("Loyalty Cost % of Sales", 9, "Previous", 2, F.coalesce(cost_prev, F.lit(0.0))),
-        ("Loyalty Cost % of Sales", 9, "Growth period on period", 3, growth(cost, cost_prev)),
-        ("Birthday discount amount", 10, "Current", 1, F.col("cur_birthday_discount")),
-        ("Birthday discount amount", 10, "Growth period on period", 3,
-         growth(F.col("cur_birthday_discount"), F.col("prev_birthday_discount"))),
-        ("Birthday discount amount", 10, "Contribution to total", 4,
-         ratio(F.col("cur_birthday_discount"), total_of("cur_birthday_discount"))),
-        ("Birthday discount cost % of sales", 11, "Current", 1, F.coalesce(bday, F.lit(0.0))),
-        ("Birthday discount cost % of sales", 11, "Previous", 2, F.coalesce(bday_prev, F.lit(0.0))),
-        ("Birthday discount cost % of sales", 11, "Growth period on period", 3, growth(bday, bday_prev)),
-    ]
-    structs = [F.struct(F.lit(m).alias("metric"), F.lit(mo).alias("metric_order"), F.lit(ty).alias("type"),
-                        F.lit(to).alias("type_order"), v.cast("double").alias("value"))
-               for m, mo, ty, to, v in entries]
-    long = (wide.select("tier_name", F.explode(F.array(*structs)).alias("e"))
-            .select("tier_name", "e.*"))
-    matrix = (long.groupBy("metric", "metric_order", "type", "type_order")
+        "*", *[F.max(F.when(F.col("tier_name") == TOTAL, F.col(f"cur_{c}"))).over(every).alias(f"total_{c}") for c in sums])
+    rows = figure_rows(measures, prefixed("cur_"), prefixed("prev_"), total=prefixed("total_"))
+    matrix = (wide.select("tier_name", F.explode(rows).alias("e")).select("tier_name", "e.*")
+              .groupBy("metric_order", "metric", "figure", "unit")
               .pivot("tier_name", list(MATRIX_TIERS)).agg(F.first("value", ignorenulls=True)))
-    override = F.col("metric").isin(*LOYALTY_ONLY_METRICS)
+    members_only = F.col("metric").isin([m.name for m in measures if (m.over or (m.name,))[0] in MEMBER_BENEFITS])
     names = {tier: tier.lower().replace(" ", "_").replace("-", "_") for tier in MATRIX_TIERS}
-    out = matrix.select(
-        "metric", "type", "metric_order", "type_order",
-        *[F.col(f"`{tier}`").alias(names[tier]) for tier in MATRIX_TIERS[:5]],
-        F.when(override, F.lit(None).cast("double")).otherwise(F.col("`Non-loyalty`")).alias("non_loyalty"),
-        F.when(override, F.col(f"`{TOTAL_LOYALTY}`")).otherwise(F.col(f"`{TOTAL}`")).alias("total"))
-    return out.orderBy("metric_order", "type_order")
+    return matrix.select(
+        "metric", "figure", "unit", "metric_order", *[F.col(f"`{tier}`").alias(names[tier]) for tier in MATRIX_TIERS[:5]],
+        F.when(~members_only, F.col("`Non-loyalty`")).alias("non_loyalty"),
+        F.when(members_only, F.col(f"`{TOTAL_LOYALTY}`")).otherwise(F.col(f"`{TOTAL}`")).alias("total")).orderBy("metric_order")
 
 
 # ---- Reference SQL ---------------------------------------------------------

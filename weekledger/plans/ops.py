@@ -4,9 +4,8 @@ The group and the total come from one aggregation: every line is given its
 group row and a total row (the total keeps ``group_value`` NULL and
 ``is_total`` true, so a NULL group value stays its own group). Store counts,
 transactions, guests and new guests are exact distinct counts per cell.
-The report derives ~30 per-store, density, basket, guest and growth metrics
-from those base measures, the rolling twelve-month frequency and the average
-store size.
+The report derives its rows from those base measures, the rolling twelve-month
+frequency and the average store size.
 """
 
 from __future__ import annotations
@@ -14,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weekledger.functions.figures import Measure, figure_rows, prefixed
 from weekledger.functions.filters import center_scope, in_window
-from weekledger.functions.measures import growth, is_true, ratio
+from weekledger.functions.measures import is_true, ratio
 from weekledger.operators.distinct import cell_measures
 from weekledger.params import ReportParams
 from weekledger.plans.scope import SQL_BRANCH, SQL_LINES, SQL_WEEK, SQL_WEEK_LY, scoped_lines, setup
@@ -139,57 +139,18 @@ def avg_store_size_by_group(spark: SparkSession, source: str | Tables, params: R
     return store_sizes(t, p, group)
 
 
-# Report metrics: (section, metric, expression over current "c_", previous
-# "p_" measures, rolling "r_" figures and the group's average store size).
-def _metrics() -> list[tuple[str, str, Column]]:
-    def c(n: str) -> Column:
-        return F.col(f"c_{n}")
-
-    def pv(n: str) -> Column:
-        return F.col(f"p_{n}")
-
-    def per_store(x: Column) -> Column:
-        return ratio(x, c("store_count"))
-    basket, basket_p = ratio(c("revenue"), c("transactions")), ratio(pv("revenue"), pv("transactions"))
-    svc_b, svc_bp = ratio(c("service_revenue"), c("service_transactions")), ratio(pv("service_revenue"), pv("service_transactions"))
-    rtl_b, rtl_bp = ratio(c("retail_revenue"), c("retail_transactions")), ratio(pv("retail_revenue"), pv("retail_transactions"))
-    freq, freq_p = ratio(c("transactions"), c("unique_guests")), ratio(pv("transactions"), pv("unique_guests"))
-    return [
-        ("Total sales", "Average sales per store", per_store(c("revenue"))),
-        ("Total sales", "Sales growth", growth(c("revenue"), pv("revenue"))),
-        ("Total sales", "Trading density (sales per m2 per store)",
-         ratio(ratio(c("revenue"), F.col("avg_store_size")), c("store_count"))),
-        ("Service sales", "Average service sales per store", per_store(c("service_revenue"))),
-        ("Service sales", "Service sales growth", growth(c("service_revenue"), pv("service_revenue"))),
-        ("Service sales", "Service share of average sales", ratio(c("service_revenue"), c("revenue"))),
-        ("Service sales", "Service share of average sales, last year", ratio(pv("service_revenue"), pv("revenue"))),
-        ("Service sales", "Average service units per store", per_store(c("service_units_sold"))),
-        ("Retail sales", "Average retail sales per store", per_store(c("retail_revenue"))),
-        ("Retail sales", "Retail sales growth", growth(c("retail_revenue"), pv("retail_revenue"))),
-        ("Retail sales", "Retail share of average sales", ratio(c("retail_revenue"), c("revenue"))),
-        ("Retail sales", "Retail share of average sales, last year", ratio(pv("retail_revenue"), pv("revenue"))),
-        ("Retail sales", "Average retail units per store", per_store(c("retail_units_sold"))),
-        ("Transactions and basket", "Transactions", c("transactions")),
-        ("Transactions and basket", "Transactions, last year", pv("transactions")),
-        ("Transactions and basket", "Average transactions per store", per_store(c("transactions"))),
-        ("Transactions and basket", "Transactions growth", growth(c("transactions"), pv("transactions"))),
-        ("Transactions and basket", "Average basket", basket),
-        ("Transactions and basket", "Average basket growth", growth(basket, basket_p)),
-        ("Transactions and basket", "Service basket", svc_b),
-        ("Transactions and basket", "Service basket growth", growth(svc_b, svc_bp)),
-        ("Transactions and basket", "Retail basket", rtl_b),
-        ("Transactions and basket", "Retail basket growth", growth(rtl_b, rtl_bp)),
-        ("Guests", "Unique guests", c("unique_guests")),
-        ("Guests", "Unique guest growth", growth(c("unique_guests"), pv("unique_guests"))),
-        ("Guests", "Unique guests, rolling 12 months", F.col("r_guests")),
-        ("Guests", "New guests", c("new_guests")),
-        ("Guests", "New guests share of unique guests", ratio(c("new_guests"), c("unique_guests"))),
-        ("Guests", "New guests per store (whole guests)",
-         F.floor(ratio(c("new_guests"), c("store_count")))),
-        ("Guests", "Visit frequency (transactions per guest)", freq),
-        ("Guests", "Visit frequency growth", growth(freq, freq_p)),
-        ("Guests", "Visit frequency, rolling 12 months", F.col("r_frequency")),
-    ]
+def _measures() -> list[Measure]:
+    """Sales, units, transactions and basket of the business and of its two
+    kinds of item, then guests and floor space."""
+    found = []
+    for kind in ("", "service_", "retail_"):
+        found += [Measure(f"{kind}{name}", unit, part_of=name if kind else None)
+                  for name, unit in (("revenue", "currency"), ("units_sold", "count"), ("transactions", "count"))]
+        found.append(Measure(f"{kind}basket", "currency", over=(f"{kind}revenue", f"{kind}transactions")))
+    return [*found, Measure("unique_guests", "count"), Measure("new_guests", "count", part_of="unique_guests"),
+            Measure("visits_per_guest", "ratio", over=("transactions", "unique_guests")),
+            Measure("revenue_per_m2", "currency", over=("revenue", "floor_space")),
+            Measure("rolling_guests", "count", yearly=False), Measure("rolling_frequency", "ratio", yearly=False)]
 
 
 def ops_kpi_long(t: Tables, p: ReportParams, groupings: list[str]) -> DataFrame:
@@ -208,8 +169,8 @@ def ops_kpi_long(t: Tables, p: ReportParams, groupings: list[str]) -> DataFrame:
     roll = rolling_frequency_by(t, p, groupings)
     roll = roll.withColumn("grouping", F.when(F.col("is_total"), names).otherwise(F.array(F.col("grouping")))) \
                .withColumn("grouping", F.explode("grouping")) \
-               .select(*[F.col(k).alias(f"rk_{k}") for k in keys], F.col("guests").alias("r_guests"),
-                       F.col("frequency").alias("r_frequency"))
+               .select(*[F.col(k).alias(f"rk_{k}") for k in keys], F.col("guests").alias("c_rolling_guests"),
+                       F.col("frequency").alias("c_rolling_frequency"))
     sizes = store_sizes_by(t, p, groupings).select(F.col("grouping").alias("sg"), F.col("group_value").alias("sk"),
                                                    "avg_store_size")
 
@@ -221,32 +182,40 @@ def ops_kpi_long(t: Tables, p: ReportParams, groupings: list[str]) -> DataFrame:
             .join(roll, same("grouping", "rk_grouping") & same("group_value", "rk_group_value")
                   & same("is_total", "rk_is_total"), "left")
             .join(sizes, same("grouping", "sg") & size_key.eqNullSafe(F.col("sk")), "left"))
-    structs = [F.struct(F.lit(i + 1).alias("metric_order"), F.lit(s).alias("section"), F.lit(n).alias("metric"),
-                        e.cast("double").alias("value"))
-               for i, (s, n, e) in enumerate(_metrics())]
-    column = F.when(F.col("is_total"), F.lit(TOTAL_LABEL)).otherwise(F.col("group_value"))
-    return (wide.select("grouping", column.alias("column"), "is_total", F.explode(F.array(*structs)).alias("e"))
-            .select("grouping", "e.metric_order", "e.section", "e.metric", "column", "is_total", "e.value"))
+    for side in ("c_", "p_"):
+        wide = wide.withColumn(f"{side}floor_space", F.col("avg_store_size") * F.col(f"{side}store_count"))
+    rows = figure_rows(_measures(), prefixed("c_"), prefixed("p_"), stores=F.col("c_store_count"))
+    column = F.when(F.col("is_total"), F.lit(TOTAL_LABEL)).otherwise(F.coalesce("group_value", F.lit("null")))
+    return (wide.select("grouping", column.alias("column"), "is_total", F.explode(rows).alias("e"))
+            .select("grouping", "e.metric_order", "e.metric", "e.figure", "e.unit", "column", "is_total", "e.value"))
+
+
+def group_columns(t: Tables, p: ReportParams, group: str) -> list[str]:
+    """The columns of a KPI table: the groups of the centers, then the total."""
+    values = center_scope(t.centers, p, **SCOPE).select(F.coalesce(F.col(group).cast("string"), F.lit("null"))).distinct()
+    return [*sorted(r[0] for r in values.collect()), TOTAL_LABEL]
+
+
+def _pivoted(long: DataFrame, columns: list[str]) -> DataFrame:
+    return (long.groupBy("metric_order", "metric", "figure", "unit").pivot("column", columns)
+            .agg(F.first("value", ignorenulls=True)).orderBy("metric_order"))
 
 
 def ops_kpi_report(spark: SparkSession, source: str | Tables, params: ReportParams | None = None,
                    group: str = "reporting_brand_name") -> DataFrame:
-    """The operating KPI table: one row per metric, one column per group
-    value and a 'TOTAL' column (growth figures are fractions)."""
+    """The operating KPI table: one row per metric and figure (value, last
+    year, growth, share, per store), one column per group value and a 'TOTAL'
+    column. Growth and shares are fractions."""
     t, p = setup(spark, source, params)
-    long = ops_kpi_long(t, p, [_check(group)])
-    return (long.groupBy("metric_order", "section", "metric").pivot("column")
-            .agg(F.first("value", ignorenulls=True)).orderBy("metric_order"))
+    return _pivoted(ops_kpi_long(t, p, [_check(group)]), group_columns(t, p, group))
 
 
 def ops_kpi_wide(spark: SparkSession, source: str | Tables, params: ReportParams | None = None) -> DataFrame:
     """The operating KPI tables by brand, region and category side by side,
     joined on the metric; columns are named '<grouping>: <value>'."""
     t, p = setup(spark, source, params)
-    long = ops_kpi_long(t, p, list(GROUPINGS)).withColumn(
-        "column", F.concat_ws(": ", F.col("grouping"), F.coalesce(F.col("column"), F.lit("null"))))
-    return (long.groupBy("metric_order", "section", "metric").pivot("column")
-            .agg(F.first("value", ignorenulls=True)).orderBy("metric_order"))
+    long = ops_kpi_long(t, p, list(GROUPINGS)).withColumn("column", F.concat_ws(": ", "grouping", "column"))
+    return _pivoted(long, [f"{g}: {c}" for g in GROUPINGS for c in group_columns(t, p, g)])
 
 
 # ---- Reference SQL ---------------------------------------------------------

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weekledger.functions.figures import Measure
 from weekledger.functions.filters import in_window
 from weekledger.functions.measures import growth, is_false, is_true, ratio
 from weekledger.operators.distinct import cell_measures
@@ -92,53 +93,38 @@ def partner_loyalty_rolling_frequency(spark: SparkSession, source: str | Tables,
     return _rolling_partner(t, p)
 
 
-# Metric rows of the partner-loyalty table: (section, metric, column).
-PARTNER_METRICS = [
-    ("Sales", "Partner loyalty sales", "partner_sales"),
-    ("Sales", "Non partner sales", "non_partner_sales"),
-    ("Sales", "Total sales", "sales"),
-    ("Sales", "Partner loyalty sales over total", "partner_sales_share"),
-    ("Transactions", "Partner loyalty transactions", "partner_transactions"),
-    ("Transactions", "Non partner transactions", "non_partner_transactions"),
-    ("Transactions", "Total transactions", "transactions"),
-    ("Transactions", "Partner loyalty transactions over total", "partner_transaction_share"),
-    ("Basket size", "Partner loyalty basket size", "partner_basket_size"),
-    ("Basket size", "Non partner basket size", "non_partner_basket_size"),
-    ("Basket size", "Basket size total", "basket_size"),
-    ("Basket size", "Partner loyalty basket size over total", "partner_basket_share"),
-    ("Guests", "Partner loyalty new guests", "partner_new_guests"),
-    ("Guests", "New guests", "new_guests"),
-    ("Guests", "Partner new guests over new guests", "partner_new_guest_share"),
-    ("Guests", "Unique guests", "unique_guests"),
-    ("Guests", "Partner new guests over unique guests", "partner_new_guest_over_guests"),
-    ("Guests", "Frequency of spend (rolling 12 months)", "frequency"),
-    ("Guests", "Partner card frequency of spend (rolling 12 months)", "card_frequency"),
-    ("Guests", "Frequency of spend (rolling 12 months) - service", "service_frequency"),
-    ("Guests", "Frequency of spend (rolling 12 months) - retail", "retail_frequency"),
-    ("Guests", "Partner card frequency of spend (rolling 12 months) - service", "card_service_frequency"),
-    ("Guests", "Partner card frequency of spend (rolling 12 months) - retail", "card_retail_frequency"),
-]
+def _measures() -> dict[str, list[Measure]]:
+    """The measures of the partner-loyalty table by section: all business, with
+    and without the partner scheme; guests; rolling visit frequencies."""
+    found = {}
+    for section, kind in (("business", ""), ("partner", "partner_"), ("non_partner", "non_partner_")):
+        found[section] = [Measure(f"{kind}sales", "currency", part_of="sales" if kind else None),
+                          Measure(f"{kind}transactions", "count", part_of="transactions" if kind else None),
+                          Measure(f"{kind}basket_size", "currency", part_of="basket_size" if kind else None)]
+    found["guests"] = [Measure("unique_guests", "count"), Measure("new_guests", "count", part_of="unique_guests"),
+                       Measure("partner_new_guests", "count", part_of="new_guests")]
+    found["rolling_frequency"] = [Measure(f"{holder}{kind}frequency", "ratio") for holder in ("", "card_") for kind in ("", "service_", "retail_")]
+    return found
 
 
 def partner_loyalty_growth(spark: SparkSession, source: str | Tables,
                            params: ReportParams | None = None) -> DataFrame:
-    """The partner-loyalty table: one row per metric, grouped in sections,
-    with current and previous values and growth (current/previous - 1; 0.0
-    when either side is missing or previous is 0)."""
+    """The partner-loyalty table: one row per measure, and one for its share
+    where it is part of another, grouped in sections, with current and previous
+    values and growth (current/previous - 1; 0.0 when either side is missing or
+    previous is 0)."""
     t, p = setup(spark, source, params)
-    m = partner_loyalty_measures(spark, t, p)
-    m = (m.withColumn("partner_basket_share", ratio(F.col("partner_basket_size"), F.col("basket_size")))
-          .withColumn("partner_new_guest_share", ratio(F.col("partner_new_guests"), F.col("new_guests")))
-          .withColumn("partner_new_guest_over_guests", ratio(F.col("partner_new_guests"), F.col("unique_guests"))))
-    both = m.join(_rolling_partner(t, p), "period", "left")
-    structs = [F.struct(F.lit(i + 1).alias("metric_order"), F.lit(s).alias("section"), F.lit(n).alias("metric"),
-                        F.col(c).cast("double").alias("value"))
-               for i, (s, n, c) in enumerate(PARTNER_METRICS)]
+    both = partner_loyalty_measures(spark, t, p).join(_rolling_partner(t, p), "period", "left")
+    rows = [(section, m.name, figure, unit, value) for section, measures in _measures().items() for m in measures
+            for figure, (unit, value) in m.figures(F.col, F.col).items() if figure in ("value", "share")]
+    structs = [F.struct(F.lit(i).alias("metric_order"), F.lit(section).alias("section"), F.lit(name).alias("metric"),
+                        F.lit(figure).alias("figure"), F.lit(unit).alias("unit"), value.alias("value"))
+               for i, (section, name, figure, unit, value) in enumerate(rows, start=1)]
     long = both.select("period", F.explode(F.array(*structs)).alias("e")).select("period", "e.*")
-    wide = long.groupBy("metric_order", "section", "metric").agg(
+    wide = long.groupBy("metric_order", "section", "metric", "figure", "unit").agg(
         F.max(F.when(F.col("period") == "CURRENT", F.col("value"))).alias("current"),
         F.max(F.when(F.col("period") == "PREVIOUS", F.col("value"))).alias("previous"))
-    return wide.select("section", "metric", "metric_order", "current", "previous",
+    return wide.select("section", "metric", "figure", "unit", "metric_order", "current", "previous",
                        F.coalesce(growth(F.col("current"), F.col("previous")), F.lit(0.0)).alias("growth")
                        ).orderBy("metric_order")
 

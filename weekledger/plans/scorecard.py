@@ -87,7 +87,7 @@ SECTIONS: list[tuple[str, Builder, list[str]]] = [
     ("Daily sales", lambda s, t, p, sh: daily.daily_rows(sh.days), ["date"]),
     ("Daily sales summary", lambda s, t, p, sh: daily.summary_rows(sh.days, (p.week_end - p.week_start).days + 1),
      ["label"]),
-    ("Loyalty KPIs", lambda s, t, p, sh: loyalty.loyalty_kpi_matrix(s, t, p), ["metric_order", "type_order"]),
+    ("Loyalty KPIs", lambda s, t, p, sh: loyalty.loyalty_kpi_matrix(s, t, p), ["metric_order"]),
     ("Partner loyalty", lambda s, t, p, sh: partner.partner_loyalty_growth(s, t, p), ["metric_order"]),
     ("Stores by brand", lambda s, t, p, sh: stores.pivot_from_base(sh.stores, "brand"), ["group_value"]),
     ("Stores by region", lambda s, t, p, sh: stores.pivot_from_base(sh.stores, "region"), ["group_value"]),
@@ -98,7 +98,7 @@ SECTIONS: list[tuple[str, Builder, list[str]]] = [
 ]
 
 NUMERIC = (T.IntegerType, T.LongType, T.DoubleType, T.DecimalType, T.FloatType, T.ShortType)
-ORDER_COLUMNS = {"act_bud_order", "metric_order", "type_order", "cat_order", "sub_cat_order"}
+ORDER_COLUMNS = {"act_bud_order", "metric_order", "cat_order", "sub_cat_order"}
 
 
 # Rows with these labels keep this order; a total closes its table.
@@ -149,7 +149,7 @@ def to_long(section: str, order: int, df: DataFrame, sort_cols: list[str]) -> Da
     """One row per (report row, numeric column) of a section."""
     fields = df.schema.fields
     values = [f.name for f in fields if isinstance(f.dataType, NUMERIC) and f.name not in ORDER_COLUMNS]
-    labels = [f.name for f in fields if not isinstance(f.dataType, NUMERIC)]
+    labels = [f.name for f in fields if not isinstance(f.dataType, NUMERIC) and f.name != "unit"]
     types = {f.name: f.dataType.simpleString() for f in fields}
     # Sections have at most a few hundred rows: a single-partition window is fine.
     # Numbered in a step of its own: beside the explode it would count cells.
@@ -158,12 +158,15 @@ def to_long(section: str, order: int, df: DataFrame, sort_cols: list[str]) -> Da
     measure = F.concat_ws(" | ", *[F.col(c).cast("string") for c in measures]) if measures else F.lit("")
     label = (F.concat_ws(" | ", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in labels])
              if labels else F.lit(""))
+    # Some sections state the unit of each row; growth beside it is a fraction.
+    stated = F.col("unit") if "unit" in df.columns else F.lit(None).cast("string")
     pairs = F.array(*[F.struct(F.lit(v).alias("column"), F.lit(types[v]).alias("data_type"),
                                F.col(v).cast("double").alias("value")) for v in values])
-    return (df.select(F.col("_row").alias("row_order"), label.alias("row_label"), measure.alias("measure"), F.explode(pairs).alias("c"))
+    return (df.select(F.col("_row").alias("row_order"), label.alias("row_label"), measure.alias("measure"), stated.alias("stated"), F.explode(pairs).alias("c"))
             .select(F.lit(section).alias("section"), F.lit(order).alias("section_order"), "row_order",
                     "row_label", "c.column", "c.data_type",
-                    display_unit(section, F.col("c.column"), F.col("measure")).alias("unit"), "c.value",
+                    F.when(F.col("stated").isNull(), display_unit(section, F.col("c.column"), F.col("measure")))
+                    .when(F.col("c.column") == "growth", "fraction").otherwise(F.col("stated")).alias("unit"), "c.value",
                     value_status(F.col("c.column"), F.col("measure"), F.col("c.value")).alias("status")))
 
 

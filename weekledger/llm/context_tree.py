@@ -24,12 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekledger.llm.labelled import held_out
-from weekledger.llm.spans import Words, blocks, sliced
+from weekledger.llm.spans import Words, blocks, mix, sliced
 from weekledger.llm.storage import stored
 
 DEPTH = 5
 SPLIT = 2  # runs that share this many bytes before the last are weighed together
-BROADCAST_KEYS = 400_000
+BROADCAST_KEYS = 1_000_000
 _U = np.uint64
 
 
@@ -204,6 +204,53 @@ def weigh_runs(runs: DataFrame) -> DataFrame:
     return dealt.mapInArrow(weigh, "key long, n long, value double")
 
 
+class Lookup:
+    """Finds 64-bit keys in a table, for whole arrays at once: an open hash
+    table in which a key takes the first free slot from its own on."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = keys
+        self.slots = np.full(1 << int(np.ceil(np.log2(2 * len(keys) + 2))), -1, np.int32)
+        rest, own, self.steps = np.arange(len(keys)), self._slot(keys), 0
+        while len(rest):
+            place = (own[rest] + self.steps) & (len(self.slots) - 1)
+            free = self.slots[place] < 0
+            self.slots[place[free]] = rest[free]
+            rest = rest[self.slots[place] != rest]
+            self.steps += 1
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return (mix(keys.view(_U)) & _U(len(self.slots) - 1)).astype(np.int64)
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each key in the table, -1 where it isn't there."""
+        own = self._slot(keys)
+        found = self.slots[own]
+        if not len(self.keys):
+            return found
+        open_ = np.flatnonzero((found >= 0) & (self.keys[found] != keys))
+        for step in range(1, self.steps):
+            there = self.slots[(own[open_] + step) & (len(self.slots) - 1)]
+            done = (there < 0) | (self.keys[there] == keys[open_])
+            found[open_[done]] = there[done]
+            open_ = open_[~done]
+        found[open_] = -1
+        return found
+
+
+def most_frequent(values: DataFrame) -> pa.Table:
+    """The rows of ``values`` with the largest n, at most ``BROADCAST_KEYS``:
+    whole classes of similar n, so that no sort is needed."""
+    size = F.floor(F.log2(F.col("n") + 1) * 8)
+    room, least = BROADCAST_KEYS, None
+    for row in sorted(values.groupBy(size.alias("size")).count().collect(), reverse=True):
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row["size"]
+    return values.filter(size >= F.lit(least) if least is not None else F.lit(False)).toArrow()
+
+
 def text_scores(docs: DataFrame) -> DataFrame:
     """Score every row of ``docs`` (doc_id, text, held); rows with held = true
     are scored but not learned from. Null texts count as empty.
@@ -221,32 +268,33 @@ def text_scores(docs: DataFrame) -> DataFrame:
     runs = weigh_runs(counts.filter("key % 2 = 0"))
     known = counts.filter("key % 2 != 0").withColumn("value", F.log10(F.col("n") + 0.5) - F.lit(float(floor)))
     values = stored(runs.unionByName(known), "key_values")
-    top = values.orderBy(F.desc("n"), "key").limit(BROADCAST_KEYS).toArrow().sort_by("key")
-    shared = spark.sparkContext.broadcast((top["key"].to_numpy(), top["value"].to_numpy(), top["n"].to_numpy() > 0))
+    top = most_frequent(values)
+    shared = spark.sparkContext.broadcast((Lookup(top["key"].to_numpy()), np.append(top["value"].to_numpy(), 0.0), np.append(top["n"].to_numpy() > 0, 0.0)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, value, seen = shared.value
+        lookup, value, seen = shared.value
         for batch, texts in sliced(batches, 1):
             rows = np.array(batch.column(0).to_pylist(), np.int64)
             for low, high in blocks(texts):
                 keys, owner, n_tokens = _keys(texts[low:high])
-                keys = keys.view(np.int64)
-                at = np.minimum(np.searchsorted(names, keys), max(0, len(names) - 1))
-                hit = names[at] == keys if len(names) else np.zeros(len(keys), bool)
-                word = keys & 1 == 1
-                size = high - low
-                sums = [np.bincount(owner[use], weight[use], size) for use, weight in
-                        ((hit & word, value[at]), (hit & ~word, value[at]), (hit & word, seen[at].astype(float)))]
-                yield _partial(rows[low:high], None, *sums, n_tokens)
-                rest = np.flatnonzero(~hit)
-                yield _partial(rows[low:high][owner[rest]], keys[rest], *[np.zeros(len(rest))] * 3, np.zeros(len(rest), np.int64))
+                at = lookup(keys.view(np.int64))
+                size, words = high - low, slice(len(keys) - n_tokens.sum(), None)
+                tree = np.bincount(owner[:words.start], value[at[:words.start]], size)
+                base, known = (np.bincount(owner[words], x[at[words]], size) for x in (value, seen))
+                yield _partial(rows[low:high], None, base, tree, known, n_tokens)
+                # The others, once for each text, with their number.
+                rest = np.flatnonzero(at < 0)
+                rest = rest[np.lexsort((keys[rest], owner[rest]))]
+                new = np.flatnonzero(np.append(True, (keys[rest[1:]] != keys[rest[:-1]]) | (owner[rest[1:]] != owner[rest[:-1]]))[:len(rest)])
+                zero = np.zeros(len(new))
+                yield _partial(rows[low:high][owner[rest[new]]], keys[rest[new]].view(np.int64), zero, zero, zero, np.diff(np.append(new, len(rest))))
 
     schema = "row long, key long, base double, tree double, known double, n_tokens long"
     found = stored(docs.select(F.xxhash64("doc_id", "text").alias("row"), "text").mapInArrow(score, schema), "partial_scores")
-    tail = (found.filter("key is not null").groupBy("row", "key").agg(F.count("*").alias("times")).join(values, "key")
-            .select("row", *(F.when(odd, F.col("times") * value).otherwise(0.0).alias(name) for name, odd, value in (
-                ("base", F.expr("key % 2 != 0"), F.col("value")), ("tree", F.expr("key % 2 = 0"), F.col("value")),
-                ("known", F.expr("key % 2 != 0 and n > 0"), F.lit(1.0)))), F.lit(0).cast("long").alias("n_tokens")))
+    word, times = F.expr("key % 2 != 0"), F.col("times")
+    tail = (found.filter("key is not null").select("row", "key", F.col("n_tokens").alias("times")).join(values, "key")
+            .select("row", F.when(word, times * F.col("value")).otherwise(0.0).alias("base"), F.when(word, 0.0).otherwise(times * F.col("value")).alias("tree"),
+                    F.when(word & (F.col("n") > 0), times).otherwise(0).cast("double").alias("known"), F.lit(0).cast("long").alias("n_tokens")))
     copies = F.greatest(F.sum("copies"), F.lit(1))
     sums = (found.filter("key is null").drop("key").withColumn("copies", F.lit(1)).unionByName(tail.withColumn("copies", F.lit(0)))
             .groupBy("row").agg(*((F.sum(c) / copies).alias(c) for c in ("base", "tree", "known", "n_tokens"))))

@@ -18,7 +18,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,7 +61,7 @@ def _keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.sort(keys)
+    keys.sort()
     new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
     return keys[new], np.diff(np.append(new, len(keys)))
 
@@ -74,16 +73,10 @@ def count_keys(docs: DataFrame) -> DataFrame:
         for batch, texts in sliced(batches, 1, 16 << 20):
             held = np.array(batch.column(0).to_pylist(), bool)
             for training in (True, False):
-                parts = []
                 own = [t for t, h in zip(texts, held, strict=True) if h != training]
-                for low, high in blocks(own):
-                    keys, n = _counted(_keys(own[low:high])[0])
-                    parts.append(pd.Series(n, index=keys))
-                if parts:
-                    total = pd.concat(parts)
-                    total = total.groupby(level=0).sum()
-                    yield pa.RecordBatch.from_pydict({"key": pa.array(total.index.to_numpy(_U).view(np.int64)),
-                                                      "n": pa.array(total.to_numpy(np.int64) * training)})
+                if own:
+                    keys, n = _counted(np.concatenate([_keys(own[low:high])[0] for low, high in blocks(own)]))
+                    yield pa.RecordBatch.from_pydict({"key": pa.array(keys.view(np.int64)), "n": pa.array(n * training)})
 
     return stored(docs.select("held", "text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "byte_run_counts")
 

@@ -231,3 +231,26 @@ def test_empty_tables(spark):
                    warc.read_archives(warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"),
                                                           f"file://{job_dir(spark, 'warc').removeprefix('file:')}"))):
         assert result.count() == 0
+
+
+def test_paragraph_clusters_equal_all_pairs(spark):
+    """Edited copies of two paragraphs, many just below the similarity to the
+    original, cluster as a comparison of all pairs does."""
+    rng = random.Random(11)
+    lines = []
+    for _ in range(2):
+        base = rng.choices(VOCABULARY, k=100)
+        for i in range(20):
+            words = list(base)
+            for at in rng.sample(range(100), i % 5):
+                words[at] = f"edit{rng.randrange(3)}x{at}"
+            lines.append(" ".join(words))
+    sets = [_shingles(line) for line in lines]
+    label = list(range(len(lines)))
+    for i, j in combinations(range(len(lines)), 2):
+        if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+            low, high = sorted((label[i], label[j]))
+            label = [low if x == high else x for x in label]
+    wanted = {i: first for i, first in enumerate(label) if label.count(first) > 1}
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert {r["doc_id"]: r["kept_doc_id"] for r in paragraph_dedup.paragraph_clusters(docs).collect()} == wanted

@@ -5,7 +5,12 @@ five-word shingles are sketched by MinHash, and bands of the sketch serve as
 join keys: the number and width of the bands are chosen so that a pair at the
 similarity threshold is almost surely found. Each colliding paragraph is
 compared with two pivots of its band by exact Jaccard similarity, and verified
-pairs are clustered into components. One paragraph of each component is kept.
+pairs are clustered into components. One pivot is the paragraph whose bands
+hold the most others: among edited copies it is closest to the original, and
+most copies link with it. Paragraphs that share a band but ended up
+in different components are then compared with each other, so that a group of
+copies costs comparisons in proportion to its size and no link between
+colliding paragraphs is lost. One paragraph of each component is kept.
 """
 
 from __future__ import annotations
@@ -14,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekledger.llm.components import connected_components
@@ -62,11 +67,13 @@ class Paragraphs:
         return keys.view(np.int64)
 
 
-def _exact(pairs: DataFrame, docs: DataFrame, sources: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) of nodes that reach the similarity; each node's
-    shingles are taken from one of its documents."""
+def _pair(left: str, right: str) -> list[Column]:
+    return [F.least(left, right).alias("a"), F.greatest(left, right).alias("b")]
+
+
+def _shingle_sets(nodes: DataFrame, docs: DataFrame, sources: DataFrame) -> DataFrame:
+    """(node, shingles) for ``nodes``: each set, packed, from one document."""
     spark = docs.sparkSession
-    nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
     owners = stored(sources.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "paragraph_owners")
     by_doc = spark.sparkContext.broadcast(IdFilter(owners, "doc_id"))
     by_node = spark.sparkContext.broadcast(IdFilter(owners, "node"))
@@ -81,6 +88,11 @@ def _exact(pairs: DataFrame, docs: DataFrame, sources: DataFrame) -> DataFrame:
             sets = [np.unique(found.shingles[found.first[i]:found.first[i + 1]]).tobytes() for i in use]
             yield pa.RecordBatch.from_pydict({"node": pa.array(found.node[use]), "shingles": pa.array(sets, pa.binary())})
 
+    return stored(docs.select("doc_id", "text").mapInArrow(collect, "node long, shingles binary").dropDuplicates(["node"]), "paragraph_sets")
+
+
+def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) of nodes whose sets reach the similarity."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -90,9 +102,24 @@ def _exact(pairs: DataFrame, docs: DataFrame, sources: DataFrame) -> DataFrame:
                 keep.append(shared >= SIMILARITY * (len(both) - shared))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    sets = stored(docs.select("doc_id", "text").mapInArrow(collect, "node long, shingles binary").dropDuplicates(["node"]), "paragraph_sets")
-    return (pairs.join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b")
-            .select("a", "b", "sa", "sb").mapInArrow(compare, "a long, b long"))
+    return stored(pairs.join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b")
+                  .select("a", "b", "sa", "sb").mapInArrow(compare, "a long, b long"), "paragraph_links")
+
+
+def _shareable(sets: DataFrame) -> DataFrame:
+    """(node, size, common): how many shingles a set has, and how many of them
+    any other of the ``sets`` holds too."""
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = [np.frombuffer(s, np.int64) for s in batch.column(1).to_pylist()]
+            if lists:
+                yield pa.RecordBatch.from_pydict({"node": pa.array(np.repeat(batch.column(0).to_numpy(), [len(x) for x in lists])),
+                                                  "shingle": pa.array(np.concatenate(lists))})
+
+    own = (sets.mapInArrow(unpack, "node long, shingle long").groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+           .filter("holders = 1").groupBy("node").agg(F.count("*").alias("own")))
+    size = (F.length("shingles") / 8).cast("long")
+    return sets.join(own, "node", "left").select("node", size.alias("size"), (size - F.coalesce("own", F.lit(0))).alias("common"))
 
 
 def paragraph_clusters(docs: DataFrame, min_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -122,6 +149,7 @@ def paragraph_clusters(docs: DataFrame, min_words: int = SHINGLE_WORDS) -> DataF
                 "keys": pa.array([keys[i] for i in use], pa.binary())})
 
     found = stored(docs.mapInArrow(sketch, "doc_id long, paragraph long, n_words long, node long, keys binary"), "paragraphs")
+    sketched = found.filter("keys is not null").select("node", "keys")
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,18 +157,39 @@ def paragraph_clusters(docs: DataFrame, min_words: int = SHINGLE_WORDS) -> DataF
                 keys = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.int64)
                 yield pa.RecordBatch.from_pydict({"key": pa.array(keys), "node": pa.array(np.repeat(batch.column(0).to_numpy(), bands))})
 
-    keys = found.filter("keys is not null").select("node", "keys").mapInArrow(unpack, "key long, node long")
-    pivots = stored(keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low != high"), "paragraph_pivots")
+    keys = sketched.mapInArrow(unpack, "key long, node long")
+    pivots = stored(keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("crowd"))
+                    .filter("low != high").drop("low"), "paragraph_pivots")
     wanted = docs.sparkSession.sparkContext.broadcast(IdFilter(pivots, "key"))
 
     def colliding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in unpack(batches):
             yield batch.filter(pa.array(wanted.value.keep(batch.column(0).to_numpy())))
 
-    pairs = stored(found.filter("keys is not null").select("node", "keys").mapInArrow(colliding, "key long, node long")
-                   .join(pivots, "key").select("node", F.explode(F.array("low", "high")).alias("pivot")).filter("node != pivot")
-                   .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct(), "paragraph_pairs")
-    labels = connected_components(_exact(pairs, docs, found))
+    members = stored(sketched.mapInArrow(colliding, "key long, node long").join(pivots, "key"), "paragraph_bands")
+    weights = members.groupBy("node").agg(F.sum("crowd").alias("weight"))
+    centers = members.join(weights, "node").groupBy("key").agg(F.max_by("node", F.struct("weight", "node")).alias("center"))
+    pairs = stored(members.join(centers, "key").select("node", F.explode(F.array("center", "high")).alias("pivot")).filter("node != pivot")
+                   .select(*_pair("node", "pivot")).distinct(), "paragraph_pairs")
+    nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
+    sets = _shingle_sets(nodes, docs, found)
+    links = _similar(pairs, sets)
+    labels = connected_components(links)
+
+    # Paragraphs of one band in different components: compare those that hold
+    # enough shingles in common with any others.
+    grouped = members.join(labels, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+    apart = grouped.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y").select("key")
+    open_bands = grouped.join(apart, "key", "left_semi").distinct()
+    shareable = _shareable(sets.join(open_bands.select("node").distinct(), "node", "left_semi"))
+    able = stored(open_bands.join(shareable, "node").filter(F.col("common") >= F.col("size") * SIMILARITY), "paragraph_open")
+    other = able.toDF(*(f"{c}_b" if c != "key" else c for c in able.columns))
+    enough = F.least("common", "common_b") * (1 + SIMILARITY) >= (F.col("size") + F.col("size_b")) * SIMILARITY - 1e-6
+    rest = stored(able.join(other, "key").filter((F.col("component") < F.col("component_b")) & enough)
+                  .select(*_pair("node", "node_b")).distinct().join(pairs, ["a", "b"], "left_anti"), "paragraph_rest")
+    more = _similar(rest, sets)
+    if more.limit(1).count():
+        labels = connected_components(links.unionByName(more))
     placed = found.drop("keys").join(labels, "node", "left").withColumn("cluster", F.coalesce("component", "node"))
     first = (placed.groupBy("cluster").agg(F.count("*").alias("copies"), F.min("doc_id").alias("kept_doc_id"))
              .filter("copies > 1").drop("copies"))

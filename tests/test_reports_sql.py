@@ -6,8 +6,10 @@ import os
 import pytest
 
 from tests.compare import assert_same
-from weekledger.plans import audits, business, daily, history, items, loyalty, ops, partner, stores, transactions
-from weekledger.sources import fact_load, merge
+from weekledger.plans import (
+    audits, baskets, bridge, business, daily, guests, history, items, loyalty, ops, partner, stores, transactions,
+)
+from weekledger.sources import budget_load, fact_load, merge
 
 REPORTS = [
     (business.total_business, business.TOTAL_BUSINESS_SQL, ["act_bud"]),
@@ -60,6 +62,11 @@ REPORTS = [
     (history.weekly_center_history, history.WEEKLY_CENTER_HISTORY_SQL, ["week_start", "center_id"]),
     (history.weekly_restatement, history.WEEKLY_RESTATEMENT_SQL, ["week_end"]),
     (fact_load.fact_load, fact_load.FACT_LOAD_SQL, ["invoice_no", "line_no"]),
+    (budget_load.budget_load, budget_load.BUDGET_LOAD_SQL, ["center_id", "budget_date"]),
+    (bridge.sales_change_bridge, bridge.SALES_CHANGE_BRIDGE_SQL, ["region"]),
+    (guests.guest_retention_cohorts, guests.GUEST_RETENTION_COHORTS_SQL, ["cohort_month", "months_since"]),
+    (guests.guest_tier_history, guests.GUEST_TIER_HISTORY_SQL, ["guest_code", "valid_from"]),
+    (baskets.category_affinity, baskets.CATEGORY_AFFINITY_SQL, ["category_a", "category_b"]),
 ]
 DATASETS = ["sf0.01", "odd"]
 

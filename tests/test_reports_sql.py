@@ -7,7 +7,8 @@ import pytest
 
 from tests.compare import assert_same
 from weekledger.plans import (
-    audits, baskets, bridge, business, daily, guests, history, items, loyalty, ops, partner, stores, transactions,
+    audits, baskets, bridge, business, category_types, daily, guests, history, items, loyalty, ops, partner, stores,
+    transactions,
 )
 from weekledger.sources import budget_load, fact_load, merge
 
@@ -67,6 +68,7 @@ REPORTS = [
     (guests.guest_retention_cohorts, guests.GUEST_RETENTION_COHORTS_SQL, ["cohort_month", "months_since"]),
     (guests.guest_tier_history, guests.GUEST_TIER_HISTORY_SQL, ["guest_code", "valid_from"]),
     (baskets.category_affinity, baskets.CATEGORY_AFFINITY_SQL, ["category_a", "category_b"]),
+    (category_types.item_pivot_by_category_type, category_types.ITEM_PIVOT_BY_CATEGORY_TYPE_SQL, ["side", "category"]),
 ]
 DATASETS = ["sf0.01", "odd"]
 

@@ -178,6 +178,24 @@ def test_piece_encoding_round_trip(docs):
     assert all(r["text"] == texts[r["doc_id"]] for r in pieces.decode(coded, model).collect())
 
 
+def test_n_best_segmentations_equal_brute_force(spark):
+    model, n = pieces.read_model(), 9
+    words = pieces.Vocabulary(model)
+    known = {words.texts[i]: i for i in [*words.byte_ids.tolist(), *words.ids.tolist()]}
+
+    def ways(text: bytes) -> list[tuple[int, ...]]:
+        return [(known[text[:i]], *rest) for i in range(1, len(text) + 1) if text[:i] in known for rest in ways(text[i:])] if text else [()]
+
+    texts = ["the cat the", "a  b\nan é", "in on in on", "another", "a", "\n", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    for r in pieces.encode(docs, model, n).collect():
+        every = {way: sum(words.scores[list(way)]) for way in ways((texts[r["doc_id"]] or "").encode())}
+        found = [(tuple(r["piece_ids"]), r["score"]), *((tuple(o["piece_ids"]), o["score"]) for o in r["others"])]
+        assert r["exact"] and len({way for way, _ in found}) == len(found)
+        assert np.allclose([score for _, score in found], sorted(every.values(), reverse=True)[:n])
+        assert np.allclose([score for _, score in found], [every[way] for way, _ in found])
+
+
 def test_context_tree_predicts_a_distribution():
     rng = np.random.default_rng(2)
     seen = np.unique(rng.integers(97, 100, (50, context_tree.DEPTH + 1)), axis=0)

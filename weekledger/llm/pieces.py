@@ -8,7 +8,8 @@ segmentation, so the queue never needs more than n entries.
 
 No piece continues across the start of a run of spaces or a line end, so texts
 are cut there, equal segments are searched once, and all segments advance
-together in numpy. Bytes without a piece use the model's byte pieces; decoding
+together in numpy. The ranked lists of a text's segments are then merged into
+the n best segmentations of the whole text. Bytes without a piece use the model's byte pieces; decoding
 therefore returns exactly the text.
 """
 
@@ -178,10 +179,39 @@ def _paths(parents: np.ndarray, chosen: np.ndarray, last: np.ndarray) -> tuple[n
     return np.concatenate(ids)[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(last))
 
 
-def encode_texts(words: Vocabulary, texts: list[bytes], n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Piece ids of all texts in a row, each text's number of pieces, and its
-    ``n`` best scores. Only alternatives of one segment at a time are ranked,
-    which for n = 2 is the second best segmentation of the whole text."""
+def _least_losses(loss: np.ndarray, which: np.ndarray, owner: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``n`` best ways to choose a rank for every segment of a text.
+
+    ``loss[which[s], r]`` is what segment s of text ``owner[s]`` loses by rank
+    r against its best. Returns the total losses (inf for fewer ways), the
+    segments of each text that may leave their best (-1: none), and the ranks
+    these have in each way.
+    """
+    n = loss.shape[1]
+    total, ranks, places = np.full((rows, n), np.inf), np.zeros((rows, n, n - 1), np.int32), np.full((rows, n - 1), -1)
+    total[:, 0] = 0
+    # Each segment alone gives a way, so the n - 1 that lose least suffice.
+    order = np.lexsort((loss[which, 1], owner)) if n > 1 else which
+    number = np.bincount(owner, minlength=rows)
+    first = np.cumsum(number) - number
+    # Of two ranked lists, places i and j are among the n best sums only if
+    # fewer than n pairs are at least as good.
+    left, right = np.array([(i, j) for i in range(n) for j in range(n // (i + 1))]).T
+    for turn in range(n - 1):
+        own = np.flatnonzero(number > turn)
+        places[own, turn] = order[first[own] + turn]
+        sums = total[own][:, left] + loss[which[places[own, turn]]][:, right]
+        best = np.argsort(sums, axis=1, kind="stable")[:, :n]
+        total[own] = np.take_along_axis(sums, best, 1)
+        ranks[own] = np.take_along_axis(ranks[own], left[best][:, :, None], 1)
+        ranks[own, :, turn] = right[best]
+    return total, places, ranks
+
+
+def encode_texts(words: Vocabulary, texts: list[bytes], n: int) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+    """The ``n`` best segmentations of each text: for every rank the piece ids
+    of all texts in a row and each text's number of pieces, and the scores by
+    text and rank (-inf, without pieces, for texts with fewer)."""
     data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
     ends = np.cumsum([len(t) + 1 for t in texts])
     space, line = data == 0x20, data == 0x0A
@@ -192,7 +222,7 @@ def encode_texts(words: Vocabulary, texts: list[bytes], n: int) -> tuple[np.ndar
     start, size = start[real], size[real]
     owner = np.searchsorted(ends, start, "right")
     if not len(start):
-        return np.zeros(0, np.int32), np.zeros(len(texts), np.int64), np.zeros((len(texts), n))
+        return [(np.zeros(0, np.int32), np.zeros(len(texts), np.int64))] * n, np.tile([0.0] + [-np.inf] * (n - 1), (len(texts), 1))
     spans = SpanHash(data)
     hashes = spans(start, start + size)
     order = np.argsort(hashes)
@@ -201,22 +231,24 @@ def encode_texts(words: Vocabulary, texts: list[bytes], n: int) -> tuple[np.ndar
     which[order] = np.cumsum(new) - 1
     single = order[new]
     by_size = np.argsort(size[single], kind="stable")  # segments of one length finish together
-    scores, flat, counts = np.empty((len(single), n)), [], np.empty(len(single), np.int64)
+    scores, flat, made = np.empty((len(single), n)), [], 0
+    counts, offset = np.empty((len(single), n), np.int64), np.empty((len(single), n), np.int64)
     filled = np.cumsum(size[single][by_size]) // GROUP_BYTES
     for group in np.split(by_size, np.flatnonzero(np.diff(filled)) + 1):
         scores[group], paths = best_segmentations(words, spans, data, start[single[group]], size[single[group]], n)
-        flat.append(paths[0][0])
-        counts[group] = paths[0][1]
-    flat, offset = np.concatenate(flat), np.empty(len(single), np.int64)
-    offset[by_size] = np.cumsum(counts[by_size]) - counts[by_size]
-    total = np.bincount(owner, scores[which, 0], len(texts))
-    ranked = np.full((len(texts), n), -np.inf)
-    ranked[:, 0] = total
-    for rank in range(1, n):
-        gap = np.full(len(texts), np.inf)
-        np.minimum.at(gap, owner, scores[which, 0] - scores[which, rank])
-        ranked[:, rank] = total - gap
-    return flat[ranges(offset[which], counts[which])], np.bincount(owner, counts[which], len(texts)).astype(np.int64), ranked
+        for rank, (ids, count) in enumerate(paths):
+            flat.append(ids)
+            counts[group, rank], offset[group, rank] = count, made + np.cumsum(count) - count
+            made += len(ids)
+    flat = np.concatenate(flat)
+    loss, places, ranks = _least_losses(scores[:, :1] - scores, which, owner, len(texts))
+    found, free = [], places >= 0
+    for way in range(n):
+        chosen = np.zeros(len(start), np.int64)
+        chosen[places[free]] = ranks[:, way][free]
+        count = np.where(np.isfinite(loss[:, way])[owner], counts[which, chosen], 0)
+        found.append((flat[ranges(offset[which, chosen], count)], np.bincount(owner, count, len(texts)).astype(np.int64)))
+    return found, np.bincount(owner, scores[which, 0], len(texts))[:, None] - loss
 
 
 def decode_pieces(words: Vocabulary, ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
@@ -228,28 +260,42 @@ def decode_pieces(words: Vocabulary, ids: np.ndarray, counts: np.ndarray) -> lis
     return [raw[a:b] for a, b in zip(stops[:-1], stops[1:], strict=True)]
 
 
-def encode(docs: DataFrame, model: bytes) -> DataFrame:
-    """(doc_id, piece_ids, n_pieces, score, runner_up, exact) for every
-    document: its best segmentation, the scores of the best and the second
-    best (null for texts with only one), and whether decoding returns the
-    text. Null and empty texts have no pieces; repeated rows repeat."""
+def _lists(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
+    """Consecutive runs of ``counts`` values as lists."""
+    offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), values if isinstance(values, pa.Array) else pa.array(values))
+
+
+def encode(docs: DataFrame, model: bytes, n: int = 2) -> DataFrame:
+    """(doc_id, piece_ids, n_pieces, score, others, exact) for every document:
+    its best segmentation, the piece_ids and score of the next best ones, up
+    to ``n`` in all and best first, and whether decoding returns the text from
+    each. Null and empty texts have no pieces; repeated rows repeat."""
+    if n < 1:
+        raise ValueError("n must be at least 1")
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(model))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = shared.value
         for batch, texts in sliced(batches, 1, 12 << 20):
             for low, high in blocks(texts, 12 << 20):
-                ids, counts, scores = encode_texts(words, texts[low:high], 2)
-                exact = [a == b for a, b in zip(decode_pieces(words, ids, counts), texts[low:high], strict=True)]
-                offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-                second = scores[:, 1]
+                found, scores = encode_texts(words, texts[low:high], n)
+                there = np.isfinite(scores)
+                exact = np.ones(high - low, bool)
+                for (ids, counts), some in zip(found, there.T, strict=True):
+                    exact &= [a == b for a, b in zip(decode_pieces(words, ids, counts), texts[low:high], strict=True)] | ~some
+                # From rank by rank to text by text.
+                text, rank = np.nonzero(there[:, 1:])
+                lists = pa.concat_arrays([_lists(np.zeros(0, np.int32), np.zeros(0, np.int64)), *(_lists(*f) for f in found[1:])])
+                others = pa.StructArray.from_arrays([lists.take(pa.array(rank * (high - low) + text)), pa.array(scores[text, rank + 1])],
+                                                    ["piece_ids", "score"])
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": batch.column(0).slice(low, high - low), "piece_ids": pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)),
-                    "n_pieces": pa.array(counts), "score": pa.array(scores[:, 0]),
-                    "runner_up": pa.array(second, mask=~np.isfinite(second) | (counts == 0)), "exact": pa.array(exact)})
+                    "doc_id": batch.column(0).slice(low, high - low), "piece_ids": _lists(*found[0]), "n_pieces": pa.array(found[0][1]),
+                    "score": pa.array(scores[:, 0]), "others": _lists(others, there[:, 1:].sum(axis=1)), "exact": pa.array(exact)})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, piece_ids array<int>, n_pieces long, score double, runner_up double, exact boolean")
+        run, "doc_id long, piece_ids array<int>, n_pieces long, score double, "
+             "others array<struct<piece_ids: array<int>, score: double>>, exact boolean")
 
 
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:
@@ -266,10 +312,11 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     return encoded.withColumn("text", text("piece_ids"))
 
 
-def encoded_documents(spark: SparkSession, tables: str, model_path: str | None = None) -> DataFrame:
-    """All ``documents`` as pieces of the model at ``model_path``, by default
-    ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names."""
-    return encode(spark.read.parquet(f"{tables}/documents.parquet"), read_model(model_path))
+def encoded_documents(spark: SparkSession, tables: str, model_path: str | None = None, n: int = 2) -> DataFrame:
+    """The ``n`` best segmentations of all ``documents`` into pieces of the
+    model at ``model_path``, by default ``piece_bpe_32k.model`` in the folder
+    that TOKENIZER_DIR names."""
+    return encode(spark.read.parquet(f"{tables}/documents.parquet"), read_model(model_path), n)
 
 
 def read_model(path: str | None = None) -> bytes:

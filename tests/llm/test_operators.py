@@ -142,6 +142,23 @@ def test_benchmark_matches(spark, docs):
     assert not decontamination.benchmark_matches(docs, spark.createDataFrame([], "item_id long, text string")).count()
 
 
+def test_benchmark_passes_share_their_weights(spark, monkeypatch):
+    rng = random.Random(22)
+    common, passage = rng.choices(VOCABULARY, k=14), rng.choices(VOCABULARY, k=7)
+    items = [common + rng.choices(VOCABULARY, k=10) for _ in range(2)] + [rng.choices(VOCABULARY, k=10) + passage for _ in range(6)]
+    items.append(rng.choices(VOCABULARY, k=60))
+    # One changed word in an item's own part; an item whose end is a passage of others.
+    texts = [items[0][:22] + ["changed"] + items[0][23:], items[8][:53] + passage, items[3]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = []
+    for size in (5_000, 1):
+        monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", size)
+        found.append({(r["doc_id"], r["item_id"], round(r["similarity"], 9)) for r in decontamination.benchmark_matches(docs, table).collect()})
+    assert found[0] == found[1]
+    assert {pair[:2] for pair in found[0]} == {(1, 8), (2, 3)}
+
+
 def test_classifiers_on_held_out_rows(spark):
     rng, rows, labels = random.Random(9), [], []
     for i in range(500):

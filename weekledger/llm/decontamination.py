@@ -4,9 +4,10 @@ A document window as long as an item is compared with that item. Windows that
 could be similar enough are found from the shingles they share with any item;
 their SimHash fingerprints are looked up in a multi-index of Hamming blocks,
 which returns every item fingerprint within the radius, and each candidate is
-verified by the exact weighted similarity of its shingles. Documents are read
-once and never shuffled; only the items, in passes of bounded size, are sent
-to the tasks.
+verified by the exact weighted similarity of its shingles. Weights follow from
+the whole item table. Documents are never shuffled; only the items, in passes
+of bounded size, are sent to the tasks. One pass reads the documents once;
+with several, each reads them once more for the weights it needs.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekledger.llm.spans import Words, blocks, encoded
+from weekledger.llm.spans import BLOCK_BYTES, Words, blocks, encoded, sliced
 from weekledger.llm.storage import stored, without_ids
 
 SHINGLE_WORDS = 5
@@ -90,14 +91,12 @@ class HammingIndex:
 class ItemIndex:
     """The items of one pass, by length in words, ready for matching."""
 
-    def __init__(self, ids: list[int], texts: list[bytes]):
+    def __init__(self, ids: list[int], texts: list[bytes], least: float):
         words = Words(texts)
         sizes = np.diff(words.first)
         shingles, first = words.shingles(SHINGLE_WORDS)
-        rarity = Counter(s for i in range(len(ids)) for s in set(shingles[first[i]:first[i + 1]].tolist()))
-        # Shingles that many items share, such as a common instruction, say
-        # less about a leak than an item's own.
-        self.weights = {s: 1 / (1 + np.log(n)) for s, n in rarity.items() if n > 1}
+        self.least = least  # no shingle weighs less
+        self.weights: dict[int, float] = {}  # of shingles that don't weigh 1
         self.known = {}
         self.groups = []
         for width in sorted({min(SHINGLE_WORDS, int(s)) for s in sizes if s}):
@@ -121,40 +120,83 @@ class ItemIndex:
     def matches(self, texts: list[bytes]) -> Iterator[tuple[int, int, float, int, int]]:
         """(text, item id, similarity, first word, words) of the best window
         for every text and item that match."""
-        words = Words(texts)
         best: dict[tuple[int, int], tuple[float, int, int]] = {}
-        for width, known in self.known.items():
-            shingles, first = words.shingles(width)
-            at = np.searchsorted(known, shingles)
-            hit = known[np.minimum(at, len(known) - 1)] == shingles
-            for text in np.unique(np.searchsorted(first, np.flatnonzero(hit), "right") - 1):
-                own, hits = shingles[first[text]:first[text + 1]], hit[first[text]:first[text + 1]]
-                for key, found in self._in_text(own, hits, width, words.first[text + 1] - words.first[text]):
-                    if found > best.get((text, key), (0,)):
-                        best[text, key] = found
-        for (text, item), (similarity, start, size) in best.items():
-            yield int(text), item, similarity, -start, size
-
-    def _in_text(self, shingles, hits, width, n_words):
-        total = np.concatenate([[0], np.cumsum(hits)])
-        for own_width, size, index, ids, bags in self.groups:
-            run = size - width + 1
-            if own_width != width or n_words < size:
-                continue
-            # Weights differ by rarity, so the number of shared shingles only
-            # has to reach the share that the lightest weights would allow.
-            least = min([1.0, *self.weights.values()])
-            shared = total[run:] - total[:-run]
-            start = np.flatnonzero(shared >= max(1, SIMILARITY * least * run))
-            if not len(start):
-                continue
+        for text, shingles, run, start, size, (index, ids, bags) in self._windows(texts):
             low = start[0]
             prints = simhash(shingles[low:start[-1] + run], start - low, start - low + run)
             for query, item in zip(*index.near(prints), strict=True):
                 at = int(start[query])
                 similarity = self.similarity(Counter(shingles[at:at + run].tolist()), bags[item])
-                if similarity >= SIMILARITY:
-                    yield ids[item], (similarity, -at, size)
+                found = (similarity, -at, size)
+                if similarity >= SIMILARITY and found > best.get((text, ids[item]), (0,)):
+                    best[text, ids[item]] = found
+        for (text, item), (similarity, start, size) in best.items():
+            yield text, item, similarity, -start, size
+
+    def met(self, texts: list[bytes]) -> np.ndarray:
+        """The shingles of all windows that are compared with items."""
+        found = [shingles[start[0]:start[-1] + run] for _, shingles, run, start, _, _ in self._windows(texts)]
+        return np.unique(np.concatenate([np.zeros(0, np.uint64), *found]))
+
+    def _windows(self, texts: list[bytes]) -> Iterator[tuple]:
+        """For every text and group of items of one length: the text's
+        shingles, how many a window has, where windows start that share enough
+        shingles with any items, their words, and the group."""
+        words = Words(texts)
+        for width, known in self.known.items():
+            shingles, first = words.shingles(width)
+            at = np.searchsorted(known, shingles)
+            hit = known[np.minimum(at, len(known) - 1)] == shingles
+            for text in np.unique(np.searchsorted(first, np.flatnonzero(hit), "right") - 1).tolist():
+                total = np.concatenate([[0], np.cumsum(hit[first[text]:first[text + 1]])])
+                n_words = int(words.first[text + 1] - words.first[text])
+                for own_width, size, *group in self.groups:
+                    if own_width != width or n_words < size:
+                        continue
+                    run = size - width + 1
+                    # Weights differ by rarity, so the number of shared shingles only
+                    # has to reach the share that the lightest weights would allow.
+                    shared = total[run:] - total[:-run]
+                    start = np.flatnonzero(shared >= max(1, SIMILARITY * self.least * run))
+                    if len(start):
+                        yield text, shingles[first[text]:first[text + 1]], run, start, size, group
+
+
+def _repeated_shingles(items: DataFrame) -> DataFrame:
+    """(shingle, holders) of the shingles that more than one item holds."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in sliced(batches, 0):
+            shingles, first = Words(texts).shingles(SHINGLE_WORDS)
+            own = [np.unique(shingles[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
+            yield pa.RecordBatch.from_pydict({"shingle": pa.array(np.concatenate(own).view(np.int64))})
+
+    counts = items.select("text").mapInArrow(split, "shingle long").groupBy("shingle").agg(F.count("*").alias("holders"))
+    return stored(counts.filter("holders > 1"), "item_shingles")
+
+
+def _weight(holders: np.ndarray) -> np.ndarray:
+    """Shingles that many items share, such as a common instruction, say less
+    about a leak than an item's own."""
+    return 1 / (1 + np.log(holders))
+
+
+def _weights(docs: DataFrame, index: ItemIndex, repeated: DataFrame, alone: bool) -> dict[int, float]:
+    """The weights of the ``repeated`` shingles that a comparison with the
+    items of ``index`` can meet: their own and, unless these are ``alone``,
+    those of other items in the windows of documents."""
+    own = np.unique(np.concatenate([np.zeros(0, np.uint64), *index.known.values()]))
+    wanted = docs.sparkSession.createDataFrame(pa.table({"shingle": own.view(np.int64)}))
+    if not alone:
+        shared = docs.sparkSession.sparkContext.broadcast(index)
+
+        def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, texts in sliced(batches, 0, BLOCK_BYTES):
+                yield pa.RecordBatch.from_pydict({"shingle": pa.array(shared.value.met(texts).view(np.int64))})
+
+        wanted = wanted.unionByName(docs.select("text").mapInArrow(met, "shingle long"))
+    found = repeated.join(wanted.distinct(), "shingle", "left_semi").select("shingle", "holders").toArrow()
+    keys, holders = (found.column(c).to_numpy() for c in ("shingle", "holders"))
+    return dict(zip(keys.view(np.uint64).tolist(), _weight(holders).tolist(), strict=True))
 
 
 def benchmark_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -168,12 +210,18 @@ def benchmark_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
     """
     usable = items.filter(F.col("item_id").isNotNull() & F.col("text").isNotNull()).select(F.col("item_id").cast("long"), "text")
     passes = -(-usable.count() // ITEMS_PER_PASS)
+    if not passes:
+        return docs.sparkSession.createDataFrame([], _SCHEMA)
+    repeated = _repeated_shingles(usable)
+    least = float(_weight(repeated.agg(F.max("holders")).first()[0] or 1))
     found = []
     for number in range(passes):
         rows = usable.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).collect()
         if rows:
-            found.append(_scan(docs, ItemIndex([r[0] for r in rows], [r[1].encode() for r in rows])))
-    return reduce(DataFrame.unionByName, found) if found else docs.sparkSession.createDataFrame([], _SCHEMA)
+            index = ItemIndex([r[0] for r in rows], [r[1].encode() for r in rows], least)
+            index.weights = _weights(docs, index, repeated, passes == 1)
+            found.append(_scan(docs, index))
+    return reduce(DataFrame.unionByName, found)
 
 
 def _scan(docs: DataFrame, index: ItemIndex) -> DataFrame:

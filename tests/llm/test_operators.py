@@ -142,6 +142,14 @@ def test_benchmark_matches(spark, docs):
     assert not decontamination.benchmark_matches(docs, spark.createDataFrame([], "item_id long, text string")).count()
 
 
+def test_document_shorter_than_its_benchmark_item(spark):
+    words = random.Random(21).choices(VOCABULARY, k=25)
+    docs = spark.createDataFrame([(1, " ".join(words[:-1])), (2, " ".join(words[2:])), (3, " ".join(words[:12])), (4, words[0])],
+                                 "doc_id long, text string")
+    found = decontamination.benchmark_matches(docs, spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["first_word"], r["n_words"], round(21 * r["similarity"])) for r in found} == {(1, 0, 24, 20), (2, 0, 23, 19)}
+
+
 def test_benchmark_passes_share_their_weights(spark, monkeypatch):
     rng = random.Random(22)
     common, passage = rng.choices(VOCABULARY, k=14), rng.choices(VOCABULARY, k=7)

@@ -151,15 +151,17 @@ class ItemIndex:
                 total = np.concatenate([[0], np.cumsum(hit[first[text]:first[text + 1]])])
                 n_words = int(words.first[text + 1] - words.first[text])
                 for own_width, size, *group in self.groups:
-                    if own_width != width or n_words < size:
+                    if own_width != width:
                         continue
-                    run = size - width + 1
+                    # A text shorter than the item is one window.
+                    used = min(size, n_words)
+                    run = used - width + 1
                     # Weights differ by rarity, so the number of shared shingles only
                     # has to reach the share that the lightest weights would allow.
                     shared = total[run:] - total[:-run]
-                    start = np.flatnonzero(shared >= max(1, SIMILARITY * self.least * run))
+                    start = np.flatnonzero(shared >= max(1, SIMILARITY * self.least * (size - width + 1)))
                     if len(start):
-                        yield text, shingles[first[text]:first[text + 1]], run, start, size, group
+                        yield text, shingles[first[text]:first[text + 1]], run, start, used, group
 
 
 def _repeated_shingles(items: DataFrame) -> DataFrame:
@@ -201,7 +203,8 @@ def _weights(docs: DataFrame, index: ItemIndex, repeated: DataFrame, alone: bool
 
 def benchmark_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Every document and benchmark item with a window of the item's length
-    whose weighted shingle similarity is at least ``SIMILARITY``.
+    whose weighted shingle similarity is at least ``SIMILARITY``. A document
+    shorter than the item is compared as a whole.
 
     Returns doc_id, item_id, similarity, first_word (counted from 0) and
     n_words of the most similar window. Words are white-space separated and

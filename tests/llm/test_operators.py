@@ -133,6 +133,13 @@ def test_repeated_paragraphs(docs):
     assert all(r["removed"] == (r["doc_id"] != r["kept_doc_id"]) for r in found)
 
 
+def test_short_repeated_lines_are_paragraphs(spark):
+    texts = ["Read more\none two three four", "read  more\nRead\none two three five", "Read\nread more now\nRead more"]
+    found = paragraph_dedup.paragraph_clusters(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["paragraph"], r["kept_doc_id"], r["removed"]) for r in found} == {
+        (0, 0, 0, False), (1, 0, 0, True), (2, 2, 0, True), (1, 1, 1, False), (2, 0, 1, True)}
+
+
 def test_benchmark_matches(spark, docs):
     texts = _texts(docs)
     long = texts[max(texts)].split()

@@ -122,14 +122,15 @@ def _shareable(sets: DataFrame) -> DataFrame:
     return sets.join(own, "node", "left").select("node", size.alias("size"), (size - F.coalesce("own", F.lit(0))).alias("common"))
 
 
-def paragraph_clusters(docs: DataFrame, min_words: int = SHINGLE_WORDS) -> DataFrame:
+def paragraph_clusters(docs: DataFrame, min_words: int = 1) -> DataFrame:
     """Every paragraph of at least ``min_words`` words that has a near copy,
     in the same document or another.
 
     Returns doc_id, paragraph (line number from 0), n_words, cluster (an id of
     the component), kept_doc_id and removed: the first copy, by doc_id and
-    line, is kept. Null and empty texts have no paragraphs; repeated rows
-    repeat their paragraphs.
+    line, is kept. Lines of fewer than ``SHINGLE_WORDS`` words are near copies
+    if their words are equal. Null and empty texts have no paragraphs; repeated
+    rows repeat their paragraphs.
     """
     bands, rows = tuned_bands()
     docs = docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id is not null and text is not null")

@@ -193,6 +193,21 @@ def test_classifiers_on_held_out_rows(spark):
     assert 0 <= scores[901] <= 1
 
 
+def test_toxic_terms_of_two_and_three_letters(spark):
+    rng, rows = random.Random(10), []
+    for i in range(500):
+        words = rng.choices(VOCABULARY, k=60)
+        if i % 4 == 0:
+            for at in rng.sample(range(60), 3):
+                words[at] = rng.choice(["zu", "vok"])
+        rows.append((i, " ".join(words)))
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(500)], "doc_id long, toxic int")
+    docs = spark.createDataFrame([*rows, (900, "you zu and vok"), (901, "you zur and voka")], "doc_id long, text string")
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score(docs, toxicity.fit(docs, labels)).collect()}
+    assert np.mean([(scores[i] >= 0.5) == (i % 4 == 0) for i in range(500)]) > 0.98
+    assert scores[900] >= 0.5 > scores[901]
+
+
 def test_lexicon_automaton_accepts_one_edit():
     automaton = toxicity.LexiconAutomaton(["grumble$", "snarl", "bad$"])
     expected = {"grumble": 1, "grumbl": 2, "grumbble": 2, "grimble": 2, "grumbles": 2, "gruble": 2, "grmbe": 0,

@@ -184,7 +184,7 @@ def learn_lexicon(sample: DataFrame) -> list[str]:
                 before = np.concatenate([np.zeros(1, np.uint64), words.hashes])[:-1]
                 doc = np.searchsorted(words.first, np.arange(len(words.start)), "right") - 1
                 size = words.end - words.start
-                use = np.flatnonzero((size >= MIN_STEM) & (size <= 40))
+                use = np.flatnonzero(size <= 40)
                 raw = words.data.tobytes()
                 names = [raw[a:b].decode("utf-8", "replace") for a, b in zip(words.start[use], words.end[use], strict=True)]
                 yield pa.RecordBatch.from_pydict({
@@ -200,10 +200,10 @@ def learn_lexicon(sample: DataFrame) -> list[str]:
     total = sum(n * w for n, (w, _) in spread.items())
     prior = min(0.9, max(1e-4, sum(t for _, t in spread.values()) / max(1, total)))
     needed = 2 + max([0, *(n for n, (words, _) in spread.items() if words * prior ** n > 0.5 and n < 60)])
-    prefixes = F.transform(F.sequence(F.lit(MIN_STEM), F.least(F.length("word"), F.lit(16))),
+    # Words shorter than a stem are entries as a whole only.
+    prefixes = F.transform(F.filter(F.sequence(F.lit(1), F.least(F.length("word"), F.lit(16))), lambda n: n >= MIN_STEM),
                            lambda n: F.substring(F.col("word"), F.lit(1), n))
-    entries = (counts.filter(F.length("word") >= MIN_STEM)
-               .select(F.explode(F.array_append(prefixes, F.concat("word", F.lit(_END)))).alias("entry"), "toxic", "clean")
+    entries = (counts.select(F.explode(F.array_append(prefixes, F.concat("word", F.lit(_END)))).alias("entry"), "toxic", "clean")
                .groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
                .filter((F.col("toxic") >= needed) & (F.col("clean") * 50 <= F.col("toxic")))
                .orderBy(F.desc("toxic"), "entry").limit(MAX_ENTRIES * 16).collect())

@@ -6,10 +6,12 @@ All texts, labels and pages are made up for these tests.
 import hashlib
 import os
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from weekledger.llm import (
@@ -287,6 +289,18 @@ def test_archive_round_trip(spark):
         assert (found[page_id]["payload_digest"], found[page_id]["payload_bytes"]) == (warc.digest((html or "").encode()), len((html or "").encode()))
 
 
+def test_archive_dictionary_reads_pages_in_parallel(spark, tmp_path):
+    def noted(batches):
+        task = TaskContext.get()
+        (tmp_path / f"{task.stageId()}-{task.partitionId()}").touch()
+        yield from batches
+
+    pages = spark.range(0, 40, 1, 4).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.concat(F.lit("page "), "id").alias("html"))
+    warc.build_dictionary(pages.mapInArrow(noted, pages.schema))
+    tasks = Counter(path.name.split("-")[0] for path in tmp_path.iterdir())
+    assert set(tasks.values()) == {4}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")

@@ -106,7 +106,8 @@ def build_dictionary(pages: DataFrame) -> bytes:
             data = b""
         yield pa.RecordBatch.from_pydict({"data": pa.array([data], pa.binary())})
 
-    return bytes(sample.coalesce(1).mapInArrow(train, "data binary").first()[0])
+    # Only the sample meets in one task; the pages are read by many.
+    return bytes(sample.repartition(1).mapInArrow(train, "data binary").first()[0])
 
 
 def write_archives(pages: DataFrame, folder: str, min_shared_bytes: int = MIN_SHARED_BYTES) -> DataFrame:

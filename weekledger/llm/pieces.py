@@ -25,17 +25,12 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekledger.llm.spans import SpanHash, blocks, sliced
+from weekledger.llm.spans import SpanHash, blocks, ranges, sliced
 
 GROUP_BYTES = 1 << 17
 _SLOT_BITS = 18
 
 
-def ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """start[0], start[0] + 1, ... for count[0] values, then for start[1]."""
-    return np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
-
-
 class Vocabulary:
     """The pieces of a SentencePiece model and their scores."""
 

@@ -58,6 +58,11 @@ class SpanHash:
         return mix(total + (end - start).astype(np.uint64))
 
 
+def ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """start[0], start[0] + 1, ... for count[0] values, then for start[1]."""
+    return np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
 def blocks(texts: list[bytes], limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
     """Index ranges of consecutive texts holding about ``limit`` bytes; a
     longer text forms a range of its own and is never cut."""
@@ -73,14 +78,16 @@ def blocks(texts: list[bytes], limit: int = BLOCK_BYTES) -> Iterator[tuple[int,
 
 class Words:
     """The lower-cased words of a block of texts: separated by white space, or
-    with ``letters`` the runs of letters, digits and @.
+    with ``letters`` the runs of letters, digits and @. With ``cased`` words
+    keep their capitals.
 
     ``hashes``, ``start`` and ``end`` hold one entry per word; ``first[i]`` to
     ``first[i + 1]`` are the words of text i.
     """
 
-    def __init__(self, texts: list[bytes], letters: bool = False):
-        self.data = np.frombuffer(b"\n".join(texts).lower(), np.uint8)
+    def __init__(self, texts: list[bytes], letters: bool = False, cased: bool = False):
+        joined = b"\n".join(texts)
+        self.data = np.frombuffer(joined if cased else joined.lower(), np.uint8)
         gap = np.ones(len(self.data) + 2, bool)
         gap[1:-1] = (_LETTER if letters else _SPACE)[self.data]
         edges = np.flatnonzero(gap[1:] != gap[:-1])

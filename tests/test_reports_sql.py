@@ -7,8 +7,8 @@ import pytest
 
 from tests.compare import assert_same
 from weekledger.plans import (
-    audits, baskets, bridge, business, category_types, daily, guests, history, items, loyalty, ops, partner, stores,
-    transactions,
+    anomalies, audits, baskets, bridge, business, category_types, daily, guests, history, items, loyalty, ops, partner,
+    stores, transactions, visits,
 )
 from weekledger.sources import budget_load, fact_load, merge
 
@@ -68,6 +68,12 @@ REPORTS = [
     (guests.guest_retention_cohorts, guests.GUEST_RETENTION_COHORTS_SQL, ["cohort_month", "months_since"]),
     (guests.guest_tier_history, guests.GUEST_TIER_HISTORY_SQL, ["guest_code", "valid_from"]),
     (baskets.category_affinity, baskets.CATEGORY_AFFINITY_SQL, ["category_a", "category_b"]),
+    (guests.sales_by_held_tier, guests.SALES_BY_HELD_TIER_SQL, ["month", "tier_name"]),
+    (guests.center_guest_overlap, guests.CENTER_GUEST_OVERLAP_SQL, ["center_a", "center_b"]),
+    (visits.visit_frequency_history, visits.VISIT_FREQUENCY_HISTORY_SQL, ["week_end", "tier_name"]),
+    (visits.guest_return_curve, visits.GUEST_RETURN_CURVE_SQL, ["visit", "day"]),
+    (anomalies.unusual_sales_days, anomalies.UNUSUAL_SALES_DAYS_SQL, ["center_id", "date"]),
+    (audits.budget_name_repair, audits.BUDGET_NAME_REPAIR_SQL, ["center_name"]),
     (category_types.item_pivot_by_category_type, category_types.ITEM_PIVOT_BY_CATEGORY_TYPE_SQL, ["side", "category"]),
 ]
 DATASETS = ["sf0.01", "odd"]

@@ -9,7 +9,7 @@ ambiguous budgets to the reports at all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekledger.functions.filters import center_scope, in_window
@@ -148,6 +148,35 @@ def load_quality_audit(spark: SparkSession, source: str | Tables,
                     (F.col("lines") - F.col("distinct_lines")).alias("repeated_lines"), "late_lines"))
 
 
+def _comparable(name: str) -> Column:
+    """A name without capitals, outer blanks and repeated inner blanks."""
+    return F.trim(F.regexp_replace(F.lower(name), r"\s+", " "))
+
+
+def budget_name_repair(spark: SparkSession, source: str | Tables, min_similarity: float = 0.7) -> DataFrame:
+    """For every budget name that equals no center's name, the center with the
+    most similar one, if there is just one and it is similar enough.
+
+    Similarity is one minus the share of characters to change. Only unmatched
+    names are compared, each different spelling once, with each different
+    center name; both are short lists beside the budgets.
+    """
+    t, _ = setup(spark, source, None)
+    known = t.centers.select(F.col("reporting_center_name").alias("center_name")).distinct()
+    unmatched = t.budgets.select("center_name").distinct().join(known, "center_name", "left_anti").withColumn("spelling", _comparable("center_name"))
+    names = (t.centers.withColumn("name", _comparable("reporting_center_name")).groupBy("name")
+             .agg(F.count("*").alias("centers"), F.min("center_id").alias("center_id")))
+    longest = F.greatest(F.length("spelling"), F.length("name"))
+    alike = F.when((F.length("spelling") > 0) & (F.length("name") > 0), 1 - F.levenshtein("spelling", "name") / longest).otherwise(0.0)
+    best = (unmatched.select("spelling").distinct().crossJoin(names).groupBy("spelling", alike.alias("similarity"))
+            .agg(F.sum("centers").alias("candidates"), F.min("center_id").alias("center_id"))
+            .groupBy("spelling").agg(F.max(F.struct("similarity", "candidates", "center_id")).alias("best")))
+    proposed = (F.col("best.candidates") == 1) & (F.col("best.similarity") >= min_similarity)
+    return unmatched.join(best, "spelling", "left").select(
+        "center_name", F.when(proposed, F.col("best.center_id")).alias("proposed_center_id"), F.col("best.similarity").alias("similarity"),
+        F.coalesce("best.candidates", F.lit(0)).alias("candidates"))
+
+
 # ---- Reference SQL ---------------------------------------------------------
 BUDGET_NAME_VALIDATION_SQL = """
 WITH n AS (SELECT center_name, count(*) AS n_rows, min(budget_date) AS first_date, max(budget_date) AS last_date
@@ -201,3 +230,13 @@ SELECT load_date, count(*) AS lines, count(DISTINCT (invoice_no, line_no)) AS di
   count(DISTINCT (invoice_no, line_no)) FILTER (WHERE load_date - payment_date > 3) AS late_lines
 FROM l GROUP BY load_date
 """
+
+BUDGET_NAME_REPAIR_SQL = r"""
+WITH n AS (SELECT center_id, trim(regexp_replace(lower(reporting_center_name), '\s+', ' ', 'g')) AS name FROM centers),
+u AS (SELECT DISTINCT center_name, trim(regexp_replace(lower(center_name), '\s+', ' ', 'g')) AS spelling FROM center_budgets
+      WHERE center_name NOT IN (SELECT reporting_center_name FROM centers)),
+s AS (SELECT center_name, center_id, if(spelling = '' OR name = '', 0, 1 - levenshtein(spelling, name) / greatest(length(spelling), length(name))) AS similarity FROM u, n),
+b AS (SELECT center_name, max(similarity) AS similarity FROM s GROUP BY ALL)
+SELECT center_name, if(count(*) = 1 AND any_value(similarity) >= 0.7, any_value(center_id), NULL) AS proposed_center_id, similarity, count(*) AS candidates
+FROM s JOIN b USING (center_name, similarity) GROUP BY ALL
+"""

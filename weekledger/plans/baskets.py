@@ -1,10 +1,12 @@
-"""Item categories bought together on one invoice."""
+"""Baskets: item categories bought together on one invoice, and basket sizes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weekledger.functions.calendar import week_start_col
+from weekledger.functions.filters import is_sale
 from weekledger.functions.measures import ratio
 from weekledger.plans.scope import setup
 from weekledger.sources.tables import Tables
@@ -34,6 +36,22 @@ def category_affinity(spark: SparkSession, source: str | Tables) -> DataFrame:
                           F.col("baskets_a").cast("double") * F.col("baskets_b")).alias("lift")))
 
 
+def basket_size_quantiles(spark: SparkSession, source: str | Tables) -> DataFrame:
+    """Number of baskets per center and week, and the basket value that 10, 50
+    and 90 percent of them stay below.
+
+    A basket is what one invoice brings a center in a week, refunds subtracted.
+    Quantiles come from mergeable summaries of each task's baskets, off by less
+    than a thousandth of the baskets, so the largest center needs no more
+    memory than others.
+    """
+    t, _ = setup(spark, source, None)
+    lines = t.dedupe(t.lines.filter(is_sale()).select("invoice_no", "line_no", "center_id", "payment_date", "revenue"))
+    baskets = lines.groupBy(week_start_col(F.col("payment_date")).alias("week_start"), "center_id", "invoice_no").agg(F.sum("revenue").cast("double").alias("value"))
+    found = baskets.groupBy("week_start", "center_id").agg(F.count("*").alias("baskets"), F.percentile_approx("value", [0.1, 0.5, 0.9], 2000).alias("q"))
+    return found.select("week_start", "center_id", "baskets", *[F.col("q")[i].alias(name) for i, name in enumerate(("p10", "p50", "p90"))])
+
+
 # ---- Reference SQL ---------------------------------------------------------
 CATEGORY_AFFINITY_SQL = """
 WITH b AS (SELECT DISTINCT invoice_no, trim(item_category, ' ') AS category FROM revenue_lines JOIN item_catalog USING (item_id)

@@ -9,7 +9,7 @@ import pytest
 
 from tests.fixtures import write_tables
 from weekledger.params import ReportParams
-from weekledger.plans import audits, business, daily, loyalty, partner, stores, transactions
+from weekledger.plans import audits, business, daily, items, loyalty, partner, stores, transactions
 
 P = ReportParams.for_run_date(date(2024, 10, 21))
 D = Decimal
@@ -168,13 +168,18 @@ def test_regions_outside_the_list_are_left_out_but_audited(spark, tmp_path):
 
 
 def test_scorecard_status_against_thresholds(spark):
-    from pyspark.sql import functions as F
-    from weekledger.plans.scorecard import value_status
-    df = spark.createDataFrame([("index_ly", "", 99.0), ("index_ly", "", 100.0), ("wtd", "Last Year %", -0.1),
-                                ("wtd", "Budget Variance", 5.0), ("wtd", "Actual", -5.0), ("growth", "", None)],
-                               "c string, l string, v double")
-    got = [r.s for r in df.select(value_status(F.col("c"), F.col("l"), F.col("v")).alias("s")).collect()]
-    assert got == ["bad", "good", "bad", "good", None, None]
+    from weekledger.plans.scorecard import to_long
+
+    def statuses(section, rows, schema, column):
+        df = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], f"metric_order int, {schema}")
+        found = to_long(section, 1, df, ["metric_order"]).filter(f"column = '{column}'").orderBy("row_order").collect()
+        return [r.status for r in found]
+    assert statuses("Stores by brand", [(99.0,), (100.0,)], "index_ly double", "index_ly") == ["bad", "good"]
+    assert statuses("Total business", [("Last Year %", -0.1), ("Budget Variance", 5.0), ("Actual", -5.0)],
+                    "act_bud string, wtd double", "wtd") == ["bad", "good", None]
+    assert statuses("Partner loyalty", [(None,)], "growth double", "growth") == [None]
+    assert statuses("Loyalty KPIs", [("growth", "fraction", 0.1), ("growth", "fraction", -0.1), ("value", "currency", -5.0)],
+                    "figure string, unit string, gold double", "gold") == ["good", "bad", None]
 
 
 def test_validated_budgets_quarantines_unmatched_names(spark, tmp_path):
@@ -190,3 +195,13 @@ def test_validated_budgets_quarantines_unmatched_names(spark, tmp_path):
     # A rerun replaces the quarantine instead of adding to it.
     audits.validated_budgets(spark, folder, quarantine)
     assert spark.read.parquet(quarantine).count() == 2
+
+
+def test_top_service_items_go_by_category_and_sub_category(spark, scratch):
+    catalogue = [dict(item_id=i, item_name=f"item {i}", item_category_type=kind, item_category=category, item_sub_category=sub)
+                 for i, kind, category, sub in ((1, "Hair", " Hair - Cut", "Short "), (2, "Hair", "Hair - Cut", "Long"), (3, "Nails", "Nails - Gel", None))]
+    lines = [dict(invoice_no=i, item_id=i, revenue=D(100 * i)) for i in (1, 2, 3)]
+    folder = write_tables(spark, scratch, lines, items=catalogue)
+    found = {(r.category, r.sub_category): (r.revenue_current, r.cat_order, r.sub_cat_order) for r in items.top_service_items(spark, folder).collect()}
+    assert found == {("Hair - Cut", "Long"): (200, 1, 1), ("Hair - Cut", "Short"): (100, 1, 2), ("Hair - Cut", "Total Hair - Cut Offering"): (300, 1, 9999),
+                    ("Nails - Gel", None): (300, 2, 1), ("Nails - Gel", "Total Nails - Gel Offering"): (300, 2, 9999)}

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -36,6 +37,7 @@ class Shared:
     def __init__(self, spark: SparkSession, t: Tables, p: ReportParams):
         self.frames = {
             "stores": stores.store_base_by_id(t, p),
+            "service_groups": items.item_pairs(t, p, "service", items.TOP_GROUPS["service"]),
             "service_pairs": items.item_pairs(t, p, "service"),
             "retail_pairs": items.item_pairs(t, p, "retail"),
             "regions": business.region_figures(spark, t, p, p.windows()),
@@ -76,7 +78,7 @@ SECTIONS: list[tuple[str, Builder, list[str]]] = [
     ("Basket size", lambda s, t, p, sh: transactions.baskets_from(sh.invoices, list(p.windows())), ["act_bud"]),
     ("Basket size by region", lambda s, t, p, sh: transactions.region_baskets_from(sh.region_invoices),
      ["region", "act_bud"]),
-    ("Top service items", lambda s, t, p, sh: items.top_items_from_pairs(sh.service_pairs, p.top_n_items),
+    ("Top service items", lambda s, t, p, sh: items.top_items_from_pairs(sh.service_groups, p.top_n_items),
      ["cat_order", "sub_cat_order"]),
     ("Top retail items", lambda s, t, p, sh: items.top_items_from_pairs(sh.retail_pairs, p.top_n_items),
      ["cat_order", "sub_cat_order"]),
@@ -103,10 +105,37 @@ ORDER_COLUMNS = {"act_bud_order", "metric_order", "cat_order", "sub_cat_order"}
 
 # Rows with these labels keep this order; a total closes its table.
 FIXED_ORDER = ["Actual", "Budget", "Last Year", "Last Year %", "Budget Variance", "Budget Variance %",
+               "Service Actual", "Service Last Year", "Service Last Year %", "Retail Actual", "Retail Last Year", "Retail Last Year %",
                "A +", "A", "B", "C"]
-# Columns that name a group, not a measure: their values say nothing of units.
-GROUP_COLUMNS = {"region", "group_value", "reporting_center_name", "center", "center_name", "brand", "category",
-                 "sub_category", "date", "day_name"}
+
+
+@dataclass(frozen=True)
+class Unit:
+    """How a figure is stored: its unit, what to divide the report's figure by
+    (100 where it holds percentage points), and from which value on it is good
+    (None: it isn't judged)."""
+
+    name: str
+    divisor: float = 1.0
+    good_from: float | None = None
+
+
+CURRENCY, COUNT = Unit("currency"), Unit("count")
+SHARE_PCT = Unit("fraction", 100.0)
+GROWTH, GROWTH_PCT, INDEX_PCT = Unit("fraction", 1.0, 0.0), Unit("fraction", 100.0, 0.0), Unit("fraction", 100.0, 1.0)
+# The unit of every measure column. Shares, growths and indices are fractions
+# throughout the table, whatever the report they come from shows.
+COLUMN_UNITS = {
+    "revenue_current": CURRENCY, "revenue_py": CURRENCY, "units_current": COUNT, "units_py": COUNT,
+    "rand_growth": GROWTH_PCT, "unit_growth": GROWTH_PCT,
+    "top20_revenue_share": SHARE_PCT, "top20_revenue_share_py": SHARE_PCT, "top20_units_share": SHARE_PCT, "top20_units_share_py": SHARE_PCT,
+    "sales_ty": CURRENCY, "sales_ly": CURRENCY, "sales_budget": CURRENCY, "growth_pct": GROWTH, "budget_pct": GROWTH,
+    "current_total_revenue": CURRENCY, "previous_total_revenue": CURRENCY, "total_budget": CURRENCY,
+    "current_store_count": COUNT, "previous_store_count": COUNT, "contribution": SHARE_PCT, "index_ly": INDEX_PCT, "index_budget": INDEX_PCT,
+    "growth": GROWTH,
+}
+# Sections whose rows are amounts by label ('Actual', 'Last Year %', ...).
+COUNTED_SECTIONS = {"Transactions", "Transactions by region"}
 
 
 def row_sort(name: str) -> list[Column]:
@@ -119,55 +148,50 @@ def row_sort(name: str) -> list[Column]:
             F.col(name).asc_nulls_last()]
 
 
-def display_unit(section: str, column: Column, row_label: Column) -> Column:
-    """Display unit from the section, column name and measure label: percent,
-    count, ratio or currency."""
-    name = F.lower(column)
-    label = F.lower(F.coalesce(row_label, F.lit("")))
-    counted = "transaction" in section.lower()
-    return (F.when(label.contains("%") | name.rlike("growth|share|contribution|pct|index|%"), "percent")
-            .when(label.rlike("growth|share|contribution|% of"), "percent")
-            .when(name.rlike("frequency") | label.rlike("frequency"), "ratio")
-            .when(F.lit(counted) | name.rlike("transactions|guests|store_count|lines")
-                  | label.rlike("transactions|guest count|guests"), "count")
-            .otherwise("currency"))
-
-
-def value_status(column: Column, row_label: Column, value: Column) -> Column:
-    """'good' / 'bad' for performance figures, NULL for plain amounts: an
-    index (100 = on last year or budget) is good from 100, a growth or
-    variance from 0."""
-    text = F.lower(F.concat_ws(" ", column, F.coalesce(row_label, F.lit(""))))
-    index = text.rlike("index")
-    change = text.rlike("growth|variance|%") & ~text.rlike("% of|cost")
-    threshold = F.when(index, F.lit(100.0)).otherwise(F.lit(0.0))
-    return (F.when(value.isNull() | ~(index | change), F.lit(None).cast("string"))
-            .when(value >= threshold, "good").otherwise("bad"))
+def measure_cell(section: str, df: DataFrame, column: str) -> list[Column]:
+    """Unit, value and status of one measure column.
+
+    Most columns hold one measure. In tables with a measure per row the row
+    says what it is: by its label, or by the unit stated beside it.
+    """
+    value = F.col(column).cast("double")
+
+    def cell(unit: Unit) -> Column:
+        stored = value / unit.divisor
+        status = F.lit(None).cast("string") if unit.good_from is None else F.when(stored >= unit.good_from, "good").when(stored < unit.good_from, "bad")
+        return F.struct(F.lit(unit.name).alias("unit"), stored.alias("value"), status.alias("status"))
+
+    if column in COLUMN_UNITS:
+        found = cell(COLUMN_UNITS[column])
+    elif "act_bud" in df.columns:
+        amount = COUNT if section in COUNTED_SECTIONS else CURRENCY
+        label = F.col("act_bud")
+        found = (F.when(label.endswith("%"), cell(GROWTH_PCT)).when(label.endswith("Variance"), cell(Unit(amount.name, 1.0, 0.0)))
+                 .otherwise(cell(amount)))
+    elif "unit" in df.columns:
+        judged = F.col("figure") == "growth"
+        status = F.when(judged & (value >= 0), "good").when(judged & (value < 0), "bad")
+        found = F.struct(F.col("unit"), value.alias("value"), status.alias("status"))
+    else:
+        raise ValueError(f"{section}: no unit is declared for {column!r}")
+    return [found[name].alias(name) for name in ("unit", "value", "status")]
 
 
 def to_long(section: str, order: int, df: DataFrame, sort_cols: list[str]) -> DataFrame:
     """One row per (report row, numeric column) of a section."""
     fields = df.schema.fields
-    values = [f.name for f in fields if isinstance(f.dataType, NUMERIC) and f.name not in ORDER_COLUMNS]
+    values = [f for f in fields if isinstance(f.dataType, NUMERIC) and f.name not in ORDER_COLUMNS]
     labels = [f.name for f in fields if not isinstance(f.dataType, NUMERIC) and f.name != "unit"]
-    types = {f.name: f.dataType.simpleString() for f in fields}
     # Sections have at most a few hundred rows: a single-partition window is fine.
     # Numbered in a step of its own: beside the explode it would count cells.
     df = df.withColumn("_row", F.row_number().over(Window.orderBy(*[key for c in sort_cols for key in row_sort(c)])))
-    measures = [c for c in labels if c not in GROUP_COLUMNS]
-    measure = F.concat_ws(" | ", *[F.col(c).cast("string") for c in measures]) if measures else F.lit("")
     label = (F.concat_ws(" | ", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in labels])
              if labels else F.lit(""))
-    # Some sections state the unit of each row; growth beside it is a fraction.
-    stated = F.col("unit") if "unit" in df.columns else F.lit(None).cast("string")
-    pairs = F.array(*[F.struct(F.lit(v).alias("column"), F.lit(types[v]).alias("data_type"),
-                               F.col(v).cast("double").alias("value")) for v in values])
-    return (df.select(F.col("_row").alias("row_order"), label.alias("row_label"), measure.alias("measure"), stated.alias("stated"), F.explode(pairs).alias("c"))
-            .select(F.lit(section).alias("section"), F.lit(order).alias("section_order"), "row_order",
-                    "row_label", "c.column", "c.data_type",
-                    F.when(F.col("stated").isNull(), display_unit(section, F.col("c.column"), F.col("measure")))
-                    .when(F.col("c.column") == "growth", "fraction").otherwise(F.col("stated")).alias("unit"), "c.value",
-                    value_status(F.col("c.column"), F.col("measure"), F.col("c.value")).alias("status")))
+    cells = F.array(*[F.struct(F.lit(f.name).alias("column"), F.lit(f.dataType.simpleString()).alias("data_type"), *measure_cell(section, df, f.name))
+                      for f in values])
+    return (df.select(F.col("_row").alias("row_order"), label.alias("row_label"), F.explode(cells).alias("c"))
+            .select(F.lit(section).alias("section"), F.lit(order).alias("section_order"), "row_order", "row_label",
+                    "c.column", "c.data_type", "c.unit", "c.value", "c.status"))
 
 
 def section_frame(spark: SparkSession, t: Tables, params: ReportParams, shared: Shared, n: int) -> DataFrame:

@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from weekledger.llm.spans import SpanHash, blocks, ranges, sliced
 
-GROUP_BYTES = 1 << 17
+GROUP_BYTES = 1 << 17  # segments that advance together
+SEARCH_BYTES = 12 << 20  # texts whose equal segments are searched once
 _SLOT_BITS = 18
 
 
@@ -203,10 +204,9 @@ def _least_losses(loss: np.ndarray, which: np.ndarray, owner: np.ndarray, rows:
     return total, places, ranks
 
 
-def encode_texts(words: Vocabulary, texts: list[bytes], n: int) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
-    """The ``n`` best segmentations of each text: for every rank the piece ids
-    of all texts in a row and each text's number of pieces, and the scores by
-    text and rank (-inf, without pieces, for texts with fewer)."""
+def _segments(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The segments of some texts: the texts laid end to end, each segment's
+    place, size, text and hash."""
     data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
     ends = np.cumsum([len(t) + 1 for t in texts])
     space, line = data == 0x20, data == 0x0A
@@ -215,35 +215,67 @@ def encode_texts(words: Vocabulary, texts: list[bytes], n: int) -> tuple[list[tu
     size = np.diff(np.append(start, len(data)))
     real = ~np.isin(start, ends - 1)  # the line ends that only separate texts
     start, size = start[real], size[real]
-    owner = np.searchsorted(ends, start, "right")
-    if not len(start):
-        return [(np.zeros(0, np.int32), np.zeros(len(texts), np.int64))] * n, np.tile([0.0] + [-np.inf] * (n - 1), (len(texts), 1))
-    spans = SpanHash(data)
-    hashes = spans(start, start + size)
-    order = np.argsort(hashes)
-    new = np.concatenate([[True], hashes[order][1:] != hashes[order][:-1]])
-    which = np.empty(len(start), np.int64)
-    which[order] = np.cumsum(new) - 1
-    single = order[new]
-    by_size = np.argsort(size[single], kind="stable")  # segments of one length finish together
-    scores, flat, made = np.empty((len(single), n)), [], 0
-    counts, offset = np.empty((len(single), n), np.int64), np.empty((len(single), n), np.int64)
-    filled = np.cumsum(size[single][by_size]) // GROUP_BYTES
-    for group in np.split(by_size, np.flatnonzero(np.diff(filled)) + 1):
-        scores[group], paths = best_segmentations(words, spans, data, start[single[group]], size[single[group]], n)
-        for rank, (ids, count) in enumerate(paths):
-            flat.append(ids)
-            counts[group, rank], offset[group, rank] = count, made + np.cumsum(count) - count
-            made += len(ids)
-    flat = np.concatenate(flat)
-    loss, places, ranks = _least_losses(scores[:, :1] - scores, which, owner, len(texts))
-    found, free = [], places >= 0
-    for way in range(n):
-        chosen = np.zeros(len(start), np.int64)
-        chosen[places[free]] = ranks[:, way][free]
-        count = np.where(np.isfinite(loss[:, way])[owner], counts[which, chosen], 0)
-        found.append((flat[ranges(offset[which, chosen], count)], np.bincount(owner, count, len(texts)).astype(np.int64)))
-    return found, np.bincount(owner, scores[which, 0], len(texts))[:, None] - loss
+    return data, start, size, np.searchsorted(ends, start, "right"), SpanHash(data)(start, start + size)
+
+
+class _Searched:
+    """The ``n`` best segmentations of every different segment of some texts."""
+
+    def __init__(self, words: Vocabulary, hashes: np.ndarray, data: np.ndarray, size: np.ndarray, n: int):
+        order = np.argsort(hashes)
+        self.hashes, count = hashes[order], len(hashes)
+        start, size = (np.cumsum(size) - size)[order], size[order]
+        by_size = np.argsort(size, kind="stable")  # segments of one length finish together
+        self.scores, flat, made = np.empty((count, n)), [np.zeros(0, np.int32)], 0
+        self.counts, self.offset = np.empty((count, n), np.int64), np.empty((count, n), np.int64)
+        filled = np.cumsum(size[by_size]) // GROUP_BYTES
+        spans = SpanHash(data)
+        for group in np.split(by_size, np.flatnonzero(np.diff(filled)) + 1) if count else []:
+            self.scores[group], paths = best_segmentations(words, spans, data, start[group], size[group], n)
+            for rank, (ids, number) in enumerate(paths):
+                flat.append(ids)
+                self.counts[group, rank], self.offset[group, rank] = number, made + np.cumsum(number) - number
+                made += len(ids)
+        self.flat = np.concatenate(flat)
+
+    def joined(self, owner: np.ndarray, hashes: np.ndarray, rows: int) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+        """The best segmentations of ``rows`` texts from those of their segments."""
+        n = self.scores.shape[1]
+        if not len(owner):
+            return [(np.zeros(0, np.int32), np.zeros(rows, np.int64))] * n, np.tile([0.0] + [-np.inf] * (n - 1), (rows, 1))
+        which = np.searchsorted(self.hashes, hashes)
+        loss, places, ranks = _least_losses(self.scores[:, :1] - self.scores, which, owner, rows)
+        found, free = [], places >= 0
+        for way in range(n):
+            chosen = np.zeros(len(owner), np.int64)
+            chosen[places[free]] = ranks[:, way][free]
+            count = np.where(np.isfinite(loss[:, way])[owner], self.counts[which, chosen], 0)
+            found.append((self.flat[ranges(self.offset[which, chosen], count)], np.bincount(owner, count, rows).astype(np.int64)))
+        return found, np.bincount(owner, self.scores[which, 0], rows)[:, None] - loss
+
+
+def encode_texts(words: Vocabulary, texts: list[bytes], n: int) -> Iterator[tuple[int, int, list[tuple[np.ndarray, np.ndarray]], np.ndarray]]:
+    """The ``n`` best segmentations of all texts, for one range (low, high) of
+    them after the other: for every rank the piece ids of the texts in a row
+    and each text's number of pieces, and the scores by text and rank (-inf,
+    without pieces, for texts with fewer).
+
+    Texts are cut and hashed a range at a time. Of all ranges together only the
+    different segments are kept and searched, once each.
+    """
+    parts, known, kept, sizes = [], np.zeros(0, np.uint64), [], []
+    for low, high in blocks(texts):
+        data, start, size, owner, hashes = _segments(texts[low:high])
+        parts.append((low, high, owner.astype(np.int32), hashes))
+        single, first = np.unique(hashes, return_index=True)
+        new = ~np.isin(single, known, assume_unique=True)
+        kept.append(data[ranges(start[first[new]], size[first[new]])])
+        sizes.append(size[first[new]])
+        known = np.concatenate([known, single[new]])
+    if parts:
+        searched = _Searched(words, known, np.concatenate(kept), np.concatenate(sizes), n)
+        for low, high, owner, hashes in parts:
+            yield low, high, *searched.joined(owner, hashes, high - low)
 
 
 def decode_pieces(words: Vocabulary, ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
@@ -272,9 +304,8 @@ def encode(docs: DataFrame, model: bytes, n: int = 2) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = shared.value
-        for batch, texts in sliced(batches, 1, 12 << 20):
-            for low, high in blocks(texts, 12 << 20):
-                found, scores = encode_texts(words, texts[low:high], n)
+        for batch, texts in sliced(batches, 1, SEARCH_BYTES):
+            for low, high, found, scores in encode_texts(words, texts, n):
                 there = np.isfinite(scores)
                 exact = np.ones(high - low, bool)
                 for (ids, counts), some in zip(found, there.T, strict=True):

@@ -63,9 +63,9 @@ def test_trie_keeps_counts_when_it_bursts_and_spills():
                 spilled.update(dict(zip(found, number.tolist(), strict=True)))
 
     for _ in range(5000):
-        words = [rng.randint(1, 5).to_bytes(8) for _ in range(rng.randint(2, 5))]
+        words = [rng.randint(1, 5).to_bytes(8) for _ in range(rng.randint(3, 5))]
         trie.add(b"".join(words), 2)
-        expected.update({b"".join(words[:k]): 2 for k in range(2, len(words) + 1)})
+        expected.update({b"".join(words[:k]): 2 for k in range(3, len(words) + 1)})
         if trie.entries > trie.limit:
             take(100)
             assert trie.entries <= 100

@@ -1,9 +1,9 @@
 """Phrases whose words occur together far more often than their parts suggest.
 
-Words are counted first, then pairs of neighbouring frequent words. A phrase can
-only be frequent if all its pairs are, so at every place of a text the words are
-followed as long as their pairs are frequent, up to the longest phrase wanted.
-These windows go into a trie over word ids that is only as deep as needed: its
+Words are counted first, then pairs of neighbouring frequent words, then triples
+of frequent pairs. A longer phrase can only be frequent if all its triples are, so
+at every place of a text the words are followed as long as their triples are
+frequent, up to the longest phrase wanted. These windows go into a trie over word ids that is only as deep as needed: its
 leaves are hash tables of the remaining words, which burst into a further level
 when they grow too large. A phrase's count is the sum over the windows that
 start with it. When a task's trie reaches its size limit, whole subtrees leave it
@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weekledger.llm.spans import SpanHash, blocks, mix, ranges, sliced
@@ -95,12 +95,12 @@ def _flatten(below: dict, prefix: bytes, windows: list[bytes], counts: list[int]
 
 
 def phrase_counts(windows: list[bytes], counts: list[int], max_words: int = MAX_WORDS) -> Iterator[tuple[list[bytes], np.ndarray]]:
-    """For each length from two words on, the phrases that ordered ``windows``
+    """For each length from three words on, the phrases that ordered ``windows``
     start with, and how often."""
     number, size = np.array(counts, np.int64), np.array([len(w) for w in windows]) // 8
     table = np.frombuffer(b"".join(w.ljust(8 * max_words, b"\0") for w in windows), ">u8").reshape(-1, max_words)
-    new = np.append(True, table[1:, 0] != table[:-1, 0])
-    for words in range(2, max_words + 1):
+    new = np.append(True, (table[1:, :2] != table[:-1, :2]).any(axis=1))
+    for words in range(3, max_words + 1):
         new[1:] |= table[1:, words - 1] != table[:-1, words - 1]
         first = np.flatnonzero(new)
         total = np.add.reduceat(np.where(size >= words, number, 0), first)
@@ -123,8 +123,30 @@ class PhraseWords:
         self.goes_on = np.append(breaks[self.start[1:]] == breaks[self.end[:-1]], False)[:len(self.ids)]
 
     def pairs(self, at: np.ndarray) -> np.ndarray:
-        """An id of the word pair that starts at each place ``at``."""
-        return mix(self.ids[at] * _U(3) + self.ids[at + 1])
+        """An id of the word pair that starts at each place ``at``, the same as
+        ``pair_id`` gives."""
+        after = self.ids[at + 1]
+        return self.ids[at] ^ (after << _U(1) | after >> _U(63))
+
+    def triples(self, at: np.ndarray) -> np.ndarray:
+        """An id of the three words from each place ``at`` on."""
+        return mix(self.pairs(at) * _U(3) + self.ids[at + 2])
+
+
+def pair_id(first: str, second: str) -> Column:
+    return F.col(first).bitwiseXOR(F.shiftleft(second, 1).bitwiseOR(F.shiftrightunsigned(second, 63)))
+
+
+def id_bytes(column: str) -> Column:
+    """The 8 bytes of a word id."""
+    return F.to_binary(F.lpad(F.hex(column), 16, "0"), F.lit("hex"))
+
+
+def _both(at: np.ndarray, size: int) -> np.ndarray:
+    """The places of ``at`` whose next place is in it too."""
+    there = np.zeros(size + 1, bool)
+    there[at] = True
+    return at[there[at + 1]]
 
 
 def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[PhraseWords, list[str]]]:
@@ -158,19 +180,38 @@ def frequent_phrases(docs: DataFrame, words: DataFrame, min_count: int = MIN_COU
     spark, texts = docs.sparkSession, docs.select("lang", "text")
     common = spark.sparkContext.broadcast(IdFilter(words, "id"))
 
-    def joined(words: PhraseWords) -> np.ndarray:
+    def pairs_at(words: PhraseWords) -> np.ndarray:
         """Places where a frequent word is followed by another."""
         known = common.value.keep(words.ids)
         return np.flatnonzero(words.goes_on & known & np.append(known[1:], False)[:len(known)])
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, _ in _word_blocks(batches):
-            pairs, number = np.unique(words.pairs(joined(words)), return_counts=True)
-            yield pa.RecordBatch.from_pydict({"pair": pa.array(pairs.view(np.int64)), "n": pa.array(number)})
+            at = pairs_at(words)
+            _, first, number = np.unique(words.pairs(at), return_index=True, return_counts=True)
+            ids = words.ids.view(np.int64)
+            yield pa.RecordBatch.from_pydict({"first": pa.array(ids[at[first]]), "second": pa.array(ids[at[first] + 1]), "a": pa.array(number)})
+
+    pairs = stored(texts.mapInArrow(count_pairs, "first long, second long, a long").groupBy("first", "second").agg(F.sum("a").alias("a"))
+                   .filter(F.col("a") >= min_count), "phrase_pairs")
+    found = pairs.select(F.concat(id_bytes("first"), id_bytes("second")).alias("phrase"), "a")
+    if max_words < 3:
+        return found
+    tied = spark.sparkContext.broadcast(IdFilter(pairs.select(pair_id("first", "second").alias("pair")), "pair"))
+
+    def triples_at(words: PhraseWords) -> np.ndarray:
+        """Places where a frequent pair overlaps with the next."""
+        at = pairs_at(words)
+        return _both(at[tied.value.keep(words.pairs(at))], len(words.ids))
+
+    def count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, _ in _word_blocks(batches):
+            triples, number = np.unique(words.triples(triples_at(words)), return_counts=True)
+            yield pa.RecordBatch.from_pydict({"triple": pa.array(triples.view(np.int64)), "a": pa.array(number)})
 
-    pairs = stored(texts.mapInArrow(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-                   .filter(F.col("n") >= min_count).select("pair"), "phrase_pairs")
-    tied = spark.sparkContext.broadcast(IdFilter(pairs, "pair"))
+    triples = stored(texts.mapInArrow(count_triples, "triple long, a long").groupBy("triple").agg(F.sum("a").alias("a"))
+                     .filter(F.col("a") >= min_count).select("triple"), "phrase_triples")
+    chained = spark.sparkContext.broadcast(IdFilter(triples, "triple"))
 
     def runs(trie: PhraseTrie, keep: int) -> Iterator[pa.RecordBatch]:
         for windows, counts in trie.spill(keep):
@@ -180,16 +221,17 @@ def frequent_phrases(docs: DataFrame, words: DataFrame, min_count: int = MIN_COU
     def count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = PhraseTrie(trie_entries)
         for words, _ in _word_blocks(batches):
-            at = joined(words)
-            at = at[tied.value.keep(words.pairs(at))]
+            at = triples_at(words)
+            key = words.triples(at)
+            use = chained.value.keep(key)
+            at, key = at[use], key[use]
             follows = np.zeros(len(words.ids) + max_words, bool)
             follows[at] = True
-            size, more = np.full(len(at), 2), np.ones(len(at), bool)
-            key = words.pairs(at)
-            for step in range(1, max_words - 1):
+            size, more = np.full(len(at), 3), np.ones(len(at), bool)
+            for step in range(1, max_words - 2):
                 more &= follows[at + step]
                 size += more
-                key[more] = mix(key[more] * _U(3) + words.ids[at[more] + step + 1])
+                key[more] = mix(key[more] * _U(3) + words.ids[at[more] + step + 2])
             # Equal windows of a block go in together.
             _, first, number = np.unique(key, return_index=True, return_counts=True)
             raw = words.ids.astype(">u8").tobytes()
@@ -199,8 +241,9 @@ def frequent_phrases(docs: DataFrame, words: DataFrame, min_count: int = MIN_COU
                 yield from runs(trie, trie_entries // 2)
         yield from runs(trie, 0)
 
-    return (texts.mapInArrow(count_windows, "phrase binary, a long").withColumn("prefix", F.substring("phrase", 1, 16)).repartition("prefix")
-            .groupBy("prefix", "phrase").agg(F.sum("a").alias("a")).filter(F.col("a") >= min_count).select("phrase", "a"))
+    longer = (texts.mapInArrow(count_windows, "phrase binary, a long").withColumn("prefix", F.substring("phrase", 1, 16)).repartition("prefix")
+              .groupBy("prefix", "phrase").agg(F.sum("a").alias("a")).filter(F.col("a") >= min_count))
+    return found.unionByName(longer.select("phrase", "a"))
 
 
 def collocations(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS, top: int = TOP, absorbed: int = 100) -> DataFrame:
@@ -222,8 +265,7 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = M
     words = stored(word_counts(docs), "phrase_words")
     known = words.filter(F.col("n") >= min_count)
     phrases = stored(frequent_phrases(docs, known.select("id"), min_count, max_words), "phrases")
-    as_bytes = F.to_binary(F.lpad(F.hex("id"), 16, "0"), F.lit("hex"))
-    known = known.select(as_bytes.alias("phrase"), "lang", "word", "n")
+    known = known.select(id_bytes("id").alias("phrase"), "lang", "word", "n")
     size = F.length("phrase")
 
     # Going one word longer suffices: a phrase is never rarer than a longer one.

@@ -48,6 +48,11 @@ def _sets(texts: list[bytes]) -> Iterator[np.ndarray]:
             yield own[np.concatenate([[True], own[1:] != own[:-1]])] if len(own) else own
 
 
+def _node(own: np.ndarray) -> int | None:
+    """The id of a set; none for the empty one."""
+    return int(mix(own ^ _U(0x3C6EF372FE94F82B)).sum(dtype=_U).view(np.int64)) if len(own) else None
+
+
 class Frequencies:
     """Approximate document frequencies of shingles, by hash slot.
 
@@ -148,7 +153,7 @@ def signatures(docs: DataFrame, frequencies: Frequencies) -> DataFrame:
         for batch, texts in sliced(batches, 1):
             sizes, nodes, maps, keys, rare = [], [], [], [], []
             for own in _sets(texts):
-                node = int(mix(own ^ _U(0x3C6EF372FE94F82B)).sum(dtype=_U).view(np.int64)) if len(own) else None
+                node = _node(own)
                 new = node is not None and node not in seen
                 seen.add(node)
                 sizes.append(len(own))
@@ -193,10 +198,12 @@ def _shingle_sets(docs: DataFrame, signed: DataFrame, nodes: DataFrame) -> DataF
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chosen = (batch.filter(pa.array(wanted.value.keep(batch.column(0).to_numpy()))) for batch in batches)
         for part, texts in sliced(chosen, 1):
-            yield pa.RecordBatch.from_pydict({"doc_id": part.column(0), "shingles": pa.array([s.tobytes() for s in _sets(texts)], pa.binary())})
+            sets = list(_sets(texts))
+            yield pa.RecordBatch.from_pydict({"doc_id": part.column(0), "node": pa.array([_node(s) for s in sets], pa.int64()),
+                                              "shingles": pa.array([s.tobytes() for s in sets], pa.binary())})
 
-    packed = docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id is not null").mapInArrow(pack, "doc_id long, shingles binary")
-    return stored(packed.join(sources, "doc_id").select("node", "shingles").dropDuplicates(["node"]), "jaccard_sets")
+    packed = docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id is not null").mapInArrow(pack, "doc_id long, node long, shingles binary")
+    return stored(packed.join(sources, ["doc_id", "node"]).select("node", "shingles").dropDuplicates(["node"]), "jaccard_sets")
 
 
 def _linked(docs: DataFrame, signed: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -243,11 +250,13 @@ def link_components(docs: DataFrame) -> DataFrame:
     signed = stored(signatures(docs, shingle_frequencies(docs)), "jaccard_signatures")
     close = ((F.least("size", "other") * 100 >= F.greatest("size", "other") * PERCENT)
              & (F.least("rest", "their_rest") * (100 + PERCENT) >= (F.col("size") + F.col("other")) * PERCENT))
-    pivots = stored(_unpacked(signed).groupBy("key").agg(F.min_by("node", F.col("size") - F.col("rest")).alias("center"),
-                                                         F.min("node").alias("low"), F.max("node").alias("high"))
-                    .filter("low != high").drop("low"), "jaccard_pivots")
-    wanted = spark.sparkContext.broadcast(IdFilter(pivots, "key"))
-    keys = stored(_unpacked(signed, wanted).join(pivots, "key"), "jaccard_keys")
+    # Most keys belong to one set: find the others by counting, before anything
+    # beside the key is shuffled. Equal sets of different tasks count too.
+    shared = stored(_unpacked(signed).groupBy("key").agg(F.count("*").alias("sets")).filter("sets > 1").select("key"), "jaccard_shared")
+    kept = _unpacked(signed, spark.sparkContext.broadcast(IdFilter(shared, "key")))
+    pivots = (kept.groupBy("key").agg(F.min_by("node", F.col("size") - F.col("rest")).alias("center"), F.min("node").alias("low"), F.max("node").alias("high"))
+              .filter("low != high").drop("low"))
+    keys = stored(kept.join(pivots, "key"), "jaccard_keys")
     starred = stored(keys.select("node", F.explode(F.array("center", "high")).alias("pivot")).filter("node != pivot")
                      .select(*_pair("node", "pivot")).distinct(), "jaccard_pairs")
     links = _linked(docs, signed, starred)

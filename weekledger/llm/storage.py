@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from weekledger.session import job_dir
 
+PART_BITS = 15  # Spark's bitmaps hold 4,096 bytes
 
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the shared folder and read it
@@ -33,19 +34,18 @@ class IdFilter:
     def __init__(self, ids: DataFrame, column: str, max_bits: int = 27):
         count = ids.count()
         self.bits = int(np.clip(np.ceil(np.log2(count * 16 + 1)), 16, max_bits))
-        size = (1 << self.bits) // 8
+        self.packed = np.zeros((1 << self.bits) // 8, np.uint8)
 
-        def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            found = np.zeros(1 << self.bits, bool)
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                found[self.slot(batch.column(0).to_numpy(zero_copy_only=False))] = True
-            yield pa.RecordBatch.from_pydict({"bits": pa.array([np.packbits(found).tobytes()], pa.binary())})
+                slot = self.slot(batch.column(0).to_numpy(zero_copy_only=False))
+                yield pa.RecordBatch.from_pydict({"part": pa.array(slot >> PART_BITS), "bit": pa.array(slot & ((1 << PART_BITS) - 1))})
 
-        def merged(a: bytes, b: bytes) -> bytes:
-            return (np.frombuffer(a, np.uint8) | np.frombuffer(b, np.uint8)).tobytes()
-
-        parts = ids.select(F.col(column).cast("long")).mapInArrow(mark, "bits binary").rdd.map(lambda r: bytes(r[0]))
-        self.packed = np.frombuffer(parts.treeReduce(merged) if count else bytes(size), np.uint8)
+        # Each part of the bitmap is made in one place, from the ids that fall
+        # into it, and reaches the driver once.
+        slots = ids.select(F.col(column).cast("long")).mapInArrow(place, "part long, bit long").repartition("part")
+        for part, bits in slots.groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect() if count else []:
+            self.packed[part * len(bits):(part + 1) * len(bits)] = np.frombuffer(bits, np.uint8)
 
     def slot(self, ids: np.ndarray) -> np.ndarray:
         return ((ids.astype(np.int64).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).astype(np.int64)
@@ -62,7 +62,7 @@ class IdFilter:
 
     def keep(self, ids: np.ndarray) -> np.ndarray:
         slot = self.slot(ids)
-        return (self.packed[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 == 1
+        return (self.packed[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
 
 
 def without_ids(docs: DataFrame, rejected: DataFrame) -> DataFrame:

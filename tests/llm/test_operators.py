@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from weekledger.llm import (
-    context_tree, decontamination, jaccard_join, neighbours, paragraph_dedup, pieces, quality, suffix_dedup, toxicity, warc,
+    context_tree, decontamination, jaccard_join, neighbours, paragraph_dedup, pieces, quality, storage, suffix_dedup, toxicity, warc,
 )
 from weekledger.llm.components import connected_components
 from weekledger.session import job_dir
@@ -81,6 +81,20 @@ def test_jaccard_join_equals_all_pairs(docs):
     assert {r["doc_id"] for r in kept.collect()} == {i for i in sets if parent[i] == i}
 
 
+def test_id_filter_holds_every_id(spark):
+    ids = [*range(-50, 50), 1 << 62, -(1 << 62)]
+    kept = storage.IdFilter(spark.createDataFrame([(i,) for i in ids], "id long").repartition(3), "id")
+    assert kept.keep(np.array(ids)).all() and kept.keep(np.arange(1000, 101_000)).mean() < 0.01
+    assert not storage.IdFilter(spark.createDataFrame([], "id long"), "id").keep(np.arange(100)).any()
+
+
+def test_texts_with_one_id_keep_their_own_shingles(spark):
+    first, second = _text(60), _text(60)
+    rows = [(1, first), (1, second), (2, f"{first} more"), (3, f"{second} more")]
+    found = jaccard_join.link_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["component_id"] for r in found} == {1} and len(found) == 4
+
+
 def test_index_keys_meet_for_linked_sets():
     rng = np.random.default_rng(3)
     counts = rng.integers(0, 2, 1 << jaccard_join.COUNTER_BITS) * 1000
@@ -312,6 +326,20 @@ def test_empty_tables(spark):
         assert result.count() == 0
 
 
+def test_shared_passages_are_found_inside_lines(spark):
+    """A passage that two texts share amid long lines, broken differently."""
+    shared = _text(60).split()
+    texts = [f"{_text(90)} {' '.join(shared)} {_text(90)}", f"{_text(50)}\n{' '.join(shared[:31])}\n{' '.join(shared[31:])} {_text(120)}",
+             _text(200), "ok\n" + _text(40), "ok\n" + _text(40), "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = paragraph_dedup.passage_clusters(docs).collect()
+    assert {r["doc_id"] for r in found} == {0, 1}
+    for r in found:
+        words = texts[r["doc_id"]].split()[r["paragraph"]:r["paragraph"] + r["n_words"]]
+        assert len(words) >= 12 and any(w in shared for w in words)
+        assert (r["kept_doc_id"], r["removed"]) == (0, r["doc_id"] == 1)
+
+
 def test_paragraph_clusters_equal_all_pairs(spark):
     """Edited copies of two paragraphs, many just below the similarity to the
     original, cluster as a comparison of all pairs does."""

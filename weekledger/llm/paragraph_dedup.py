@@ -1,6 +1,12 @@
 """Near-duplicate paragraphs by banded MinHash.
 
-Texts are split at line ends. Equal paragraphs are one node. The nodes'
+A paragraph is a line, or a passage: a stretch of some 25 words that begins where
+a word's hash is the smallest among its neighbours. Such places depend on the
+words alone, so a text that many documents share is cut alike in each of them,
+however it is broken into lines, and short lines join their neighbours instead of
+matching by chance. Every word lies in exactly one passage.
+
+Equal paragraphs are one node. The nodes'
 five-word shingles are sketched by MinHash, and bands of the sketch serve as
 join keys: the number and width of the bands are chosen so that a pair at the
 similarity threshold is almost surely found. Each colliding paragraph is
@@ -29,6 +35,7 @@ from weekledger.llm.storage import IdFilter, stored
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.995
+PASSAGE_WORDS = 12  # passages begin at least so many words apart
 _U = np.uint64
 
 
@@ -40,21 +47,45 @@ def tuned_bands(similarity: float = SIMILARITY, recall: float = RECALL, max_band
     return max((b for b in fitting if b[0] <= max_bands), key=lambda b: b[1])
 
 
+def passage_starts(words: Words) -> np.ndarray:
+    """The words at which passages begin: the first of each text, and those
+    whose hash is smaller than that of the ``PASSAGE_WORDS`` before and not
+    larger than that of as many after."""
+    count = len(words.hashes)
+    text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
+    starts = np.ones(count, bool)
+    for step in range(1, PASSAGE_WORDS + 1):
+        apart = text[step:] != text[:-step]
+        smaller = words.hashes[step:] < words.hashes[:-step]
+        starts[step:] &= smaller | apart
+        starts[:-step] &= ~smaller | apart
+    starts[words.first[:-1][np.diff(words.first) > 0]] = True
+    return np.flatnonzero(starts)
+
+
 class Paragraphs:
-    """The paragraphs of some texts that have words: owner text, place in it,
-    word count, content hash and shingle hashes."""
-
-    def __init__(self, texts: list[bytes]):
-        lines = [(i, j, line) for i, text in enumerate(texts) for j, line in enumerate(text.split(b"\n")) if line.strip()]
-        self.text = np.array([i for i, _, _ in lines], np.int64)
-        self.place = np.array([j for _, j, _ in lines], np.int64)
-        words = Words([line for _, _, line in lines])
-        self.size = np.diff(words.first) if lines else np.zeros(0, np.int64)
+    """The paragraphs of some texts that have words: owner text, place in it
+    (line, or first word of a passage), word count, content hash and shingle
+    hashes."""
+
+    def __init__(self, texts: list[bytes], lines: bool = True):
+        if lines:
+            found = [(i, j, line) for i, text in enumerate(texts) for j, line in enumerate(text.split(b"\n")) if line.strip()]
+            self.text = np.array([i for i, _, _ in found], np.int64)
+            self.place = np.array([j for _, j, _ in found], np.int64)
+            words = Words([line for _, _, line in found])
+        else:
+            words = Words(texts)
+            starts = passage_starts(words)
+            self.text = np.searchsorted(words.first, starts, "right") - 1
+            self.place = starts - words.first[self.text]
+            words.first = np.append(starts, len(words.hashes))
+        self.size = np.diff(words.first) if len(self.text) else np.zeros(0, np.int64)
         self.shingles, self.first = words.shingles(SHINGLE_WORDS)
         # The word sequence as one value: place-dependent, summed by paragraph.
         order = np.arange(len(words.hashes)) - np.repeat(words.first[:-1], np.diff(words.first))
         sums = np.concatenate([np.zeros(1, _U), np.cumsum(mix(words.hashes + order.astype(_U)), dtype=_U)])
-        self.node = mix(sums[words.first[1:]] - sums[words.first[:-1]]).view(np.int64) if lines else np.zeros(0, np.int64)
+        self.node = mix(sums[words.first[1:]] - sums[words.first[:-1]]).view(np.int64) if len(self.text) else np.zeros(0, np.int64)
 
     def bands(self, chosen: np.ndarray, count: int, rows: int) -> np.ndarray:
         """One key for each band of the ``chosen`` paragraphs."""
@@ -71,7 +102,7 @@ def _pair(left: str, right: str) -> list[Column]:
     return [F.least(left, right).alias("a"), F.greatest(left, right).alias("b")]
 
 
-def _shingle_sets(nodes: DataFrame, docs: DataFrame, sources: DataFrame) -> DataFrame:
+def _shingle_sets(nodes: DataFrame, docs: DataFrame, sources: DataFrame, lines: bool) -> DataFrame:
     """(node, shingles) for ``nodes``: each set, packed, from one document."""
     spark = docs.sparkSession
     owners = stored(sources.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "paragraph_owners")
@@ -82,7 +113,7 @@ def _shingle_sets(nodes: DataFrame, docs: DataFrame, sources: DataFrame) -> Data
         chosen = (b.filter(pa.array(by_doc.value.keep(b.column(0).to_numpy()))) for b in batches)
         seen = set()
         for batch, texts in sliced(chosen, 1):
-            found = Paragraphs(texts)
+            found = Paragraphs(texts, lines)
             use = [i for i in np.flatnonzero(by_node.value.keep(found.node)) if found.node[i] not in seen]
             seen.update(found.node[use])
             sets = [np.unique(found.shingles[found.first[i]:found.first[i + 1]]).tobytes() for i in use]
@@ -122,15 +153,24 @@ def _shareable(sets: DataFrame) -> DataFrame:
     return sets.join(own, "node", "left").select("node", size.alias("size"), (size - F.coalesce("own", F.lit(0))).alias("common"))
 
 
-def paragraph_clusters(docs: DataFrame, min_words: int = 1) -> DataFrame:
+def passage_clusters(docs: DataFrame) -> DataFrame:
+    """``paragraph_clusters`` of passages: finds shared text inside long lines
+    and across line ends. Passages of fewer than ``PASSAGE_WORDS`` words, which
+    only stand at the ends of a text, are left out."""
+    return paragraph_clusters(docs, PASSAGE_WORDS, lines=False)
+
+
+def paragraph_clusters(docs: DataFrame, min_words: int = 1, lines: bool = True) -> DataFrame:
     """Every paragraph of at least ``min_words`` words that has a near copy,
-    in the same document or another.
+    in the same document or another. Paragraphs are ``lines`` or passages.
 
-    Returns doc_id, paragraph (line number from 0), n_words, cluster (an id of
+    Returns doc_id, paragraph (line number, or number of the passage's first
+    word, from 0), n_words, cluster (an id of
     the component), kept_doc_id and removed: the first copy, by doc_id and
     line, is kept. Lines of fewer than ``SHINGLE_WORDS`` words are near copies
     if their words are equal. Null and empty texts have no paragraphs; repeated
-    rows repeat their paragraphs.
+    rows repeat their paragraphs. Rows without a doc_id are left out: nothing
+    could refer to their paragraphs.
     """
     bands, rows = tuned_bands()
     docs = docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id is not null and text is not null")
@@ -138,7 +178,7 @@ def paragraph_clusters(docs: DataFrame, min_words: int = 1) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch, texts in sliced(batches, 1):
-            found = Paragraphs(texts)
+            found = Paragraphs(texts, lines)
             use = np.flatnonzero(found.size >= min_words)
             new = np.array([i for i in use if found.node[i] not in seen and not seen.add(found.node[i])], np.int64)
             keys = [None] * len(found.node)
@@ -173,7 +213,7 @@ def paragraph_clusters(docs: DataFrame, min_words: int = 1) -> DataFrame:
     pairs = stored(members.join(centers, "key").select("node", F.explode(F.array("center", "high")).alias("pivot")).filter("node != pivot")
                    .select(*_pair("node", "pivot")).distinct(), "paragraph_pairs")
     nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
-    sets = _shingle_sets(nodes, docs, found)
+    sets = _shingle_sets(nodes, docs, found, lines)
     links = _similar(pairs, sets)
     labels = connected_components(links)
 
@@ -203,5 +243,5 @@ def paragraph_clusters(docs: DataFrame, min_words: int = 1) -> DataFrame:
 
 
 def repeated_paragraphs(spark: SparkSession, tables: str) -> DataFrame:
-    """Near-duplicate paragraphs across all ``documents``."""
-    return paragraph_clusters(spark.read.parquet(f"{tables}/documents.parquet"))
+    """Near-duplicate passages across all ``documents``."""
+    return passage_clusters(spark.read.parquet(f"{tables}/documents.parquet"))

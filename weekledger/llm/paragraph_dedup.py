@@ -39,7 +39,7 @@ PASSAGE_WORDS = 12  # passages begin at least so many words apart
 _U = np.uint64
 
 
-def tuned_bands(similarity: float = SIMILARITY, recall: float = RECALL, max_bands: int = 16) -> tuple[int, int]:
+def tuned_bands(similarity: float = SIMILARITY, recall: float = RECALL, max_bands: int = 8) -> tuple[int, int]:
     """(bands, rows a band): the widest bands, hence the fewest chance
     collisions, that find a pair at ``similarity`` with probability
     ``recall`` in at most ``max_bands`` bands."""

@@ -54,7 +54,8 @@ def test_every_shuffle_is_pre_aggregated(spark, folder):
     for report in (transactions.basket_size, loyalty.loyalty_kpi_by_tier, partner.partner_loyalty_measures,
                    ops.ops_kpi_measures, business.total_business, stores.store_base):
         lines = final_plan(report(spark, folder)).splitlines()
-        shuffles = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+        # A reused exchange is a second reader of one that is checked itself.
+        shuffles = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line and "ReusedExchange" not in line]
         assert shuffles, report.__name__
         for i in shuffles:
             assert "HashAggregate" in lines[i + 1], (report.__name__, lines[i:i + 2])

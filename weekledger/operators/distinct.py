@@ -20,12 +20,16 @@ def key_grain(df: DataFrame, cells: list[str], key: str, conds: dict[str, Column
               sums: dict[str, Column] | None = None) -> DataFrame:
     """One row per (cells, key) with a 0/1 flag per condition and optional sums.
 
-    Rows whose ``key`` is NULL are dropped: a distinct count never counts NULL.
+    A NULL ``key`` has no flags: a distinct count never counts NULL. Its rows
+    are kept rather than filtered, since a filter would move below the
+    de-duplication, and grains of several keys could no longer share it. For
+    the same reason flags come from counts: before a maximum, the optimizer
+    would drop the de-duplication and read the lines anew.
     """
-    sums = sums or {}
-    aggs = [F.max(flag(c)).alias(n) for n, c in conds.items()]
-    aggs += [F.sum(x).alias(n) for n, x in sums.items()]
-    return df.filter(F.col(key).isNotNull()).groupBy(*cells, key).agg(*aggs)
+    sums, known = sums or {}, F.col(key).isNotNull()
+    aggs = [flag(F.count(F.when(c & known, 1)) > 0).alias(n) for n, c in conds.items()]
+    aggs += [F.sum(F.when(known, x)).alias(n) for n, x in sums.items()]
+    return df.groupBy(*cells, key).agg(*aggs)
 
 
 def roll_up_grain(grain: DataFrame, cells: list[str], counts: list[str],
@@ -49,15 +53,16 @@ def cell_measures(lines: DataFrame, cells: list[str], *,
     invoices, guests and any ``other_counts`` keys (key column -> counts).
 
     ``lines`` must be de-duplicated when sums are asked for; sums aggregate
-    them straight to the cells. Distinct counts read ``distinct_source`` (the
-    same rows before de-duplication, when given): exact copies cannot change
-    a distinct count, so no de-duplication is needed there, and every grain
-    shuffles only map-side partial aggregates. The roll-ups are stacked and
+    them straight to the cells, and the distinct counts start from the same
+    shuffle of de-duplicated lines, so the fact is read once. Without sums
+    distinct counts read ``distinct_source`` (the same rows before
+    de-duplication, when given): exact copies cannot change a distinct count.
+    Every grain shuffles only map-side partial aggregates. The roll-ups are stacked and
     merged by cell, which keeps NULL cell values as ordinary groups. Missing
     sums and counts come out as 0.
     """
     sums = sums or {}
-    source = lines if distinct_source is None else distinct_source
+    source = lines if sums or distinct_source is None else distinct_source
     parts = []
     if sums:
         aggs = [F.sum(x).alias(n) for n, x in sums.items()]

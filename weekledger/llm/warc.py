@@ -115,9 +115,11 @@ def write_archives(pages: DataFrame, folder: str, min_shared_bytes: int = MIN_SH
     new files under ``folder``, a URI that all tasks reach, and return the
     files (path, records).
 
-    A null page has an empty payload. Only files listed in the result belong
+    A null page has an empty payload. Pages without a page_id are left out:
+    records are named by it. Only files listed in the result belong
     to the archive: a task that is run again writes files of its own.
     """
+    pages = pages.filter("page_id is not null")
     dictionary = build_dictionary(pages)
     own = pages.select(F.col("page_id").cast("long"), "url", "html", F.sha1(F.coalesce("html", F.lit("")).cast("binary")).alias("sha1"),
                        F.octet_length(F.coalesce("html", F.lit(""))).alias("size"))

@@ -4,6 +4,11 @@ Each stage takes (spark, docs, tables) and returns a DataFrame; ``run`` writes
 every stage's result to the shared folder and hands the next stage the table
 read back, so a stage that fails can start again from its input. All stages but
 the last return the columns of ``documents``.
+
+Null and empty texts are clean and have no copies: they pass every stage and end
+without pieces. Rows without a doc_id can't be rejected by it and stay, repeated
+rows stay or go together, further columns are carried along, and empty tables
+give an empty result.
 """
 
 from __future__ import annotations

@@ -190,6 +190,54 @@ def test_benchmark_passes_share_their_weights(spark, monkeypatch):
     assert {pair[:2] for pair in found[0]} == {(1, 8), (2, 3)}
 
 
+def test_benchmark_matches_equal_brute_force(spark):
+    rng = random.Random(23)
+    intros, passage = [rng.choices(VOCABULARY, k=14) for _ in range(2)], rng.choices(VOCABULARY, k=6)
+    # Items that start with one of two common introductions, some that repeat a passage.
+    items = [intros[i % 2] + rng.choices(VOCABULARY, k=rng.choice([60, 80])) + passage * (i % 5 == 0) * 3 for i in range(60)]
+    texts = []
+    for i, item in enumerate(items):
+        copy = intros[(i + i // 2) % 2] + item[14:]
+        for at in rng.sample(range(14, len(copy)), i % 4 // 3):
+            copy[at] = "changed"
+        texts.append(rng.choices(VOCABULARY, k=i % 4 * 9) + copy[:len(copy) - i % 3] + rng.choices(VOCABULARY, k=i % 3 * 8))
+
+    def bag(words):
+        return Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4))
+
+    bags = [bag(item) for item in items]
+    holders = Counter(shingle for b in bags for shingle in b)
+    weight = {shingle: 1 / (1 + np.log(n)) for shingle, n in holders.items()}
+
+    def similarity(a, b):
+        both, either = (sum(weight.get(s, 1) * n for s, n in c.items()) for c in (a & b, a | b))
+        return both / either
+
+    expected = {}
+    for number, text in enumerate(texts):
+        for item, words in enumerate(items):
+            size = min(len(words), len(text))
+            best = max(similarity(bag(text[at:at + size]), bags[item]) for at in range(len(text) - size + 1))
+            if best >= 0.8:
+                expected[number, item] = round(best, 9)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): round(r["similarity"], 9) for r in decontamination.benchmark_matches(docs, table).collect()}
+    assert found == expected
+    assert 30 < len(found) < 60
+
+
+def test_leaks_with_another_common_introduction(spark):
+    rng = random.Random(24)
+    intros, own = [rng.choices(VOCABULARY, k=40) for _ in range(2)], [rng.choices(VOCABULARY, k=90) for _ in range(300)]
+    # An introduction's 36 shingles weigh 1 / (1 + ln 150) each: similarity 0.81.
+    items, docs = (spark.createDataFrame([(i, " ".join(intros[(i + other) % 2] + words)) for i, words in enumerate(own)], schema)
+                   for other, schema in enumerate(["item_id long, text string", "doc_id long, text string"]))
+    found = decontamination.benchmark_matches(docs, items).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(i, i) for i in range(300)]
+    assert all(0.8 <= r["similarity"] < 0.82 for r in found)
+
+
 def test_classifiers_on_held_out_rows(spark):
     rng, rows, labels = random.Random(9), [], []
     for i in range(500):

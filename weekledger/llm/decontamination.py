@@ -12,8 +12,8 @@ with several, each reads them once more for the weights it needs.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
 
@@ -22,24 +22,39 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekledger.llm.spans import BLOCK_BYTES, Words, blocks, encoded, sliced
+from weekledger.llm.spans import BLOCK_BYTES, Words, blocks, mix, sliced
 from weekledger.llm.storage import stored, without_ids
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 ITEMS_PER_PASS = 5_000
+# Bags of similarity 0.8 share at least 8/9 of their weight, which makes 9.7
+# differing bits on average; about one such pair in 1,500 differs in over 19.
 RADIUS = 19
+WINDOWS_AT_ONCE = 4_096
 BLOCK_BITS = (13, 13, 13, 13, 12)  # one block of five is within 19 // 5 = 3 bits
 _SCHEMA = "doc_id long, item_id long, similarity double, first_word long, n_words long"
 
 
-def simhash(shingles: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """SimHash fingerprints of the shingle runs [start, end): the majority of
-    each bit over the run, repeated shingles counting each time."""
-    bits = np.unpackbits(shingles.view(np.uint8).reshape(-1, 8), axis=1).astype(np.int32)
-    total = np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(bits, axis=0, dtype=np.int32)])
-    ones = 2 * (total[end] - total[start]) > (end - start)[:, None]
-    return np.packbits(ones, axis=1).view(np.uint64).ravel()
+def simhash(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """SimHash fingerprints of the rows of ``shingles``: the majority of each
+    bit, where a shingle votes with the root of its weight.
+
+    Bags that share a part p of their weight then correlate by p and differ in
+    64 * arccos(p) / pi bits on average. A shingle's second occurrence in a row
+    votes as a shingle of its own, as the similarity of bags counts it.
+    """
+    order = np.argsort(shingles, axis=1, kind="stable")
+    shingles, votes = (np.take_along_axis(x, order, 1) for x in (shingles, np.sqrt(weights)))
+    place = np.tile(np.arange(shingles.shape[1]), (len(shingles), 1))
+    fresh = np.ones(shingles.shape, bool)
+    fresh[:, 1:] = shingles[:, 1:] != shingles[:, :-1]
+    if not fresh.all():
+        repeat = place - np.maximum.accumulate(np.where(fresh, place, 0), axis=1)
+        shingles = np.where(fresh, shingles, mix(shingles + repeat.astype(np.uint64)))
+    bits = np.unpackbits(np.ascontiguousarray(shingles).view(np.uint8).reshape(*shingles.shape, 8), axis=2)
+    ones = np.einsum("ws,wsb->wb", votes, bits)
+    return np.packbits(2 * ones > votes.sum(axis=1)[:, None], axis=1).view(np.uint64).ravel()
 
 
 class HammingIndex:
@@ -88,15 +103,31 @@ class HammingIndex:
         return found // len(self.prints), found % len(self.prints)
 
 
+@dataclass
+class ItemGroup:
+    """Items of ``size`` words: a row of shingles of ``width`` words for each,
+    the least weight of a row, and the index of their fingerprints."""
+
+    width: int
+    size: int
+    ids: list[int]
+    shingles: np.ndarray
+    lightest: float
+    index: HammingIndex | None = None
+
+
 class ItemIndex:
-    """The items of one pass, by length in words, ready for matching."""
+    """The items of one pass, by length in words, ready for matching.
+
+    Until ``weigh`` has set the weights of shingles that more than one item
+    holds, all weigh 1, and only ``met`` may be used.
+    """
 
     def __init__(self, ids: list[int], texts: list[bytes], least: float):
         words = Words(texts)
         sizes = np.diff(words.first)
         shingles, first = words.shingles(SHINGLE_WORDS)
-        self.least = least  # no shingle weighs less
-        self.weights: dict[int, float] = {}  # of shingles that don't weigh 1
+        self.keys, self.weights = np.zeros(0, np.uint64), np.zeros(0)
         self.known = {}
         self.groups = []
         for width in sorted({min(SHINGLE_WORDS, int(s)) for s in sizes if s}):
@@ -104,32 +135,44 @@ class ItemIndex:
             self.known[width] = np.sort(np.concatenate([shingles[first[i]:first[i + 1]] for i in own]))
             for size in sorted(set(sizes[own].tolist())):
                 same = own[sizes[own] == size]
-                prints = simhash(shingles, first[same], first[same + 1])
-                bags = [Counter(shingles[first[i]:first[i + 1]].tolist()) for i in same]
-                self.groups.append((width, size, HammingIndex(prints), [ids[i] for i in same], bags))
-
-    def similarity(self, a: Counter, b: Counter) -> float:
+                rows = shingles[first[same][:, None] + np.arange(size - width + 1)]
+                self.groups.append(ItemGroup(width, size, [ids[i] for i in same], rows, least * rows.shape[1]))
+
+    def weigh(self, keys: np.ndarray, weights: np.ndarray) -> None:
+        """Set the weights of the shingles ``keys`` and index the items."""
+        order = np.argsort(keys)
+        self.keys, self.weights = keys[order], weights[order]
+        for group in self.groups:
+            worth = self.weight(group.shingles)
+            group.lightest = worth.sum(axis=1).min()
+            group.index = HammingIndex(simhash(group.shingles, worth))
+
+    def weight(self, shingles: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return np.ones(shingles.shape)
+        at = np.minimum(np.searchsorted(self.keys, shingles), len(self.keys) - 1)
+        return np.where(self.keys[at] == shingles, self.weights[at], 1.0)
+
+    def similarity(self, a: np.ndarray, b: np.ndarray) -> float:
         """Weighted Jaccard similarity of two shingle bags."""
-        both = either = 0.0
-        for s in a.keys() | b.keys():
-            weight = self.weights.get(s, 1.0)
-            both += weight * min(a[s], b[s])
-            either += weight * max(a[s], b[s])
-        return both / either
+        keys, which = np.unique(np.concatenate([a, b]), return_inverse=True)
+        left, right = (np.bincount(w, minlength=len(keys)) for w in (which[:len(a)], which[len(a):]))
+        weight = self.weight(keys)
+        return float(weight @ np.minimum(left, right) / (weight @ np.maximum(left, right)))
 
     def matches(self, texts: list[bytes]) -> Iterator[tuple[int, int, float, int, int]]:
         """(text, item id, similarity, first word, words) of the best window
         for every text and item that match."""
         best: dict[tuple[int, int], tuple[float, int, int]] = {}
-        for text, shingles, run, start, size, (index, ids, bags) in self._windows(texts):
-            low = start[0]
-            prints = simhash(shingles[low:start[-1] + run], start - low, start - low + run)
-            for query, item in zip(*index.near(prints), strict=True):
-                at = int(start[query])
-                similarity = self.similarity(Counter(shingles[at:at + run].tolist()), bags[item])
-                found = (similarity, -at, size)
-                if similarity >= SIMILARITY and found > best.get((text, ids[item]), (0,)):
-                    best[text, ids[item]] = found
+        for text, shingles, run, starts, size, group in self._windows(texts):
+            windows = np.lib.stride_tricks.sliding_window_view(shingles, run)
+            for start in np.split(starts, range(WINDOWS_AT_ONCE, len(starts), WINDOWS_AT_ONCE)):
+                rows = windows[start]
+                for query, item in zip(*group.index.near(simhash(rows, self.weight(rows))), strict=True):
+                    similarity = self.similarity(rows[query], group.shingles[item])
+                    found = (similarity, -int(start[query]), size)
+                    if similarity >= SIMILARITY and found > best.get((text, group.ids[item]), (0,)):
+                        best[text, group.ids[item]] = found
         for (text, item), (similarity, start, size) in best.items():
             yield text, item, similarity, -start, size
 
@@ -138,28 +181,28 @@ class ItemIndex:
         found = [shingles[start[0]:start[-1] + run] for _, shingles, run, start, _, _ in self._windows(texts)]
         return np.unique(np.concatenate([np.zeros(0, np.uint64), *found]))
 
-    def _windows(self, texts: list[bytes]) -> Iterator[tuple]:
+    def _windows(self, texts: list[bytes]) -> Iterator[tuple[int, np.ndarray, int, np.ndarray, int, ItemGroup]]:
         """For every text and group of items of one length: the text's
         shingles, how many a window has, where windows start that share enough
-        shingles with any items, their words, and the group."""
+        weight with any items, their words, and the group."""
         words = Words(texts)
         for width, known in self.known.items():
             shingles, first = words.shingles(width)
             at = np.searchsorted(known, shingles)
-            hit = known[np.minimum(at, len(known) - 1)] == shingles
-            for text in np.unique(np.searchsorted(first, np.flatnonzero(hit), "right") - 1).tolist():
-                total = np.concatenate([[0], np.cumsum(hit[first[text]:first[text + 1]])])
+            hit = np.flatnonzero(known[np.minimum(at, len(known) - 1)] == shingles)
+            worth = np.zeros(len(shingles))
+            worth[hit] = self.weight(shingles[hit])
+            for text in np.unique(np.searchsorted(first, hit, "right") - 1).tolist():
+                total = np.concatenate([[0], np.cumsum(worth[first[text]:first[text + 1]])])
                 n_words = int(words.first[text + 1] - words.first[text])
-                for own_width, size, *group in self.groups:
-                    if own_width != width:
+                for group in self.groups:
+                    if group.width != width:
                         continue
                     # A text shorter than the item is one window.
-                    used = min(size, n_words)
+                    used = min(group.size, n_words)
                     run = used - width + 1
-                    # Weights differ by rarity, so the number of shared shingles only
-                    # has to reach the share that the lightest weights would allow.
-                    shared = total[run:] - total[:-run]
-                    start = np.flatnonzero(shared >= max(1, SIMILARITY * self.least * (size - width + 1)))
+                    # Similar bags share this part of the item's weight; sums are rounded.
+                    start = np.flatnonzero(total[run:] - total[:-run] >= SIMILARITY * group.lightest - 1e-6)
                     if len(start):
                         yield text, shingles[first[text]:first[text + 1]], run, start, used, group
 
@@ -182,8 +225,8 @@ def _weight(holders: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.log(holders))
 
 
-def _weights(docs: DataFrame, index: ItemIndex, repeated: DataFrame, alone: bool) -> dict[int, float]:
-    """The weights of the ``repeated`` shingles that a comparison with the
+def _weights(docs: DataFrame, index: ItemIndex, repeated: DataFrame, alone: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles and weights of the ``repeated`` shingles that a comparison with the
     items of ``index`` can meet: their own and, unless these are ``alone``,
     those of other items in the windows of documents."""
     own = np.unique(np.concatenate([np.zeros(0, np.uint64), *index.known.values()]))
@@ -198,7 +241,7 @@ def _weights(docs: DataFrame, index: ItemIndex, repeated: DataFrame, alone: bool
         wanted = wanted.unionByName(docs.select("text").mapInArrow(met, "shingle long"))
     found = repeated.join(wanted.distinct(), "shingle", "left_semi").select("shingle", "holders").toArrow()
     keys, holders = (found.column(c).to_numpy() for c in ("shingle", "holders"))
-    return dict(zip(keys.view(np.uint64).tolist(), _weight(holders).tolist(), strict=True))
+    return keys.view(np.uint64), _weight(holders)
 
 
 def benchmark_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -222,7 +265,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
         rows = usable.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).collect()
         if rows:
             index = ItemIndex([r[0] for r in rows], [r[1].encode() for r in rows], least)
-            index.weights = _weights(docs, index, repeated, passes == 1)
+            index.weigh(*_weights(docs, index, repeated, passes == 1))
             found.append(_scan(docs, index))
     return reduce(DataFrame.unionByName, found)
 
@@ -231,8 +274,8 @@ def _scan(docs: DataFrame, index: ItemIndex) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, texts = batch.column(0).to_pylist(), encoded(batch.column(1))
+        for batch, texts in sliced(batches, 1):
+            ids = batch.column(0).to_pylist()
             rows = [(ids[low + text], *rest) for low, high in blocks(texts)
                     for text, *rest in shared.value.matches(texts[low:high])]
             columns = zip(*rows, strict=True) if rows else [[]] * 5

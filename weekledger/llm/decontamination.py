@@ -115,6 +115,14 @@ class ItemGroup:
     lightest: float
     index: HammingIndex | None = None
 
+    def __post_init__(self):
+        self.known = np.unique(self.shingles)
+
+
+def _among(known: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    """Which ``shingles`` are in the sorted array ``known``."""
+    return known[np.minimum(np.searchsorted(known, shingles), len(known) - 1)] == shingles
+
 
 class ItemIndex:
     """The items of one pass, by length in words, ready for matching.
@@ -184,16 +192,16 @@ class ItemIndex:
     def _windows(self, texts: list[bytes]) -> Iterator[tuple[int, np.ndarray, int, np.ndarray, int, ItemGroup]]:
         """For every text and group of items of one length: the text's
         shingles, how many a window has, where windows start that share enough
-        weight with any items, their words, and the group."""
+        weight with the group's items, their words, and the group."""
         words = Words(texts)
         for width, known in self.known.items():
             shingles, first = words.shingles(width)
-            at = np.searchsorted(known, shingles)
-            hit = np.flatnonzero(known[np.minimum(at, len(known) - 1)] == shingles)
+            hit = np.flatnonzero(_among(known, shingles))
             worth = np.zeros(len(shingles))
             worth[hit] = self.weight(shingles[hit])
             for text in np.unique(np.searchsorted(first, hit, "right") - 1).tolist():
-                total = np.concatenate([[0], np.cumsum(worth[first[text]:first[text + 1]])])
+                own, gain = shingles[first[text]:first[text + 1]], worth[first[text]:first[text + 1]]
+                total = np.cumsum(np.append(0, gain))
                 n_words = int(words.first[text + 1] - words.first[text])
                 for group in self.groups:
                     if group.width != width:
@@ -202,9 +210,14 @@ class ItemIndex:
                     used = min(group.size, n_words)
                     run = used - width + 1
                     # Similar bags share this part of the item's weight; sums are rounded.
-                    start = np.flatnonzero(total[run:] - total[:-run] >= SIMILARITY * group.lightest - 1e-6)
+                    least = SIMILARITY * group.lightest - 1e-6
+                    if (total[run:] - total[:-run]).max() < least:
+                        continue
+                    # The same with the shingles of this group's items alone.
+                    held = np.cumsum(np.append(0, gain * _among(group.known, own)))
+                    start = np.flatnonzero(held[run:] - held[:-run] >= least)
                     if len(start):
-                        yield text, shingles[first[text]:first[text + 1]], run, start, used, group
+                        yield text, own, run, start, used, group
 
 
 def _repeated_shingles(items: DataFrame) -> DataFrame:

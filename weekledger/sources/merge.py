@@ -99,7 +99,9 @@ class MergeTarget:
             return {}
         if folders is None:
             folders = self.month_folders(months)
-        months = sorted({*months, *self._former_months(batch, {m: f for m, f in folders.items() if m not in months})})
+        first, last, merged_to = batch.agg(F.min("invoice_no"), F.max("invoice_no"), F.max(F.unix_micros("loaded_at"))).first()
+        others = [f for m, f in folders.items() if m not in months]
+        months = sorted({*months, *self._former_months(batch, others, first, last)})
         live = [folders[m] for m in months if m in folders]
         current = (self.spark.read.schema(REVENUE_LINES).parquet(*live).select(*FACT_COLUMNS) if live
                    else self.spark.createDataFrame([], REVENUE_LINES))
@@ -112,25 +114,27 @@ class MergeTarget:
                   .filter("_rn = 1").drop("_rn"))
         folder = f"{self.root}/data/batch={batch_id}/attempt={uuid.uuid4().hex}"
         # Ranges of month and invoice: a few files a month, none of them huge.
-        (merged.repartitionByRange("payment_month", "invoice_no").write.mode("overwrite")
+        (merged.repartitionByRange("payment_month", "invoice_no").sortWithinPartitions("payment_month", "invoice_no").write.mode("overwrite")
          .partitionBy("payment_month").parquet(folder))
         written = {r["payment_month"] for r in self.spark.read.parquet(folder).select("payment_month").distinct().collect()}
         if emptied := [m for m in months if m not in written]:
             # A month whose only lines moved away keeps an empty folder.
             for m in emptied:
                 merged.drop("payment_month").limit(0).write.parquet(f"{folder}/payment_month={m}")
-        merged_to = batch.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
         committed = {m: f"{folder}/payment_month={m}" for m in months}
         log_rows = [(batch_id, seq, m, path, merged_to) for m, path in committed.items()]
         (self.spark.createDataFrame(log_rows, "batch_id string, seq long, month string, path string, merged_to long")
          .coalesce(1).write.mode("append").parquet(self.log_path))
         return committed
 
-    def _former_months(self, batch: DataFrame, others: dict[str, str]) -> list[str]:
-        """Other months that hold lines of ``batch``; reads only their keys."""
+    def _former_months(self, batch: DataFrame, others: list[str], first: int, last: int) -> list[str]:
+        """Months among the folders ``others`` that hold lines of ``batch``,
+        whose invoices run from ``first`` to ``last``. Reads only keys, and of
+        files, which are sorted by invoice, only the parts within that range."""
         if not others:
             return []
-        held = self.spark.read.schema(REVENUE_LINES).parquet(*others.values()).select(*KEY, "payment_date")
+        held = (self.spark.read.schema(REVENUE_LINES).parquet(*others).select(*KEY, "payment_date")
+                .filter(F.col("invoice_no").between(first, last)))
         return [r[0] for r in held.join(batch.select(*KEY).distinct(), KEY, "left_semi")
                 .select(payment_month(F.col("payment_date"))).distinct().collect()]
 

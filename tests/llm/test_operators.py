@@ -137,6 +137,22 @@ def test_column_order_sorts_suffixes():
     assert list(common[1:]) == [len(os.path.commonprefix([a, b])) for a, b in zip(suffixes, suffixes[1:], strict=False)]
 
 
+def test_folded_anchors_keep_the_repeated_windows():
+    rng = np.random.default_rng(5)
+    width, anchor = suffix_dedup.WIDTH, suffix_dedup.ANCHOR
+    anchors = [rng.integers(97, 123, anchor, np.uint8).tobytes() for _ in range(2)]
+    sides = [rng.integers(97, 123, width - anchor, np.uint8).tobytes() for _ in range(3)]
+    # Texts around the same or different anchors that share all, some or none of what is beside them.
+    places = [72, 72, 40, 72, 0, 72]
+    parts = [sides[0] + anchors[0] + sides[1], sides[2][:36] + sides[0][36:] + anchors[0] + sides[1], sides[0][-40:] + anchors[0] + sides[1][:50],
+             sides[0] + anchors[1] + sides[1], anchors[0] + sides[2], sides[1] + anchors[1] + sides[1]]
+    short = suffix_dedup.folded(parts, places)
+    assert max(map(len, short)) == 2 * (width - anchor) + 3
+    found = suffix_dedup.repeated_starts(short, width - anchor + 3)
+    expected = suffix_dedup.repeated_starts(parts)
+    assert [f.tolist() for f in found] == [e.tolist() for e in expected] and any(e.any() for e in expected)
+
+
 def test_repeated_paragraphs(docs):
     found = paragraph_dedup.paragraph_clusters(docs).collect()
     lines = {}

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekledger.llm.components import connected_components
-from weekledger.llm.spans import Words, blocks, mix, sliced
+from weekledger.llm.spans import CACHE_BYTES, Words, blocks, mix, sliced
 from weekledger.llm.storage import IdFilter, stored, without_ids
 
 SHINGLE_WORDS = 5
@@ -41,7 +41,7 @@ _U = np.uint64
 
 def _sets(texts: list[bytes]) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
-    for low, high in blocks(texts):
+    for low, high in blocks(texts, CACHE_BYTES):
         shingles, first = Words(texts[low:high]).shingles(SHINGLE_WORDS)
         for i in range(high - low):
             own = np.sort(shingles[first[i]:first[i + 1]])

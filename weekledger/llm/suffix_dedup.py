@@ -11,8 +11,9 @@ Stretches that are equal as a whole collapse to one with a count. Different
 stretches with a common anchor form small collections, for which the
 Burrows-Wheeler order of all suffixes is built column by column: each round
 puts one more symbol of every stretch before its suffix and updates order and
-common prefixes in one sequential pass. Common prefixes of ``WIDTH`` bytes or
-more are the repeats.
+common prefixes in one sequential pass. Every window holds its stretch's anchor,
+so anchors are folded into a few symbols first. Common prefixes as long as a
+folded window are the repeats.
 """
 
 from __future__ import annotations
@@ -26,13 +27,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekledger.llm.spans import SpanHash, blocks, sliced
+from weekledger.llm.spans import CACHE_BYTES, SpanHash, blocks, sliced
 from weekledger.llm.storage import IdFilter, stored
 
 WIDTH = 200
 ANCHOR = 128
 COLLECTION = 2_048  # stretches ordered together; larger groups are split
-_PIECE = 4 << 20
+_PIECE = 1 << 20
+_MARK = 0xFE  # a byte that UTF-8 never holds
 _PLACE = np.uint64((1 << 24) - 1)
 
 
@@ -50,14 +52,15 @@ def _leftmost_least(values: np.ndarray, width: int) -> np.ndarray:
 
 class Stretches:
     """The stretches of a block of texts, one array entry each: text, anchor
-    and content hashes, and the first and last window start in the block."""
+    and content hashes, the first and last window start in the block, and how
+    far into the stretch the anchor starts."""
 
     def __init__(self, texts: list[bytes]):
         sizes = np.array([len(t) for t in texts])
         self.data = np.frombuffer(b"".join(texts), np.uint8)
         self.begin = np.cumsum(sizes) - sizes
         empty = np.zeros(0, np.int64)
-        self.text = self.first = self.last = empty
+        self.text = self.first = self.last = self.place = empty
         self.anchor = self.content = empty
         if len(self.data) < WIDTH:
             return
@@ -72,6 +75,7 @@ class Stretches:
         stop = np.concatenate([self.first[1:], [len(pick)]])
         self.text = text[self.first]
         self.last = np.minimum(stop, (self.begin + sizes)[self.text] - WIDTH + 1) - 1
+        self.place = pick[self.first] - self.first
         self.anchor = hashes[pick[self.first]].view(np.int64)
         self.content = spans(self.first, self.last + WIDTH).view(np.int64)
 
@@ -79,7 +83,7 @@ class Stretches:
 def _pieces(texts: list[bytes]) -> Iterator[tuple[int, int, list[bytes]]]:
     """(first text, offset in it, texts) blocks; a very long text comes in
     pieces that overlap so that each window lies in exactly one."""
-    for low, high in blocks(texts):
+    for low, high in blocks(texts, CACHE_BYTES):
         if high - low > 1 or len(texts[low]) <= _PIECE:
             yield low, 0, texts[low:high]
         else:
@@ -127,6 +131,18 @@ def column_order(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return start, common[:-1]
 
 
+def folded(parts: list[bytes], places: list[int]) -> list[bytes]:
+    """``parts`` with the anchor that starts at each one's place folded into
+    three symbols: a mark that no text holds and a number, the same for equal
+    anchors. Windows around the anchors are equal if their folded forms are."""
+    numbers: dict[bytes, int] = {}
+    out = []
+    for part, at in zip(parts, places, strict=True):
+        number = numbers.setdefault(part[at:at + ANCHOR], len(numbers))
+        out.append(part[:at] + bytes([_MARK, number >> 7, number & 127]) + part[at + ANCHOR:])
+    return out
+
+
 def repeated_starts(parts: list[bytes], width: int = WIDTH) -> list[np.ndarray]:
     """For each part, which window starts hold a string that starts anywhere
     else in ``parts`` too."""
@@ -180,15 +196,15 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({
                     "anchor": pa.array(found.anchor[use]), "content": pa.array(found.content[use]),
                     "text_key": pa.array(keys[low + found.text[use]]), "start": pa.array(first + shift),
-                    "windows": pa.array(last - first + 1), "part": pa.array(parts, pa.binary())})
+                    "windows": pa.array(last - first + 1), "place": pa.array(found.place[use]), "part": pa.array(parts, pa.binary())})
 
-    located = stored(texts.mapInArrow(locate, "anchor long, content long, text_key long, start long, windows long, part binary")
+    located = stored(texts.mapInArrow(locate, "anchor long, content long, text_key long, start long, windows long, place long, part binary")
                      .join(shared, "anchor", "left_semi"), "repeat_stretches")
-    equal = located.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min("part").alias("part"))
+    equal = located.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min("place").alias("place"), F.min("part").alias("part"))
     equal = stored(equal, "repeat_contents")
     whole = equal.filter("n > 1").select("anchor", "content", F.lit(0).cast("long").alias("low"), F.lit(None).cast("long").alias("high"))
     ranges = whole.unionByName(_partial_repeats(equal.join(shared.filter("varied"), "anchor", "left_semi")))
-    return (located.drop("part").join(ranges, ["anchor", "content"])
+    return (located.drop("place", "part").join(ranges, ["anchor", "content"])
             .select("text_key", (F.col("start") + F.col("low")).alias("start"),
                     (F.col("start") + F.coalesce("high", "windows") - 1 + WIDTH).alias("stop")))
 
@@ -208,7 +224,7 @@ def _partial_repeats(parts: DataFrame) -> DataFrame:
         held, size = [], 0
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if size >= 512 and row[:1] + row[4:] != held[-1][:1] + held[-1][4:]:
+                if size >= 512 and row[:2] != held[-1][:2]:
                     yield from resolve(held)
                     held, size = [], 0
                 held.append(row)
@@ -218,7 +234,8 @@ def _partial_repeats(parts: DataFrame) -> DataFrame:
 
     def resolve(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
         out = []
-        for (anchor, content, n, part, collections, _), repeated in zip(rows, repeated_starts([r[3] for r in rows]), strict=True):
+        short = folded([r[5] for r in rows], [r[4] for r in rows])
+        for (anchor, _, content, n, _, part, collections), repeated in zip(rows, repeated_starts(short, WIDTH - ANCHOR + 3), strict=True):
             if n == 1:
                 out += [(anchor, content, int(a), int(b), None) for a, b in _runs(repeated)]
             if collections > 1:
@@ -228,7 +245,7 @@ def _partial_repeats(parts: DataFrame) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*out, strict=True) if out else [[]] * 5)],
                                          ["anchor", "content", "low", "high", "window"])
 
-    found = stored(split.select("anchor", "content", "n", "part", "collections", "collection")
+    found = stored(split.select("anchor", "collection", "content", "n", "place", "part", "collections")
                    .repartition("anchor", "collection").sortWithinPartitions("anchor", "collection")
                    .mapInArrow(order, "anchor long, content long, low long, high long, window long"), "repeat_windows")
     open_windows = found.filter("window is not null")

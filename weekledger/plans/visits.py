@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from weekledger.functions.filters import is_sale
 from weekledger.functions.measures import ratio
+from weekledger.operators.dedupe import spread
 from weekledger.operators.reshape import explode_groups
 from weekledger.plans.loyalty import tier_groups, with_tiers
 from weekledger.plans.scope import SQL_BRANCH, SQL_OPEN, scoped_lines, setup
@@ -46,8 +47,12 @@ def visit_frequency_history(spark: SparkSession, source: str | Tables, first: da
     t, p = setup(spark, source, None)
     lines = with_tiers(t, scoped_lines(t, p, [], line_cols=["invoice_no", "guest_code", "tier_id"], brand=False))
     who = F.array(F.struct(F.lit("guests").alias("what"), F.col("guest_code").alias("id")), F.struct(F.lit("transactions").alias("what"), F.col("invoice_no").alias("id")))
-    days = (lines.withColumn("who", F.explode(who)).select("who.*", "tier_name", "payment_date").filter("id is not null").distinct())
-    days = explode_groups(days, "tier_name", tier_groups(p)).distinct()
+    days = (lines.withColumn("who", F.explode(who)).select("who.*", "tier_name", "payment_date").filter("id is not null"))
+    # By day too, as the lines without a guest share one guest code.
+    days = explode_groups(spread(days, t.lines, "what", "id", "payment_date").distinct(), "tier_name", tier_groups(p))
+    # Of several rows of one day only the last has a stretch: the others end
+    # before they begin.
+    days = spread(days, t.lines, "what", "tier_name", "id")
     begins = _first_week_end(F.col("payment_date"))
     following = F.lead("payment_date").over(Window.partitionBy("what", "tier_name", "id").orderBy("payment_date"))
     stretches = (days.withColumn("next", following)

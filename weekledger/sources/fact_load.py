@@ -6,16 +6,15 @@ unknown centers to a quarantine table with a reason; write the clean fact
 partitioned by payment month. Both outputs are overwritten, so a rerun on the
 same input gives the same tables.
 
-Layout for scale: double loads are removed first by a hash aggregation over
-all columns (copies are equal in every column), which drops copies inside
-each task before shuffling, so even a burst of copies of one line cannot
-overload a task. The unique lines are then range-partitioned on
-(payment_month, invoice_no) into about as many partitions as the input has
-splits: each task holds a contiguous key range, i.e. mostly a single month,
-so the write emits roughly one file per input split instead of one per task
-and month, and a large month is spread over many tasks. The quarantine path
-filters first (anti-join on the small center keys), so only unknown-center
-lines reach its shuffle.
+Layout for scale: lines are shuffled once, by ranges of (payment_month,
+invoice_no, line_no), into a few partitions for each input split. Copies of a
+line are equal in every column and meet in one partition, where a hash
+aggregation over all columns drops them; it holds a part of a split, whatever
+the size of the input. Each task has a contiguous key range, i.e. mostly a
+single month, so the write emits about one file per task instead of one per
+task and month, and a large month or invoice is spread over many tasks. The
+quarantine path filters first (anti-join on the small center keys), so only
+unknown-center lines reach its shuffle.
 """
 
 from __future__ import annotations
@@ -36,9 +35,10 @@ def payment_month(d) -> F.Column:
 
 def clean_lines(raw: DataFrame, center_ids: DataFrame, partitions: int) -> DataFrame:
     return (raw.join(center_ids, "center_id", "left_semi")
-            .select(*FACT_COLUMNS).distinct()
+            .select(*FACT_COLUMNS)
             .withColumn("payment_month", payment_month(F.col("payment_date")))
-            .repartitionByRange(partitions, "payment_month", "invoice_no"))
+            .repartitionByRange(partitions, "payment_month", "invoice_no", "line_no")
+            .distinct())
 
 
 def quarantined_lines(raw: DataFrame, center_ids: DataFrame) -> DataFrame:
@@ -52,11 +52,11 @@ def load_fact(spark: SparkSession, source_folder: str, fact_path: str, quarantin
     """Build the clean fact at ``fact_path`` and the quarantine at
     ``quarantine_path`` from ``<source_folder>/revenue_lines.parquet``.
 
-    ``partitions`` (output tasks, about the number of files) defaults to the
-    number of input splits."""
+    ``partitions`` (output tasks, about the number of files) defaults to
+    eight for each input split."""
     raw = read_table(spark, source_folder, "revenue_lines", verify=True)
     center_ids = read_table(spark, source_folder, "centers").select("center_id")
-    n = partitions or max(1, raw.rdd.getNumPartitions())
+    n = partitions or 8 * max(1, raw.rdd.getNumPartitions())
     (clean_lines(raw, center_ids, n)
      .write.mode("overwrite").partitionBy("payment_month").parquet(fact_path))
     quarantined_lines(raw, center_ids).write.mode("overwrite").parquet(quarantine_path)

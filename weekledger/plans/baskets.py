@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from weekledger.functions.calendar import week_start_col
 from weekledger.functions.filters import is_sale
 from weekledger.functions.measures import ratio
+from weekledger.operators.dedupe import spread
 from weekledger.plans.scope import setup
 from weekledger.sources.tables import Tables
 
@@ -46,7 +47,8 @@ def basket_size_quantiles(spark: SparkSession, source: str | Tables) -> DataFram
     memory than others.
     """
     t, _ = setup(spark, source, None)
-    lines = t.dedupe(t.lines.filter(is_sale()).select("invoice_no", "line_no", "center_id", "payment_date", "revenue"))
+    lines = t.lines.filter(is_sale()).select("invoice_no", "line_no", "center_id", "payment_date", "revenue")
+    lines = t.dedupe(spread(lines, t.lines, "invoice_no"))
     baskets = lines.groupBy(week_start_col(F.col("payment_date")).alias("week_start"), "center_id", "invoice_no").agg(F.sum("revenue").cast("double").alias("value"))
     found = baskets.groupBy("week_start", "center_id").agg(F.count("*").alias("baskets"), F.percentile_approx("value", [0.1, 0.5, 0.9], 2000).alias("q"))
     return found.select("week_start", "center_id", "baskets", *[F.col("q")[i].alias(name) for i, name in enumerate(("p10", "p50", "p90"))])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.fixtures import write_tables
 from weekledger.params import ReportParams
-from weekledger.plans import backfill, business
+from weekledger.plans import backfill, baskets, business, visits
 from weekledger.sources import fact_load, merge
 from weekledger.sources.tables import SchemaMismatch, read_table
 from weekledger.streaming.daily_sales import daily_center_sales, read_daily_sales, run_daily_sales_stream
@@ -126,6 +126,27 @@ def test_merge_moves_a_line_to_its_corrected_month(spark, tmp_path):
     assert _state(target.read()) == [(1, 1, "12.0000")]
 
 
+def test_merge_leaves_months_without_earlier_versions_as_they_are(spark, tmp_path):
+    t0 = datetime(2024, 3, 2, 3)
+    row = dict(line_no=1, payment_date=date(2024, 2, 5), revenue=D("10"))
+    lines = [dict(row, invoice_no=1, loaded_at=t0), dict(row, invoice_no=2, loaded_at=t0 + timedelta(days=40))]
+    folder = write_tables(spark, str(tmp_path / "in"), lines=lines)
+    target = merge.merge_in_batches(spark, read_table(spark, folder, "revenue_lines"), str(tmp_path / "out"))
+    first, second = target.month_folders()["2024-02"]
+    assert "batch=2024-03" in first and "batch=2024-04" in second
+    assert [k[0] for k in _state(target.read())] == [1, 2]
+
+
+def test_lines_are_shuffled_before_copies_are_dropped(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    lines, centers = (read_table(spark, folder, name) for name in ("revenue_lines", "centers"))
+    for df in (fact_load.clean_lines(lines, centers.select("center_id"), 4), baskets.basket_size_quantiles(spark, folder),
+               visits.visit_frequency_history(spark, folder)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        first = max(plan.rfind("Exchange hashpartitioning"), plan.rfind("Exchange rangepartitioning"))
+        assert first > 0 and "HashAggregate" not in plan[first:]
+
+
 def test_first_comparable_week(spark, data_root, tmp_path):
     from weekledger.sources.tables import Tables
     assert backfill.first_comparable_week_end(Tables(spark, os.path.join(data_root, "sf0.001"))) == date(2022, 9, 4)

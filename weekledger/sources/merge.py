@@ -4,12 +4,13 @@ The target is keyed by (invoice_no, line_no) and keeps, per key, the row with
 the greatest ``loaded_at``. It is stored as month partitions by payment date
 plus a commit log:
 
-* each batch rewrites only the payment months it touches (late lines reach
-  back at most a few months), into a new folder named for the batch and
-  attempt, never over live files;
-* it then appends one commit row per rewritten month (batch id, month,
-  folder, highest ``loaded_at`` merged so far). A month's current data is the
-  folder of its latest commit.
+* each batch adds its lines to the payment months they belong to, in a new
+  folder named for the batch and attempt, never over live files. Only months
+  that hold an earlier version of one of its lines are rewritten with it;
+* it then appends one commit row per month it wrote (batch id, month, folder,
+  highest ``loaded_at`` merged so far, whether the folder replaces the month).
+  A month's current data are the folders of its commits from the latest
+  replacing one on.
 
 A restarted or repeated job reads on from the highest merged ``loaded_at``,
 that moment included, so later deliveries of a load day or month are merged
@@ -35,6 +36,8 @@ from weekledger.sources.fact_load import FACT_COLUMNS, payment_month
 from weekledger.sources.tables import REVENUE_LINES, read_table
 
 KEY = ["invoice_no", "line_no"]
+FEW_KEYS = 500_000  # sent to every task instead of shuffling the target's keys
+COMMITS = "batch_id string, seq long, month string, path string, merged_to long, replaces boolean"
 
 
 class MergeTarget:
@@ -47,7 +50,7 @@ class MergeTarget:
 
     def commits(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self.log_path)
+            return self.spark.read.schema(COMMITS).parquet(self.log_path)
         except AnalysisException:
             return None
 
@@ -66,77 +69,81 @@ class MergeTarget:
         top = log.agg(F.max("merged_to"), F.max("seq")).first()
         return top[0], top[1] + 1
 
-    def month_folders(self, months: Iterable[str] | None = None) -> dict[str, str]:
-        """Current folder per payment month (latest commit wins)."""
+    def month_folders(self) -> dict[str, list[str]]:
+        """Current folders per payment month."""
         log = self.commits()
-        if log is None:
-            return {}
-        if months is not None:
-            log = log.filter(F.col("month").isin(list(months)))
-        latest = Window.partitionBy("month").orderBy(F.col("seq").desc())
-        rows = (log.withColumn("rn", F.row_number().over(latest)).filter("rn = 1")
-                .select("month", "path").collect())
-        return {r["month"]: r["path"] for r in rows}
-
-    def read(self, months: Iterable[str] | None = None) -> DataFrame:
-        folders = self.month_folders(months)
-        if not folders:
+        folders: dict[str, list[str]] = {}
+        for r in log.orderBy("seq").collect() if log is not None else []:
+            folders[r["month"]] = [r["path"]] if r["replaces"] in (None, True) else [*folders.get(r["month"], []), r["path"]]
+        return folders
+
+    def _lines(self, folders: Iterable[list[str]]) -> DataFrame:
+        paths = [path for month in folders for path in month]
+        if not paths:
             return self.spark.createDataFrame([], REVENUE_LINES)
-        return self.spark.read.schema(REVENUE_LINES).parquet(*folders.values()).select(*FACT_COLUMNS)
-
-    def merge(self, batch: DataFrame, batch_id: str, seq: int, months: list[str] | None = None,
-              folders: dict[str, str] | None = None) -> dict[str, str]:
+        return self.spark.read.schema(REVENUE_LINES).parquet(*paths).select(*FACT_COLUMNS)
+
+    def read(self) -> DataFrame:
+        return self._lines(self.month_folders().values())
+
+    def repeated_keys(self, lines: DataFrame) -> DataFrame:
+        """Keys of ``lines`` that were loaded at several times or are in the
+        target already: only these can meet an earlier version."""
+        versions = lines.select(*KEY, "loaded_at", F.lit(False).alias("held"))
+        if folders := self.month_folders():
+            first, last = lines.agg(F.min("invoice_no"), F.max("invoice_no")).first()
+            held = self._lines(folders.values()).filter(F.col("invoice_no").between(first, last))
+            versions = versions.unionByName(held.select(*KEY, "loaded_at", F.lit(True).alias("held")))
+        return (versions.groupBy(*KEY).agg(F.min("loaded_at").alias("a"), F.max("loaded_at").alias("b"), F.bool_and("held").alias("old"), F.bool_or("held").alias("held"))
+                .filter("not old and (held or a < b)").select(*KEY))
+
+    def merge(self, batch: DataFrame, batch_id: str, seq: int, folders: dict[str, list[str]] | None = None,
+              repeated: DataFrame | None = None) -> dict[str, list[str]]:
         """Upsert ``batch`` (one batch id) and commit it.
 
-        ``months`` (the payment months in the batch) and ``folders`` (current
-        month folders) may be passed by a caller that tracks them; otherwise
-        they are read. Returns the folders this batch committed.
+        ``folders`` (current month folders) and ``repeated`` (the keys that may
+        be in the target) may be passed by a caller that tracks them; otherwise
+        they are read. Returns the current folders of the months it wrote.
         """
-        batch = batch.select(*FACT_COLUMNS).withColumn("payment_month", payment_month(F.col("payment_date")))
-        if months is None:
-            months = [r["payment_month"] for r in batch.select("payment_month").distinct().collect()]
-        if not months:
+        batch = batch.select(*FACT_COLUMNS)
+        merged_to = batch.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
+        if merged_to is None:
             return {}
         if folders is None:
-            folders = self.month_folders(months)
-        first, last, merged_to = batch.agg(F.min("invoice_no"), F.max("invoice_no"), F.max(F.unix_micros("loaded_at"))).first()
-        others = [f for m, f in folders.items() if m not in months]
-        months = sorted({*months, *self._former_months(batch, others, first, last)})
-        live = [folders[m] for m in months if m in folders]
-        current = (self.spark.read.schema(REVENUE_LINES).parquet(*live).select(*FACT_COLUMNS) if live
-                   else self.spark.createDataFrame([], REVENUE_LINES))
-        current = current.withColumn("payment_month", payment_month(F.col("payment_date")))
+            folders = self.month_folders()
+        known = batch if repeated is None else batch.join(repeated, KEY, "left_semi")
+        replaced = self._months_holding(known, folders)
         newest = Window.partitionBy(*KEY).orderBy(F.col("loaded_at").desc(), *[F.col(c) for c in FACT_COLUMNS])
-        # Exact copies go first, in a hash aggregation that drops them inside
-        # each task; the per-key ranking then sees only distinct versions.
-        merged = (current.unionByName(batch).distinct()
-                  .withColumn("_rn", F.row_number().over(newest))
-                  .filter("_rn = 1").drop("_rn"))
+        # The ranking drops copies and older versions inside each task before
+        # its shuffle, the only one that whole lines pass.
+        merged = (self._lines(folders[m] for m in replaced).unionByName(batch)
+                  .withColumn("_rn", F.row_number().over(newest)).filter("_rn = 1").drop("_rn")
+                  .withColumn("payment_month", payment_month(F.col("payment_date"))))
         folder = f"{self.root}/data/batch={batch_id}/attempt={uuid.uuid4().hex}"
-        # Ranges of month and invoice: a few files a month, none of them huge.
-        (merged.repartitionByRange("payment_month", "invoice_no").sortWithinPartitions("payment_month", "invoice_no").write.mode("overwrite")
-         .partitionBy("payment_month").parquet(folder))
-        written = {r["payment_month"] for r in self.spark.read.parquet(folder).select("payment_month").distinct().collect()}
-        if emptied := [m for m in months if m not in written]:
+        merged.write.partitionBy("payment_month").parquet(folder)
+        written = {r["payment_month"] for r in self.spark.read.parquet(folder).select(F.col("payment_month").cast("string")).distinct().collect()}
+        for m in set(replaced) - written:
             # A month whose only lines moved away keeps an empty folder.
-            for m in emptied:
-                merged.drop("payment_month").limit(0).write.parquet(f"{folder}/payment_month={m}")
-        committed = {m: f"{folder}/payment_month={m}" for m in months}
-        log_rows = [(batch_id, seq, m, path, merged_to) for m, path in committed.items()]
-        (self.spark.createDataFrame(log_rows, "batch_id string, seq long, month string, path string, merged_to long")
-         .coalesce(1).write.mode("append").parquet(self.log_path))
-        return committed
-
-    def _former_months(self, batch: DataFrame, others: list[str], first: int, last: int) -> list[str]:
-        """Months among the folders ``others`` that hold lines of ``batch``,
-        whose invoices run from ``first`` to ``last``. Reads only keys, and of
-        files, which are sorted by invoice, only the parts within that range."""
-        if not others:
+            merged.drop("payment_month").limit(0).write.parquet(f"{folder}/payment_month={m}")
+        paths = {m: f"{folder}/payment_month={m}" for m in sorted({*written, *replaced})}
+        log_rows = [(batch_id, seq, m, path, merged_to, m in replaced) for m, path in paths.items()]
+        self.spark.createDataFrame(log_rows, COMMITS).coalesce(1).write.mode("append").parquet(self.log_path)
+        return {m: [path] if m in replaced else [*folders.get(m, []), path] for m, path in paths.items()}
+
+    def _months_holding(self, lines: DataFrame, folders: dict[str, list[str]]) -> list[str]:
+        """Months of the target that hold a version of one of ``lines``. Reads
+        only keys, and shuffles them only if ``lines`` are many."""
+        if not folders:
             return []
-        held = (self.spark.read.schema(REVENUE_LINES).parquet(*others).select(*KEY, "payment_date")
-                .filter(F.col("invoice_no").between(first, last)))
-        return [r[0] for r in held.join(batch.select(*KEY).distinct(), KEY, "left_semi")
-                .select(payment_month(F.col("payment_date"))).distinct().collect()]
+        keys = lines.select(*KEY).distinct().cache()
+        count, first, last = keys.agg(F.count("*"), F.min("invoice_no"), F.max("invoice_no")).first()
+        found = []
+        if count:
+            held = self._lines(folders.values()).filter(F.col("invoice_no").between(first, last))
+            found = [r[0] for r in held.join(F.broadcast(keys) if count <= FEW_KEYS else keys, KEY, "left_semi")
+                     .select(payment_month(F.col("payment_date"))).distinct().collect()]
+        keys.unpersist()
+        return found
 
 
 def merge_in_batches(spark: SparkSession, lines: DataFrame, target_root: str,
@@ -144,10 +151,11 @@ def merge_in_batches(spark: SparkSession, lines: DataFrame, target_root: str,
     """Replay ``lines`` into the target in ``loaded_at`` order, one batch per
     load ``batch_unit`` ('day' or 'month'); resumes after a stop.
 
-    The batch list and each batch's payment months come from one small
-    aggregate; the month-to-folder map is read from the log once and then
-    kept up to date as batches commit. ``stop_after`` ends the run after that
-    many newly applied batches (to rehearse a stop and restart).
+    The batch list comes from one small aggregate, the keys with several
+    versions from one pass over all keys; the month-to-folder map is read from
+    the log once and then kept up to date as batches commit. ``stop_after``
+    ends the run after that many newly applied batches (to rehearse a stop and
+    restart).
     """
     target = MergeTarget(spark, target_root)
     unit = {"day": "DAY", "month": "MONTH"}[batch_unit]
@@ -158,11 +166,8 @@ def merge_in_batches(spark: SparkSession, lines: DataFrame, target_root: str,
     start = F.date_trunc(unit, F.col("loaded_at"))
     end = start + F.expr(f"INTERVAL 1 {unit}")
     name = F.date_format(start, "yyyy-MM-dd" if batch_unit == "day" else "yyyy-MM")
-    plan: dict = {}
-    for r in (lines.select(F.unix_micros(start).alias("b"), F.unix_micros(end).alias("e"), name.alias("id"),
-                           payment_month(F.col("payment_date")).alias("m")).distinct().orderBy("b", "m").collect()):
-        plan.setdefault((r["b"], r["e"], r["id"]), []).append(r["m"])
-    folders = target.month_folders()
+    plan = lines.select(F.unix_micros(start), F.unix_micros(end), name).distinct().collect()
+    folders, repeated = target.month_folders(), target.repeated_keys(lines).cache()
     for applied, (begin, stop, batch_id) in enumerate(sorted(plan)):
         if stop_after is not None and applied >= stop_after:
             break
@@ -170,7 +175,8 @@ def merge_in_batches(spark: SparkSession, lines: DataFrame, target_root: str,
         # other loads when files follow load order).
         batch = lines.filter((F.col("loaded_at") >= F.timestamp_micros(F.lit(begin)))
                              & (F.col("loaded_at") < F.timestamp_micros(F.lit(stop))))
-        folders.update(target.merge(batch, batch_id, next_seq + applied, months=plan[begin, stop, batch_id], folders=folders))
+        folders.update(target.merge(batch, batch_id, next_seq + applied, folders, repeated))
+    repeated.unpersist()
     return target
 
 

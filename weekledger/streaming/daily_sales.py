@@ -14,11 +14,12 @@ from weekledger.functions.filters import is_sale
 from weekledger.streaming.lines import line_stream, run_to_end, upsert_by_week
 
 COLUMNS = ["payment_date", "center_id", "invoice_no", "line_no", "revenue", "is_loyalty_payment"]
+INVOICE = ["payment_date", "center_id", "invoice_no"]
 
 
 def daily_center_sales(lines: DataFrame) -> DataFrame:
     """Per (payment_date, center_id) from de-duplicated lines."""
-    per_invoice = lines.groupBy("payment_date", "center_id", "invoice_no").agg(
+    per_invoice = lines.groupBy(*INVOICE).agg(
         F.sum(F.when(is_sale(), F.col("revenue"))).alias("revenue"),
         F.count(F.lit(1)).alias("lines"))
     return per_invoice.groupBy("payment_date", "center_id").agg(
@@ -32,7 +33,7 @@ def run_daily_sales_stream(spark: SparkSession, landing_dir: str, work_dir: str,
     """Consume all landed files into ``<work_dir>/daily_sales``; rerunning with
     the same ``work_dir`` resumes from its checkpoint. Returns the result path."""
     result = f"{work_dir}/daily_sales"
-    handler = upsert_by_week(f"{work_dir}/lines", result, COLUMNS, daily_center_sales)
+    handler = upsert_by_week(f"{work_dir}/lines", result, COLUMNS, INVOICE, daily_center_sales)
     run_to_end(line_stream(spark, landing_dir, files_per_trigger), handler, f"{work_dir}/checkpoint")
     return result
 

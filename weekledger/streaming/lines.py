@@ -40,11 +40,13 @@ def payment_week(d) -> F.Column:
     return week_start_col(d).cast("string")
 
 
-def upsert_by_week(lines_table: str, result_table: str, columns: list[str],
+def upsert_by_week(lines_table: str, result_table: str, columns: list[str], keys: list[str],
                    compute: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` handler: append the batch's ``columns`` to the lines
     table and rewrite the result partitions of the payment weeks it touched
-    with ``compute(lines of those weeks)`` (which must keep payment_date)."""
+    with ``compute(lines of those weeks)`` (which must keep payment_date).
+    Lines are shuffled once, by ``keys``; double loads are dropped there, and
+    ``compute`` can group by the same keys without another shuffle."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.select(*columns).withColumn("week", payment_week(F.col("payment_date")))
@@ -53,7 +55,7 @@ def upsert_by_week(lines_table: str, result_table: str, columns: list[str],
             return
         rows.write.mode("append").partitionBy("week").parquet(lines_table)
         affected = spark.read.parquet(lines_table).filter(F.col("week").isin(weeks))
-        (compute(affected.distinct())
+        (compute(affected.repartition(*keys).distinct())
          .withColumn("week", payment_week(F.col("payment_date")))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("week").parquet(result_table))

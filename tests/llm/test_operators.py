@@ -10,6 +10,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -81,6 +82,17 @@ def test_jaccard_join_equals_all_pairs(docs):
     assert {r["doc_id"] for r in kept.collect()} == {i for i in sets if parent[i] == i}
 
 
+def test_keys_are_unpacked_in_small_batches():
+    # Made-up keys: 3,000 sets of 50 keys, the last ten of them frequent.
+    batch = pa.RecordBatch.from_pydict({"node": pa.array(range(3000)), "n_shingles": pa.array([60] * 3000), "keys": pa.array([np.arange(50).tobytes()] * 3000),
+                                        "rare": pa.array([40] * 3000)})
+    found = list(jaccard_join.key_rows(iter([batch])))
+    assert max(part.num_rows for part in found) <= 50_000
+    rows = pa.Table.from_batches(found).to_pydict()
+    assert rows["node"] == [i for i in range(3000) for _ in range(50)] and rows["key"] == [*range(50)] * 3000
+    assert rows["size"] == [60] * 150_000 and rows["rest"] == ([60] * 40 + [20] * 10) * 3000
+
+
 def test_id_filter_holds_every_id(spark):
     ids = [*range(-50, 50), 1 << 62, -(1 << 62)]
     kept = storage.IdFilter(spark.createDataFrame([(i,) for i in ids], "id long").repartition(3), "id")

@@ -35,6 +35,8 @@ from weekledger.llm.storage import IdFilter, stored, without_ids
 SHINGLE_WORDS = 5
 PERCENT = 80
 COUNTER_BITS = 20
+SLOTS_PER_PART = 4096
+UNPACKED_SETS = 1000  # whose keys a task holds at a time
 SMALL_SET = 20  # sets below this size use single shingles only
 _U = np.uint64
 
@@ -74,16 +76,27 @@ class Frequencies:
 
 def shingle_frequencies(docs: DataFrame) -> Frequencies:
     """Count all shingles of all documents in ``2 ** COUNTER_BITS`` slots, the
-    same number for any number of documents."""
+    same number for any number of documents. Each range of slots is added up in
+    one place and reaches the driver once."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << COUNTER_BITS, np.float32)
+        total = np.zeros(1 << COUNTER_BITS, np.int64)
         for _, texts in sliced(batches, 0):
             slots = np.concatenate(list(_sets(texts))) >> _U(64 - COUNTER_BITS)
             total += np.bincount(slots.astype(np.int64), minlength=1 << COUNTER_BITS)
-        yield pa.RecordBatch.from_pydict({"counts": pa.array([total.tobytes()], pa.binary())})
+        parts = total.astype(np.uint32).reshape(-1, SLOTS_PER_PART)
+        yield pa.RecordBatch.from_pydict({"part": pa.array(np.arange(len(parts))), "counts": pa.array([p.tobytes() for p in parts], pa.binary())})
 
-    parts = docs.select("text").mapInArrow(count, "counts binary").rdd.map(lambda r: np.frombuffer(r[0], np.float32))
-    return Frequencies(parts.treeReduce(np.add) if parts.getNumPartitions() else np.zeros(1 << COUNTER_BITS))
+    def add(parts: pa.Table) -> pa.Table:
+        total = np.zeros(SLOTS_PER_PART, np.int64)
+        for counts in parts.column("counts"):
+            total += np.frombuffer(counts.as_py(), np.uint32)
+        return pa.table({"part": parts.column("part")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
+
+    kind = "part long, counts binary"
+    counts = np.zeros(1 << COUNTER_BITS, np.int64).reshape(-1, SLOTS_PER_PART)
+    for part, total in docs.select("text").mapInArrow(count, kind).groupBy("part").applyInArrow(add, kind).collect():
+        counts[part] = np.frombuffer(total, np.int64)
+    return Frequencies(counts.ravel())
 
 
 def _levels(size: int) -> set[int]:
@@ -169,24 +182,26 @@ def signatures(docs: DataFrame, frequencies: Frequencies) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "doc_id long, n_shingles long, node long, bitmap binary, keys binary, rare long")
 
 
-def _unpacked(signed: DataFrame, wanted: Broadcast | None = None) -> DataFrame:
-    """One row (key, node, size, rest) for each key of each set: rest is how
-    many shingles the set can share with one it has no earlier kind of key in
-    common with."""
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = [np.frombuffer(k, np.int64) for k in batch.column(2).to_pylist()]
-            if lists:
-                counts = [len(k) for k in lists]
-                key = np.concatenate(lists)
-                node, size, rare = (np.repeat(batch.column(i).to_numpy(), counts) for i in (0, 1, 3))
-                place = np.arange(len(key)) - np.repeat(np.cumsum(counts) - counts, counts)
-                rest = np.where(place < rare, size, size - rare)
-                use = wanted.value.keep(key) if wanted else slice(None)
-                yield pa.RecordBatch.from_pydict({"key": pa.array(key[use]), "node": pa.array(node[use]), "size": pa.array(size[use]), "rest": pa.array(rest[use])})
+def key_rows(batches: Iterator[pa.RecordBatch], wanted: Broadcast | None = None) -> Iterator[pa.RecordBatch]:
+    """One row (key, node, size, rest) for each key of each set (node, size,
+    packed keys, number of rare ones): rest is how many shingles the set can
+    share with one it has no earlier kind of key in common with. A batch holds
+    the keys of a limited number of sets."""
+    for batch in (b.slice(low, UNPACKED_SETS) for b in batches for low in range(0, b.num_rows, UNPACKED_SETS)):
+        lists = [np.frombuffer(k, np.int64) for k in batch.column(2).to_pylist()]
+        counts = [len(k) for k in lists]
+        key = np.concatenate(lists)
+        node, size, rare = (np.repeat(batch.column(i).to_numpy(), counts) for i in (0, 1, 3))
+        place = np.arange(len(key)) - np.repeat(np.cumsum(counts) - counts, counts)
+        rest = np.where(place < rare, size, size - rare)
+        use = wanted.value.keep(key) if wanted else slice(None)
+        yield pa.RecordBatch.from_pydict({"key": pa.array(key[use]), "node": pa.array(node[use]), "size": pa.array(size[use]), "rest": pa.array(rest[use])})
 
+
+def _unpacked(signed: DataFrame, wanted: Broadcast | None = None) -> DataFrame:
+    """The ``key_rows`` of all sets, or those of ``wanted`` keys."""
     return (signed.filter("keys is not null").select("node", "n_shingles", "keys", "rare")
-            .mapInArrow(unpack, "key long, node long, size long, rest long"))
+            .mapInArrow(lambda batches: key_rows(batches, wanted), "key long, node long, size long, rest long"))
 
 
 def _shingle_sets(docs: DataFrame, signed: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -82,6 +82,17 @@ def test_jaccard_join_equals_all_pairs(docs):
     assert {r["doc_id"] for r in kept.collect()} == {i for i in sets if parent[i] == i}
 
 
+def test_sets_too_different_in_size_are_not_compared(spark, monkeypatch):
+    # Made-up texts: the third holds the words of both others.
+    words = [f"word{i}" for i in range(80)]
+    texts = [" ".join(words[:40]), " ".join(words[40:]), " ".join(words)]
+    compared, linked = [], jaccard_join._linked
+    monkeypatch.setattr(jaccard_join, "_linked", lambda docs, signed, pairs: compared.append(pairs.count()) or linked(docs, signed, pairs))
+    found = jaccard_join.link_components(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["component_id"]) for r in found} == {(i, i) for i in range(3)}
+    assert compared and sum(compared) == 0
+
+
 def test_keys_are_unpacked_in_small_batches():
     # Made-up keys: 3,000 sets of 50 keys, the last ten of them frequent.
     batch = pa.RecordBatch.from_pydict({"node": pa.array(range(3000)), "n_shingles": pa.array([60] * 3000), "keys": pa.array([np.arange(50).tobytes()] * 3000),

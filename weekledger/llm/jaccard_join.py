@@ -241,7 +241,8 @@ def _linked(docs: DataFrame, signed: DataFrame, pairs: DataFrame) -> DataFrame:
                 keep.append(100 * shared >= PERCENT * (total - shared))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    maps = signed.filter("bitmap is not null").select("node", "n_shingles", "bitmap").dropDuplicates(["node"])
+    paired = IdFilter(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node")
+    maps = signed.filter("bitmap is not null").filter(paired.holds("node")).select("node", "n_shingles", "bitmap").dropDuplicates(["node"])
     likely = stored(pairs.join(maps.toDF("a", "na", "ma"), "a").join(maps.toDF("b", "nb", "mb"), "b")
                     .select("a", "b", "ma", "mb", (F.col("na") + F.col("nb")).alias("sizes")).mapInArrow(screen, "a long, b long"), "jaccard_likely")
     nodes = likely.select(F.col("a").alias("node")).unionByName(likely.select(F.col("b").alias("node"))).distinct()
@@ -268,12 +269,14 @@ def link_components(docs: DataFrame) -> DataFrame:
     # Most keys belong to one set: find the others by counting, before anything
     # beside the key is shuffled. Equal sets of different tasks count too.
     shared = stored(_unpacked(signed).groupBy("key").agg(F.count("*").alias("sets")).filter("sets > 1").select("key"), "jaccard_shared")
-    kept = _unpacked(signed, spark.sparkContext.broadcast(IdFilter(shared, "key")))
-    pivots = (kept.groupBy("key").agg(F.min_by("node", F.col("size") - F.col("rest")).alias("center"), F.min("node").alias("low"), F.max("node").alias("high"))
-              .filter("low != high").drop("low"))
+    kept = _unpacked(signed, spark.sparkContext.broadcast(IdFilter(shared, "key"))).repartition("key")
+    member = F.struct("node", "size", "rest")
+    pivots = (kept.groupBy("key").agg(F.min_by(member, F.col("size") - F.col("rest")).alias("center"), F.min("node").alias("low"), F.max(member).alias("high"))
+              .filter("low != high.node").drop("low"))
     keys = stored(kept.join(pivots, "key"), "jaccard_keys")
-    starred = stored(keys.select("node", F.explode(F.array("center", "high")).alias("pivot")).filter("node != pivot")
-                     .select(*_pair("node", "pivot")).distinct(), "jaccard_pairs")
+    starred = stored(keys.select("node", "size", "rest", F.explode(F.array("center", "high")).alias("pivot"))
+                     .select("node", "size", "rest", F.col("pivot.node").alias("partner"), F.col("pivot.size").alias("other"), F.col("pivot.rest").alias("their_rest"))
+                     .filter("node != partner").filter(close).select(*_pair("node", "partner")).distinct(), "jaccard_pairs")
     links = _linked(docs, signed, starred)
     labels = connected_components(links)
 

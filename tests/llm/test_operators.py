@@ -111,6 +111,27 @@ def test_id_filter_holds_every_id(spark):
     assert not storage.IdFilter(spark.createDataFrame([], "id long"), "id").keep(np.arange(100)).any()
 
 
+def test_jobs_hand_long_texts_to_python_in_small_batches(spark):
+    # Made-up texts: 200 of 100 kB each, in one partition.
+    texts = spark.range(0, 200, 1, 1).select(F.repeat(F.lit("made up "), 12_500).alias("text"))
+    before = spark.conf.get(storage.BATCH_BYTES)
+    sizes = texts.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"rows": [b.num_rows]}) for b in batches), "rows long")
+    rows = [r["rows"] for r in storage.stored(sizes, "batch_sizes").collect()]
+    assert sum(rows) == 200 and max(rows) <= 50
+    assert spark.conf.get(storage.BATCH_BYTES) == before
+
+
+def test_rejected_ids_are_left_out_without_sending_texts_through_python(spark):
+    docs = spark.range(3000).select(F.when(F.col("id") % 100 > 0, F.col("id") - 1500).alias("doc_id"), F.lit("text").alias("text"))
+    rejected = docs.filter("doc_id % 7 = 0").select("doc_id")
+    left = storage.without_ids(docs, rejected)
+    assert left.columns == docs.columns
+    assert left.exceptAll(docs.filter("doc_id is null or doc_id % 7 != 0")).isEmpty()
+    assert left.count() == docs.filter("doc_id is null or doc_id % 7 != 0").count()
+    assert storage.without_ids(docs, rejected.limit(0)).count() == 3000
+    assert "Python" not in left._jdf.queryExecution().executedPlan().toString()
+
+
 def test_texts_with_one_id_keep_their_own_shingles(spark):
     first, second = _text(60), _text(60)
     rows = [(1, first), (1, second), (2, f"{first} more"), (3, f"{second} more")]

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from weekledger.llm.components import connected_components
 from weekledger.llm.spans import CACHE_BYTES, Words, blocks, mix, sliced
-from weekledger.llm.storage import IdFilter, stored, without_ids
+from weekledger.llm.storage import IdFilter, small_batches, stored, without_ids
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -94,7 +94,9 @@ def shingle_frequencies(docs: DataFrame) -> Frequencies:
 
     kind = "part long, counts binary"
     counts = np.zeros(1 << COUNTER_BITS, np.int64).reshape(-1, SLOTS_PER_PART)
-    for part, total in docs.select("text").mapInArrow(count, kind).groupBy("part").applyInArrow(add, kind).collect():
+    with small_batches(docs.sparkSession):
+        totals = docs.select("text").mapInArrow(count, kind).groupBy("part").applyInArrow(add, kind).collect()
+    for part, total in totals:
         counts[part] = np.frombuffer(total, np.int64)
     return Frequencies(counts.ravel())
 

@@ -17,13 +17,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekledger.llm.labelled import held_out, training_sample
-from weekledger.llm.spans import Words, blocks, encoded
+from weekledger.llm.spans import Words, blocks, encoded, sliced
 
 MAX_TRAINING_ROWS = 10_000
 MAX_ENTRIES = 2_000
@@ -287,9 +286,10 @@ def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) ->
     """``docs`` without the documents that score ``threshold`` or more."""
     shared = docs.sparkSession.sparkContext.broadcast(fit(docs, labels))
 
-    @F.pandas_udf("double")
-    def toxicity(texts: pd.Series) -> pd.Series:
-        return pd.Series(shared.value.score(shared.value.evidence([t.encode() if t else b"" for t in texts])))
+    @F.arrow_udf("double")
+    def toxicity(texts: pa.Array) -> pa.Array:
+        parts = sliced(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), 0)
+        return pa.array(np.concatenate([np.zeros(0), *(shared.value.score(shared.value.evidence(part)) for _, part in parts)]))
 
     return docs.filter(toxicity("text") < threshold)
 

@@ -19,6 +19,7 @@ from weekledger.llm import (
     context_tree, decontamination, jaccard_join, neighbours, paragraph_dedup, pieces, quality, storage, suffix_dedup, toxicity, warc,
 )
 from weekledger.llm.components import connected_components
+from weekledger.llm.spans import sliced
 from weekledger.session import job_dir
 
 SCHEMA = "doc_id long, text string, node string, repeats int"
@@ -111,6 +112,22 @@ def test_id_filter_holds_every_id(spark):
     assert not storage.IdFilter(spark.createDataFrame([], "id long"), "id").keep(np.arange(100)).any()
 
 
+def _anonymous_mb() -> int:
+    with open("/proc/self/status") as status:
+        return next(int(line.split()[1]) for line in status if line.startswith("RssAnon")) // 1024
+
+
+def test_memory_of_texts_goes_back_to_the_system():
+    # Something small that stays above the texts keeps the C library from giving their memory back by itself.
+    batch, stays = pa.RecordBatch.from_pydict({"text": ["x" * 900] * 100_000}), []
+    before = _anonymous_mb()
+    for part, texts in sliced(iter([batch]), 0, 1 << 30):
+        stays.append(bytes(900))
+        assert _anonymous_mb() - before > 60
+        del part, texts
+    assert _anonymous_mb() - before < 30
+
+
 def test_jobs_hand_long_texts_to_python_in_small_batches(spark):
     # Made-up texts: 200 of 100 kB each, in one partition.
     texts = spark.range(0, 200, 1, 1).select(F.repeat(F.lit("made up "), 12_500).alias("text"))

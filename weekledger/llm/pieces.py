@@ -25,10 +25,10 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekledger.llm.spans import SpanHash, blocks, ranges, sliced
+from weekledger.llm.spans import SpanHash, blocks, ranges, release_memory, sliced
 
 GROUP_BYTES = 1 << 17  # segments that advance together
-SEARCH_BYTES = 12 << 20  # texts whose equal segments are searched once
+SEARCH_BYTES = 4 << 20  # texts whose equal segments are searched once
 _SLOT_BITS = 18
 
 
@@ -318,6 +318,7 @@ def encode(docs: DataFrame, model: bytes, n: int = 2) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column(0).slice(low, high - low), "piece_ids": _lists(*found[0]), "n_pieces": pa.array(found[0][1]),
                     "score": pa.array(scores[:, 0]), "others": _lists(others, there[:, 1:].sum(axis=1)), "exact": pa.array(exact)})
+            release_memory()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, piece_ids array<int>, n_pieces long, score double, "

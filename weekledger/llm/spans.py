@@ -8,6 +8,7 @@ numpy operations.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,7 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LETTER = np.ones(256, bool)
 _LETTER[[*range(0x30, 0x3A), 0x40, *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
+_TRIM = getattr(ctypes.pythonapi, "malloc_trim", None)  # only some C libraries have it
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -121,9 +123,18 @@ def encoded(column) -> list[bytes]:
     return [v.encode("utf-8", "surrogatepass") if isinstance(v, str) else v or b"" for v in column.to_pylist()]
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Spark keeps a task's Python process
+    for later tasks, and what it holds on to is missing there."""
+    pa.default_memory_pool().release_unused()
+    if _TRIM:
+        _TRIM(0)
+
+
 def sliced(batches: Iterator[pa.RecordBatch], column: int, limit: int = 4 * BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Arrow batches in slices of about ``limit`` text bytes, each with its
-    texts, so that memory doesn't grow with the rows of a batch."""
+    texts, so that memory doesn't grow with the rows of a batch. After the last
+    one free memory is released."""
     for batch in batches:
         sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy())
         low = 0
@@ -133,3 +144,4 @@ def sliced(batches: Iterator[pa.RecordBatch], column: int, limit: int = 4 * BLOC
             part = batch.slice(low, high - low)
             yield part, encoded(part.column(column))
             low = high
+    release_memory()

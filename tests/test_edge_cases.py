@@ -2,14 +2,14 @@
 double loads, NULL flags, invoices over two dates, overlapping tier groups,
 leap days, empty windows, shared center names and blank partner cards."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
 
 from tests.fixtures import write_tables
 from weekledger.params import ReportParams
-from weekledger.plans import audits, business, daily, items, loyalty, partner, stores, transactions
+from weekledger.plans import audits, business, daily, items, loyalty, partner, stores, transactions, visits
 
 P = ReportParams.for_run_date(date(2024, 10, 21))
 D = Decimal
@@ -205,3 +205,24 @@ def test_top_service_items_go_by_category_and_sub_category(spark, scratch):
     found = {(r.category, r.sub_category): (r.revenue_current, r.cat_order, r.sub_cat_order) for r in items.top_service_items(spark, folder).collect()}
     assert found == {("Hair - Cut", "Long"): (200, 1, 1), ("Hair - Cut", "Short"): (100, 1, 2), ("Hair - Cut", "Total Hair - Cut Offering"): (300, 1, 9999),
                     ("Nails - Gel", None): (300, 2, 1), ("Nails - Gel", "Total Nails - Gel Offering"): (300, 2, 9999)}
+
+
+def test_visit_frequency_holds_between_visits_and_skips_weeks_without_any(spark, tmp_path):
+    folder = write_tables(spark, str(tmp_path), lines=[
+        dict(invoice_no=1, guest_code=7, tier_id="T-GRN", payment_date=date(2022, 1, 10)),
+        dict(invoice_no=1, guest_code=7, tier_id="T-GRN", payment_date=date(2022, 1, 10)),   # exact double load
+        dict(invoice_no=2, guest_code=7, tier_id="T-GRN", payment_date=date(2022, 9, 14)),
+        dict(invoice_no=3, guest_code=None, tier_id=None, payment_date=date(2022, 9, 14)),
+        dict(invoice_no=4, guest_code=None, tier_id=None, payment_date=date(2024, 10, 21)),  # over a year without visits
+    ])
+    got = {(r.week_end, r.tier_name): (r.guests, r.transactions, r.frequency) for r in visits.visit_frequency_history(spark, folder).collect()}
+    sundays = [date(2022, 9, 4) + timedelta(weeks=k) for k in range(113)]
+    want = {}
+    for day in sundays:
+        paid = [d for d in (date(2022, 1, 10), date(2022, 9, 14)) if d <= day < d.replace(year=d.year + 1)]
+        if paid:
+            without_guest = date(2022, 9, 14) in paid
+            want |= {(day, name): (1, len(paid), float(len(paid))) for name in ("Green", "Total Loyalty")}
+            want[day, "Total"] = (1, len(paid) + without_guest, float(len(paid) + without_guest))
+    want[date(2024, 10, 27), "Total"] = (0, 1, None)
+    assert got == want

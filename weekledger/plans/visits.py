visit_frequency_history: work out visits once and copy them into groups after the shuffle

Symptom: The query shuffled about six times the size of the lines it read.
Evidence: The plan ordered all visits twice, once for the counts and once only to list the tier groups, and each time shuffled every visit up to three times, one copy for each tier group. Over 4 million lines (0.08 GB): 515 MB written to shuffles, 606 MB read.
Fix: Weeks without a change take their counts from the last change, so the groups need no second pass; the days of a guest or invoice are brought together first and copied into their groups there.
Effect: at 1 GB of input CPU 1337 -> 731 s, shuffle 5.18 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 101 -> 84 MB; at 6 GB of input CPU 8141 -> 3575 s, shuffle 31.58 -> 10.90 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 2.01 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1504 -> 678 s, shuffle 4.94 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 101 -> 84 MB.

@@ -49,26 +49,29 @@ def visit_frequency_history(spark: SparkSession, source: str | Tables, first: da
     who = F.array(F.struct(F.lit("guests").alias("what"), F.col("guest_code").alias("id")), F.struct(F.lit("transactions").alias("what"), F.col("invoice_no").alias("id")))
     days = (lines.withColumn("who", F.explode(who)).select("who.*", "tier_name", "payment_date").filter("id is not null"))
     # By day too, as the lines without a guest share one guest code.
-    days = explode_groups(spread(days, t.lines, "what", "id", "payment_date").distinct(), "tier_name", tier_groups(p))
-    # Of several rows of one day only the last has a stretch: the others end
-    # before they begin.
-    days = spread(days, t.lines, "what", "tier_name", "id")
+    days = spread(days, t.lines, "what", "id", "payment_date").distinct()
+    # The days of one guest or invoice meet before they are copied into their
+    # tier groups, so the copies never cross the shuffle. Of several rows of one
+    # day only the last has a stretch: the others end before they begin.
+    days = explode_groups(spread(days, t.lines, "what", "id"), "tier_name", tier_groups(p))
     begins = _first_week_end(F.col("payment_date"))
-    following = F.lead("payment_date").over(Window.partitionBy("what", "tier_name", "id").orderBy("payment_date"))
+    following = F.lead("payment_date").over(Window.partitionBy("what", "id", "tier_name").orderBy("payment_date"))
     stretches = (days.withColumn("next", following)
                  .select("what", "tier_name", begins.alias("begins"),
                          F.least(_last_week_end(F.col("payment_date")), F.date_sub(_first_week_end(F.col("next")), 7)).alias("ends"))
                  .filter("ends >= begins"))
     # What starts before the first week end counts there.
-    change = F.explode(F.array(F.struct(F.greatest("begins", F.lit(first)).alias("week_end"), F.lit(1).alias("change")),
+    change = F.explode(F.array(F.struct(F.greatest("begins", _first_week_end(F.lit(first))).alias("week_end"), F.lit(1).alias("change")),
                                F.struct(F.date_add("ends", 7).alias("week_end"), F.lit(-1).alias("change"))))
     changes = (stretches.filter(F.col("ends") >= F.lit(first)).select("what", "tier_name", change.alias("c")).select("what", "tier_name", "c.*")
                .groupBy("tier_name", "week_end").agg(*[F.sum(F.when(F.col("what") == c, F.col("change"))).alias(c) for c in ("guests", "transactions")]))
-    weeks = changes.select("tier_name").distinct().withColumn("week_end", F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 7 DAYS"))))
+    # Counts hold until the week before the next change.
     so_far = Window.partitionBy("tier_name").orderBy("week_end")
-    counts = weeks.join(changes, ["tier_name", "week_end"], "left").select(
-        "week_end", "tier_name", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in ("guests", "transactions")])
-    return counts.filter("transactions > 0").select("*", F.round(ratio(F.col("transactions"), F.col("guests")), 4).alias("frequency"))
+    until = F.least(F.date_sub(F.lead("week_end").over(so_far), 7), F.lit(last))
+    counts = changes.select("tier_name", "week_end", until.alias("until"), *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in ("guests", "transactions")])
+    counts = counts.filter((F.col("transactions") > 0) & (F.col("week_end") <= F.lit(last))).select(
+        F.explode(F.sequence("week_end", "until", F.expr("INTERVAL 7 DAYS"))).alias("week_end"), "tier_name", "guests", "transactions")
+    return counts.select("*", F.round(ratio(F.col("transactions"), F.col("guests")), 4).alias("frequency"))
 
 
 def guest_return_curve(spark: SparkSession, source: str | Tables) -> DataFrame:

@@ -12,7 +12,8 @@ from weekledger.params import ReportParams
 from weekledger.plans import backfill, baskets, business, visits
 from weekledger.sources import fact_load, merge
 from weekledger.sources.tables import SchemaMismatch, read_table
-from weekledger.streaming.daily_sales import daily_center_sales, read_daily_sales, run_daily_sales_stream
+from weekledger.streaming.daily_sales import COLUMNS, INVOICE, daily_center_sales, read_daily_sales, run_daily_sales_stream
+from weekledger.streaming.lines import upsert_by_week
 from weekledger.streaming.week_to_date import read_week_to_date, region_week_figures, run_week_to_date_stream
 from weekledger.functions.filters import center_scope
 
@@ -224,6 +225,25 @@ def test_daily_sales_stream_counts_files_arriving_out_of_order(spark, data_root,
     assert _rows(result) == _rows(expected.select(*result.columns))
 
 
+def test_a_batch_of_the_stream_is_read_once(spark, tmp_path):
+    row, reads = dict(payment_date=date(2024, 10, 15), revenue=D("10")), spark.sparkContext.accumulator(0)
+    folder = write_tables(spark, str(tmp_path / "in"), lines=[
+        dict(row, invoice_no=1), dict(row, invoice_no=1), dict(row, invoice_no=2), dict(row, invoice_no=3, payment_date=date(2024, 10, 1))])
+
+    @F.udf("date")
+    def counted(payment_date):
+        reads.add(1)
+        return payment_date
+    batch = read_table(spark, folder, "revenue_lines").withColumn("payment_date", counted("payment_date"))
+    result = str(tmp_path / "result")
+    handle = upsert_by_week(str(tmp_path / "lines"), result, COLUMNS, INVOICE, daily_center_sales)
+    handle(batch, 0)
+    assert reads.value == 4
+    handle(batch.limit(0), 1)   # nothing new
+    expected = [(date(2024, 10, 1), 1, D("10"), 1, 1), (date(2024, 10, 15), 1, D("20"), 2, 2)]
+    assert _rows(read_daily_sales(spark, result)) == expected
+
+
 def test_reports_over_clean_fact_match_and_prune_months(spark, data_root, tmp_path):
     from weekledger.plans import items, loyalty, ops, partner, stores, transactions
     from weekledger.sources.tables import Tables

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -45,15 +45,17 @@ def upsert_by_week(lines_table: str, result_table: str, columns: list[str], keys
     """A ``foreachBatch`` handler: append the batch's ``columns`` to the lines
     table and rewrite the result partitions of the payment weeks it touched
     with ``compute(lines of those weeks)`` (which must keep payment_date).
+    The batch is read once: its weeks are noted while its lines are written.
     Lines are shuffled once, by ``keys``; double loads are dropped there, and
     ``compute`` can group by the same keys without another shuffle."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.select(*columns).withColumn("week", payment_week(F.col("payment_date")))
-        weeks = [r["week"] for r in rows.select("week").distinct().collect()]
+        written = Observation()
+        rows.observe(written, F.collect_set("week").alias("weeks")).write.mode("append").partitionBy("week").parquet(lines_table)
+        weeks = written.get["weeks"]
         if not weeks:
             return
-        rows.write.mode("append").partitionBy("week").parquet(lines_table)
         affected = spark.read.parquet(lines_table).filter(F.col("week").isin(weeks))
         (compute(affected.repartition(*keys).distinct())
          .withColumn("week", payment_week(F.col("payment_date")))
